@@ -1,0 +1,64 @@
+"""Listings and small text files on whichever Hadoop file system a path names."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder, reached with the session's own file system settings and credentials."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @classmethod
+    def temporary(cls, spark: SparkSession, path: str) -> Folder:
+        """Make a new folder that is removed when the application exits."""
+        folder = cls(spark, path)
+        if folder.exists():
+            raise FileExistsError(path)
+        folder.create()
+        folder._fs.deleteOnExit(folder._child(""))
+        return folder
+
+    def _child(self, name: str):
+        return self._to_path(f"{self.path}/{name}")
+
+    def exists(self, name: str = "") -> bool:
+        return self._fs.exists(self._child(name))
+
+    def create(self, name: str = "") -> None:
+        self._fs.mkdirs(self._child(name))
+
+    def names(self, name: str = "") -> list[str]:
+        """The visible entries of this folder or of a subfolder; none if it does not exist."""
+        if not self.exists(name):
+            return []
+        entries = (status.getPath().getName() for status in self._fs.listStatus(self._child(name)))
+        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+
+    def count(self, pattern: str) -> int:
+        """How many entries match a glob pattern."""
+        return len(self._fs.globStatus(self._child(pattern)) or ())
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a new file appear whole or not at all."""
+        draft, target = self._child(f"_draft-{uuid.uuid4().hex}"), self._child(name)
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        if self._fs.exists(target) or not self._fs.rename(draft, target):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")

@@ -1,0 +1,114 @@
+"""Parquet tables that change in one step, so that a job that stops halfway leaves nothing half-written."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Collection
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from starloom.filesystem import Folder
+from starloom.operators.joins import lookup
+from starloom.session import NO_SUCCESS_MARKER, local_rows
+
+_WRITE = "write_id"
+
+
+class StoredTable:
+    """A table whose every change goes to a new Parquet folder and counts once a commit record lists it.
+
+    Nothing is overwritten or deleted, so a job may read the table that it replaces. A commit also carries
+    ``notes``, which is how jobs store their progress in the same step as their rows. A table has one writer
+    at a time, and at most one partition column, whose values are whole numbers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+        self.spark = spark
+        self.path = path
+        self.partition_by = partition_by
+        self._data = Folder(spark, f"{path}/data")
+        self._commits = Folder(spark, f"{path}/commits")
+
+    @property
+    def version(self) -> int:
+        """The number of commits so far."""
+        return self._commits.count("*.json")
+
+    def exists(self) -> bool:
+        return self.version > 0
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        return self._commit(self.version)["notes"]
+
+    def folders(self, version: int | None = None) -> list[str]:
+        """The data folders that make up a version. Those that no wanted version lists may be retired."""
+        return self._commit(self.version if version is None else version)["folders"]
+
+    def read(self, partitions: Collection[int] | None = None, *, version: int | None = None, since: int = 0) -> DataFrame:
+        """The rows of the latest or a given version, less those already there at version ``since``."""
+        latest = self.version
+        if not latest:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        version = latest if version is None else version
+        commit = self._commit(version or latest)
+        schema = StructType.fromJson(commit["schema"])
+        folders = set(commit["folders"] if version else []) - set(self.folders(since))
+        if partitions is not None:
+            folders = {folder for folder in folders if _partition(folder) in partitions}
+        if not folders:
+            return local_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE, "string"))
+        paths = [f"{self._data.path}/{folder}" for folder in sorted(folders)]
+        return reader.option("basePath", self._data.path).parquet(*paths).selectExpr(*schema.names)
+
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        """Make ``rows`` the whole table, and ``notes`` its only notes."""
+        self._publish(rows, self.version, [], notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        self.replace_partitions(rows, (), **notes)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[int], **notes: Any) -> None:
+        """Drop these partitions and add ``rows``. The files of all other partitions stay as they are."""
+        version = self.version
+        commit = self._commit(version)
+        kept = [folder for folder in commit["folders"] if _partition(folder) not in partitions]
+        self._publish(rows, version, kept, {**commit["notes"], **notes})
+
+    def append_new(self, rows: DataFrame, key: str, stored_where: str = "true") -> None:
+        """Append one row for each ``key`` that the table lacks, which makes a retry harmless.
+
+        ``stored_where`` narrows the search to the stored rows that can be copies of these.
+        """
+        rows = rows.dropDuplicates([key])
+        if self.exists():
+            rows = lookup(rows, self.read().where(stored_where).select(key), key, "left_anti")
+        self.append(rows)
+
+    def _commit(self, version: int) -> dict[str, Any]:
+        if not version:
+            return {"folders": [], "notes": {}}
+        return json.loads(self._commits.read_text(f"{version:010}.json"))
+
+    def _publish(self, rows: DataFrame, version: int, kept: list[str], notes: dict[str, Any]) -> None:
+        folder = f"{_WRITE}={uuid.uuid4().hex}"
+        target = f"{self._data.path}/{folder}"
+        if self.partition_by:
+            # Rebalancing gathers small partitions into few files and spreads a hot one over many tasks.
+            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+            writer.options(**NO_SUCCESS_MARKER).parquet(target)
+            written = [f"{folder}/{partition}" for partition in self._data.names(folder)]
+        else:
+            rows.write.options(**NO_SUCCESS_MARKER).parquet(target)
+            written = [folder]
+        commit = {"schema": rows.schema.toNullable().jsonValue(), "folders": kept + written, "notes": notes}
+        self._commits.publish_text(f"{version + 1:010}.json", json.dumps(commit))
+
+
+def _partition(folder: str) -> int | None:
+    _, divided, partition = folder.partition("/")
+    return int(partition.rpartition("=")[2]) if divided else None
