@@ -46,8 +46,8 @@ def invoice_lag_percentiles(sources: Sources) -> DataFrame:
     lags = lookup(invoices, orders, "order_id", "inner").selectExpr(
         f"{fiscal_year_label('invoice_date')} AS fiscal_year_label", "datediff(invoice_date, order_date) AS lag"
     )
-    percentiles = f"percentile_approx(lag, array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY}) AS days"
-    return per_fiscal_year(lags, "count(*) AS invoices", percentiles).selectExpr(
+    percentiles = f"percentile_approx(lag, array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY})"
+    return per_fiscal_year(lags, invoices="count(*)", days=percentiles).selectExpr(
         "fiscal_year", "invoices", "days[0] AS p50_days", "days[1] AS p95_days", "days[2] AS p99_days"
     )
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
+from starloom.operators.frames import aggregate
 from starloom.operators.joins import lookup
 from starloom.operators.links import follow_links
-from starloom.session import materialize
 from starloom.sources.schema import CUSTOMERS
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import materialize
 
 
 def roll_up_sales(sources: Sources) -> DataFrame:
@@ -18,15 +19,11 @@ def roll_up_sales(sources: Sources) -> DataFrame:
 
     Links are those of each customer's latest extract. A head bills itself, nobody, or someone who is no customer.
     """
-    payers = sources.raw(CUSTOMERS).groupBy("customer_id").agg(
-        F.expr("max_by(bill_to_customer_id, effective_date) AS bill_to_customer_id")
-    )
+    latest_payer = "max_by(bill_to_customer_id, effective_date)"
+    payers = aggregate(sources.raw(CUSTOMERS), "customer_id", bill_to_customer_id=latest_payer)
     invoices = sources.clean("invoices").select("invoice_id", "customer_id")
-    sales = (
-        lookup(sources.clean("invoice_lines"), invoices, "invoice_id", "inner")
-        .groupBy("customer_id")
-        .agg(F.expr(f"{total('extended_price')} AS own_sales"))
-    )
+    lines = lookup(sources.clean("invoice_lines"), invoices, "invoice_id", "inner")
+    sales = aggregate(lines, "customer_id", own_sales=total("extended_price"))
     customers = materialize(
         payers.join(sales, "customer_id", "left").withColumn("own_sales", F.expr("coalesce(own_sales, 0)"))
     )

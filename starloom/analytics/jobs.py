@@ -25,6 +25,12 @@ def delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders.delivery_delays(Sources.in_folder(spark, source_dir))
 
 
+def order_fulfilment_milestones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order's way from ordered over picked and invoiced to delivered, to find the ones that are stuck."""
+    sources = Sources.in_folder(spark, source_dir)
+    return orders.fulfilment_milestones(sources.clean("sales_orders"), sources.clean("invoices"))
+
+
 def backorder_chains(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each backordered order, the order that finally took over its goods and how many days later that was."""
     return orders.follow_backorders(Sources.in_folder(spark, source_dir).clean("sales_orders"))

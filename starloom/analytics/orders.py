@@ -5,40 +5,37 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.calendar import UNKNOWN, calendar_day, calendar_month, literal
 from starloom.functions.measures import total
+from starloom.operators.frames import aggregate, named, union_all
 from starloom.operators.joins import lookup
 from starloom.operators.links import follow_links
 from starloom.operators.numbering import dense_numbers, greatest_first, with_rank
-from starloom.session import materialize, union_all
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import materialize
 
 
 def customers_spanning(orders: DataFrame, cutoff: date) -> DataFrame:
-    """The customers with clean ``orders`` both before ``cutoff`` and from then on."""
+    """The customers with typed ``orders`` both before ``cutoff`` and from then on."""
     before, after = f"order_date < {literal(cutoff)}", f"order_date >= {literal(cutoff)}"
-    return (
-        orders.where("customer_id IS NOT NULL")
-        .groupBy("customer_id")
-        .agg(
-            F.expr(f"count_if({before}) AS orders_before"),
-            F.expr(f"count_if({after}) AS orders_after"),
-            F.expr(f"max(IF({before}, order_date, NULL)) AS last_order_before"),
-            F.expr(f"min(IF({after}, order_date, NULL)) AS first_order_after"),
-        )
-        .where("orders_before > 0 AND orders_after > 0")
+    per_customer = aggregate(
+        orders.where("customer_id IS NOT NULL"),
+        "customer_id",
+        orders_before=f"count_if({before})",
+        orders_after=f"count_if({after})",
+        last_order_before=f"max(IF({before}, order_date, NULL))",
+        first_order_after=f"min(IF({after}, order_date, NULL))",
     )
+    return per_customer.where("orders_before > 0 AND orders_after > 0")
 
 
 def rank_orders(sources: Sources) -> DataFrame:
     """Every order with its value, its rank overall and within its customer, its place in sequence and its share."""
-    value = F.expr(f"{total('quantity * unit_price')} AS order_value")
-    values = sources.clean("order_lines").groupBy("order_id").agg(value)
+    values = aggregate(sources.clean("order_lines"), "order_id", order_value=total("quantity * unit_price"))
     orders = sources.clean("sales_orders").select("order_id", "customer_id").join(values, "order_id", "left")
     numbered = dense_numbers(orders, "sequence_no", greatest_first("order_value", "order_id"))
-    value_ranks = numbered.groupBy("order_value").agg(F.expr("min(sequence_no) AS value_rank"))
+    value_ranks = aggregate(numbered, "order_value", value_rank="min(sequence_no)")
     ranked = with_rank(numbered, "order_value", "customer_rank", ["customer_id"])
     return (
         lookup(ranked, value_ranks, "order_value", match_nulls=True)
@@ -61,13 +58,38 @@ def delivery_delays(sources: Sources) -> DataFrame:
         "confirmed_delivery_time",
         f"datediff({calendar_day('date(confirmed_delivery_time)')}, {calendar_day('expected_delivery_date')}) AS delay",
     )
-    return deliveries.groupBy("calendar_month", "delivery_method_name").agg(
-        F.expr("count(*) AS invoices"),
-        F.expr("count_if(confirmed_delivery_time IS NULL) AS undelivered"),
-        F.expr("count_if(delay <= 0) AS on_time"),
-        F.expr("count_if(delay > 0) AS late"),
-        F.expr("avg(delay) AS avg_delay_days"),
-        F.expr("max(delay) AS max_delay_days"),
+    return aggregate(
+        deliveries,
+        ["calendar_month", "delivery_method_name"],
+        invoices="count(*)",
+        undelivered="count_if(confirmed_delivery_time IS NULL)",
+        on_time="count_if(delay <= 0)",
+        late="count_if(delay > 0)",
+        avg_delay_days="avg(delay)",
+        max_delay_days="max(delay)",
+    )
+
+
+def fulfilment_milestones(orders: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each clean order with the days on which it was picked, first invoiced and fully delivered, and how far it is.
+
+    An order is delivered once all of its clean ``invoices`` are.
+    """
+    billing = aggregate(
+        invoices,
+        "order_id",
+        invoices="count(*)",
+        invoiced_on="min(invoice_date)",
+        delivered_on="IF(every(confirmed_delivery_time IS NOT NULL), date(max(confirmed_delivery_time)), NULL)",
+    )
+    stage = (
+        "CASE WHEN delivered_on IS NOT NULL THEN 'delivered' WHEN invoices > 0 THEN 'invoiced' "
+        "WHEN picked_on IS NOT NULL THEN 'picked' ELSE 'ordered' END"
+    )
+    waits = {f"days_until_{step}": f"datediff({step}_on, order_date)" for step in ("picked", "invoiced", "delivered")}
+    return orders.join(billing, "order_id", "left").fillna(0, "invoices").selectExpr(
+        "order_id", "customer_id", "order_date", "date(picking_completed_when) AS picked_on", "invoiced_on",
+        "delivered_on", "invoices", *named(stage=stage, **waits),
     )
 
 

@@ -6,14 +6,13 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.calendar import in_calendar, literal
+from starloom.operators.frames import aggregate, named
 from starloom.operators.joins import lookup
-from starloom.session import materialize
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import materialize
 from starloom.warehouse.dimensions import item_groups
 
 # How many lines at the overall rate are added to an item's or a customer's own record.
@@ -56,34 +55,33 @@ def backorder_risk(sources: Sources, scored_from: date) -> DataFrame:
         "log_price": _signed_log("unit_price"),
     }
     for key, prior in _PRIOR_LINES.items():
-        record = training.groupBy(key).agg(F.expr(f"sum(label) AS {key}_short"), F.expr(f"sum(1 - label) AS {key}_full"))
+        record = aggregate(training, key, **{f"{key}_short": "sum(label)", f"{key}_full": "sum(1 - label)"})
         lines = lookup(lines, record, key)
         short = f"coalesce({key}_short - coalesce(label, 0), 0) + {prior * overall}D"
         in_full = f"coalesce({key}_full - coalesce(1 - label, 0), 0) + {prior * (1 - overall)}D"
         features[f"{key}_odds"] = f"ln(({short}) / ({in_full}))"
-    feature_columns = (f"{value} AS {name}" for name, value in features.items())
-    described = materialize(lines.selectExpr("order_line_id", "is_short", "is_scored", "label", *feature_columns))
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(described)
-    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(vectors.where("label IS NOT NULL"))
-    scored = model.transform(vectors.where("is_scored"))
-    return scored.select("order_line_id", "is_short", vector_to_array("probability")[1].alias("risk"))
+    described = materialize(lines.selectExpr("order_line_id", "is_short", "is_scored", "label", *named(**features)))
+    risk = _fitted_probability(described.where("label IS NOT NULL"), list(features))
+    return described.where("is_scored").selectExpr("order_line_id", "is_short", f"{risk} AS risk")
+
+
+def _fitted_probability(training: DataFrame, features: list[str]) -> str:
+    """Fit a logistic regression and return it as an expression, which scores rows without shipping the model."""
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(training)
+    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(vectors)
+    terms = [f"double('{weight}') * {feature}" for feature, weight in zip(features, model.coefficients)]
+    return f"1 / (1 + exp(-(double('{model.intercept}') + {' + '.join(terms)})))"
 
 
 def monthly_demand(sources: Sources) -> DataFrame:
     """The quantity invoiced per product category, year and month; an item counts in each of its categories."""
     invoices = sources.clean("invoices").where(in_calendar("invoice_date"))
     months = invoices.selectExpr("invoice_id", "year(invoice_date) AS year", "month(invoice_date) AS month")
-    per_item = (
-        lookup(sources.clean("invoice_lines"), months, "invoice_id", "inner")
-        .groupBy("stock_item_id", "year", "month")
-        .agg(F.expr("sum(quantity) AS quantity"))
-    )
+    lines = lookup(sources.clean("invoice_lines"), months, "invoice_id", "inner")
+    per_item = aggregate(lines, ["stock_item_id", "year", "month"], quantity="sum(quantity)")
     groups = item_groups(sources, sources.clean("stock_items").select("stock_item_id"))
-    return (
-        lookup(per_item, groups, "stock_item_id", "inner")
-        .groupBy("stock_group_id", "year", "month")
-        .agg(F.expr("coalesce(sum(quantity), 0) AS quantity"))
-    )
+    per_group = lookup(per_item, groups, "stock_item_id", "inner")
+    return aggregate(per_group, ["stock_group_id", "year", "month"], quantity="coalesce(sum(quantity), 0)")
 
 
 def forecast_demand(demand: DataFrame, first_year: int, last_year: int, months_ahead: int) -> DataFrame:

@@ -1,13 +1,15 @@
 """Readings turn the text of an extract into typed values. What does not fit becomes null, never an error.
 
 Spark's casts accept more than the extracts allow (tabs around numbers, ``2013`` as a date, ``yes`` as a
-flag), so every cast stands behind a pattern.
+flag), so every cast stands behind a test of the text's form.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+Reading = Callable[[str], str]
+
 _DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
 _ZERO_MANTISSA = r"[0.]*+[eE]"
 _DECIMAL = rf"^ *+[+-]?+(?!{_ZERO_MANTISSA}){_DIGITS}(?:[eE][+-]?+0*\d{{1,4}})? *+\z"
@@ -15,8 +17,8 @@ _DECIMAL = rf"^ *+[+-]?+(?!{_ZERO_MANTISSA}){_DIGITS}(?:[eE][+-]?+0*\d{{1,4}})?
 _VANISHING = rf"^ *+[+-]?+(?:(?={_ZERO_MANTISSA}){_DIGITS}[eE][+-]?+|{_DIGITS}[eE]-)\d++ *+\z"
 _FLOAT = r"^ *+[+-]?+(?:\d++[.,]?+\d*+|[.,]\d++)(?:[eE][+-]?+\d++)? *+\z"
 _YEAR = r"(?!0000)\d{4}"
-_DAY_FIRST = rf"^ *+(\d\d?)/(\d\d?)/({_YEAR}) *+\z"
-_YEAR_FIRST = rf"^ *+{_YEAR}-\d\d?-\d\d?(?:[ T]|\z)"
+_DAY_FIRST = rf"^ *+\d\d?+/\d\d?+/{_YEAR} *+\z"
+_YEAR_FIRST = rf"^ *+{_YEAR}-\d\d?+-\d\d?+(?:[ T]|\z)"
 _TIME = rf"^{_YEAR}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d++)?)?\z"
 _MICROSECOND_LENGTH = len("yyyy-mm-dd hh:mm:ss.ffffff")
 
@@ -26,8 +28,23 @@ def text(column: str) -> str:
     return f"CASE WHEN trim({column}) NOT IN ('', 'NULL') THEN trim({column}) END"
 
 
+def _is_bare(column: str) -> str:
+    """Whether the text is ASCII, with no exponent and no white space at either end.
+
+    Spark's number casts read such text exactly as the patterns would. Nearly all values are like that,
+    and this test costs a fraction of a pattern match.
+    """
+    return (
+        f"({column} >= '+' AND substr({column}, -1) >= '.' AND length({column}) = octet_length({column}) "
+        f"AND NOT contains({column}, 'e') AND NOT contains({column}, 'E'))"
+    )
+
+
 def _decimal(column: str, scale: int) -> str:
-    number = f"CASE WHEN {column} RLIKE r'{_DECIMAL}' THEN {column} WHEN {column} RLIKE r'{_VANISHING}' THEN '0' END"
+    number = (
+        f"CASE WHEN {_is_bare(column)} OR {column} RLIKE r'{_DECIMAL}' THEN {column} "
+        f"WHEN {column} RLIKE r'{_VANISHING}' THEN '0' END"
+    )
     return f"try_cast({number} AS DECIMAL(18, {scale}))"
 
 
@@ -53,7 +70,8 @@ def identifier(column: str) -> str:
 
 def key(column: str) -> str:
     """An id that keeps all 64 bits when it is written in plain digits, and is an :func:`identifier` otherwise."""
-    return rf"CASE WHEN {column} RLIKE r'^-?\d++\z' THEN try_cast({column} AS BIGINT) ELSE {identifier(column)} END"
+    whole = f"{_is_bare(column)} AND NOT contains({column}, '.')"
+    return f"CASE WHEN {whole} THEN try_cast({column} AS BIGINT) ELSE {identifier(column)} END"
 
 
 def measurement(column: str) -> str:
@@ -64,8 +82,15 @@ def measurement(column: str) -> str:
 
 def day(column: str) -> str:
     """A date written ``d/m/yyyy`` or ``yyyy-m-d``; a time after the latter is ignored."""
-    year_first = f"regexp_replace({column}, r'{_DAY_FIRST}', '$3-$2-$1')"
-    return f"CASE WHEN {column} RLIKE r'{_DAY_FIRST}|{_YEAR_FIRST}' THEN try_cast({year_first} AS DATE) END"
+    day_and_month = f"substring_index(ltrim({column}), '/', 2)"
+    turned_around = (
+        f"concat_ws('-', substring_index(rtrim({column}), '/', -1), "
+        f"substring_index({day_and_month}, '/', -1), substring_index({day_and_month}, '/', 1))"
+    )
+    return (
+        f"try_cast(CASE WHEN {column} RLIKE r'{_DAY_FIRST}' THEN {turned_around} "
+        f"WHEN {column} RLIKE r'{_YEAR_FIRST}' THEN {column} END AS DATE)"
+    )
 
 
 def moment(column: str) -> str:
@@ -80,6 +105,3 @@ def flag(column: str) -> str:
         rf"CASE WHEN {column} RLIKE r'(?i)^ *+(?:1|true|t) *+\z' THEN true "
         rf"WHEN {column} RLIKE r'(?i)^ *+(?:0|false|f) *+\z' THEN false END"
     )
-
-
-Reading = Callable[[str], str]

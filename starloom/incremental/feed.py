@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
+from starloom.operators.frames import aggregate, among, local_rows, named
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import exact_median
-from starloom.session import local_rows
-from starloom.sources.stored import StoredTable
+from starloom.sources.schema import CHANGES
+from starloom.storage.table import StoredTable
 from starloom.warehouse.catalog import Warehouse
 
-CHANGES = "invoice_line_changes"
 LINE = "invoice_line_id"
 RECENCY = "struct(modified_when, change_id)"
 IS_DELETE = "change_type = 'D'"
@@ -30,11 +30,7 @@ LATENCY_SECONDS = "CAST(landed_at - modified_when AS DECIMAL(20, 6))"
 
 def batch_ids(changes: DataFrame) -> list[int]:
     """The batches that these changes came in, in order; one per hourly delivery."""
-    return sorted(row[0] for row in changes.select("batch_id").distinct().collect())
-
-
-def in_batches(batches: Collection[int]) -> str:
-    return f"batch_id IN ({', '.join(map(str, batches)) or 'NULL'})"
+    return sorted(batch for (batch,) in changes.selectExpr("batch_id").distinct().collect())
 
 
 def landed_changes(warehouse: Warehouse) -> StoredTable:
@@ -44,38 +40,48 @@ def landed_changes(warehouse: Warehouse) -> StoredTable:
 
 def land_changes(warehouse: Warehouse, changes: DataFrame, batches: Collection[int] | None = None) -> None:
     """Append the changes that are not stored yet. Copies share their batch, so only those batches are searched."""
-    wanted = in_batches(batch_ids(changes) if batches is None else batches)
+    wanted = among("batch_id", batch_ids(changes) if batches is None else batches)
     landed_changes(warehouse).append_new(changes.where(wanted), "change_id", stored_where=wanted)
 
 
+def landed_per_batch(warehouse: Warehouse) -> DataFrame:
+    """What the landing table holds for each batch."""
+    return aggregate(
+        landed_changes(warehouse).read(),
+        "batch_id",
+        stored_rows="count(*)",
+        deletes=f"count_if({IS_DELETE})",
+        invoice_lines=f"count(DISTINCT {LINE})",
+        first_modified="min(modified_when)",
+        last_modified="max(modified_when)",
+    )
+
+
 def latest_changes(changes: DataFrame, by: Sequence[str] = (LINE,)) -> DataFrame:
     """The latest change of each line, and in ``changes`` how many rows it stands for.
 
     This is an aggregate, not a window, so a line that is edited all day is compacted before the shuffle.
     """
     carried = ", ".join(column for column in changes.columns if column not in by)
-    latest = changes.groupBy(*by).agg(
-        F.expr(f"max_by(struct({carried}), {RECENCY}) AS latest"), F.expr("count(*) AS changes")
-    )
-    return latest.select(*by, "latest.*", "changes")
+    latest = aggregate(changes, by, latest=f"max_by(struct({carried}), {RECENCY})", changes="count(*)")
+    return latest.selectExpr(*by, "latest.*", "changes")
 
 
 def net_effect(changes: DataFrame, lines: DataFrame) -> DataFrame:
     """What the clean ``changes`` come to for each line that they name, against the clean ``lines``."""
-    latest = latest_changes(changes.select(*CHANGE_HEAD, "quantity", "extended_price"))
+    latest = latest_changes(changes.selectExpr(*CHANGE_HEAD, "quantity", "extended_price"))
     before = lines.selectExpr(LINE, "true AS existed", "quantity AS old_quantity", "extended_price AS old_price")
 
     def delta(new: str, old: str) -> str:
         return f"IF({IS_DELETE}, 0, coalesce({new}, 0)) - coalesce({old}, 0)"
 
-    return latest.join(before, LINE, "left").selectExpr(
-        LINE,
-        "changes",
-        "change_id AS last_change_id",
-        f"IF({IS_DELETE}, IF(existed, 'delete', 'none'), IF(existed, 'update', 'insert')) AS net_action",
-        f"{delta('bigint(quantity)', 'old_quantity')} AS quantity_delta",
-        f"CAST({delta('extended_price', 'old_price')} AS DECIMAL(38, 2)) AS sales_delta",
+    effect = named(
+        last_change_id="change_id",
+        net_action=f"IF({IS_DELETE}, IF(existed, 'delete', 'none'), IF(existed, 'update', 'insert'))",
+        quantity_delta=delta("bigint(quantity)", "old_quantity"),
+        sales_delta=f"CAST({delta('extended_price', 'old_price')} AS DECIMAL(38, 2))",
     )
+    return latest.join(before, LINE, "left").selectExpr(LINE, "changes", *effect)
 
 
 def advance_high_water_mark(marks: StoredTable, changes: DataFrame) -> None:
@@ -89,14 +95,16 @@ def advance_high_water_mark(marks: StoredTable, changes: DataFrame) -> None:
     if notes:
         changes = changes.where(f"batch_id > {notes['last_batch']}")
     steps = []
-    for batch, newest in sorted(changes.groupBy("batch_id").agg(F.max("modified_when")).collect()):
+    for batch, newest in sorted(aggregate(changes, "batch_id", newest="max(modified_when)").collect()):
         before, mark = mark, max(mark or newest, newest)
         steps.append((batch, before, mark))
         notes = {"mark": mark.isoformat(), "last_batch": batch}
     per_batch = local_rows(marks.spark, steps, "batch_id bigint, mark_before timestamp_ntz, mark_after timestamp_ntz")
-    counted = lookup(changes, per_batch, "batch_id", "inner").groupBy(*per_batch.columns).agg(
-        F.expr("count_if(mark_before IS NULL OR modified_when > mark_before) AS new_changes"),
-        F.expr("count_if(modified_when <= mark_before) AS late_changes"),
+    counted = aggregate(
+        lookup(changes, per_batch, "batch_id", "inner"),
+        per_batch.columns,
+        new_changes="count_if(mark_before IS NULL OR modified_when > mark_before)",
+        late_changes="count_if(modified_when <= mark_before)",
     )
     marks.append(counted, **notes)
 
@@ -104,13 +112,15 @@ def advance_high_water_mark(marks: StoredTable, changes: DataFrame) -> None:
 def freshness(changes: DataFrame) -> DataFrame:
     """Per batch of clean ``changes``: how long they took to land, and how old the newest was when the batch did."""
     latencies = changes.selectExpr("batch_id", "landed_at", "modified_when", f"{LATENCY_SECONDS} AS latency")
-    per_batch = latencies.groupBy("batch_id").agg(
-        F.expr("count(*) AS changes"),
-        F.expr("max(landed_at) AS landed_at"),
-        F.expr("max(modified_when) AS modified_when"),
-        F.expr("double(sum(latency)) / count(*) AS avg_latency_seconds"),
-        F.expr("double(max(latency)) AS max_latency_seconds"),
-        F.expr(f"count_if(latency > {LATE_AFTER_SECONDS}) AS over_two_hours"),
+    per_batch = aggregate(
+        latencies,
+        "batch_id",
+        changes="count(*)",
+        landed_at="max(landed_at)",
+        modified_when="max(modified_when)",
+        avg_latency_seconds="double(sum(latency)) / count(*)",
+        max_latency_seconds="double(max(latency))",
+        over_two_hours=f"count_if(latency > {LATE_AFTER_SECONDS})",
     )
     return per_batch.join(exact_median(latencies, "latency", "median", ["batch_id"]), "batch_id").selectExpr(
         "batch_id", "changes", "landed_at", "avg_latency_seconds", "double(median) AS median_latency_seconds",
@@ -118,17 +128,6 @@ def freshness(changes: DataFrame) -> DataFrame:
     )
 
 
-def landed_per_batch(warehouse: Warehouse) -> DataFrame:
-    """What the landing table holds for each batch."""
-    return landed_changes(warehouse).read().groupBy("batch_id").agg(
-        F.expr("count(*) AS stored_rows"),
-        F.expr(f"count_if({IS_DELETE}) AS deletes"),
-        F.expr(f"count(DISTINCT {LINE}) AS invoice_lines"),
-        F.expr("min(modified_when) AS first_modified"),
-        F.expr("max(modified_when) AS last_modified"),
-    )
-
-
 def hourly_activity(changes: DataFrame) -> DataFrame:
     """Per hour of modification, the upserts and deletes that landed in time and the changes that did not.
 
@@ -136,10 +135,11 @@ def hourly_activity(changes: DataFrame) -> DataFrame:
     """
     late = f"{LATENCY_SECONDS} > {LATE_AFTER_SECONDS}"
     upsert = f"NOT {late} AND NOT {IS_DELETE}"
-    counted = changes.groupBy(F.window("modified_when", "1 hour")).agg(
-        F.expr(f"count_if({upsert}) AS upserts"),
-        F.expr(f"count_if(NOT {late} AND {IS_DELETE}) AS deletes"),
-        F.expr(f"count_if({late}) AS late_changes"),
-        F.expr(f"{total(f'IF({upsert}, extended_price, NULL)')} AS upserted_amount"),
+    figures = dict(
+        upserts=f"count_if({upsert})",
+        deletes=f"count_if(NOT {late} AND {IS_DELETE})",
+        late_changes=f"count_if({late})",
+        upserted_amount=total(f"IF({upsert}, extended_price, NULL)"),
     )
-    return counted.selectExpr("window.start AS hour_start", *counted.columns[1:])
+    per_hour = changes.groupBy(F.window("modified_when", "1 hour")).agg(*map(F.expr, named(**figures)))
+    return per_hour.selectExpr("window.start AS hour_start", *figures)

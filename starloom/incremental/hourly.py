@@ -1,23 +1,32 @@
-"""The hourly refresh: land a batch of changes, hold it if it is too faulty, merge it otherwise, record the outcome."""
+"""The hourly refresh: land a batch of changes, hold it if it is too faulty, merge it otherwise, record the outcome.
+
+A load rebuilds the sales fact from its sources, which drops the merged changes. The refresh notices that and
+merges the accepted batches again from the landing table before it goes on.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.incremental import feed
-from starloom.incremental.feed import CHANGE_HEAD, CHANGES, IS_DELETE, LINE, RECENCY
+from starloom.incremental.feed import CHANGE_HEAD, IS_DELETE, LINE, RECENCY
 from starloom.incremental.sale_fact import deciding_changes, merge_changes
+from starloom.operators.frames import aggregate, among, local_rows, named, sums, union_all
 from starloom.operators.joins import lookup
 from starloom.quality.batches import batch_quality, record_batch_quality
-from starloom.session import local_rows, materialize, union_all
-from starloom.sources.stored import StoredTable
+from starloom.sources.schema import CHANGES
 from starloom.sources.tables import Sources, typed
+from starloom.storage.scratch import materialize
+from starloom.storage.table import StoredTable
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.records import INCREMENTAL_LOAD, Run
 
+MERGED = "merged"
+HELD = "held"
+
 _OUTCOME = "batch_id bigint, outcome string, changes bigint, fact_rows bigint, sales_including_tax decimal(38,2)"
 
 
@@ -31,17 +40,18 @@ def recorded_outcomes(warehouse: Warehouse) -> DataFrame:
     return outcomes.read() if outcomes.exists() else local_rows(warehouse.spark, [], _OUTCOME)
 
 
-def refresh(warehouse: Warehouse, sources: Sources, max_batches: int | None = None) -> list[int]:
-    """Deal with the batches after the last recorded one, at most ``max_batches`` of them, and return their ids.
+def refresh(warehouse: Warehouse, sources: Sources, changes: DataFrame, max_batches: int | None = None) -> list[int]:
+    """Deal with the delivered ``changes`` after the last recorded batch, at most ``max_batches``; return their ids.
 
     Normally one batch is waiting. After an outage there are many; each is judged by itself, but the
     accepted ones are merged together, so catching up rewrites a month once. The outcomes are stored as a
     plan before the fact changes, and a run that finds an unfinished plan completes that first.
     """
     outcomes, plan = _outcomes(warehouse), warehouse.staging("planned_batch_outcomes")
+    _merge_again_after_rebuild(warehouse, sources)
     last_batch = outcomes.notes.get("last_batch")
     if not plan.exists() or plan.notes["batches"][-1] == last_batch:
-        waiting = sources.raw(CHANGES).where("true" if last_batch is None else f"batch_id > {last_batch}")
+        waiting = changes if last_batch is None else changes.where(f"batch_id > {last_batch}")
         batches = feed.batch_ids(waiting)[:max_batches]
         if not batches:
             return []
@@ -54,11 +64,19 @@ def refresh(warehouse: Warehouse, sources: Sources, max_batches: int | None = No
     return batches
 
 
-def _landed(warehouse: Warehouse, batches: list[int]) -> DataFrame:
-    return typed(feed.landed_changes(warehouse).read(batches), CHANGES)
+def _merge_again_after_rebuild(warehouse: Warehouse, sources: Sources) -> None:
+    if _outcomes(warehouse).exists() and "last_change_id" not in warehouse.table("fact_sale").read().columns:
+        merged = recorded_outcomes(warehouse).where(f"outcome = '{MERGED}'")
+        changes = feed.landed_changes(warehouse).read().join(merged, "batch_id", "left_semi")
+        merge_changes(warehouse, sources, typed(changes, CHANGES))
+
 
+def _landed(warehouse: Warehouse, batches: Collection[int]) -> DataFrame:
+    return typed(feed.landed_changes(warehouse).read().where(among("batch_id", batches)), CHANGES)
 
-def _plan(warehouse: Warehouse, sources: Sources, batches: list[int], plan: StoredTable) -> None:
+
+def _plan(warehouse: Warehouse, sources: Sources, batches: Sequence[int], plan: StoredTable) -> None:
+    """Judge the landed ``batches`` and store what each will do to the fact. One row per batch is collected."""
     quality = materialize(batch_quality(_landed(warehouse, batches), sources))
     record_batch_quality(warehouse.records, Run(INCREMENTAL_LOAD), quality)
     judged = {row.batch_id: row for row in quality.collect()}
@@ -70,7 +88,7 @@ def _plan(warehouse: Warehouse, sources: Sources, batches: list[int], plan: Stor
         if effect := effects.get(batch):
             lines, priced_lines, sales = lines + effect.lines, priced_lines + effect.priced_lines, sales + effect.sales
         if batch is not None:
-            outcome = "merged" if batch in accepted else "held"
+            outcome = MERGED if batch in accepted else HELD
             planned.append((batch, outcome, judged[batch].changes, lines, sales if priced_lines else None))
     plan.replace(local_rows(warehouse.spark, planned, _OUTCOME).coalesce(1), batches=batches, accepted=accepted)
 
@@ -80,24 +98,23 @@ def _effects(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 
     A line's changes are compacted to one per batch before the window, so none has more than there are batches.
     """
-    per_batch = feed.latest_changes(changes.select(*CHANGE_HEAD, "batch_id", "extended_price"), [LINE, "batch_id"])
+    per_batch = feed.latest_changes(changes.selectExpr(*CHANGE_HEAD, "batch_id", "extended_price"), [LINE, "batch_id"])
     candidates = deciding_changes(warehouse, per_batch)
     stored = warehouse.table("fact_sale").read().selectExpr(LINE, "1 AS present", "total_including_tax AS amount")
+    left_by_change = named(
+        recency=RECENCY, present=f"IF({IS_DELETE}, 0, 1)", amount=f"IF({IS_DELETE}, NULL, extended_price)"
+    )
     states = union_all([
-        lookup(stored, candidates.select(LINE), LINE, "left_semi"),
-        candidates.selectExpr(
-            LINE, "batch_id", f"{RECENCY} AS recency",
-            f"IF({IS_DELETE}, 0, 1) AS present", f"IF({IS_DELETE}, NULL, extended_price) AS amount",
-        ),
+        lookup(stored, candidates.selectExpr(LINE), LINE, "left_semi"),
+        candidates.selectExpr(LINE, "batch_id", *left_by_change),
     ])
     measures = {"lines": "present", "priced_lines": "int(amount IS NOT NULL)", "sales": "coalesce(amount, 0)"}
     in_order = f"OVER (PARTITION BY {LINE} ORDER BY batch_id NULLS FIRST)"
-    differences = (f"{value} - coalesce(lag({value}) {in_order}, 0) AS {name}" for name, value in measures.items())
+    differences = {name: f"{value} - coalesce(lag({value}) {in_order}, 0)" for name, value in measures.items()}
     moves = (
         states.selectExpr("*", f"recency <=> max(recency) {in_order} AS decides")
         .where("decides")
-        .selectExpr("batch_id", *differences)
+        .selectExpr("batch_id", *named(**differences))
         .where("batch_id IS NOT NULL")
     )
-    start = stored.selectExpr(*(f"{value} AS {name}" for name, value in measures.items()))
-    return union_all([moves, start]).groupBy("batch_id").agg(*(F.sum(name).alias(name) for name in measures))
+    return aggregate(union_all([moves, stored.selectExpr(*named(**measures))]), "batch_id", **sums(*measures))

@@ -7,23 +7,22 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.incremental import feed, hourly, monthly_summary, placeholders, sale_fact
-from starloom.incremental.feed import CHANGES
-from starloom.session import materialize
+from starloom.operators.frames import among
+from starloom.session import side_by_side
+from starloom.sources.schema import CHANGES
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import materialize
 from starloom.warehouse import customers
+from starloom.warehouse.build import build_star
 from starloom.warehouse.catalog import DIMENSIONS, Warehouse
 from starloom.warehouse.records import Run
-from starloom.warehouse.star import store_dimensions, store_facts
 
-HALF_A_DAY = 12
 
-
-def _with_sales_fact(warehouse: Warehouse, sources: Sources) -> Warehouse:
-    """The warehouse, with its dimensions and sales fact built from the sources if it has no sales fact yet."""
-    if not warehouse.table("fact_sale").exists():
-        store_dimensions(warehouse, sources, Run(), DIMENSIONS)
-        store_facts(warehouse, sources, ["fact_sale"])
-    return warehouse
+def _ensure_sales_fact(warehouse: Warehouse, sources: Sources) -> Sources:
+    """Build the dimensions and the sales fact unless the warehouse has it, and return the sources to go on with."""
+    if warehouse.table("fact_sale").exists():
+        return sources
+    return build_star(warehouse, sources, Run(), [*DIMENSIONS, "fact_sale"], reused=["invoices", "sales_orders"])
 
 
 def change_feed_net_effect(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -48,23 +47,23 @@ def fact_sale_merge_changes(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, increments: int = 2
 ) -> DataFrame:
     """Upsert the feed's new, changed and deleted lines into the stored sales fact, in so many runs of batches."""
-    sources = Sources.in_folder(spark, source_dir)
-    warehouse = _with_sales_fact(Warehouse(spark, warehouse_dir), sources)
+    warehouse = Warehouse(spark, warehouse_dir)
+    sources = _ensure_sales_fact(warehouse, Sources.in_folder(spark, source_dir))
     batches = feed.batch_ids(sources.raw(CHANGES))
     size = math.ceil(len(batches) / increments) or 1
     for start in range(0, len(batches), size):
-        increment = sources.typed(CHANGES).where(feed.in_batches(batches[start : start + size]))
+        increment = sources.typed(CHANGES).where(among("batch_id", batches[start : start + size]))
         sale_fact.merge_changes(warehouse, sources, increment)
     return sale_fact.merged_fact(warehouse)
 
 
 def hourly_warehouse_refresh(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches_per_run: int = HALF_A_DAY
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches_per_run: int | None = None
 ) -> DataFrame:
     """Run the hourly refresh until no batch is waiting; return each batch's outcome and the fact's totals after it."""
-    sources = Sources.in_folder(spark, source_dir)
-    warehouse = _with_sales_fact(Warehouse(spark, warehouse_dir), sources)
-    while hourly.refresh(warehouse, sources, batches_per_run):
+    warehouse = Warehouse(spark, warehouse_dir)
+    sources = _ensure_sales_fact(warehouse, Sources.in_folder(spark, source_dir))
+    while hourly.refresh(warehouse, sources, sources.raw(CHANGES), batches_per_run):
         continue
     return hourly.recorded_outcomes(warehouse)
 
@@ -72,18 +71,23 @@ def hourly_warehouse_refresh(
 def monthly_sales_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store sales per month, apply the feed to just the months that it touches, and show each before and after."""
     sources = Sources.in_folder(spark, source_dir)
-    summary, invoices = monthly_summary.summary_table(Warehouse(spark, warehouse_dir)), sources.clean("invoices")
-    lines = materialize(monthly_summary.dated_lines(sources.clean("invoice_lines"), invoices))
+    summary = monthly_summary.summary_table(Warehouse(spark, warehouse_dir))
+    months = materialize(monthly_summary.invoice_months(sources.clean("invoices")))
+    lines = materialize(monthly_summary.dated_lines(sources.clean("invoice_lines"), months))
     summary.replace(monthly_summary.summarize(lines))
-    refreshed = monthly_summary.refresh_summary(summary, lines, sources.typed(CHANGES), invoices)
+    refreshed = monthly_summary.refresh_summary(summary, lines, sources.typed(CHANGES), months)
     return monthly_summary.before_and_after(summary, refreshed)
 
 
 def inferred_customer_members(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the customer history with placeholders for invoices that came first, completed where the customer did."""
     sources, run = Sources.in_folder(spark, source_dir), Run()
-    dimension, invoices = Warehouse(spark, warehouse_dir).table("dim_customer"), sources.clean("invoices")
-    staged = materialize(customers.stage_customers(sources))
+    dimension = Warehouse(spark, warehouse_dir).table("dim_customer")
+    staged, invoices = side_by_side(
+        spark,
+        lambda: materialize(customers.stage_customers(sources)),
+        lambda: materialize(sources.clean("invoices").selectExpr("customer_id", "invoice_date")),
+    )
     customers.load_customers(dimension, staged, sources.first_extract_date, run, start_over=True)
     placeholders.add_placeholders(dimension, invoices, run)
     placeholders.complete_placeholders(dimension, staged)

@@ -5,63 +5,72 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.calendar import UNKNOWN_KEY, date_key, month_label, month_of_key
 from starloom.functions.measures import total
 from starloom.incremental.feed import CHANGE_HEAD, IS_DELETE, LINE, latest_changes
-from starloom.incremental.sale_fact import MONTH
+from starloom.operators.frames import aggregate, among, named
 from starloom.operators.joins import lookup
-from starloom.session import materialize
-from starloom.sources.stored import StoredTable
+from starloom.storage.scratch import materialize
+from starloom.storage.table import StoredTable
 from starloom.warehouse.catalog import Warehouse
+from starloom.warehouse.facts import INVOICE_MONTH
+
+_SUMMARIZED = ("invoice_id", "extended_price", "tax_amount")
 
 
 def summary_table(warehouse: Warehouse) -> StoredTable:
-    return warehouse.table("monthly_sales", partition_by=MONTH)
+    """The summary, with each month in a partition of its own."""
+    return warehouse.table("monthly_sales", partition_by=INVOICE_MONTH)
 
 
-def dated_lines(lines: DataFrame, invoices: DataFrame) -> DataFrame:
-    """Clean lines reduced to their invoice, their net amount and the month of their invoice."""
-    months = invoices.selectExpr("invoice_id", f"{month_of_key(date_key('invoice_date'))} AS month")
-    return lookup(lines, months, "invoice_id").selectExpr(
-        LINE, "invoice_id", "extended_price - tax_amount AS sales", f"coalesce(month, {UNKNOWN_KEY}) AS {MONTH}"
-    )
+def invoice_months(invoices: DataFrame) -> DataFrame:
+    """The month of each clean invoice."""
+    return invoices.selectExpr("invoice_id", f"{month_of_key(date_key('invoice_date'))} AS {INVOICE_MONTH}")
+
+
+def dated_lines(lines: DataFrame, months: DataFrame) -> DataFrame:
+    """Clean lines reduced to what the summary needs, with their month from :func:`invoice_months`."""
+    return lookup(lines.selectExpr(LINE, *_SUMMARIZED), months, "invoice_id").fillna(UNKNOWN_KEY, INVOICE_MONTH)
 
 
 def summarize(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(MONTH).agg(
-        F.expr("count(*) AS lines"),
-        F.expr("count(DISTINCT invoice_id) AS invoices"),
-        F.expr(f"{total('sales')} AS sales"),
+    """The lines, invoices and net sales of each month of dated ``lines``."""
+    return aggregate(
+        lines,
+        INVOICE_MONTH,
+        lines="count(*)",
+        invoices="count(DISTINCT invoice_id)",
+        sales=total("extended_price - tax_amount"),
     )
 
 
-def refresh_summary(summary: StoredTable, lines: DataFrame, changes: DataFrame, invoices: DataFrame) -> list[int]:
+def refresh_summary(summary: StoredTable, lines: DataFrame, changes: DataFrame, months: DataFrame) -> list[int]:
     """Bring the summary of the dated ``lines`` up to date with typed ``changes``, and return the rewritten months.
 
     Distinct invoices cannot be adjusted by differences, so a touched month is summarized afresh. A line
     that moves touches both the month that it leaves and the one that it joins.
     """
-    latest = materialize(latest_changes(changes.select(*CHANGE_HEAD, "invoice_id", "extended_price", "tax_amount")))
-    new_lines = materialize(dated_lines(latest.where(f"NOT {IS_DELETE}"), invoices))
-    touched = lookup(lines, latest.select(LINE), LINE, "left_semi").unionByName(new_lines)
-    months = [row[0] for row in touched.select(MONTH).distinct().collect()]
-    unchanged = lookup(lines.where(F.col(MONTH).isin(months)), latest.select(LINE), LINE, "left_anti")
-    summary.replace_partitions(summarize(unchanged.unionByName(new_lines)), months)
-    return months
+    latest = materialize(latest_changes(changes.selectExpr(*CHANGE_HEAD, *_SUMMARIZED)))
+    changed_lines = latest.selectExpr(LINE)
+    new_lines = materialize(dated_lines(latest.where(f"NOT {IS_DELETE}"), months))
+    old_and_new = lookup(lines, changed_lines, LINE, "left_semi").unionByName(new_lines)
+    touched = [month for (month,) in old_and_new.selectExpr(INVOICE_MONTH).distinct().collect()]
+    unchanged = lookup(lines.where(among(INVOICE_MONTH, touched)), changed_lines, LINE, "left_anti")
+    summary.replace_partitions(summarize(unchanged.unionByName(new_lines)), touched)
+    return touched
 
 
 def before_and_after(summary: StoredTable, refreshed: Collection[int]) -> DataFrame:
     """The summary's latest version beside the one before it."""
-    before = summary.read(version=summary.version - 1)
-    both = summary.read().join(before.selectExpr(MONTH, "lines AS old_lines", "sales AS old_sales"), MONTH, "full")
-    return both.withColumn("is_refreshed", F.col(MONTH).isin(*refreshed)).selectExpr(
-        f"{month_label(MONTH)} AS calendar_month",
-        "coalesce(old_lines, 0) AS lines_before",
-        "coalesce(lines, 0) AS lines_after",
-        "coalesce(invoices, 0) AS invoices_after",
-        "old_sales AS sales_before",
-        "sales AS sales_after",
-        "is_refreshed",
+    before = summary.read(summary.version - 1).selectExpr(INVOICE_MONTH, "lines AS old_lines", "sales AS old_sales")
+    columns = named(
+        calendar_month=month_label(INVOICE_MONTH),
+        lines_before="coalesce(old_lines, 0)",
+        lines_after="coalesce(lines, 0)",
+        invoices_after="coalesce(invoices, 0)",
+        sales_before="old_sales",
+        sales_after="sales",
+        is_refreshed=among(INVOICE_MONTH, refreshed),
     )
+    return summary.read().join(before, INVOICE_MONTH, "full").selectExpr(*columns)

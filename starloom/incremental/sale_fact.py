@@ -9,21 +9,21 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.calendar import FIRST_DAY, LAST_DAY, UNKNOWN_KEY, month_label
 from starloom.functions.measures import total
 from starloom.incremental.feed import IS_DELETE, LINE, RECENCY, latest_changes
+from starloom.operators.frames import aggregate, among, union_all
 from starloom.operators.joins import lookup
-from starloom.session import materialize, union_all
-from starloom.sources.stored import StoredTable
+from starloom.session import side_by_side
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import materialize
+from starloom.storage.table import StoredTable
 from starloom.warehouse import facts
 from starloom.warehouse.catalog import Warehouse
+from starloom.warehouse.facts import INVOICE_MONTH
 from starloom.warehouse.star import StoredStar
 
-MONTH = "invoice_month"
-
 
 def _applied(warehouse: Warehouse) -> StoredTable:
     """The changes that have decided a line, deletes too, which is how a deleted line stays deleted."""
@@ -35,11 +35,22 @@ def deciding_changes(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
     latest, applied = materialize(latest), _applied(warehouse)
     if not applied.exists():
         return latest
-    of_these_lines = lookup(applied.read(), latest.select(LINE), LINE, "left_semi")
-    newest = of_these_lines.groupBy(LINE).agg(F.expr(f"max({RECENCY}) AS applied"))
+    of_these_lines = lookup(applied.read(), latest.selectExpr(LINE), LINE, "left_semi")
+    newest = aggregate(of_these_lines, LINE, applied=f"max({RECENCY})")
     return materialize(lookup(latest, newest, LINE, "left_anti", where=f"applied > {RECENCY}"))
 
 
+def _headers_of(lines: DataFrame, sources: Sources) -> Sources:
+    """The sources with only the invoices and orders that ``lines`` lead to.
+
+    Few lines are broadcast into the scans of those tables, which are then not shuffled whole for every increment.
+    """
+    invoice_ids = lines.selectExpr("invoice_id").distinct()
+    invoices = materialize(lookup(facts.fact_input(sources, "invoices"), invoice_ids, "invoice_id", "left_semi"))
+    orders = lookup(sources.clean("sales_orders"), invoices.selectExpr("order_id").distinct(), "order_id", "left_semi")
+    return sources.with_staged(invoices=invoices, sales_orders=orders)
+
+
 def merge_changes(warehouse: Warehouse, sources: Sources, changes: DataFrame) -> None:
     """Apply typed ``changes``, in any order or grouping and with any repeats, to the stored fact.
 
@@ -48,18 +59,29 @@ def merge_changes(warehouse: Warehouse, sources: Sources, changes: DataFrame) ->
     """
     fact = warehouse.table("fact_sale")
     deciding = deciding_changes(warehouse, latest_changes(changes))
-    _applied(warehouse).append(deciding.select(LINE, "modified_when", "change_id"))
-    upserts = deciding.where(f"NOT {IS_DELETE}").withColumnRenamed("change_id", "last_change_id")
-    columns = [*facts.SALE_COLUMNS, "last_change_id"]
-    new_rows = facts.with_invoice_month(facts.sale_fact(sources, StoredStar(warehouse), columns, upserts))
-    if not fact.exists():
-        fact.replace(new_rows)
-        return
+    changed_lines = deciding.selectExpr(LINE)
+
+    def note_as_applied() -> None:
+        _applied(warehouse).append(deciding.selectExpr(LINE, "modified_when", "change_id"))
+
+    def new_rows() -> DataFrame:
+        upserts = deciding.where(f"NOT {IS_DELETE}").withColumnRenamed("change_id", "last_change_id")
+        narrowed = _headers_of(upserts, sources).with_staged(invoice_lines=upserts)
+        columns = [*facts.SALE_COLUMNS, "last_change_id"]
+        return facts.with_invoice_month(facts.sale_fact(narrowed, StoredStar(warehouse).dimension, columns))
+
+    def months_of_old_rows() -> list[int]:
+        if not fact.exists():
+            return []
+        old_rows = lookup(fact.read(), changed_lines, LINE, "left_semi")
+        return [month for (month,) in old_rows.selectExpr(INVOICE_MONTH).distinct().collect()]
+
+    _, rows, months = side_by_side(warehouse.spark, note_as_applied, new_rows, months_of_old_rows)
     # A month that only gains lines keeps its files; the new rows are added beside them.
-    old_rows = lookup(fact.read(), deciding.select(LINE), LINE, "left_semi")
-    months = [row[0] for row in old_rows.select(MONTH).distinct().collect()]
-    untouched = lookup(fact.read(months), deciding.select(LINE), LINE, "left_anti")
-    fact.replace_partitions(union_all([new_rows, untouched]), months)
+    if months:
+        untouched = lookup(fact.read().where(among(INVOICE_MONTH, months)), changed_lines, LINE, "left_anti")
+        rows = union_all([rows, untouched])
+    fact.replace_partitions(rows, months)
 
 
 def merged_fact(warehouse: Warehouse) -> DataFrame:
@@ -78,26 +100,28 @@ def backfill(warehouse: Warehouse, sources: Sources, first_day: date, last_day:
     months = [month for month in range(first // 100, last // 100 + 1) if 1 <= month % 100 <= 12]
     in_range = f"invoice_date_key BETWEEN {first} AND {last}"
     fact = warehouse.table("fact_sale")
-    stored = fact.read(months)
-    lines = stored.where(in_range).drop(MONTH, *facts.FROM_INVOICE)
-    columns = ["invoice_id", *sorted(facts.FROM_INVOICE)]
-    invoices = facts.sale_fact(sources, StoredStar(warehouse), columns, lines.select("invoice_id").distinct())
-    rekeyed = facts.with_invoice_month(lookup(lines, invoices, "invoice_id"))
-    fact.replace_partitions(stored.where(f"NOT {in_range}").unionByName(rekeyed), months)
+    stored = fact.read().where(among(INVOICE_MONTH, months))
+    lines = stored.where(in_range).drop(INVOICE_MONTH)
+    headers = facts.invoice_headers(_headers_of(lines, sources), StoredStar(warehouse).dimension)
+    rekeyed = facts.with_unknown_keys(lookup(lines.drop(*facts.FROM_INVOICE), headers, "invoice_id"), lines.columns)
+    fact.replace_partitions(stored.where(f"NOT {in_range}").unionByName(facts.with_invoice_month(rekeyed)), months)
     return months
 
 
 def backfill_outcome(warehouse: Warehouse, months: Collection[int]) -> DataFrame:
     """Per month of the fact, right after a backfill of ``months``: its lines, those re-keyed and those unknown."""
-    fact = warehouse.table("fact_sale")
-    before = fact.read(months, version=fact.version - 1).selectExpr(LINE, "customer_key AS old_customer_key")
-    moved = fact.read(months).join(before, LINE).where("customer_key <> old_customer_key").groupBy(MONTH).count()
-    per_month = fact.read().groupBy(MONTH).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr(f"count_if(customer_key = {UNKNOWN_KEY}) AS unknown_customer_rows"),
-        F.expr(f"{total('total_including_tax')} AS sales_including_tax"),
+    fact, backfilled = warehouse.table("fact_sale"), among(INVOICE_MONTH, months)
+    after = fact.read()
+    before = fact.read(fact.version - 1).where(backfilled).selectExpr(LINE, "customer_key AS old_customer_key")
+    rekeyed = after.where(backfilled).join(before, LINE).where("customer_key <> old_customer_key")
+    per_month = aggregate(
+        after,
+        INVOICE_MONTH,
+        row_count="count(*)",
+        unknown_customer_rows=f"count_if(customer_key = {UNKNOWN_KEY})",
+        sales_including_tax=total("total_including_tax"),
     )
-    return per_month.join(moved, MONTH, "left").withColumn("is_backfilled", F.col(MONTH).isin(*months)).selectExpr(
-        f"{month_label(MONTH)} AS calendar_month", "is_backfilled", "row_count", "coalesce(count, 0) AS rekeyed_rows",
-        "unknown_customer_rows", "sales_including_tax",
+    return per_month.join(aggregate(rekeyed, INVOICE_MONTH, rekeyed="count(*)"), INVOICE_MONTH, "left").selectExpr(
+        f"{month_label(INVOICE_MONTH)} AS calendar_month", f"{backfilled} AS is_backfilled", "row_count",
+        "coalesce(rekeyed, 0) AS rekeyed_rows", "unknown_customer_rows", "sales_including_tax",
     )

@@ -19,24 +19,19 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key.
 
-    Spark broadcasts the table if its estimated or measured size is under the session's threshold.
-    Beyond that both sides are shuffled, and adaptive execution splits the partitions of hot keys
-    (null among them) over many tasks. It can do so only if each side arrives straight from a shuffle,
-    which a table just deduplicated or aggregated by the key would not: Spark would reuse that
-    partitioning and leave a hot key in one task. Null-safe equality partitions differently from a
-    grouping, so comparing with it keeps every lookup splittable.
-
-    ``where`` is a further condition over the columns of both sides.
+    Spark broadcasts the table if its estimated or measured size is under the session's threshold. Beyond that
+    both sides are shuffled, and adaptive execution splits the partitions of hot keys, null among them, over many
+    tasks. ``where`` is a further condition over the columns of both sides.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    table_keys = {key: f"_table_{key}" for key in keys}
-    conditions = [f"{key} <=> {table_key}" for key, table_key in table_keys.items()]
+    # Spark splits a hot key only if both sides come straight from a shuffle. A table that was just grouped by the
+    # key would keep its partitioning instead, so its key goes through an expression that Spark does not see through.
+    columns = (f"greatest({name}, {name}) AS _table_{name}" if name in keys else name for name in table.columns)
+    conditions = [f"{key} {'<=>' if match_nulls else '='} _table_{key}" for key in keys]
     if where:
         conditions.append(f"({where})")
-    if not match_nulls:
-        table = table.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
-    joined = rows.join(table.withColumnsRenamed(table_keys), F.expr(" AND ".join(conditions)), how)
-    return joined.drop(*table_keys.values())
+    joined = rows.join(table.selectExpr(*columns), F.expr(" AND ".join(conditions)), how)
+    return joined.drop(*(f"_table_{key}" for key in keys))
 
 
 def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import aggregate
 from starloom.operators.joins import lookup
-from starloom.session import materialize
+from starloom.storage.scratch import materialize
 
 
 def follow_links(nodes: DataFrame, roll_up: str | None = None) -> DataFrame:
@@ -29,10 +30,11 @@ def follow_links(nodes: DataFrame, roll_up: str | None = None) -> DataFrame:
             *amounts,
         )
     )
-    before = None
-    while unfinished not in (0, before):
-        before = unfinished
-        walks, unfinished = _save(_double(walks, roll_up))
+    unfinished_before = None
+    while unfinished not in (0, unfinished_before):
+        unfinished_before = unfinished
+        doubled = _jump(walks)
+        walks, unfinished = _save(_hand_up(doubled, walks, roll_up) if roll_up else doubled)
     return walks.selectExpr(
         "node",
         "IF(finished, target, NULL) AS root",
@@ -41,21 +43,25 @@ def follow_links(nodes: DataFrame, roll_up: str | None = None) -> DataFrame:
 
 
 def _save(walks: DataFrame) -> tuple[DataFrame, int]:
+    """Write a pass out, which cuts its lineage, and count the unfinished walks on the way."""
     progress = Observation()
     saved = materialize(walks.observe(progress, F.expr("count_if(NOT finished) AS unfinished")))
     return saved, progress.get["unfinished"]
 
 
-def _double(walks: DataFrame, roll_up: str | None) -> DataFrame:
-    """Let each unfinished walk jump to where its target points, and hand its amount to that target."""
-    unfinished = walks.where("NOT finished")
+def _jump(walks: DataFrame) -> DataFrame:
+    """Let each unfinished walk jump to where its target points."""
     onward = walks.selectExpr("node AS target", "target AS _target", "hops AS _hops", "finished AS _finished")
-    jumped = lookup(unfinished, onward, "target").selectExpr(
-        "node", "_target AS target", "hops + _hops AS hops", "_finished AS finished", *([roll_up] if roll_up else [])
+    moved = {"target": "_target", "hops": "hops + _hops", "finished": "_finished"}
+    jumped = lookup(walks.where("NOT finished"), onward, "target").selectExpr(
+        *(f"{moved.get(column, column)} AS {column}" for column in walks.columns)
     )
-    doubled = walks.where("finished").unionByName(jumped)
-    if not roll_up:
-        return doubled
-    handed_up = unfinished.groupBy(F.col("target").alias("node")).agg(F.sum(roll_up).alias("_handed_up"))
-    summed = F.expr(f"{roll_up} + coalesce(_handed_up, 0)").cast(walks.schema[roll_up].dataType)
-    return lookup(doubled, handed_up, "node").withColumn(roll_up, summed).drop("_handed_up")
+    return walks.where("finished").unionByName(jumped)
+
+
+def _hand_up(doubled: DataFrame, walks: DataFrame, amount: str) -> DataFrame:
+    """Add to each node the amounts of the unfinished ``walks`` that pointed at it before they jumped."""
+    pointing = walks.where("NOT finished").selectExpr("target AS node", amount)
+    handed_up = aggregate(pointing, "node", _handed_up=f"sum({amount})")
+    summed = F.expr(f"{amount} + coalesce(_handed_up, 0)").cast(walks.schema[amount].dataType)
+    return doubled.join(handed_up, "node", "left").withColumn(amount, summed).drop("_handed_up")

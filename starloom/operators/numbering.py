@@ -12,23 +12,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import aggregate
 from starloom.operators.joins import lookup
-from starloom.session import materialize
+from starloom.storage.scratch import materialize
 
 Order = Sequence[str | Column]
 Numbering = Callable[[DataFrame, str, Order, int], DataFrame]
 
 
 def dense_numbers(rows: DataFrame, name: str, order_by: Order, after: int = 0) -> DataFrame:
-    """Number the rows ``after + 1``, ``after + 2``, ... in an order that tells them all apart."""
+    """Number the rows ``after + 1``, ``after + 2``, ... in an order that tells them all apart.
+
+    All that is collected is one row per shuffle partition.
+    """
     sliced = materialize(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
         .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
     )
-    slices = sliced.groupBy("_slice").agg(F.expr("min(_serial)"), F.expr("count(*)")).collect()
-    shifts = [0] * (max((row[0] for row in slices), default=0) + 1)
-    for index, first_serial, size in sorted(slices):
+    slices = sorted(aggregate(sliced, "_slice", first_serial="min(_serial)", size="count(*)").collect())
+    shifts = [0] * (slices[-1]["_slice"] + 1 if slices else 1)
+    for index, first_serial, size in slices:
         shifts[index] = after + 1 - first_serial
         after += size
     shift = f"array({', '.join(f'{value}L' for value in shifts)})[_slice]"
@@ -45,15 +49,14 @@ def unique_numbers(rows: DataFrame, name: str, order_by: Order = (), after: int
 
 def total_ahead(rows: DataFrame, weight: str, name: str, order_by: Order, within: Sequence[str] = ()) -> DataFrame:
     """Add the sum of ``weight`` over the rows that come earlier in the same ``within`` group."""
-    sliced = materialize(rows.repartitionByRange(*within, *order_by).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(rows.repartitionByRange(*within, *order_by).selectExpr("*", "spark_partition_id() AS _slice"))
     earlier = (Window.unboundedPreceding, -1)
     earlier_slices = Window.partitionBy(*within).orderBy("_slice").rowsBetween(*earlier)
     earlier_rows = Window.partitionBy("_slice", *within).orderBy(*order_by).rowsBetween(*earlier)
     # Only the first group of a slice can have begun before it, so this has at most one row per slice.
     carried = (
-        sliced.groupBy("_slice", *within)
-        .agg(F.sum(weight).alias(weight))
-        .select("_slice", *within, F.sum(weight).over(earlier_slices).alias("_carried"))
+        aggregate(sliced, ["_slice", *within], _weight=f"sum({weight})")
+        .select("_slice", *within, F.sum("_weight").over(earlier_slices).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
     local = sliced.withColumn("_local", F.sum(weight).over(earlier_rows))
@@ -68,9 +71,9 @@ def with_rank(rows: DataFrame, measure: str, name: str, within: Sequence[str] =
     Ties are counted before they are sorted, so a value that many rows share takes up one row.
     ``rows`` is read twice.
     """
-    ties = rows.groupBy(*within, measure).agg(F.expr("count(*) AS _ties"))
-    ranks = total_ahead(ties, "_ties", "_ahead", [F.desc_nulls_last(measure)], within)
-    ranks = ranks.selectExpr(*within, measure, f"_ahead + 1 AS {name}")
+    ties = aggregate(rows, [*within, measure], _ties="count(*)")
+    ahead = total_ahead(ties, "_ties", "_ahead", greatest_first(measure), within)
+    ranks = ahead.selectExpr(*within, measure, f"_ahead + 1 AS {name}")
     return lookup(rows, ranks, [*within, measure], match_nulls=True)
 
 
@@ -86,7 +89,7 @@ def rank_among_few(measure: str) -> str:
 
 def with_rank_in(leaders: DataFrame, population: DataFrame, measure: str, name: str) -> DataFrame:
     """Add to a top list each row's rank by an exact ``measure`` in the whole ``population``, without a sort."""
-    values = {row[0] for row in leaders.select(measure).collect()} - {None}
+    values = sorted({value for (value,) in leaders.selectExpr(measure).collect()} - {None})
     measured, *ahead = population.selectExpr(
         f"count({measure})", *(f"count_if({measure} > {value})" for value in values)
     ).first()
@@ -96,10 +99,10 @@ def with_rank_in(leaders: DataFrame, population: DataFrame, measure: str, name:
 
 def exact_median(rows: DataFrame, value: str, name: str, within: Sequence[str]) -> DataFrame:
     """The median of ``value`` per group, nulls skipped; the mean of the two middle values for an even count."""
-    counts = rows.where(f"{value} IS NOT NULL").groupBy(*within, value).agg(F.expr("count(*) AS _ties"))
+    counts = aggregate(rows.where(f"{value} IS NOT NULL"), [*within, value], _ties="count(*)")
     placed = total_ahead(counts, "_ties", "_ahead", [value], within)
-    sizes = placed.groupBy(*within).agg(F.expr("sum(_ties) AS _size"))
+    sizes = aggregate(placed, within, _size="sum(_ties)")
     middle = lookup(placed, sizes, within, match_nulls=True).where(
         "_ahead <= _size div 2 AND _ahead + _ties > (_size - 1) div 2"
     )
-    return middle.groupBy(*within).agg(F.expr(f"(min({value}) + max({value})) / 2 AS {name}"))
+    return aggregate(middle, within, **{name: f"(min({value}) + max({value})) / 2"})

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.calendar import literal
+from starloom.operators.frames import aggregate, union_all
 
 BEGINNING_OF_TIME = date(1900, 1, 1)
 END_OF_TIME = date(9999, 12, 31)
@@ -30,7 +30,7 @@ def merge_versions(
     open_ended = f"{literal(END_OF_TIME)} AS effective_end_date"
     timeline = arrivals.selectExpr("*", open_ended, "true AS is_current", "true AS _arriving")
     if history is not None:
-        timeline = history.withColumn("_arriving", F.lit(False)).unionByName(timeline, allowMissingColumns=True)
+        timeline = union_all([history.selectExpr("*", "false AS _arriving"), timeline])
 
     in_order = f"PARTITION BY {business_key} ORDER BY _arriving, is_current, effective_start_date"
     whole = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -56,20 +56,19 @@ def audit_versions(history: DataFrame, business_key: str) -> DataFrame:
     A load adds at most one version per key, so a key's dates fit in one row, where pairs are counted
     without being produced.
     """
-    spans = (
-        history.where(f"{business_key} IS NOT NULL")
-        .groupBy(business_key)
-        .agg(
-            F.expr("count_if(is_current) AS current_versions"),
-            F.expr("sort_array(collect_list(struct(effective_start_date AS a, effective_end_date AS z))) AS spans"),
-        )
-    )
-    overlaps = "size(filter(slice(spans, 1, i), earlier -> earlier.a <= span.z AND span.a <= earlier.z))"
-    return spans.selectExpr(
+    per_key = aggregate(
+        history.where(f"{business_key} IS NOT NULL"),
         business_key,
-        "CAST(size(spans) AS BIGINT) AS versions",
-        "current_versions",
-        "CAST(size(filter(spans, span -> span.z < span.a)) AS BIGINT) AS reversed_versions",
-        f"aggregate(transform(spans, (span, i) -> {overlaps}), 0L, (sum, n) -> sum + n) AS overlapping_pairs",
-        "CAST(size(filter(spans, (span, i) -> datediff(get(spans, i + 1).a, span.z) <> 1)) AS BIGINT) AS gaps",
+        versions="count(*)",
+        current_versions="count_if(is_current)",
+        reversed_versions="count_if(effective_end_date < effective_start_date)",
+        spans="sort_array(collect_list(struct(effective_start_date AS starts, effective_end_date AS ends)))",
+    )
+    overlap = "earlier.starts <= span.ends AND span.starts <= earlier.ends"
+    overlaps = f"transform(spans, (span, i) -> size(filter(slice(spans, 1, i), earlier -> {overlap})))"
+    before_a_gap = "filter(spans, (span, i) -> datediff(get(spans, i + 1).starts, span.ends) <> 1)"
+    return per_key.selectExpr(
+        "* EXCEPT (spans)",
+        f"aggregate({overlaps}, 0L, (pairs, more) -> pairs + more) AS overlapping_pairs",
+        f"bigint(size({before_a_gap})) AS gaps",
     )

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.readings import identifier
-from starloom.session import concurrently, materialize, union_all
-from starloom.sources.line_files import FILE, LAYOUTS, FileLayout, text_rows
-from starloom.sources.stored import StoredTable
+from starloom.operators.frames import aggregate, named, union_all
+from starloom.session import concurrently
+from starloom.sources.layouts import FileLayout
+from starloom.sources.line_files import FILE, LAYOUTS, loadable_rows
+from starloom.storage.scratch import materialize
+from starloom.storage.table import StoredTable
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.records import Run
 
 SOURCE_FILE = f"concat_ws('/', {', '.join(FILE)})"
 REJECTED = "REJECTED"
 
+_DELIVERED_FILE = ["drop_id", "file_name"]
+
 
 def _table(warehouse: Warehouse, layout: FileLayout) -> StoredTable:
     return warehouse.source(layout.table_name, partition_by="drop_id")
@@ -34,22 +38,22 @@ def ingest_files(
     usable = files.where("status = 'ok'")
 
     def load(layout: FileLayout) -> DataFrame:
-        table, rows = _table(warehouse, layout), text_rows(lines, usable, layout)
+        table, rows = _table(warehouse, layout), loadable_rows(lines, usable, layout)
         before = table.version
-        if start_over:
+        if start_over or not before:
             table.replace(rows)
         else:
-            deliveries = usable.where(f"file_name = '{layout.file_name}'").select("drop_id").collect()
-            table.replace_partitions(rows, {row[0] for row in deliveries})
-        return table.read(since=before).selectExpr("drop_id", f"'{layout.file_name}' AS file_name")
-
-    stored = union_all(concurrently(warehouse.spark, load, LAYOUTS)).groupBy("drop_id", "file_name").count()
-    status = f"IF(status = 'ok', IF(rows_in_file = rows_loaded, 'PASS', 'FAIL'), '{REJECTED}')"
-    loaded = materialize(
-        files.join(stored, ["drop_id", "file_name"], "left").selectExpr(
-            *FILE, "table_name", "rows_in_file", "coalesce(count, 0) AS rows_loaded", f"{status} AS status"
-        )
+            replaced = usable.where(f"file_name = '{layout.file_name}'").selectExpr("drop_id").collect()
+            table.replace_partitions(rows, [partition for (partition,) in replaced])
+        return table.added_since(before).selectExpr("drop_id", f"'{layout.file_name}' AS file_name")
+
+    stored = aggregate(union_all(concurrently(warehouse.spark, load, LAYOUTS)), _DELIVERED_FILE, stored="count(*)")
+    outcome = named(
+        rows_loaded="coalesce(stored, 0)",
+        status=f"IF(status = 'ok', IF(rows_in_file = rows_loaded, 'PASS', 'FAIL'), '{REJECTED}')",
     )
+    counted = files.join(stored, _DELIVERED_FILE, "left")
+    loaded = materialize(counted.selectExpr(*FILE, "table_name", "rows_in_file", *outcome))
     warehouse.records.append("ingestion_log", run, loaded.selectExpr("*", f"{SOURCE_FILE} AS source_file"))
     return loaded
 
@@ -67,30 +71,27 @@ def _logged_files(warehouse: Warehouse) -> DataFrame:
 
 def files_in_use(warehouse: Warehouse) -> DataFrame:
     """Per delivery and file name: the folder of the file last loaded, and the number and key range of its rows."""
-    last_loaded = (
-        _logged_files(warehouse)
-        .where(f"status <> '{REJECTED}'")
-        .groupBy("drop_id", "file_name")
-        .agg(F.expr("max_by(folder, ingested_at) AS folder"))
-    )
-    keys = union_all(
-        _table(warehouse, layout)
-        .read()
-        .selectExpr("drop_id", f"'{layout.file_name}' AS file_name", f"{identifier(layout.key)} AS key")
-        for layout in LAYOUTS
-    )
-    stored = keys.groupBy("drop_id", "file_name").agg(
-        F.expr("count(*) AS rows_loaded"), F.expr("min(key) AS min_key"), F.expr("max(key) AS max_key")
+
+    def keys(layout: FileLayout) -> DataFrame:
+        columns = named(file_name=f"'{layout.file_name}'", key=identifier(layout.key))
+        return _table(warehouse, layout).read().selectExpr("drop_id", *columns)
+
+    accepted = _logged_files(warehouse).where(f"status <> '{REJECTED}'")
+    last_loaded = aggregate(accepted, _DELIVERED_FILE, folder="max_by(folder, ingested_at)")
+    stored = aggregate(
+        union_all(map(keys, LAYOUTS)), _DELIVERED_FILE, rows_loaded="count(*)", min_key="min(key)", max_key="max(key)"
     )
-    return last_loaded.join(stored, ["drop_id", "file_name"], "left").fillna(0, ["rows_loaded"])
+    return last_loaded.join(stored, _DELIVERED_FILE, "left").fillna(0, "rows_loaded")
 
 
 def ingestion_totals(warehouse: Warehouse) -> DataFrame:
     """Per table, from the ingestion log: files loaded and rejected, and records stored and malformed."""
     accepted = f"status <> '{REJECTED}'"
-    return _logged_files(warehouse).groupBy("table_name").agg(
-        F.expr(f"count_if({accepted}) AS files_loaded"),
-        F.expr(f"count_if(NOT {accepted}) AS files_rejected"),
-        F.expr("sum(rows_loaded) AS rows_loaded"),
-        F.expr(f"sum(IF({accepted}, rows_in_file - rows_loaded, 0)) AS rows_malformed"),
+    return aggregate(
+        _logged_files(warehouse),
+        "table_name",
+        files_loaded=f"count_if({accepted})",
+        files_rejected=f"count_if(NOT {accepted})",
+        rows_loaded="sum(rows_loaded)",
+        rows_malformed=f"sum(IF({accepted}, rows_in_file - rows_loaded, 0))",
     )

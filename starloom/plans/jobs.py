@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.file_ingest import files_in_use, ingest_files
 from starloom.plans.rehearsal import write_change_batch
-from starloom.session import new_shared_folder
 from starloom.sources.line_files import BASE, REPLACEMENTS, describe_files
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import new_shared_folder
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.records import INCREMENTAL_LOAD, INITIAL_LOAD, Run
 
@@ -34,6 +34,5 @@ def source_overlay_reload(spark: SparkSession, source_dir: str, warehouse_dir: s
 
 def customer_change_batch(spark: SparkSession, source_dir: str, delivery_dir: str | None = None) -> DataFrame:
     """Write the earliest customer extract with fourteen known changes to a new folder, and return their log."""
-    sources = Sources.in_folder(spark, source_dir)
-    delivery_dir = delivery_dir or new_shared_folder(spark, "change-batch")
-    return write_change_batch(sources.only_extracts(sources.first_extract_date), delivery_dir)
+    sources = Sources.in_folder(spark, source_dir).only_first_extract()
+    return write_change_batch(sources, delivery_dir or new_shared_folder(spark, "change-batch"))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.analytics.orders import customers_spanning
-from starloom.session import local_rows
+from starloom.operators.frames import local_rows
 from starloom.sources.delimited import write_csv
 from starloom.sources.deliveries import write_delivery
 from starloom.sources.schema import CUSTOMERS
@@ -23,23 +24,33 @@ NEW_PHONE_NUMBER = "(415) 555-0100"
 _CHANGE_LOG = "customer_id bigint, column_name string, old_value string, new_value string, scd_type string"
 
 
+class Change(NamedTuple):
+    """One entry of the change log. A ``Type 2`` change must open a version and a ``Type 1`` change must not."""
+
+    customer_id: int
+    column_name: str
+    old_value: str | None
+    new_value: str | None
+    scd_type: str
+
+
 def _next_ids(ids: DataFrame, after: list[int | None]) -> list[int | None]:
     """For each given id the smallest listed one above it, starting over from the smallest at the end."""
     above = (f"coalesce(min(IF(id > {'NULL' if old is None else old}, id, NULL)), min(id))" for old in after)
     return list(ids.selectExpr(*above).first())
 
 
-def plan_changes(sources: Sources, cutoff: date = CUTOFF) -> list[tuple]:
-    """The change log: one change for each of the first customers by id with orders on both sides of ``cutoff``.
+def plan_changes(sources: Sources, cutoff: date = CUTOFF) -> list[Change]:
+    """One change for each of the first customers by id with orders on both sides of ``cutoff``.
 
-    Their facts will show both versions. The log is empty if there are too few such customers.
+    Their facts will show both versions. There are no changes if there are too few such customers.
     """
     columns = [column for column, customers in CHANGES_PER_COLUMN.items() for _ in range(customers)]
     chosen = (
         sources.raw(CUSTOMERS)
-        .select("customer_id", *CHANGES_PER_COLUMN)
-        .dropDuplicates(["customer_id"])
-        .join(customers_spanning(sources.clean("sales_orders"), cutoff), "customer_id", "left_semi")
+        .selectExpr("customer_id", *CHANGES_PER_COLUMN)
+        .distinct()
+        .join(customers_spanning(sources.typed("sales_orders"), cutoff), "customer_id", "left_semi")
         .orderBy("customer_id")
         .take(len(columns))
     )
@@ -52,26 +63,23 @@ def plan_changes(sources: Sources, cutoff: date = CUTOFF) -> list[tuple]:
         "delivery_city_id": _next_ids(cities, [row.delivery_city_id for row in chosen]),
         "phone_number": [NEW_PHONE_NUMBER] * len(chosen),
     }
-    return [
-        (
-            row.customer_id,
-            column,
-            *(None if value is None else str(value) for value in (row[column], new_values[column][place])),
-            "Type 1" if column == "phone_number" else "Type 2",
-        )
-        for place, (row, column) in enumerate(zip(chosen, columns))
-    ]
+    changes = []
+    for place, (row, column) in enumerate(zip(chosen, columns)):
+        old, new = (None if value is None else str(value) for value in (row[column], new_values[column][place]))
+        changes.append(Change(row.customer_id, column, old, new, "Type 1" if column == "phone_number" else "Type 2"))
+    return changes
 
 
 def write_change_batch(sources: Sources, folder: str, cutoff: date = CUTOFF) -> DataFrame:
     """Write the single customer extract in ``sources`` with the planned changes, and their log, into ``folder``."""
     changes = plan_changes(sources, cutoff)
     extract = sources.raw(CUSTOMERS)
-    changed = {column: F.col(column) for column in CHANGES_PER_COLUMN}
-    for customer_id, column, _, new_value, _ in changes:
-        value = F.lit(new_value).cast(extract.schema[column].dataType)
-        changed[column] = F.when(F.expr(f"customer_id = {customer_id}"), value).otherwise(changed[column])
-    write_delivery(sources.replacing(**{CUSTOMERS: extract.withColumns(changed)}), folder, [CUSTOMERS])
+    columns = {name: F.col(name) for name in CHANGES_PER_COLUMN}
+    for change in changes:
+        value = F.lit(change.new_value).cast(extract.schema[change.column_name].dataType)
+        is_chosen = F.expr(f"customer_id = {change.customer_id}")
+        columns[change.column_name] = F.when(is_chosen, value).otherwise(columns[change.column_name])
+    write_delivery(sources.replacing(**{CUSTOMERS: extract.withColumns(columns)}), folder, [CUSTOMERS])
     change_log = local_rows(sources.spark, changes, _CHANGE_LOG)
     write_csv(change_log.coalesce(1), f"{folder}/change_log")
     return change_log

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from starloom.operators.frames import aggregate
 from starloom.operators.joins import lookup
 from starloom.quality.checks import CRITICAL, INFO, WARNING
 from starloom.quality.rules import BAD_FORMULA, BAD_PRICE, BAD_QUANTITY
@@ -30,8 +30,8 @@ def batch_quality(changes: DataFrame, sources: Sources, tolerated_percent: int =
     for table, key in (("invoices", "invoice_id"), ("stock_items", "stock_item_id")):
         changes = lookup(changes, sources.clean(table).selectExpr(key, f"true AS known_{key}"), key)
     counted = {"checked": "true", **_FAULTS, "failed": f"({' OR '.join(_FAULTS.values())})"}
-    counts = (F.expr(f"count_if(change_type <> 'D' AND {fault}) AS {name}") for name, fault in counted.items())
-    return changes.groupBy("batch_id").agg(F.expr("count(*) AS changes"), *counts).selectExpr(
+    counts = {name: f"count_if(change_type <> 'D' AND {fault})" for name, fault in counted.items()}
+    return aggregate(changes, "batch_id", changes="count(*)", **counts).selectExpr(
         "*",
         f"CASE WHEN failed * 100 > checked * {tolerated_percent} THEN 'FAIL' WHEN failed > 0 THEN 'WARN' "
         "ELSE 'PASS' END AS status",

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from starloom.operators.frames import named
 from starloom.session import concurrently
 from starloom.warehouse.records import Run, RunRecords
 
@@ -16,30 +16,44 @@ WARNING = "WARNING"
 INFO = "INFO"
 
 RESULT_COLUMNS = ("check_name", "table_name", "severity", "failed_rows", "status")
-STATUS = (
+
+_STATUS = (
     f"CASE WHEN severity = '{INFO}' THEN 'INFO' WHEN failed_rows = 0 THEN 'PASS' "
-    f"WHEN severity = '{CRITICAL}' THEN 'FAIL' ELSE 'WARN' END AS status"
+    f"WHEN severity = '{CRITICAL}' THEN 'FAIL' ELSE 'WARN' END"
 )
 
 
 @dataclass(frozen=True)
 class Check:
-    """``failed_rows`` is an aggregate expression over the rows that the check is tallied on."""
+    """``failed_rows`` is an aggregate expression over the rows that the check is tallied on.
+
+    A check that compares a fact with its source also names the two aggregates, which its result then shows.
+    """
 
     name: str
     table: str
     severity: str
     failed_rows: str
+    fact_value: str | None = None
+    source_value: str | None = None
 
 
-def tally(rows: DataFrame, checks: Iterable[Check]) -> DataFrame:
+def tally(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """One result row per check, all from a single pass over ``rows``, even if there are none."""
-    results = ", ".join(
-        f"struct('{check.name}' AS check_name, '{check.table}' AS table_name, '{check.severity}' AS severity, "
-        f"CAST(coalesce({check.failed_rows}, 0) AS BIGINT) AS failed_rows)"
-        for check in checks
-    )
-    return rows.selectExpr(f"array({results}) AS results").selectExpr("inline(results)").selectExpr("*", STATUS)
+    compared = ["fact_value", "source_value"] if any(check.fact_value for check in checks) else []
+
+    def result(check: Check) -> str:
+        fields = named(
+            check_name=f"'{check.name}'",
+            table_name=f"'{check.table}'",
+            severity=f"'{check.severity}'",
+            failed_rows=f"coalesce(bigint({check.failed_rows}), 0)",
+            **{side: f"CAST({getattr(check, side) or 'NULL'} AS DECIMAL(38, 2))" for side in compared},
+        )
+        return f"struct({', '.join(fields)})"
+
+    results = rows.selectExpr(f"array({', '.join(map(result, checks))}) AS results").selectExpr("inline(results)")
+    return results.selectExpr(*RESULT_COLUMNS[:-1], f"{_STATUS} AS status", *compared)
 
 
 @dataclass(frozen=True)
@@ -51,6 +65,7 @@ class Verdict:
 
     @property
     def gate_open(self) -> bool:
+        """Whether no critical check failed."""
         return not self.failures
 
 
@@ -68,4 +83,4 @@ def evaluate(records: RunRecords, run: Run, stage: str, groups: Iterable[DataFra
 def recorded_results(records: RunRecords, run: Run, verdict: Verdict) -> DataFrame:
     """A run's stored check results, with the decision that they led to."""
     results = records.read("dq_results", run.run_id)
-    return results.select("stage", *RESULT_COLUMNS, F.lit(verdict.gate_open).alias("gate_open"))
+    return results.selectExpr("stage", *RESULT_COLUMNS, f"{verdict.gate_open} AS gate_open")

@@ -10,17 +10,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.frames import union_all
 from starloom.operators.numbering import dense_numbers
-from starloom.quality import audit, batches, keys, rules
-from starloom.quality.checks import evaluate, recorded_results
-from starloom.quality.counts import record_table_counts
-from starloom.quality.profile import cleaning_losses
-from starloom.session import concurrently, materialize, union_all
+from starloom.quality import audit, batches, keys, profile, rules
+from starloom.quality.checks import recorded_results
+from starloom.quality.gates import check_sources, check_star
+from starloom.session import concurrently
 from starloom.sources import line_files
+from starloom.sources.schema import CHANGES, TRANSACTIONS
 from starloom.sources.tables import Sources
-from starloom.warehouse.catalog import DIMENSIONS, Warehouse
+from starloom.storage.scratch import materialize
+from starloom.warehouse.build import build_star
+from starloom.warehouse.catalog import COUNTED_TABLES, DIMENSIONS, Warehouse
 from starloom.warehouse.records import Run
-from starloom.warehouse.star import DerivedStar, StoredStar, store_dimensions, store_facts
+from starloom.warehouse.star import DerivedStar
 
 # The day after the extract was taken. Orders and invoices dated later lie in its future.
 EXTRACT_TODAY = date(2017, 7, 1)
@@ -39,18 +42,28 @@ def source_file_validation(spark: SparkSession, source_dir: str, warehouse_dir:
 def cleaning_loss_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per typed column of the orders, invoices and their lines: values missing, lost to cleaning and readable."""
     sources = Sources.in_folder(spark, source_dir)
-    tables = ("sales_orders", "order_lines", "invoices", "invoice_lines")
-    return union_all(cleaning_losses(sources, table) for table in tables)
+    return union_all(profile.cleaning_losses(sources, table) for table in TRANSACTIONS)
+
+
+def dq_calendar_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each date that the facts are keyed by: how many lie before, within and after the calendar."""
+    sources = Sources.in_folder(spark, source_dir)
+    return union_all(profile.calendar_coverage(sources, table) for table in ("sales_orders", "invoices"))
 
 
 def dq_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null and repeated keys in the seventeen source tables and code lists, with the latest extract as customers."""
-    return keys.key_checks(Sources.in_folder(spark, source_dir).only_last_extract(), foreign_keys=())
+    return keys.primary_key_checks(Sources.in_folder(spark, source_dir).only_last_extract())
 
 
 def dq_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The rows that point at nothing, for the eighteen links between source tables."""
-    return keys.key_checks(Sources.in_folder(spark, source_dir).only_last_extract(), primary_keys=())
+    return keys.foreign_key_checks(Sources.in_folder(spark, source_dir).only_last_extract())
+
+
+def dq_missing_parents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ids that those rows point at, which is what the source system has to deliver to open the gate."""
+    return keys.missing_parents(Sources.in_folder(spark, source_dir).only_last_extract())
 
 
 def dq_business_rules(spark: SparkSession, source_dir: str, today: date = EXTRACT_TODAY) -> DataFrame:
@@ -67,26 +80,26 @@ def source_validation(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, today: date = EXTRACT_TODAY
 ) -> DataFrame:
     """Run all key and rule checks on the sources, store the results and say whether a load may go on."""
-    records, run = Warehouse(spark, warehouse_dir).records, Run()
-    sources = Sources.in_folder(spark, source_dir).only_last_extract()
-    verdict = evaluate(records, run, "oltp", [keys.key_checks(sources), rules.rule_checks(sources, today)])
-    return recorded_results(records, run, verdict)
+    warehouse, run = Warehouse(spark, warehouse_dir), Run()
+    verdict = check_sources(warehouse, Sources.in_folder(spark, source_dir).only_last_extract(), run, today)
+    return recorded_results(warehouse.records, run, verdict)
 
 
 def dq_dimensions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether dimension keys are unique and the customer history is whole, without overlaps or gaps."""
-    sources = Sources.in_folder(spark, source_dir)
-    return union_all(audit.dimension_checks(DerivedStar(sources, dense_numbers).build(DIMENSIONS), sources))
+    star = DerivedStar(Sources.in_folder(spark, source_dir), dense_numbers)
+    star.prepare(DIMENSIONS)
+    return union_all(audit.dimension_checks(star, star.sources))
 
 
 def dq_fact_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether both facts have their sources' rows and totals, and each row the customer version of its date."""
     star = DerivedStar.in_folder(spark, source_dir)
-    dim_customer = star.dim_customer
+    star.prepare(["dim_customer"])
 
     def reconcile(fact: audit.FactAudit) -> DataFrame:
         rows = materialize(fact.rows(star, fact.reconciled_columns))
-        return union_all(audit.reconciliation(fact, rows, dim_customer, star.sources))
+        return union_all(audit.reconciliation_checks(fact, rows, star, star.sources))
 
     return union_all(concurrently(spark, reconcile, audit.FACT_AUDITS))
 
@@ -99,17 +112,14 @@ def dq_unknown_members(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def warehouse_final_checks(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the star schema, audit it against its sources, record the results and say whether to report on it."""
-    warehouse, sources, run = Warehouse(spark, warehouse_dir), Sources.in_folder(spark, source_dir), Run()
-    store_dimensions(warehouse, sources, run, DIMENSIONS)
-    store_facts(warehouse, sources)
-    record_table_counts(warehouse, run)
-    verdict = evaluate(warehouse.records, run, "olap", audit.star_checks(StoredStar(warehouse), sources))
-    return recorded_results(warehouse.records, run, verdict)
+    warehouse, run = Warehouse(spark, warehouse_dir), Run()
+    sources = build_star(warehouse, Sources.in_folder(spark, source_dir), run, COUNTED_TABLES)
+    return recorded_results(warehouse.records, run, check_star(warehouse, sources, run))
 
 
 def dq_batch_thresholds(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the faulty changes of each hourly batch, record the counts and fail batches with more than a tenth."""
     sources = Sources.in_folder(spark, source_dir)
-    quality = materialize(batches.batch_quality(sources.clean("invoice_line_changes"), sources).drop("changes"))
+    quality = materialize(batches.batch_quality(sources.clean(CHANGES), sources).drop("changes"))
     batches.record_batch_quality(Warehouse(spark, warehouse_dir).records, Run(), quality)
     return quality

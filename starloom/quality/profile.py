@@ -1,33 +1,66 @@
-"""How much of each column is lost to cleaning, as opposed to missing at the source."""
+"""Profiles of what gets lost on the way into the warehouse without any check failing."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Mapping
+
 from pyspark.sql import DataFrame
 
-from starloom.functions.readings import text
+from starloom.functions.calendar import FIRST_DAY, LAST_DAY, in_calendar, literal
+from starloom.functions.readings import day, moment, text
+from starloom.operators.frames import named
 from starloom.sources.schema import TABLES
 from starloom.sources.tables import Sources, each_once
 
 _OUTCOMES = ("missing_values", "unreadable_values", "readable_values")
 
 
+def _per_column(
+    rows: DataFrame, table: str, columns: Iterable[str], figures: Callable[[str], Mapping[str, str]]
+) -> DataFrame:
+    """One row per column with the aggregates that ``figures`` names for it, all from one pass."""
+
+    def profile(column: str) -> str:
+        fields = named(table_name=f"'{table}'", column_name=f"'{column}'", **figures(column))
+        return f"struct({', '.join(fields)})"
+
+    return rows.selectExpr(f"array({', '.join(map(profile, columns))}) AS profiles").selectExpr("inline(profiles)")
+
+
 def cleaning_losses(sources: Sources, table: str) -> DataFrame:
     """Per number, date, time or flag column: the distinct rows whose value is missing, unreadable or readable.
 
     Values are reduced to their outcome before repeats are removed, so no text is shuffled.
     """
     readings = {name: kind for name, kind in TABLES[table].columns.items() if callable(kind) and kind is not text}
-    outcomes = sources.raw(table).selectExpr(
-        *TABLES[table].key,
-        *(
-            f"CASE WHEN {text(name)} IS NULL THEN 0 WHEN {read(name)} IS NULL THEN 1 ELSE 2 END AS {name}"
-            for name, read in readings.items()
-        ),
-    )
-
-    def profile(name: str) -> str:
-        counts = ", ".join(f"count_if({name} = {code}) AS {outcome}" for code, outcome in enumerate(_OUTCOMES))
-        return f"struct('{table}' AS table_name, '{name}' AS column_name, {counts})"
-
-    profiles = each_once(outcomes, table).selectExpr(f"array({', '.join(map(profile, readings))}) AS profiles")
-    return profiles.selectExpr("inline(profiles)")
+    outcomes = {
+        name: f"CASE WHEN {read(name)} IS NOT NULL THEN 2 WHEN {text(name)} IS NOT NULL THEN 1 ELSE 0 END"
+        for name, read in readings.items()
+    }
+    rows = each_once(sources.raw(table).selectExpr(*TABLES[table].key, *named(**outcomes)), table)
+
+    def counts(column: str) -> dict[str, str]:
+        return {outcome: f"count_if({column} = {code})" for code, outcome in enumerate(_OUTCOMES)}
+
+    return _per_column(rows, table, readings, counts)
+
+
+def calendar_coverage(sources: Sources, table: str) -> DataFrame:
+    """Per date or time column: its range, and the distinct rows that the calendar is too short for.
+
+    Such rows get the Unknown date key and drop out of every report by period.
+    """
+
+    def figures(column: str) -> dict[str, str]:
+        value = f"date({column})"
+        return dict(
+            earliest=f"min({value})",
+            latest=f"max({value})",
+            undated=f"count_if({column} IS NULL)",
+            before_calendar=f"count_if({value} < {literal(FIRST_DAY)})",
+            within_calendar=f"count_if({in_calendar(value)})",
+            after_calendar=f"count_if({value} > {literal(LAST_DAY)})",
+        )
+
+    dated = [name for name, kind in TABLES[table].columns.items() if kind in (day, moment)]
+    return _per_column(sources.clean(table), table, dated, figures)

@@ -1,50 +1,29 @@
-"""Measures and joins that the reports share.
-
-Amounts are summed from their operands rather than from the facts' derived columns, so that a line too large
-for those columns still counts.
-"""
+"""Joins and roll-ups that the reports share."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import tax, total
+from starloom.operators.frames import named
 from starloom.warehouse.star import Star
 
 ALL_YEARS = "All years"
 
-SALE_AMOUNTS = ("total_including_tax", "tax_amount", "profit")
-SALES_EXCLUDING_TAX = f"{total('total_including_tax - tax_amount')} AS sales_excluding_tax"
-SALES_INCLUDING_TAX = f"{total('total_including_tax')} AS sales_including_tax"
-PROFIT = f"{total('profit')} AS profit"
-QUANTITY_SOLD = "sum(quantity) AS quantity_sold"
-INVOICES = "count(DISTINCT invoice_id) AS invoices"
-
-ORDER_AMOUNTS = ("ordered_quantity", "unit_price", "tax_rate")
-ORDERED_NET = "ordered_quantity * unit_price"
-ORDERED_GROSS = f"{ORDERED_NET} + {tax(ORDERED_NET, 'tax_rate')}"
-
-
-def aggregates(*expressions: str) -> list[Column]:
-    return [F.expr(expression) for expression in expressions]
-
-
-def summed(*columns: str) -> list[Column]:
-    """Sums of sums under their own names, for rolling an aggregate up to a coarser grain."""
-    return aggregates(*(f"sum({column}) AS {column}" for column in columns))
+# Counts the rows of invoice totals that stand for an invoice, as opposed to the lines that name none.
+INVOICES = "count(invoice_id)"
 
 
 def with_calendar(rows: DataFrame, star: Star, role: str, *attributes: str) -> DataFrame:
     """Join the calendar by the date key named ``role``. It has a fixed number of days, so it is broadcast."""
-    return rows.join(F.broadcast(star.dim_date.selectExpr(f"date_key AS {role}", *attributes)), role)
+    return rows.join(F.broadcast(star.dimension("dim_date").selectExpr(f"date_key AS {role}", *attributes)), role)
 
 
-def per_fiscal_year(rows: DataFrame, *measures: str) -> DataFrame:
+def per_fiscal_year(rows: DataFrame, /, **measures: str) -> DataFrame:
     """The measures per ``fiscal_year_label`` and then over all years, in that order."""
     return (
         rows.rollup("fiscal_year_label")
-        .agg(F.expr("grouping(fiscal_year_label) = 1 AS is_total"), *aggregates(*measures))
+        .agg(*map(F.expr, named(is_total="grouping(fiscal_year_label) = 1", **measures)))
         .orderBy("is_total", "fiscal_year_label")
-        .selectExpr(f"IF(is_total, '{ALL_YEARS}', fiscal_year_label) AS fiscal_year", "* EXCEPT (is_total, fiscal_year_label)")
+        .selectExpr(f"IF(is_total, '{ALL_YEARS}', fiscal_year_label) AS fiscal_year", *measures)
     )

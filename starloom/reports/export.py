@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from starloom.operators.frames import named, union_all
 from starloom.reports import history, orders, sales
-from starloom.session import concurrently, union_all
+from starloom.session import concurrently
 from starloom.sources.delimited import read_csv, write_csv
-from starloom.warehouse.star import Star
+from starloom.warehouse.catalog import Warehouse
+from starloom.warehouse.records import Run
+from starloom.warehouse.star import Star, StoredStar
 
 REPORTS: dict[str, Callable[[Star], DataFrame]] = {
     "sales_by_fiscal_month": sales.by_fiscal_month,
@@ -31,16 +34,28 @@ REPORTS: dict[str, Callable[[Star], DataFrame]] = {
 }
 
 
-def export_reports(spark: SparkSession, star: Star, evidence_folder: str) -> None:
-    """Write every report, in its own order, to ``reports/<name>`` in a run's evidence folder."""
-    concurrently(spark, lambda name: write_csv(REPORTS[name](star), f"{evidence_folder}/reports/{name}"), REPORTS)
+def export_folder(warehouse: Warehouse, run: Run, report: str) -> str:
+    """Where a run's export of a report lies."""
+    return f"{warehouse.evidence_folder(run)}/reports/{report}"
 
 
-def export_sizes(spark: SparkSession, evidence_folder: str) -> DataFrame:
-    """Read the exports back and count the records and columns of each."""
+def export_reports(warehouse: Warehouse, run: Run) -> None:
+    """Answer every report from the stored star schema and write it, in its own order, under the run's id."""
+    star = StoredStar(warehouse)
+    star.share_totals()
 
-    def size(name: str) -> DataFrame:
-        report = read_csv(spark, f"{evidence_folder}/reports/{name}")
-        return report.selectExpr(f"'{name}' AS report_name", "count(*) AS row_count", f"{len(report.columns)} AS column_count")
+    def export(report: str) -> None:
+        write_csv(REPORTS[report](star), export_folder(warehouse, run, report))
 
-    return union_all(concurrently(spark, size, REPORTS))
+    concurrently(warehouse.spark, export, REPORTS)
+
+
+def export_sizes(warehouse: Warehouse, run: Run) -> DataFrame:
+    """Read a run's exports back and count the records and columns of each."""
+
+    def size(report: str) -> DataFrame:
+        rows = read_csv(warehouse.spark, export_folder(warehouse, run, report))
+        width = len(rows.columns)
+        return rows.selectExpr(*named(report_name=f"'{report}'", row_count="count(*)", column_count=str(width)))
+
+    return union_all(concurrently(warehouse.spark, size, REPORTS))

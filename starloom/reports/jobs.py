@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.reports import history, orders, sales
 from starloom.reports.export import export_reports, export_sizes
 from starloom.sources.tables import Sources
+from starloom.warehouse.build import build_star
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.records import Run
-from starloom.warehouse.star import DerivedStar, StoredStar, store_dimensions, store_facts
+from starloom.warehouse.star import DerivedStar
 
 
 def sales_by_fiscal_month(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -31,6 +32,11 @@ def sales_by_product_category(spark: SparkSession, source_dir: str) -> DataFrame
     return sales.by_product_category(DerivedStar.in_folder(spark, source_dir))
 
 
+def sales_allocated_to_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales and profit per product category with each item split over its categories, so that rows add up."""
+    return sales.allocated_to_categories(DerivedStar.in_folder(spark, source_dir))
+
+
 def top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty customers with the highest sales, all their versions taken together."""
     return sales.top_customers(DerivedStar.in_folder(spark, source_dir))
@@ -113,8 +119,7 @@ def sales_category_restatement(spark: SparkSession, source_dir: str) -> DataFram
 
 def report_export(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build the warehouse, export the sixteen reports under a new run id and count what each export holds."""
-    warehouse, sources, run = Warehouse(spark, warehouse_dir), Sources.in_folder(spark, source_dir), Run()
-    store_dimensions(warehouse, sources, run)
-    store_facts(warehouse, sources)
-    export_reports(spark, StoredStar(warehouse), warehouse.evidence_folder(run))
-    return export_sizes(spark, warehouse.evidence_folder(run))
+    warehouse, run = Warehouse(spark, warehouse_dir), Run()
+    build_star(warehouse, Sources.in_folder(spark, source_dir), run)
+    export_reports(warehouse, run)
+    return export_sizes(warehouse, run)

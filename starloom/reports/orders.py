@@ -4,115 +4,81 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from starloom.functions.measures import mean, percent, total
+from starloom.functions.measures import mean, percent
+from starloom.operators.frames import aggregate, sums, union_all
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import greatest_first
-from starloom.reports.common import (
-    ORDER_AMOUNTS,
-    ORDERED_GROSS,
-    ORDERED_NET,
-    SALES_EXCLUDING_TAX,
-    aggregates,
-    per_fiscal_year,
-    with_calendar,
-)
-from starloom.session import union_all
-from starloom.warehouse.star import Star
+from starloom.reports.common import per_fiscal_year, with_calendar
+from starloom.warehouse.star import ORDER_TOTALS, SALE_TOTALS, Star
 
+_NET = "order_value_excluding_tax"
+_GROSS = "order_value_including_tax"
 _UNFULFILLED = "unfulfilled_value_excluding_tax"
-_SHORTAGE_COLUMNS = ("is_backordered", "backordered_quantity", "ordered_quantity", "unit_price")
-_SHORTAGE_MEASURES = (
-    "count_if(is_backordered) AS backordered_lines",
-    "sum(backordered_quantity) AS backordered_quantity",
-    f"{total('backordered_quantity * unit_price')} AS {_UNFULFILLED}",
-    f"{total(ORDERED_NET)} AS order_value_excluding_tax",
-)
+_SHORTAGE = ("backordered_lines", "backordered_quantity", _UNFULFILLED)
+
+
+def _top(orders: DataFrame, measure: str, limit: int) -> DataFrame:
+    return orders.orderBy(*greatest_first(measure, "order_id")).limit(limit)
 
 
 def _with_date_and_customer(leaders: DataFrame, star: Star) -> DataFrame:
     """Name a top list only after the cut. The join is inner, so the list is the side that Spark broadcasts."""
     dated = with_calendar(leaders, star, "order_date_key", "full_date AS order_date")
-    return dated.join(star.dim_customer.select("customer_key", "customer_name"), "customer_key")
+    return dated.join(star.dimension("dim_customer").selectExpr("customer_key", "customer_name"), "customer_key")
 
 
 def top_orders(star: Star, limit: int = 20) -> DataFrame:
-    order = ["order_id", "order_date_key", "salesperson_key", "customer_key"]
-    value = "order_value_including_tax"
-    leaders = (
-        star.orders(*order, *ORDER_AMOUNTS)
-        .groupBy(*order)
-        .agg(*aggregates("sum(ordered_quantity) AS ordered_quantity", f"{total(ORDERED_GROSS)} AS {value}"))
-        .orderBy(*greatest_first(value, "order_id"))
-        .limit(limit)
-    )
-    staff = star.dim_employee.selectExpr("employee_key AS salesperson_key", "full_name AS salesperson")
-    return (
-        _with_date_and_customer(leaders, star)
-        .join(staff, "salesperson_key")
-        .select("order_id", "order_date", "salesperson", "customer_name", "ordered_quantity", value)
-        .orderBy(*greatest_first(value, "order_id"))
-        .limit(limit)
-    )
+    """The orders of the greatest value, tax included, with their date, salesperson and customer."""
+    orders = star.order_totals("order_date_key", "salesperson_key", "customer_key", "ordered_quantity", _GROSS)
+    staff = star.dimension("dim_employee").selectExpr("employee_key AS salesperson_key", "full_name AS salesperson")
+    leaders = _with_date_and_customer(_top(orders, _GROSS, limit), star).join(staff, "salesperson_key")
+    shown = leaders.selectExpr("order_id", "order_date", "salesperson", "customer_name", "ordered_quantity", _GROSS)
+    return _top(shown, _GROSS, limit)
 
 
 def top_backordered_orders(star: Star, limit: int = 50) -> DataFrame:
-    order = ["order_id", "order_date_key", "customer_key", "backorder_order_id"]
-    leaders = (
-        star.orders(*order, *_SHORTAGE_COLUMNS)
-        .groupBy(*order)
-        .agg(*aggregates(*_SHORTAGE_MEASURES))
-        .where("backordered_lines > 0")
-        .orderBy(*greatest_first(_UNFULFILLED, "order_id"))
-        .limit(limit)
-    )
-    return (
-        _with_date_and_customer(leaders, star)
-        .selectExpr(
-            "order_id", "order_date", "customer_name", "backorder_order_id", "backordered_lines",
-            "backordered_quantity", _UNFULFILLED, "order_value_excluding_tax",
-            f"{percent(_UNFULFILLED, 'order_value_excluding_tax')} AS pct_of_order_value",
-        )
-        .orderBy(*greatest_first(_UNFULFILLED, "order_id"))
-        .limit(limit)
+    """The orders whose goods picked short are worth most, with that value's share of the order."""
+    orders = star.order_totals("order_date_key", "customer_key", "backorder_order_id", *_SHORTAGE, _NET)
+    leaders = _with_date_and_customer(_top(orders.where("backordered_lines > 0"), _UNFULFILLED, limit), star)
+    shown = leaders.selectExpr(
+        "order_id", "order_date", "customer_name", "backorder_order_id", *_SHORTAGE, _NET,
+        f"{percent(_UNFULFILLED, _NET)} AS pct_of_order_value",
     )
+    return _top(shown, _UNFULFILLED, limit)
 
 
 def backorder_impact_by_year(star: Star) -> DataFrame:
-    per_order = (
-        star.orders("order_id", "order_date_key", *_SHORTAGE_COLUMNS)
-        .groupBy("order_id", "order_date_key")
-        .agg(*aggregates(*_SHORTAGE_MEASURES))
-    )
+    """The orders, lines, quantity and value picked short, per fiscal year of the order and over all years."""
+    orders = star.order_totals("order_date_key", *_SHORTAGE, _NET)
     return per_fiscal_year(
-        with_calendar(per_order, star, "order_date_key", "fiscal_year_label"),
-        "count(order_id) AS orders",
-        "count_if(order_id IS NOT NULL AND backordered_lines > 0) AS orders_with_backorders",
-        "sum(backordered_lines) AS backordered_lines",
-        "sum(backordered_quantity) AS backordered_quantity",
-        f"sum({_UNFULFILLED}) AS {_UNFULFILLED}",
-        f"{percent(f'sum({_UNFULFILLED})', 'sum(order_value_excluding_tax)')} AS pct_of_ordered_value",
+        with_calendar(orders, star, "order_date_key", "fiscal_year_label"),
+        orders="count(order_id)",
+        orders_with_backorders="count_if(order_id IS NOT NULL AND backordered_lines > 0)",
+        **sums(*_SHORTAGE),
+        pct_of_ordered_value=percent(f"sum({_UNFULFILLED})", f"sum({_NET})"),
     )
 
 
 def ordered_vs_invoiced(star: Star) -> DataFrame:
-    lines = star.orders("order_date_key", "ordered_quantity", "invoiced_quantity")
+    """The share of the ordered quantity that was invoiced, per fiscal year of the order and over all years."""
+    orders = star.order_totals("order_date_key", "ordered_quantity", "invoiced_quantity")
     return per_fiscal_year(
-        with_calendar(lines, star, "order_date_key", "fiscal_year_label"),
-        "sum(ordered_quantity) AS ordered_quantity",
-        "sum(invoiced_quantity) AS invoiced_quantity",
-        f"{percent('sum(invoiced_quantity)', 'sum(ordered_quantity)')} AS pct_invoiced",
+        with_calendar(orders, star, "order_date_key", "fiscal_year_label"),
+        **sums("ordered_quantity", "invoiced_quantity"),
+        pct_invoiced=percent("sum(invoiced_quantity)", "sum(ordered_quantity)"),
     )
 
 
 def days_to_invoice(star: Star) -> DataFrame:
-    invoices = star.sales("invoice_id", "invoice_date_key", "days_order_to_invoice", "days_invoice_to_delivery").distinct()
+    """Days from order to invoice and on to delivery, each invoice weighing the same, per fiscal year and overall."""
+    invoices = star.invoice_totals("invoice_date_key", "days_order_to_invoice", "days_invoice_to_delivery")
     return per_fiscal_year(
         with_calendar(invoices, star, "invoice_date_key", "fiscal_year_label"),
-        "count(*) AS invoices",
-        f"{mean('days_order_to_invoice')} AS avg_days_order_to_invoice",
-        "min(days_order_to_invoice) AS min_days",
-        "max(days_order_to_invoice) AS max_days",
-        f"{mean('days_invoice_to_delivery')} AS avg_days_invoice_to_delivery",
+        invoices="count(*)",
+        avg_days_order_to_invoice=mean("days_order_to_invoice"),
+        min_days="min(days_order_to_invoice)",
+        max_days="max(days_order_to_invoice)",
+        avg_days_invoice_to_delivery=mean("days_invoice_to_delivery"),
     )
 
 
@@ -121,20 +87,18 @@ def item_month_drill_across(star: Star) -> DataFrame:
     ordered = star.orders("stock_item_key", "order_date_key", "ordered_quantity", "unit_price")
     invoiced = star.sales("stock_item_key", "invoice_date_key", "quantity", "total_including_tax", "tax_amount")
     lines = union_all([
-        ordered.withColumnRenamed("order_date_key", "day_key").selectExpr("*", "true AS is_order"),
-        invoiced.withColumnRenamed("invoice_date_key", "day_key").selectExpr("*", "false AS is_order"),
+        ordered.selectExpr("*", "order_date_key AS day_key", "true AS is_order"),
+        invoiced.selectExpr("*", "invoice_date_key AS day_key", "false AS is_order"),
     ])
-    per_month = (
-        with_calendar(lines, star, "day_key", "year_month AS calendar_month")
-        .groupBy("stock_item_key", "calendar_month")
-        .agg(*aggregates(
-            "count_if(is_order) AS order_lines",
-            "count_if(NOT is_order) AS invoice_lines",
-            "sum(ordered_quantity) AS ordered_quantity",
-            "sum(quantity) AS invoiced_quantity",
-            f"{total(ORDERED_NET)} AS ordered_value",
-            SALES_EXCLUDING_TAX,
-        ))
+    per_month = aggregate(
+        with_calendar(lines, star, "day_key", "year_month AS calendar_month"),
+        ["stock_item_key", "calendar_month"],
+        order_lines="count_if(is_order)",
+        invoice_lines="count_if(NOT is_order)",
+        ordered_quantity=ORDER_TOTALS["ordered_quantity"],
+        invoiced_quantity=SALE_TOTALS["quantity_sold"],
+        ordered_value=ORDER_TOTALS[_NET],
+        sales_excluding_tax=SALE_TOTALS["sales_excluding_tax"],
     )
-    items = star.dim_stock_item.select("stock_item_key", "stock_item_id")
-    return lookup(per_month, items, "stock_item_key").select("stock_item_id", *per_month.columns[1:])
+    items = star.dimension("dim_stock_item").selectExpr("stock_item_key", "stock_item_id")
+    return lookup(per_month, items, "stock_item_key").selectExpr("stock_item_id", *per_month.columns[1:])

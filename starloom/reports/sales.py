@@ -10,138 +10,159 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.calendar import UNKNOWN
 from starloom.functions.measures import percent, total
+from starloom.operators.frames import aggregate, named, sums
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import greatest_first, rank_among_few, with_rank, with_rank_in
-from starloom.reports.common import (
-    INVOICES,
-    ORDER_AMOUNTS,
-    ORDERED_GROSS,
-    PROFIT,
-    QUANTITY_SOLD,
-    SALE_AMOUNTS,
-    SALES_EXCLUDING_TAX,
-    SALES_INCLUDING_TAX,
-    aggregates,
-    summed,
-    with_calendar,
-)
-from starloom.session import materialize
-from starloom.warehouse.star import Star
-
-_BY_SALES = "sales_excluding_tax"
-_MARGIN = f"{percent('profit', _BY_SALES)} AS profit_margin_pct"
+from starloom.reports.common import INVOICES, with_calendar
+from starloom.storage.scratch import materialize
+from starloom.warehouse.catalog import BRIDGE
+from starloom.warehouse.star import SALE_TOTALS, Star, measures
+
+_NET = "sales_excluding_tax"
+_GROSS = "sales_including_tax"
+_MARGIN = f"{percent('profit', _NET)} AS profit_margin_pct"
+_ITEM_MEASURES = ("quantity_sold", _NET, "profit")
 
 
 def by_fiscal_month(star: Star) -> DataFrame:
-    sales = star.sales("invoice_date_key", "invoice_id", "quantity", *SALE_AMOUNTS)
-    period = ["fiscal_year_label", "fiscal_month_number"]
-    return (
-        with_calendar(sales, star, "invoice_date_key", *period, "year_month AS calendar_month")
-        .groupBy(*period, "calendar_month")
-        .agg(*aggregates(INVOICES, QUANTITY_SOLD, SALES_EXCLUDING_TAX, SALES_INCLUDING_TAX, PROFIT))
-        .orderBy(*period)
-    )
+    """Invoices, quantity, sales and profit per month, in the order of the fiscal year."""
+    amounts = ("quantity_sold", _NET, _GROSS, "profit")
+    period = ("fiscal_year_label", "fiscal_month_number")
+    invoices = star.invoice_totals("invoice_date_key", *amounts)
+    dated = with_calendar(invoices, star, "invoice_date_key", *period, "year_month AS calendar_month")
+    return aggregate(dated, [*period, "calendar_month"], invoices=INVOICES, **sums(*amounts)).orderBy(*period)
 
 
-def _by_product(star: Star, members: DataFrame, *attributes: str) -> DataFrame:
-    per_item = (
-        star.sales("stock_item_key", "quantity", *SALE_AMOUNTS)
-        .groupBy("stock_item_key")
-        .agg(*aggregates(QUANTITY_SOLD, SALES_EXCLUDING_TAX, PROFIT))
-    )
-    return per_item.join(members, "stock_item_key").groupBy(*attributes).agg(*summed("quantity_sold", _BY_SALES, "profit"))
+def _per_item(star: Star) -> DataFrame:
+    lines = star.sales("stock_item_key", "quantity", "total_including_tax", "tax_amount", "profit")
+    return aggregate(lines, "stock_item_key", **measures(SALE_TOTALS, *_ITEM_MEASURES))
 
 
 def top_products(star: Star, limit: int = 20) -> DataFrame:
-    product = ["stock_item_name", "brand", "color_name"]
-    products = materialize(_by_product(star, star.dim_stock_item, *product))
-    order = greatest_first(_BY_SALES, *product)
-    leaders = products.orderBy(*order).limit(limit).selectExpr("*", f"{rank_among_few(_BY_SALES)} AS sales_rank")
+    """The best-selling products, ranked by sales and by profit among all. Items that look alike are one product."""
+    product = ("stock_item_name", "brand", "color_name")
+    items = _per_item(star).join(star.dimension("dim_stock_item"), "stock_item_key")
+    products = materialize(aggregate(items, product, **sums(*_ITEM_MEASURES)))
+    order = greatest_first(_NET, *product)
+    leaders = products.orderBy(*order).limit(limit).selectExpr("*", f"{rank_among_few(_NET)} AS sales_rank")
     return with_rank_in(leaders, products, "profit", "profit_rank").orderBy(*order)
 
 
 def by_product_category(star: Star) -> DataFrame:
-    categories = star.bridge_stock_item_group.selectExpr("stock_item_key", "stock_group_name AS product_category")
+    """Sales and profit per category, ranked. An item counts in full in each of its categories."""
+    categories = star.dimension(BRIDGE).selectExpr("stock_item_key", "stock_group_name AS product_category")
     return (
-        _by_product(star, categories, "product_category")
-        .selectExpr("*", f"{rank_among_few(_BY_SALES)} AS sales_rank", f"{rank_among_few('profit')} AS profit_rank")
-        .orderBy(*greatest_first(_BY_SALES, "product_category"))
+        aggregate(_per_item(star).join(categories, "stock_item_key"), "product_category", **sums(*_ITEM_MEASURES))
+        .selectExpr("*", *named(sales_rank=rank_among_few(_NET), profit_rank=rank_among_few("profit")))
+        .orderBy(*greatest_first(_NET, "product_category"))
     )
 
 
-def _by_customer(star: Star, *attributes: str) -> DataFrame:
-    per_version = (
-        star.sales("customer_key", "invoice_id", *SALE_AMOUNTS)
-        .groupBy("customer_key")
-        .agg(*aggregates(INVOICES, SALES_EXCLUDING_TAX, PROFIT))
+def allocated_to_categories(star: Star) -> DataFrame:
+    """Sales and profit per category with each item split evenly over its categories, so that the rows add up.
+
+    A share is the difference of two rounded running shares, which loses no cent. Items in no category are
+    reported under ``Unknown``. The windows span an item's categories, which come from a code list.
+    """
+    categories = star.dimension(BRIDGE).selectExpr(
+        "stock_item_key",
+        "stock_group_name",
+        "row_number() OVER (PARTITION BY stock_item_key ORDER BY stock_group_id) AS place",
+        "count(*) OVER (PARTITION BY stock_item_key) AS places",
     )
-    return per_version.join(star.dim_customer, "customer_key").groupBy(*attributes).agg(*summed("invoices", _BY_SALES, "profit"))
+
+    def share(amount: str) -> str:
+        split = f"round({amount} * place / places, 2) - round({amount} * (place - 1) / places, 2)"
+        return total(f"IF(place IS NULL, {amount}, {split})")
+
+    shares = _per_item(star).join(categories, "stock_item_key", "left")
+    labelled = shares.selectExpr("*", f"IF(place IS NULL, '{UNKNOWN}', stock_group_name) AS product_category")
+    per_category = aggregate(labelled, "product_category", sales_excluding_tax=share(_NET), profit=share("profit"))
+    return per_category.orderBy(*greatest_first(_NET, "product_category"))
+
+
+def _by_customer(star: Star, *attributes: str) -> DataFrame:
+    invoices = star.invoice_totals("customer_key", _NET, "profit")
+    per_version = aggregate(invoices, "customer_key", invoices=INVOICES, **sums(_NET, "profit"))
+    versions = per_version.join(star.dimension("dim_customer"), "customer_key")
+    return aggregate(versions, attributes, **sums("invoices", _NET, "profit"))
 
 
 def top_customers(star: Star, limit: int = 20) -> DataFrame:
-    order = greatest_first(_BY_SALES, "customer_id")
+    """The customers with the highest sales, all their versions taken together."""
+    order = greatest_first(_NET, "customer_id")
     leaders = _by_customer(star, "customer_id", "customer_name").orderBy(*order).limit(limit)
-    return leaders.selectExpr("*", f"{rank_among_few(_BY_SALES)} AS sales_rank").orderBy(*order)
+    return leaders.selectExpr("*", f"{rank_among_few(_NET)} AS sales_rank").orderBy(*order)
 
 
 def by_customer_category(star: Star) -> DataFrame:
+    """Sales and their share of the total by the category that the customer was in on the invoice date."""
     # The window spans one row per name in the code list of categories.
     return (
         _by_customer(star, "customer_category_name")
-        .selectExpr("*", f"sum({_BY_SALES}) OVER () AS all_sales")
-        .selectExpr("* EXCEPT (all_sales)", f"{percent(_BY_SALES, 'all_sales')} AS pct_of_sales")
-        .orderBy(*greatest_first(_BY_SALES, "customer_category_name"))
+        .selectExpr("*", f"sum({_NET}) OVER () AS all_sales")
+        .selectExpr("* EXCEPT (all_sales)", f"{percent(_NET, 'all_sales')} AS pct_of_sales")
+        .orderBy(*greatest_first(_NET, "customer_category_name"))
     )
 
 
 def _by_place(star: Star, *attributes: str) -> DataFrame:
-    per_city = star.sales("city_key", *SALE_AMOUNTS).groupBy("city_key").agg(*aggregates(SALES_EXCLUDING_TAX, PROFIT))
-    places = per_city.join(star.dim_city, "city_key").groupBy(*attributes).agg(*summed(_BY_SALES, "profit"))
-    return places.orderBy(*greatest_first(_BY_SALES, *attributes))
+    per_city = aggregate(star.invoice_totals("city_key", _NET, "profit"), "city_key", **sums(_NET, "profit"))
+    places = aggregate(per_city.join(star.dimension("dim_city"), "city_key"), attributes, **sums(_NET, "profit"))
+    return places.orderBy(*greatest_first(_NET, *attributes))
 
 
 def by_territory(star: Star) -> DataFrame:
+    """Sales, profit and margin by the territory in which the customer was on the invoice date."""
     return _by_place(star, "sales_territory").selectExpr("*", _MARGIN)
 
 
 def by_state(star: Star) -> DataFrame:
+    """Sales, profit and margin by the state or province in which the customer was on the invoice date."""
     return _by_place(star, "state_province_name", "sales_territory").selectExpr("*", _MARGIN)
 
 
 def top_cities(star: Star, limit: int = 25) -> DataFrame:
+    """The delivery cities with the highest sales; namesakes within a state count as one."""
     return _by_place(star, "city_name", "state_province_name", "sales_territory").limit(limit)
 
 
 def by_salesperson(star: Star) -> DataFrame:
-    ordered = (
-        star.orders("salesperson_key", "order_id", *ORDER_AMOUNTS)
-        .groupBy("salesperson_key")
-        .agg(*aggregates("count(DISTINCT order_id) AS orders", f"{total(ORDERED_GROSS)} AS ordered_value_including_tax"))
+    """Both facts side by side per salesperson, ranked by what was invoiced. A side without lines is null."""
+    ordered = aggregate(
+        star.order_totals("salesperson_key", "order_value_including_tax"),
+        "salesperson_key",
+        orders="count(order_id)",
+        ordered_value_including_tax="sum(order_value_including_tax)",
     )
-    invoiced = (
-        star.sales("salesperson_key", "invoice_id", "total_including_tax", "profit")
-        .groupBy("salesperson_key")
-        .agg(*aggregates(INVOICES, SALES_INCLUDING_TAX, PROFIT))
+    invoices = star.invoice_totals("salesperson_key", _GROSS, "profit")
+    invoiced = aggregate(invoices, "salesperson_key", invoices=INVOICES, **sums(_GROSS, "profit"))
+    staff = star.dimension("dim_employee").selectExpr(
+        "employee_key AS salesperson_key", "person_id", "full_name AS salesperson"
     )
-    staff = star.dim_employee.selectExpr("employee_key AS salesperson_key", "person_id", "full_name AS salesperson")
-    people = materialize(staff.join(ordered.join(invoiced, "salesperson_key", "full"), "salesperson_key").drop("salesperson_key"))
-    return with_rank(people, "sales_including_tax", "sales_rank").orderBy("sales_rank", F.asc_nulls_last("person_id"))
+    people = staff.join(ordered.join(invoiced, "salesperson_key", "full"), "salesperson_key").drop("salesperson_key")
+    return with_rank(materialize(people), _GROSS, "sales_rank").orderBy("sales_rank", F.asc_nulls_last("person_id"))
 
 
 def by_bill_to_customer(star: Star) -> DataFrame:
-    sales = star.sales("bill_to_customer_key", "customer_key", "invoice_date_key", "invoice_id", "total_including_tax")
-    per_pair = (
-        with_calendar(sales, star, "invoice_date_key", "fiscal_year_label AS fiscal_year")
-        .groupBy("bill_to_customer_key", "customer_key", "fiscal_year")
-        .agg(*aggregates(INVOICES, SALES_INCLUDING_TAX))
+    """Per paying customer and fiscal year: invoices, the customers that they were for, and their sum."""
+    invoices = star.invoice_totals("bill_to_customer_key", "customer_key", "invoice_date_key", _GROSS)
+    per_pair = aggregate(
+        with_calendar(invoices, star, "invoice_date_key", "fiscal_year_label AS fiscal_year"),
+        ["bill_to_customer_key", "customer_key", "fiscal_year"],
+        invoices=INVOICES,
+        **sums(_GROSS),
     )
-    payers = star.dim_customer.selectExpr(
-        "customer_key AS bill_to_customer_key", "customer_id AS bill_to_customer_id", "customer_name AS bill_to_customer_name"
+    served = star.dimension("dim_customer").selectExpr("customer_key", "customer_id")
+    payers = star.dimension("dim_customer").selectExpr(
+        *(f"{column} AS bill_to_{column}" for column in ("customer_key", "customer_id", "customer_name"))
     )
-    served = star.dim_customer.select("customer_key", "customer_id")
-    return (
-        lookup(lookup(per_pair, payers, "bill_to_customer_key"), served, "customer_key")
-        .groupBy("bill_to_customer_id", "fiscal_year", "bill_to_customer_name")
-        .agg(*summed("invoices"), F.expr("count(DISTINCT customer_id) AS customers_served"), *summed("sales_including_tax"))
+    return aggregate(
+        lookup(lookup(per_pair, served, "customer_key"), payers, "bill_to_customer_key"),
+        ["bill_to_customer_id", "fiscal_year", "bill_to_customer_name"],
+        invoices="sum(invoices)",
+        customers_served="count(DISTINCT customer_id)",
+        **sums(_GROSS),
     )

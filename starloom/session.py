@@ -1,49 +1,46 @@
-"""Spark sessions, the cluster's shared scratch folder and running independent jobs side by side."""
+"""Spark session settings, and running independent jobs side by side."""
 
 from __future__ import annotations
 
-import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from contextvars import copy_context
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from starloom.filesystem import Folder
+from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 R = TypeVar("R")
 
-SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-# Hot join keys are split by adaptive execution, also where that costs the next stage a shuffle.
+# Adaptive execution splits the partition of a hot join key, also where that costs the next stage a shuffle.
+# Rows that share a key compress well, so Spark's own limits of 256 MB and five times the median notice too late.
 SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Streaming state is kept on disk, not in the executors' heaps.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     **SKEW_SETTINGS,
+    **STREAMING_SETTINGS,
 }
 
-# Readers find finished folders through commit records or are handed them after the write.
-NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
-
-_scratch_folders: dict[str, str] = {}
+MAX_CONCURRENT_JOBS = 16
 
 
 def build_session(app_name: str = "starloom", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -58,54 +55,16 @@ def configure(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def new_shared_folder(spark: SparkSession, label: str) -> str:
-    """Name an unused folder that every executor can reach."""
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="starloom-")
-        spark.conf.set(SHARED_FOLDER_SETTING, root)
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
-
-
-def _scratch_folder(spark: SparkSession) -> str:
-    """This application's own folder for intermediate results, which goes away when it exits."""
-    application = spark.sparkContext.applicationId
-    if application not in _scratch_folders:
-        _scratch_folders.setdefault(application, Folder.temporary(spark, new_shared_folder(spark, "scratch")).path)
-    return _scratch_folders[application]
-
-
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, in ``spark`` if given.
-
-    The copy survives the loss of executors, has no lineage, and has a measured size, so Spark
-    broadcasts it in later joins exactly when it is small enough.
-    """
-    spark = spark or rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid.uuid4().hex}"
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
-    """A handful of literal rows as a DataFrame that needs no Python worker."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack frames by column name; a column that some of them lack is null there."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
-def concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T], threads: int = 8) -> list[R]:
+def concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Call ``work`` on each item from its own thread, so that their Spark jobs share the cluster.
 
     All calls have ended when this returns or raises the first failure.
     """
-    with ThreadPoolExecutor(threads) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], R]) -> list[R]:
+    """Run steps that do not depend on one another at the same time, and return their results in order."""
+    return concurrently(spark, lambda step: step(), steps)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starloom.filesystem import Folder
+from starloom.storage.folder import Folder
 
 # The extract dialect: UTF-8, a header, quotes doubled inside quoted fields.
 DELIMITER = ";"
@@ -18,9 +18,14 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 MALFORMED = "_malformed_record"
 
+# Spark numbers the rows of a task from its partition id shifted left by this many bits.
+_SERIAL_BITS = 33
+
 
 @dataclass(frozen=True)
 class Header:
+    """The column names of an extract and the line end that it uses."""
+
     names: tuple[str, ...]
     line_end: str
 
@@ -32,8 +37,8 @@ def write_extract(rows: DataFrame, path: str) -> None:
     them, so the records are put together here and written as text.
     """
     header = DELIMITER.join(rows.columns)
-    fields = ", ".join(_quoted(f"CAST(`{name}` AS STRING)") for name in rows.columns)
-    opens_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    fields = ", ".join(_field(f"`{name}`", kind) for name, kind in rows.dtypes)
+    opens_file = F.expr(f"monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), {_SERIAL_BITS})")
     line = F.concat(F.when(opens_file, header + LINE_END).otherwise(""), F.expr(f"concat_ws('{DELIMITER}', {fields})"))
     written = Observation()
     lines = rows.select(line).observe(written, F.expr("count(*) AS records"))
@@ -42,9 +47,13 @@ def write_extract(rows: DataFrame, path: str) -> None:
         Folder(rows.sparkSession, path).publish_text("header.txt", header + LINE_END)
 
 
-def _quoted(value: str) -> str:
-    enclosed = f"""concat('"', replace({value}, '"', '""'), '"')"""
-    return rf"""coalesce(IF({value} RLIKE r'[{DELIMITER}"\r\n]', {enclosed}, {value}), '{NULL_WORD}')"""
+def _field(column: str, kind: str) -> str:
+    """A value as it stands in a record: null as the null word, and text in quotes where it needs them."""
+    if kind != "string":
+        return f"coalesce(string({column}), '{NULL_WORD}')"
+    needs_quotes = " OR ".join(f"contains({column}, '{special}')" for special in (DELIMITER, '"', r"\r", r"\n"))
+    enclosed = f"""concat('"', replace({column}, '"', '""'), '"')"""
+    return f"coalesce(IF({needs_quotes}, {enclosed}, {column}), '{NULL_WORD}')"
 
 
 def read_header(spark: SparkSession, path: str) -> Header | None:
@@ -66,6 +75,7 @@ def read_extract(spark: SparkSession, path: str, header: Header | None = None) -
     header = header or read_header(spark, path)
     if header is None:
         raise ValueError(f"{path} has no header")
+    # A name that occurs again means its first place; Spark needs the later ones to be called something else.
     folded = [name.lower() for name in header.names]
     names = [name if folded.index(name.lower()) == i else f"{name}_{i}" for i, name in enumerate(header.names)]
     return spark.read.csv(

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions import readings
-from starloom.session import new_shared_folder
-from starloom.sources import line_files
+from starloom.sources import layouts, line_files
 from starloom.sources.delimited import read_extract, write_extract
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import new_shared_folder
 
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -17,22 +17,23 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order lines with their types, each once. A bad value becomes null and never costs its row."""
-    return Sources.in_folder(spark, source_dir).clean("order_lines")
+    # Copies are equal in every column. Keeping one description per id instead would make Spark sort the table.
+    return Sources.in_folder(spark, source_dir).typed("order_lines").distinct()
 
 
 def customer_transactions_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The well-formed records of the customer ledger files as typed rows."""
-    return line_files.typed_rows(_lines(spark, source_dir), line_files.CUSTOMER_TRANSACTIONS)
+    return line_files.typed_rows(_lines(spark, source_dir), layouts.CUSTOMER_TRANSACTIONS)
 
 
 def stock_transactions_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The well-formed records of the stock movement files, with whole quantities and microsecond times."""
-    return line_files.typed_rows(_lines(spark, source_dir), line_files.STOCK_ITEM_TRANSACTIONS)
+    return line_files.typed_rows(_lines(spark, source_dir), layouts.STOCK_ITEM_TRANSACTIONS)
 
 
 def vehicle_temperatures_parse(spark: SparkSession, source_dir: str) -> DataFrame:
     """The well-formed records of the vehicle sensor files, with their payloads whole and unquoted."""
-    return line_files.typed_rows(_lines(spark, source_dir), line_files.VEHICLE_TEMPERATURES)
+    return line_files.typed_rows(_lines(spark, source_dir), layouts.VEHICLE_TEMPERATURES)
 
 
 def source_file_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,79 +7,40 @@ spread over as many tasks as its rows are.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from starloom.functions.naming import snake_case
-from starloom.functions.readings import Reading, day, flag, identifier, integer, measurement, moment, money, text
+from starloom.functions.readings import identifier
+from starloom.operators.frames import aggregate, local_rows
 from starloom.operators.joins import lookup
-from starloom.session import local_rows, materialize
 from starloom.sources.delimited import BYTE_ORDER_MARK, DELIMITER, NULL_WORD
+from starloom.sources.layouts import CUSTOMER_TRANSACTIONS, STOCK_ITEM_TRANSACTIONS, VEHICLE_TEMPERATURES, FileLayout
+from starloom.storage.scratch import materialize
 
 BASE = "base"
 REPLACEMENTS = "batch2"
 
-FILE = ["drop_id", "folder", "file_name"]
+FILE = ("drop_id", "folder", "file_name")
+
+# The files that every delivery is expected to hold.
+LAYOUTS = (CUSTOMER_TRANSACTIONS, STOCK_ITEM_TRANSACTIONS, VEHICLE_TEMPERATURES)
 
 # One field, quoted or bare, with the delimiter after it, starting where the previous one ended.
 _FIELD = rf'\G("[^"]*+(?:""[^"]*+)*+"|[^{DELIMITER}"\r\n]*+){DELIMITER}'
 
 
-@dataclass(frozen=True)
-class FileLayout:
-    """A kind of source file: its required columns with their readings, the key first."""
-
-    file_name: str
-    table_name: str
-    columns: Mapping[str, Reading]
-    loads_null_word_as_null: bool = False
-
-    @property
-    def key(self) -> str:
-        return snake_case(next(iter(self.columns)))
-
-    @property
-    def typed_columns(self) -> list[str]:
-        return [f"{reading(snake_case(name))} AS {snake_case(name)}" for name, reading in self.columns.items()]
-
-
-# File names and required columns of the ledger, stock movement and vehicle sensor extracts.
-CUSTOMER_TRANSACTIONS = FileLayout(
-    "Sales.CustomerTransactions.csv",
-    "customer_transactions",
-    dict(
-        CustomerTransactionID=identifier, CustomerID=identifier, TransactionTypeID=identifier, InvoiceID=identifier,
-        PaymentMethodID=identifier, TransactionDate=day, AmountExcludingTax=money, TaxAmount=money,
-        TransactionAmount=money, OutstandingBalance=money, FinalizationDate=day, IsFinalized=flag,
-    ),
-    loads_null_word_as_null=True,
-)
-STOCK_ITEM_TRANSACTIONS = FileLayout(
-    "Warehouse.StockItemTransactions.csv",
-    "stock_item_transactions",
-    dict(
-        StockItemTransactionID=identifier, StockItemID=identifier, TransactionTypeID=identifier,
-        CustomerID=identifier, InvoiceID=identifier, SupplierID=identifier, PurchaseOrderID=identifier,
-        TransactionOccurredWhen=moment, Quantity=integer,
-    ),
-)
-VEHICLE_TEMPERATURES = FileLayout(
-    "Warehouse.VehicleTemperatures.csv",
-    "vehicle_temperatures",
-    dict(
-        VehicleTemperatureID=identifier, VehicleRegistration=text, ChillerSensorNumber=integer, RecordedWhen=moment,
-        Temperature=measurement, FullSensorData=text,
-    ),
-)
-LAYOUTS = (CUSTOMER_TRANSACTIONS, STOCK_ITEM_TRANSACTIONS, VEHICLE_TEMPERATURES)
+def _words(words: Iterable[str]) -> str:
+    return ", ".join(f"'{word}'" for word in words)
+
 
+_EXPECTED_NAMES = _words(layout.file_name for layout in LAYOUTS)
 
-def _for_layout(value) -> str:
+
+def _for_layout(value: Callable[[FileLayout], str]) -> str:
     """An expression that picks ``value(layout)`` by the row's file name."""
-    return "CASE file_name " + " ".join(f"WHEN '{layout.file_name}' THEN {value(layout)}" for layout in LAYOUTS) + " END"
+    cases = " ".join(f"WHEN '{layout.file_name}' THEN {value(layout)}" for layout in LAYOUTS)
+    return f"CASE file_name {cases} END"
 
 
 def describe_files(lines: DataFrame) -> DataFrame:
@@ -88,32 +49,28 @@ def describe_files(lines: DataFrame) -> DataFrame:
     ``status`` is ``ok``, ``empty`` or ``columns_not_found``. ``positions`` tells where in a record each
     required column stands, counting from 0, and ``width`` how many fields a record must have.
     """
-    required = _for_layout(lambda layout: f"array({', '.join(map(repr, layout.columns))})")
-    return (
-        lines.where(F.col("file_name").isin([layout.file_name for layout in LAYOUTS]))
-        .groupBy(*FILE)
-        .agg(
-            F.expr("min(line_no) AS header_line_no"),
-            F.expr("min_by(line_text, line_no) AS header"),
-            F.expr("count(*) - 1 AS rows_in_file"),
-        )
-        .selectExpr(
-            "*",
-            f"split(regexp_replace(header, '^{BYTE_ORDER_MARK}', ''), '{DELIMITER}') AS names",
-            f"{required} AS required",
-        )
-        .selectExpr("*", "nullif(array_join(array_except(required, names), ','), '') AS missing")
-        .selectExpr(
-            *FILE,
-            f"{_for_layout(lambda layout: repr(layout.table_name))} AS table_name",
-            "CASE WHEN header = '' AND rows_in_file = 0 THEN 'empty' "
-            "WHEN missing IS NOT NULL THEN 'columns_not_found' ELSE 'ok' END AS status",
-            "IF(status = 'columns_not_found', missing, NULL) AS missing_columns",
-            "header_line_no",
-            "rows_in_file",
-            "size(names) AS width",
-            "transform(required, name -> CAST(array_position(names, name) - 1 AS INT)) AS positions",
-        )
+    files = aggregate(
+        lines.where(f"file_name IN ({_EXPECTED_NAMES})"),
+        FILE,
+        header_line_no="min(line_no)",
+        header="min_by(line_text, line_no)",
+        rows_in_file="count(*) - 1",
+    ).selectExpr(
+        "*",
+        f"split(regexp_replace(header, '^{BYTE_ORDER_MARK}', ''), '{DELIMITER}') AS names",
+        f"{_for_layout(lambda layout: f'array({_words(layout.columns)})')} AS required",
+        "nullif(array_join(array_except(required, names), ','), '') AS missing",
+    )
+    return files.selectExpr(
+        *FILE,
+        f"{_for_layout(lambda layout: _words([layout.table_name]))} AS table_name",
+        "CASE WHEN header = '' AND rows_in_file = 0 THEN 'empty' "
+        "WHEN missing IS NOT NULL THEN 'columns_not_found' ELSE 'ok' END AS status",
+        "IF(status = 'columns_not_found', missing, NULL) AS missing_columns",
+        "header_line_no",
+        "rows_in_file",
+        "size(names) AS width",
+        "transform(required, name -> CAST(array_position(names, name) - 1 AS INT)) AS positions",
     )
 
 
@@ -124,8 +81,8 @@ def usable_files(lines: DataFrame) -> DataFrame:
 
 def file_statuses(lines: DataFrame) -> DataFrame:
     """For each delivery and expected file: ``missing``, ``empty``, ``columns_not_found`` or ``ok``."""
-    names = ", ".join(repr(layout.file_name) for layout in LAYOUTS)
-    expected = lines.select("drop_id").distinct().selectExpr("drop_id", f"explode(array({names})) AS file_name")
+    deliveries = lines.select("drop_id").distinct()
+    expected = deliveries.selectExpr("drop_id", f"explode(array({_EXPECTED_NAMES})) AS file_name")
     found = describe_files(lines.where(f"folder = '{BASE}'"))
     return expected.join(found, ["drop_id", "file_name"], "left").selectExpr(
         "drop_id", "file_name", "coalesce(status, 'missing') AS status", "missing_columns"
@@ -134,29 +91,26 @@ def file_statuses(lines: DataFrame) -> DataFrame:
 
 def failure_messages(statuses: DataFrame) -> DataFrame:
     """One message for each delivery with problems, naming all of them: at most one per expected file."""
-    problem = "concat_ws(': ', file_name, status, missing_columns)"
-    return (
-        statuses.where("status <> 'ok'")
-        .groupBy("drop_id")
-        .agg(F.expr(f"array_join(sort_array(collect_list({problem})), '; ') AS message"))
-    )
+    problems = "sort_array(collect_list(concat_ws(': ', file_name, status, missing_columns)))"
+    return aggregate(statuses.where("status <> 'ok'"), "drop_id", message=f"array_join({problems}, '; ')")
 
 
 def _well_formed_records(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The records that keep the quoting rule and are as wide as their header, split into ``fields``."""
     headers = files.select(*FILE, "header_line_no", "width", "positions")
     records = lookup(lines, headers, FILE, "inner", where="line_no > header_line_no")
+    needs_pattern = r"""contains(line_text, '"') OR contains(line_text, '\r') OR contains(line_text, '\n')"""
     # Matching stops at the first field that breaks the quoting rule, and the fields then fall short of the line.
-    fields = (
-        rf"""IF(line_text RLIKE r'["\r\n]', """
-        f"regexp_extract_all(concat(line_text, '{DELIMITER}'), r'{_FIELD}', 1), split(line_text, '{DELIMITER}'))"
-    )
+    matched = f"regexp_extract_all(concat(line_text, '{DELIMITER}'), r'{_FIELD}', 1)"
+    fields = f"IF({needs_pattern}, {matched}, split(line_text, '{DELIMITER}'))"
     # A generator keeps the optimizer from copying the split into the filter, where it would run twice more.
     return records.selectExpr("*", f"explode(array({fields})) AS fields").where(
-        f"size(fields) = width AND array_join(fields, '{DELIMITER}') = line_text"
+        f"size(fields) = width AND concat_ws('{DELIMITER}', fields) = line_text"
     )
 
 
 def _unquoted(position: int) -> str:
+    """The value of the layout's required column number ``position``, wherever this file has it."""
     field = f"fields[positions[{position}]]"
     return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
@@ -164,12 +118,15 @@ def _unquoted(position: int) -> str:
 def text_rows(lines: DataFrame, files: DataFrame, layout: FileLayout) -> DataFrame:
     """The well-formed records of those ``files`` that have this layout: required columns, unquoted, not cleaned."""
     of_layout = f"file_name = '{layout.file_name}'"
-    rows = _well_formed_records(lines.where(of_layout), files.where(of_layout)).selectExpr(
-        "drop_id", "folder", "line_no", *(f"{_unquoted(i)} AS {snake_case(name)}" for i, name in enumerate(layout.columns))
-    )
-    if layout.loads_null_word_as_null:
-        rows = rows.replace(NULL_WORD, None, [snake_case(name) for name in layout.columns])
-    return rows
+    values = (f"{_unquoted(position)} AS {column}" for position, column in enumerate(layout.headers))
+    records = _well_formed_records(lines.where(of_layout), files.where(of_layout))
+    return records.selectExpr("drop_id", "folder", "line_no", *values)
+
+
+def loadable_rows(lines: DataFrame, files: DataFrame, layout: FileLayout) -> DataFrame:
+    """The :func:`text_rows` as they are stored, for which some layouts turn the null word into null."""
+    rows = text_rows(lines, files, layout)
+    return rows.replace(NULL_WORD, None, list(layout.headers)) if layout.loads_null_word_as_null else rows
 
 
 def typed_rows(lines: DataFrame, layout: FileLayout) -> DataFrame:
@@ -181,24 +138,19 @@ def typed_rows(lines: DataFrame, layout: FileLayout) -> DataFrame:
 def key_checks(lines: DataFrame) -> DataFrame:
     """Per source, over all base files: its records, those without a key, and the keys that occur more than once."""
     lines = lines.where(f"folder = '{BASE}'")
-    found = (
+    keys = (
         _well_formed_records(lines, usable_files(lines))
-        .selectExpr("file_name", f"{_unquoted(0)} AS key")
-        .groupBy("file_name", F.expr(f"{identifier('key')} AS key"))
-        .count()
-        .groupBy("file_name")
-        .agg(
-            F.expr("sum(count) AS rows_loaded"),
-            F.expr("sum(IF(key IS NULL, count, 0)) AS null_keys"),
-            F.expr("count_if(count > 1) AS repeated_keys"),
-        )
+        .selectExpr("file_name", f"{_unquoted(0)} AS written")
+        .selectExpr("file_name", f"{identifier('written')} AS key")
     )
-    sources = local_rows(
-        lines.sparkSession, [(layout.file_name, layout.table_name) for layout in LAYOUTS], "file_name string, table_name string"
+    counts = dict(
+        rows_loaded="sum(records)", null_keys="sum(IF(key IS NULL, records, 0))", repeated_keys="count_if(records > 1)"
     )
-    counts = ["rows_loaded", "null_keys", "repeated_keys"]
+    found = aggregate(aggregate(keys, ["file_name", "key"], records="count(*)"), "file_name", **counts)
+    names = [(layout.file_name, layout.table_name) for layout in LAYOUTS]
     return (
-        sources.join(found, "file_name", "left")
-        .fillna(0, counts)
+        local_rows(lines.sparkSession, names, "file_name string, table_name string")
+        .join(found, "file_name", "left")
+        .fillna(0, list(counts))
         .selectExpr("table_name", *counts, "IF(null_keys + repeated_keys = 0, 'PASS', 'FAIL') AS status")
     )

@@ -9,108 +9,134 @@ from starloom.functions.readings import Reading, day, flag, integer, measurement
 
 ID = "BIGINT"
 
+CUSTOMERS = "customer_extracts"
+CHANGES = "invoice_line_changes"
+
 
 @dataclass(frozen=True)
 class SourceTable:
-    """A column has either a reading, and is delivered as text, or the SQL type in which it is delivered."""
+    """A column has either a reading, and is delivered as text, or the SQL type in which it is delivered.
+
+    In a table that ``has_repeats``, rows with the same key are copies of one another.
+    """
 
-    name: str
     key: tuple[str, ...]
     columns: Mapping[str, Reading | str]
     has_repeats: bool = False
 
     @property
     def delivered_schema(self) -> str:
+        """The schema of the table before cleaning, as DDL."""
         return ", ".join(f"{name} {'STRING' if callable(kind) else kind}" for name, kind in self.columns.items())
 
     @property
     def typed_columns(self) -> list[str]:
+        """The expressions that clean the delivered columns."""
         return [f"{kind(name)} AS {name}" if callable(kind) else name for name, kind in self.columns.items()]
 
 
-def _table(name: str, key: str, has_repeats: bool = False, /, **columns: Reading | str) -> SourceTable:
-    return SourceTable(name, tuple(key.split()), columns, has_repeats)
-
-
 _INVOICE_LINE_AMOUNTS = dict(
     quantity=integer, unit_price=money, tax_rate=rate, tax_amount=money, line_profit=money, extended_price=money
 )
 
-_TABLES = (
-    _table(
-        "sales_orders", "order_id", True,
-        order_id=ID, customer_id=ID, salesperson_person_id=ID, picked_by_person_id=ID, backorder_order_id=ID,
-        order_date=day, expected_delivery_date=day, customer_purchase_order_number=text,
-        is_undersupply_backordered=flag, picking_completed_when=moment,
+TABLES = {
+    "sales_orders": SourceTable(
+        key=("order_id",),
+        has_repeats=True,
+        columns=dict(
+            order_id=ID, customer_id=ID, salesperson_person_id=ID, picked_by_person_id=ID, backorder_order_id=ID,
+            order_date=day, expected_delivery_date=day, customer_purchase_order_number=text,
+            is_undersupply_backordered=flag, picking_completed_when=moment,
+        ),
     ),
-    _table(
-        "order_lines", "order_line_id", True,
-        order_line_id=ID, order_id=ID, stock_item_id=ID, description=text, package_type_id=ID, quantity=integer,
-        unit_price=money, tax_rate=rate, picked_quantity=integer, picking_completed_when=moment,
+    "order_lines": SourceTable(
+        key=("order_line_id",),
+        has_repeats=True,
+        columns=dict(
+            order_line_id=ID, order_id=ID, stock_item_id=ID, description=text, package_type_id=ID, quantity=integer,
+            unit_price=money, tax_rate=rate, picked_quantity=integer, picking_completed_when=moment,
+        ),
     ),
-    _table(
-        "invoices", "invoice_id", True,
-        invoice_id=ID, customer_id=ID, bill_to_customer_id=ID, order_id=ID, delivery_method_id=ID,
-        salesperson_person_id=ID, invoice_date=day, customer_purchase_order_number=text, delivery_instructions=text,
-        total_dry_items=integer, total_chiller_items=integer, confirmed_delivery_time=moment,
-        confirmed_received_by=text,
+    "invoices": SourceTable(
+        key=("invoice_id",),
+        has_repeats=True,
+        columns=dict(
+            invoice_id=ID, customer_id=ID, bill_to_customer_id=ID, order_id=ID, delivery_method_id=ID,
+            salesperson_person_id=ID, invoice_date=day, customer_purchase_order_number=text,
+            delivery_instructions=text, total_dry_items=integer, total_chiller_items=integer,
+            confirmed_delivery_time=moment, confirmed_received_by=text,
+        ),
     ),
-    _table(
-        "invoice_lines", "invoice_line_id", True,
-        invoice_line_id=ID, invoice_id=ID, stock_item_id=ID, description=text, package_type_id=ID,
-        **_INVOICE_LINE_AMOUNTS,
+    "invoice_lines": SourceTable(
+        key=("invoice_line_id",),
+        has_repeats=True,
+        columns=dict(
+            invoice_line_id=ID, invoice_id=ID, stock_item_id=ID, description=text, package_type_id=ID,
+            **_INVOICE_LINE_AMOUNTS,
+        ),
     ),
-    _table(
-        "invoice_line_changes", "change_id", True,
-        change_id=ID, batch_id=ID, landed_at="TIMESTAMP_NTZ", modified_when="TIMESTAMP_NTZ", change_type="STRING",
-        invoice_line_id=ID, invoice_id=ID, stock_item_id=ID, **_INVOICE_LINE_AMOUNTS,
+    CHANGES: SourceTable(
+        key=("change_id",),
+        has_repeats=True,
+        columns=dict(
+            change_id=ID, batch_id=ID, landed_at="TIMESTAMP_NTZ", modified_when="TIMESTAMP_NTZ", change_type="STRING",
+            invoice_line_id=ID, invoice_id=ID, stock_item_id=ID, **_INVOICE_LINE_AMOUNTS,
+        ),
     ),
-    _table(
-        "customer_extracts", "customer_id effective_date", True,
-        customer_id=ID, effective_date="DATE", customer_name=text, bill_to_customer_id=ID, customer_category_id=ID,
-        buying_group_id=ID, primary_contact_person_id=ID, delivery_method_id=ID, delivery_city_id=ID,
-        credit_limit=money, account_opened_date=day, standard_discount_percentage=rate, is_on_credit_hold=flag,
-        payment_days=integer, phone_number=text, website_url=text, delivery_address_line=text,
+    CUSTOMERS: SourceTable(
+        key=("customer_id", "effective_date"),
+        has_repeats=True,
+        columns=dict(
+            customer_id=ID, effective_date="DATE", customer_name=text, bill_to_customer_id=ID, customer_category_id=ID,
+            buying_group_id=ID, primary_contact_person_id=ID, delivery_method_id=ID, delivery_city_id=ID,
+            credit_limit=money, account_opened_date=day, standard_discount_percentage=rate, is_on_credit_hold=flag,
+            payment_days=integer, phone_number=text, website_url=text, delivery_address_line=text,
+        ),
     ),
-    _table(
-        "stock_items", "stock_item_id",
-        stock_item_id=ID, stock_item_name=text, supplier_id=ID, color_id=ID, unit_package_id=ID, outer_package_id=ID,
-        brand=text, item_size=text, lead_time_days=integer, quantity_per_outer=integer, is_chiller_stock=flag,
-        barcode=text, tax_rate=rate, unit_price=money, recommended_retail_price=money, typical_weight_per_unit=rate,
+    "stock_items": SourceTable(
+        key=("stock_item_id",),
+        columns=dict(
+            stock_item_id=ID, stock_item_name=text, supplier_id=ID, color_id=ID, unit_package_id=ID,
+            outer_package_id=ID, brand=text, item_size=text, lead_time_days=integer, quantity_per_outer=integer,
+            is_chiller_stock=flag, barcode=text, tax_rate=rate, unit_price=money, recommended_retail_price=money,
+            typical_weight_per_unit=rate,
+        ),
     ),
-    _table(
-        "stock_item_groups", "stock_item_stock_group_id",
-        stock_item_stock_group_id=ID, stock_item_id=ID, stock_group_id=ID,
+    "stock_item_groups": SourceTable(
+        key=("stock_item_stock_group_id",),
+        columns=dict(stock_item_stock_group_id=ID, stock_item_id=ID, stock_group_id=ID),
     ),
-    _table(
-        "people", "person_id",
-        person_id=ID, full_name=text, preferred_name=text, search_name=text, is_employee=flag, is_salesperson=flag,
+    "people": SourceTable(
+        key=("person_id",),
+        columns=dict(
+            person_id=ID, full_name=text, preferred_name=text, search_name=text, is_employee=flag, is_salesperson=flag
+        ),
     ),
-    _table(
-        "cities", "city_id",
-        city_id=ID, city_name=text, state_province_id=ID, latitude=measurement, longitude=measurement,
-        latest_recorded_population=integer,
+    "cities": SourceTable(
+        key=("city_id",),
+        columns=dict(
+            city_id=ID, city_name=text, state_province_id=ID, latitude=measurement, longitude=measurement,
+            latest_recorded_population=integer,
+        ),
     ),
-    _table(
-        "lookups", "list_name lookup_id",
-        lookup_id=ID, list_name="STRING", lookup_name=text, state_province_code=text, sales_territory=text,
-        country_id=ID, formal_name=text, continent=text, region=text, subregion=text,
+    "lookups": SourceTable(
+        key=("list_name", "lookup_id"),
+        columns=dict(
+            lookup_id=ID, list_name="STRING", lookup_name=text, state_province_code=text, sales_territory=text,
+            country_id=ID, formal_name=text, continent=text, region=text, subregion=text,
+        ),
     ),
-    _table(
-        "extract_lines", "drop_id folder file_name line_no",
-        drop_id=ID, folder="STRING", file_name="STRING", line_no=ID, line_text="STRING",
+    "extract_lines": SourceTable(
+        key=("drop_id", "folder", "file_name", "line_no"),
+        columns=dict(drop_id=ID, folder="STRING", file_name="STRING", line_no=ID, line_text="STRING"),
     ),
-)
-
-TABLES = {table.name: table for table in _TABLES}
+}
 
-CUSTOMERS = "customer_extracts"
+# The four large tables.
+TRANSACTIONS = ("order_lines", "invoice_lines", "sales_orders", "invoices")
 
-# What a full load brings in.
-WAREHOUSE_SOURCES = (
-    "order_lines", "invoice_lines", "sales_orders", "invoices", CUSTOMERS,
-    "stock_items", "stock_item_groups", "people", "cities", "lookups",
-)
+# What the star schema is built from.
+WAREHOUSE_SOURCES = (*TRANSACTIONS, CUSTOMERS, "stock_items", "stock_item_groups", "people", "cities", "lookups")
 
 # The small, fixed code lists that share the table ``lookups``.
 CODE_LISTS = (

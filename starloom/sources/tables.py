@@ -41,19 +41,26 @@ class Sources:
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> Sources:
         """The tables stored as ``<folder>/<table>.parquet``."""
-        return cls(spark, lambda name: spark.read.schema(TABLES[name].delivered_schema).parquet(f"{folder}/{name}.parquet"))
+
+        def read(name: str) -> DataFrame:
+            return spark.read.schema(TABLES[name].delivered_schema).parquet(f"{folder}/{name}.parquet")
+
+        return cls(spark, read)
 
     def raw(self, name: str) -> DataFrame:
+        """A table as delivered."""
         if name not in self._raw:
             self._raw[name] = self._read(name)
         return self._raw[name]
 
     def typed(self, name: str) -> DataFrame:
+        """A table with its readings, repeats included."""
         if name not in self._typed:
             self._typed[name] = typed(self.raw(name), name)
         return self._typed[name]
 
     def clean(self, name: str) -> DataFrame:
+        """A table with its readings and each row once."""
         return self._staged[name] if name in self._staged else each_once(self.typed(name), name)
 
     def codes(self, list_name: str, id_as: str, *columns: str) -> DataFrame:
@@ -74,17 +81,24 @@ class Sources:
     @cached_property
     def extract_dates(self) -> list[date]:
         """The effective dates of the customer extracts, earliest first; at most one per day."""
-        return sorted(row[0] for row in self.raw(CUSTOMERS).select("effective_date").distinct().collect())
+        return sorted(day for (day,) in self.raw(CUSTOMERS).selectExpr("effective_date").distinct().collect())
 
     @property
     def first_extract_date(self) -> date | None:
+        """The date of the extract that starts the customer history."""
         return min(self.extract_dates, default=None)
 
     @property
     def last_extract_date(self) -> date | None:
+        """The date of the extract that holds today's customers."""
         return max(self.extract_dates, default=None)
 
+    def only_first_extract(self) -> Sources:
+        """The same sources as they were at the initial load."""
+        return self.only_extracts(self.first_extract_date)
+
     def only_last_extract(self) -> Sources:
+        """The same sources with the latest extract as the one customer table."""
         return self.only_extracts(self.last_extract_date)
 
     def only_extracts(self, *dates: date | None) -> Sources:

@@ -15,23 +15,15 @@ class Folder:
         self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._to_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @classmethod
-    def temporary(cls, spark: SparkSession, path: str) -> Folder:
-        """Make a new folder that is removed when the application exits."""
-        folder = cls(spark, path)
-        if folder.exists():
-            raise FileExistsError(path)
-        folder.create()
-        folder._fs.deleteOnExit(folder._child(""))
-        return folder
-
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
     def exists(self, name: str = "") -> bool:
+        """Whether this folder, or the named entry in it, is there."""
         return self._fs.exists(self._child(name))
 
     def create(self, name: str = "") -> None:
+        """Make this folder, or the named subfolder, unless it is there."""
         self._fs.mkdirs(self._child(name))
 
     def names(self, name: str = "") -> list[str]:
@@ -46,6 +38,7 @@ class Folder:
         return len(self._fs.globStatus(self._child(pattern)) or ())
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -62,3 +55,23 @@ class Folder:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
+
+
+class TemporaryFolder(Folder):
+    """A new, randomly named folder inside ``parent`` that goes away when the application exits, if not before.
+
+    This is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/scratch-{uuid.uuid4().hex}")
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        self._made = self._child("")
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._made)
+        self._fs.delete(self._made, True)

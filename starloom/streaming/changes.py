@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.incremental import feed
-from starloom.incremental.feed import CHANGES
 from starloom.incremental.sale_fact import merge_changes
+from starloom.sources.schema import CHANGES
 from starloom.sources.tables import Sources, each_once, typed
 from starloom.streaming.increments import Trigger, for_each_increment
 from starloom.warehouse.catalog import Warehouse

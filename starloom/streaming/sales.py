@@ -1,22 +1,23 @@
 """Streams of orders, invoices and invoice lines.
 
 An increment is first appended, less the rows seen before, to a stored table. The result table notes up to
-which version of that table it has taken rows in, in the same commit as its own rows. So each row counts
+which version of that table it has taken rows in, in the same step as its own rows. So each row counts
 exactly once wherever the job is stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.calendar import UNKNOWN, calendar_day
 from starloom.functions.measures import total
+from starloom.operators.frames import aggregate, union_all
 from starloom.operators.joins import lookup, lookup_as_of
-from starloom.session import materialize, union_all
-from starloom.sources.stored import StoredTable
+from starloom.session import side_by_side
 from starloom.sources.tables import Sources, typed
+from starloom.storage.scratch import materialize
+from starloom.storage.table import StoredTable
 from starloom.streaming.increments import Trigger, for_each_increment, id_range
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.customers import customer_versions
@@ -32,37 +33,39 @@ def _remember(seen: StoredTable, rows: DataFrame, key: str) -> None:
     seen.append_new(rows, key, stored_where=id_range(rows, key))
 
 
-def _invoice_territories(sources: Sources) -> DataFrame:
-    """Each invoice's day and the territory of its customer's city then; ``located`` is null without such a city."""
+def invoice_territories(sources: Sources) -> DataFrame:
+    """Each invoice's day and the territory of its customer's city then, worked out once for all increments.
+
+    ``located`` is null without such a city.
+    """
     cities = located_cities(sources).selectExpr("city_id AS delivery_city_id", "sales_territory", "true AS located")
     versions = lookup(customer_versions(sources, ["delivery_city_id"]), cities, "delivery_city_id")
     invoices = sources.clean("invoices").select("invoice_id", "customer_id", "invoice_date")
-    return lookup_as_of(invoices, versions, "customer_id", "invoice_date").selectExpr(
+    located = lookup_as_of(invoices, versions, "customer_id", "invoice_date").selectExpr(
         "invoice_id", f"{calendar_day('invoice_date')} AS invoice_date", "sales_territory", "located"
     )
+    return materialize(located)
 
 
 def total_by_territory(
-    lines: DataFrame, warehouse: Warehouse, sources: Sources, trigger: Trigger = None
+    lines: DataFrame, warehouse: Warehouse, territories: DataFrame, trigger: Trigger = None
 ) -> StreamingQuery:
-    """Keep the table ``DAILY_TERRITORY_SALES`` current from a stream of invoice lines.
-
-    Invoices, customers and cities are taken from ``sources`` as they are when the query starts.
-    """
-    territories = materialize(_invoice_territories(sources))
+    """Keep the table ``DAILY_TERRITORY_SALES`` current from streamed lines and their :func:`invoice_territories`."""
     seen, totals = warehouse.staging("streamed_invoice_lines"), warehouse.table(DAILY_TERRITORY_SALES)
 
     def add(rows: DataFrame) -> None:
         _remember(seen, rows, "invoice_line_id")
-        added = lookup(seen.read(since=totals.notes.get("lines_version", 0)), territories, "invoice_id").selectExpr(
+        added = lookup(seen.added_since(totals.notes.get("lines_version", 0)), territories, "invoice_id").selectExpr(
             "invoice_date", f"IF(located, sales_territory, '{UNKNOWN}') AS sales_territory", "1L AS line_count",
             "sales_excluding_tax", "profit",
         )
         both = union_all([added, totals.read()]) if totals.exists() else added
-        summed = both.groupBy("invoice_date", "sales_territory").agg(
-            F.expr("sum(line_count) AS line_count"),
-            F.expr(f"{total('sales_excluding_tax')} AS sales_excluding_tax"),
-            F.expr(f"{total('profit')} AS profit"),
+        summed = aggregate(
+            both,
+            ["invoice_date", "sales_territory"],
+            line_count="sum(line_count)",
+            sales_excluding_tax=total("sales_excluding_tax"),
+            profit=total("profit"),
         )
         totals.replace(summed, lines_version=seen.version)
 
@@ -80,13 +83,18 @@ def match_invoices(
     in_time = f"datediff(invoice_date, order_date) BETWEEN 0 AND {INVOICED_WITHIN_DAYS}"
 
     def match(rows: DataFrame) -> None:
-        _remember(seen_orders, rows.where("order_date IS NOT NULL").select("order_id", "order_date"), "order_id")
-        _remember(seen_invoices, rows.where("invoice_date IS NOT NULL").drop("order_date"), "invoice_id")
+        arrived_orders = rows.where("order_date IS NOT NULL").select("order_id", "order_date")
+        arrived_invoices = rows.where("invoice_date IS NOT NULL").drop("order_date")
+        side_by_side(
+            warehouse.spark,
+            lambda: _remember(seen_orders, arrived_orders, "order_id"),
+            lambda: _remember(seen_invoices, arrived_invoices, "invoice_id"),
+        )
         done = {"orders_version": 0, "invoices_version": 0, **matches.notes}
-        new_orders = seen_orders.read(since=done["orders_version"])
-        new_invoices = seen_invoices.read(since=done["invoices_version"])
+        new_orders = seen_orders.added_since(done["orders_version"])
+        new_invoices = seen_invoices.added_since(done["invoices_version"])
         their_orders = seen_orders.read().where(id_range(new_invoices, "order_id"))
-        waiting_invoices = seen_invoices.read(version=done["invoices_version"]).where(id_range(new_orders, "order_id"))
+        waiting_invoices = seen_invoices.read(done["invoices_version"]).where(id_range(new_orders, "order_id"))
         pairs = union_all([
             lookup(new_invoices, their_orders, "order_id", "inner", where=in_time),
             lookup(waiting_invoices, new_orders, "order_id", "inner", where=in_time),
@@ -103,7 +111,7 @@ def match_invoices(
 def orders_with_matches(warehouse: Warehouse) -> DataFrame:
     """The pairs found so far, and with null invoice columns the orders that have none."""
     matches = warehouse.staging(_MATCHES)
-    orders = warehouse.staging(_ORDERS).read(version=matches.notes["orders_version"])
+    orders = warehouse.staging(_ORDERS).read(matches.notes["orders_version"])
     unmatched = orders.join(matches.read().select("order_id").distinct(), "order_id", "left_anti")
     return union_all([matches.read(), unmatched]).selectExpr(
         "order_id", "invoice_id", "order_date", "invoice_date",

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from starloom.filesystem import Folder
-from starloom.session import configure, new_shared_folder
-from starloom.sources.stored import StoredTable
+from starloom.session import configure
 from starloom.sources.tables import Sources
+from starloom.storage.folder import Folder
+from starloom.storage.scratch import new_shared_folder
+from starloom.storage.table import StoredTable
+from starloom.warehouse.facts import INVOICE_MONTH, ORDER_MONTH
 from starloom.warehouse.records import Run, RunRecords
 
-DIMENSIONS = ("dim_date", "dim_city", "dim_employee", "dim_stock_item", "dim_customer")
+DIMENSIONS = ("dim_customer", "dim_stock_item", "dim_city", "dim_employee", "dim_date")
 BRIDGE = "bridge_stock_item_group"
 FACTS = ("fact_order", "fact_sale")
 COUNTED_TABLES = (*DIMENSIONS, *FACTS)
 STAR_TABLES = (*DIMENSIONS, BRIDGE, *FACTS)
 
-FACT_PARTITIONS = {"fact_order": "order_month", "fact_sale": "invoice_month"}
+FACT_PARTITIONS = {"fact_order": ORDER_MONTH, "fact_sale": INVOICE_MONTH}
 
 
 class Warehouse:
@@ -34,27 +36,46 @@ class Warehouse:
         self.spark = spark
         self.root = root or new_shared_folder(spark, "warehouse")
         self.records = RunRecords(spark, f"{self.root}/etl")
+        self._folder = Folder(spark, self.root)
+        self._tables: dict[str, StoredTable] = {}
 
     def create_schemas(self) -> None:
-        folder = Folder(self.spark, self.root)
+        """Make the schemas that are not there yet."""
         for schema in self.SCHEMAS:
-            folder.create(schema)
+            self._folder.create(schema)
 
     def source(self, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/oltp/{name}", partition_by)
+        """A table of the ``oltp`` schema."""
+        return self._table("oltp", name, partition_by)
 
     def staging(self, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/staging/{name}", partition_by)
+        """A table of the ``staging`` schema."""
+        return self._table("staging", name, partition_by)
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.root}/olap/{name}", partition_by or FACT_PARTITIONS.get(name))
+        """A table of the ``olap`` schema. The facts are always partitioned by month."""
+        return self._table("olap", name, FACT_PARTITIONS.get(name, partition_by))
+
+    def tables_in(self, schema: str) -> dict[str, StoredTable]:
+        """The published tables of ``oltp``, ``staging`` or ``olap`` by name, for reading."""
+        tables = {name: self._table(schema, name, None) for name in self._folder.names(schema)}
+        return {name: table for name, table in tables.items() if table.exists()}
 
     def sources(self) -> Sources:
         """The source tables that loads have ingested."""
         return Sources(self.spark, lambda name: self.source(name).read())
 
     def evidence_folder(self, run: Run) -> str:
+        """Where a run's reports and records are exported to."""
         return f"{self.root}/evidence/{run.run_id}"
 
     def stream_progress_folder(self, name: str) -> str:
+        """Where a streaming query keeps the offsets and state that it restarts from."""
         return f"{self.root}/etl/streams/{name}"
+
+    def _table(self, schema: str, name: str, partition_by: str | None) -> StoredTable:
+        path = f"{self.root}/{schema}/{name}"
+        known = self._tables.get(path)
+        if known is None or known.partition_by != partition_by:
+            known = self._tables[path] = StoredTable(self.spark, path, partition_by)
+        return known

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import UNKNOWN, literal
+from starloom.operators.frames import named
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import Numbering, dense_numbers
 from starloom.operators.versions import BEGINNING_OF_TIME, END_OF_TIME, merge_versions
-from starloom.session import materialize
 from starloom.sources.schema import CUSTOMERS
-from starloom.sources.stored import StoredTable
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import materialize
+from starloom.storage.table import StoredTable
 from starloom.warehouse.dimensions import NOT_AVAILABLE, located_cities, with_unknown_member
 from starloom.warehouse.records import Run
 
@@ -60,14 +61,12 @@ def stage_customers(sources: Sources, attributes: Sequence[str] = ATTRIBUTES) ->
             "person_id AS primary_contact_person_id", "full_name AS primary_contact_name"
         )
         staged = lookup(staged, contacts, "primary_contact_person_id")
+    city = named(delivery_city_id="city_id", delivery_city_name="city_name")
     if "delivery_state_province" in attributes:
-        cities = located_cities(sources).selectExpr(
-            "city_id AS delivery_city_id", "city_name AS delivery_city_name", "state_province_name AS delivery_state_province"
-        )
+        cities = located_cities(sources).selectExpr(*city, "state_province_name AS delivery_state_province")
         staged = lookup(staged, cities, "delivery_city_id")
     elif "delivery_city_name" in attributes:
-        cities = sources.clean("cities").selectExpr("city_id AS delivery_city_id", "city_name AS delivery_city_name")
-        staged = lookup(staged, cities, "delivery_city_id")
+        staged = lookup(staged, sources.clean("cities").selectExpr(*city), "delivery_city_id")
     tracked = ", '|', ".join(f"coalesce(CAST({column} AS STRING), '')" for column in TRACKED)
     return staged.fillna({"customer_category_name": UNKNOWN, "buying_group_name": NOT_AVAILABLE}).selectExpr(
         "effective_date", "customer_id", *attributes, f"md5(concat({tracked})) AS scd_hash"
@@ -84,19 +83,22 @@ def detect_changes(staged: DataFrame, extract_dates: Sequence[date]) -> DataFram
     compared = staged.selectExpr("effective_date", "customer_id", f"struct({attributes}) AS row").selectExpr(
         "*", f"lag(row) {in_order} AS before", f"lead(effective_date) {in_order} AS back_on"
     )
-    change_type = (
+
+    def change(day: str, change_type: str, old_hash: str, new_hash: str) -> str:
+        fields = named(effective_date=day, change_type=change_type, old_hash=old_hash, new_hash=new_hash)
+        return f"struct({', '.join(fields)})"
+
+    difference = (
         f"CASE WHEN before IS NULL THEN IF(effective_date > {literal(min(extract_dates, default=None))}, 'new', NULL) "
         "WHEN before.scd_hash <> row.scd_hash THEN 'type_2' WHEN NOT before <=> row THEN 'type_1' END"
     )
-    present = f"struct(effective_date, {change_type} AS change_type, before.scd_hash AS old_hash, row.scd_hash AS new_hash)"
+    # A row speaks for its own extract and for each that leaves the customer out before it is back.
+    present = change("effective_date", difference, "before.scd_hash", "row.scd_hash")
+    absent = change("day", "'absent'", "row.scd_hash", "string(NULL)")
     all_dates = f"array({', '.join(map(literal, extract_dates or [None]))})"
     missed = f"filter({all_dates}, day -> day > effective_date AND (back_on IS NULL OR day < back_on))"
-    absent = (
-        f"transform({missed}, day -> "
-        "struct(day AS effective_date, 'absent' AS change_type, row.scd_hash AS old_hash, string(NULL) AS new_hash))"
-    )
     return (
-        compared.selectExpr("customer_id", f"inline(array_append({absent}, {present}))")
+        compared.selectExpr("customer_id", f"inline(array_append(transform({missed}, day -> {absent}), {present}))")
         .where("change_type IS NOT NULL")
         .select("effective_date", "customer_id", "change_type", "old_hash", "new_hash")
     )
@@ -121,7 +123,7 @@ def _audit(run: Run) -> dict[str, str]:
 def keyed_versions(versions: DataFrame, run: Run, number: Numbering, after: int) -> DataFrame:
     """Give new versions keys above ``after``, by start date and customer, and stamp them with the run."""
     keyed = number(versions, "customer_key", ["effective_start_date", "customer_id"], after)
-    return keyed.selectExpr("*", *(f"{value} AS {column}" for column, value in _audit(run).items()))
+    return keyed.selectExpr("*", *named(**_audit(run)))
 
 
 def customer_versions(sources: Sources, attributes: Sequence[str]) -> DataFrame:

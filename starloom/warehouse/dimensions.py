@@ -116,10 +116,18 @@ def stock_item_dimension(sources: Sources, number: Numbering = dense_numbers) ->
     )
 
 
+def rebuild(name: str, sources: Sources, number: Numbering = dense_numbers) -> DataFrame:
+    """The calendar, city, employee or product dimension, by table name."""
+    if name == "dim_date":
+        return date_dimension(sources.spark)
+    builders = {"dim_city": city_dimension, "dim_employee": employee_dimension, "dim_stock_item": stock_item_dimension}
+    return builders[name](sources, number)
+
+
 def item_groups(sources: Sources, items: DataFrame) -> DataFrame:
     """Each of ``items`` once for every listed product category that it is in, with the category's id and name."""
     groups = sources.codes("stock_group", "stock_group_id", "lookup_name AS stock_group_name")
-    pairs = sources.clean("stock_item_groups").select("stock_item_id", "stock_group_id").distinct()
+    pairs = sources.clean("stock_item_groups").selectExpr("stock_item_id", "stock_group_id").distinct()
     return lookup(lookup(pairs, groups, "stock_group_id", "inner"), items, "stock_item_id", "inner")
 
 

@@ -1,33 +1,62 @@
 """The order-line and invoice-line facts.
 
-Keys that depend on the order or invoice are looked up once per header, before the several times larger lines
+What depends on the order or invoice is worked out once per header, before the several times larger lines
 are joined. Date keys are computed. A lookup that no wanted column needs is left out, and no line is ever
 dropped: what matches nothing gets the Unknown key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from typing import Protocol
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.calendar import UNKNOWN_KEY, date_key, month_of_key
 from starloom.functions.measures import shortage, stored_money, tax
+from starloom.operators.frames import aggregate, named
 from starloom.operators.joins import lookup, lookup_as_of
 from starloom.sources.tables import Sources
 
+# Gives a dimension table by its name.
+Dimensions = Callable[[str], DataFrame]
 
-class Dimensions(Protocol):
-    dim_city: DataFrame
-    dim_customer: DataFrame
-    dim_employee: DataFrame
-    dim_stock_item: DataFrame
+INVOICE_MONTH = "invoice_month"
+ORDER_MONTH = "order_month"
 
+SALE_COLUMNS = (
+    "invoice_line_id", "invoice_id", "order_id", "customer_key", "bill_to_customer_key", "city_key", "stock_item_key",
+    "salesperson_key", "invoice_date_key", "delivery_date_key", "quantity", "unit_price", "tax_rate", "tax_amount",
+    "total_excluding_tax", "total_including_tax", "profit", "days_order_to_invoice", "days_invoice_to_delivery",
+)
+ORDER_COLUMNS = (
+    "order_line_id", "order_id", "backorder_order_id", "customer_key", "city_key", "stock_item_key", "salesperson_key",
+    "picker_key", "order_date_key", "expected_delivery_date_key", "picked_date_key", "invoice_date_key",
+    "ordered_quantity", "picked_quantity", "backordered_quantity", "is_backordered", "invoiced_quantity", "unit_price",
+    "tax_rate", "total_excluding_tax", "tax_amount", "total_including_tax", "backordered_amount_excluding_tax",
+    "days_order_to_invoice",
+)
+
+# The columns that are the same on all lines of an invoice, and of an order.
+FROM_INVOICE = (
+    "order_id", "customer_key", "bill_to_customer_key", "city_key", "salesperson_key", "invoice_date_key",
+    "delivery_date_key", "days_order_to_invoice", "days_invoice_to_delivery",
+)
+FROM_ORDER = (
+    "backorder_order_id", "customer_key", "city_key", "salesperson_key", "picker_key", "order_date_key",
+    "expected_delivery_date_key", "picked_date_key",
+)
+
+# The dimensions in which each surrogate key is looked up.
+KEY_DIMENSIONS = {
+    "customer_key": ("dim_customer",),
+    "bill_to_customer_key": ("dim_customer",),
+    "city_key": ("dim_customer", "dim_city"),
+    "stock_item_key": ("dim_stock_item",),
+    "salesperson_key": ("dim_employee",),
+    "picker_key": ("dim_employee",),
+}
 
-# What the facts use of the four large source tables.
-SOURCE_COLUMNS = {
+_USED_SOURCE_COLUMNS = {
     "order_lines": (
         "order_line_id", "order_id", "stock_item_id", "quantity", "unit_price", "tax_rate", "picked_quantity",
     ),
@@ -45,153 +74,148 @@ SOURCE_COLUMNS = {
     ),
 }
 
-# The dimensions in which each surrogate key is looked up.
-KEY_DIMENSIONS = {
-    "customer_key": ("dim_customer",),
-    "bill_to_customer_key": ("dim_customer",),
-    "city_key": ("dim_customer", "dim_city"),
-    "stock_item_key": ("dim_stock_item",),
-    "salesperson_key": ("dim_employee",),
-    "picker_key": ("dim_employee",),
-}
 
-_DERIVED_SALE = {
-    **{key: f"coalesce({key}, {UNKNOWN_KEY})" for key in KEY_DIMENSIONS},
-    "invoice_date_key": date_key("invoice_date"),
-    "delivery_date_key": date_key("delivery_date"),
-    "total_excluding_tax": stored_money("extended_price - tax_amount"),
-    "total_including_tax": "extended_price",
-    "profit": "line_profit",
-    "days_order_to_invoice": "datediff(invoice_date, order_date)",
-    "days_invoice_to_delivery": "datediff(delivery_date, invoice_date)",
-}
-SALE_COLUMNS = (
-    "invoice_line_id", "invoice_id", "order_id", "customer_key", "bill_to_customer_key", "city_key", "stock_item_key",
-    "salesperson_key", "invoice_date_key", "delivery_date_key", "quantity", "unit_price", "tax_rate", "tax_amount",
-    "total_excluding_tax", "total_including_tax", "profit", "days_order_to_invoice", "days_invoice_to_delivery",
-)
-FROM_INVOICE = frozenset((
-    "order_id", "customer_key", "bill_to_customer_key", "city_key", "salesperson_key", "invoice_date_key",
-    "delivery_date_key", "days_order_to_invoice", "days_invoice_to_delivery",
-))
-
-_DERIVED_ORDER = {
-    **{key: f"coalesce({key}, {UNKNOWN_KEY})" for key in KEY_DIMENSIONS},
-    "order_date_key": date_key("order_date"),
-    "expected_delivery_date_key": date_key("expected_delivery_date"),
-    "picked_date_key": date_key("picked_date"),
-    "invoice_date_key": date_key("invoice_date"),
-    "ordered_quantity": "quantity",
-    "is_backordered": "backordered_quantity > 0",
-    "invoiced_quantity": "coalesce(invoiced_quantity, 0)",
-    "total_including_tax": stored_money("total_excluding_tax + tax_amount"),
-    "backordered_amount_excluding_tax": stored_money("backordered_quantity * unit_price"),
-    "days_order_to_invoice": "datediff(invoice_date, order_date)",
-}
-ORDER_COLUMNS = (
-    "order_line_id", "order_id", "backorder_order_id", "customer_key", "city_key", "stock_item_key", "salesperson_key",
-    "picker_key", "order_date_key", "expected_delivery_date_key", "picked_date_key", "invoice_date_key",
-    "ordered_quantity", "picked_quantity", "backordered_quantity", "is_backordered", "invoiced_quantity", "unit_price",
-    "tax_rate", "total_excluding_tax", "tax_amount", "total_including_tax", "backordered_amount_excluding_tax",
-    "days_order_to_invoice",
-)
-_FROM_BILLING = frozenset(("invoice_date_key", "invoiced_quantity", "days_order_to_invoice"))
-_FROM_ORDER = frozenset((
-    "backorder_order_id", "customer_key", "city_key", "salesperson_key", "picker_key", "order_date_key",
-    "expected_delivery_date_key", "picked_date_key", "days_order_to_invoice",
-))
+def fact_input(sources: Sources, table: str) -> DataFrame:
+    """What the facts use of one of the four large source tables, clean. This is the part that is worth staging."""
+    return sources.clean(table).selectExpr(*_USED_SOURCE_COLUMNS[table])
 
 
-def sale_fact(
-    sources: Sources, dimensions: Dimensions, columns: Collection[str] = SALE_COLUMNS, lines: DataFrame | None = None
-) -> DataFrame:
-    """One row per invoice line, with customer, bill-to customer and city as they were on the invoice date.
+def sale_fact(sources: Sources, dimensions: Dimensions, columns: Collection[str] = SALE_COLUMNS) -> DataFrame:
+    """One row per invoice line, with customer, bill-to customer and city as they were on the invoice date."""
+    lines = _with_item_key(sale_lines(sources), dimensions, columns)
+    if _any_of(columns, *FROM_INVOICE):
+        lines = lookup(lines, invoice_headers(sources, dimensions, columns), "invoice_id")
+    return with_unknown_keys(lines, columns)
 
-    ``lines`` are clean invoice lines to use instead of the source's. Only their invoices are looked at, and
-    their other columns may be among the wanted ``columns``.
-    """
-    invoices = sources.clean("invoices")
-    if lines is None:
-        lines = sources.clean("invoice_lines")
-    else:
-        invoices = lookup(invoices, lines.select("invoice_id").distinct(), "invoice_id", "left_semi")
-    if not FROM_INVOICE.isdisjoint(columns):
-        lines = lookup(lines, _keyed_invoices(invoices, sources, dimensions, columns), "invoice_id")
-    lines = _with_item_key(lines, dimensions, columns)
-    return lines.selectExpr(*(f"{_DERIVED_SALE.get(column, column)} AS {column}" for column in columns))
+
+def sale_lines(sources: Sources) -> DataFrame:
+    """The invoice lines with the measures that need no other table."""
+    return sources.clean("invoice_lines").selectExpr(
+        "*",
+        *named(
+            total_excluding_tax=stored_money("extended_price - tax_amount"),
+            total_including_tax="extended_price",
+            profit="line_profit",
+        ),
+    )
+
+
+def invoice_headers(sources: Sources, dimensions: Dimensions, columns: Collection[str] = FROM_INVOICE) -> DataFrame:
+    """Each invoice's id and those of the wanted ``columns`` that its lines take from it."""
+    invoices = fact_input(sources, "invoices")
+    if "days_order_to_invoice" in columns:
+        invoices = lookup(invoices, sources.clean("sales_orders").selectExpr("order_id", "order_date"), "order_id")
+    values = dict(
+        invoice_date_key=date_key("invoice_date"),
+        delivery_date_key=date_key("date(confirmed_delivery_time)"),
+        days_order_to_invoice="datediff(invoice_date, order_date)",
+        days_invoice_to_delivery="datediff(date(confirmed_delivery_time), invoice_date)",
+    )
+    wanted = (f"{values.get(column, column)} AS {column}" for column in FROM_INVOICE if column in columns)
+    return _with_party_keys(invoices, "invoice_date", dimensions, columns).selectExpr("invoice_id", *wanted)
 
 
 def order_fact(sources: Sources, dimensions: Dimensions, columns: Collection[str] = ORDER_COLUMNS) -> DataFrame:
     """One row per order line, with the customer as on the order date and what was picked short and invoiced."""
-    lines = sources.clean("order_lines")
-    if not _FROM_BILLING.isdisjoint(columns):
-        lines = lines.join(_billing(sources), "order_line_id", "left")
-    if not _FROM_ORDER.isdisjoint(columns):
-        orders = sources.clean("sales_orders").selectExpr(
-            "order_id", "customer_id", "salesperson_person_id", "picked_by_person_id", "backorder_order_id",
-            "order_date", "expected_delivery_date", "CAST(picking_completed_when AS DATE) AS picked_date",
-        )
-        lines = lookup(lines, _with_party_keys(orders, "order_date", dimensions, columns), "order_id")
-    lines = _with_item_key(lines, dimensions, columns).selectExpr(
-        "*",
-        f"{shortage('quantity', 'picked_quantity')} AS backordered_quantity",
-        f"{stored_money('quantity * unit_price')} AS total_excluding_tax",
-        f"{stored_money(tax('total_excluding_tax', 'tax_rate'))} AS tax_amount",
+    lines = _with_item_key(order_lines(sources, columns), dimensions, columns)
+    if _any_of(columns, *FROM_ORDER, "days_order_to_invoice"):
+        lines = lookup(lines, order_headers(sources, dimensions, columns), "order_id")
+    billed = dict(invoice_date_key=date_key("invoice_date"), days_order_to_invoice="datediff(invoice_date, order_date)")
+    # The amounts are derived after the joins, so that only their operands are shuffled.
+    derived = named(
+        is_backordered="backordered_quantity > 0",
+        total_excluding_tax=stored_money("ordered_quantity * unit_price"),
+        tax_amount=stored_money(tax("total_excluding_tax", "tax_rate")),
+        total_including_tax=stored_money("total_excluding_tax + tax_amount"),
+        backordered_amount_excluding_tax=stored_money("backordered_quantity * unit_price"),
+        **{column: value for column, value in billed.items() if column in columns},
+    )
+    return with_unknown_keys(lines.selectExpr("*", *derived), columns)
+
+
+def order_lines(sources: Sources, columns: Collection[str]) -> DataFrame:
+    """The order lines with their shortage, and with what was invoiced for them if the wanted ``columns`` need it."""
+    lines = fact_input(sources, "order_lines").selectExpr(
+        "* EXCEPT (quantity)",
+        *named(ordered_quantity="quantity", backordered_quantity=shortage("quantity", "picked_quantity")),
+    )
+    if _any_of(columns, "invoiced_quantity", "invoice_date_key", "days_order_to_invoice"):
+        return lines.join(_billing(sources), "order_line_id", "left").fillna(0, "invoiced_quantity")
+    return lines
+
+
+def order_headers(sources: Sources, dimensions: Dimensions, columns: Collection[str] = FROM_ORDER) -> DataFrame:
+    """Each order's id and date, and those of the wanted ``columns`` that its lines take from it."""
+    values = dict(
+        order_date_key=date_key("order_date"),
+        expected_delivery_date_key=date_key("expected_delivery_date"),
+        picked_date_key=date_key("date(picking_completed_when)"),
+    )
+    wanted = (f"{values.get(column, column)} AS {column}" for column in FROM_ORDER if column in columns)
+    orders = _with_party_keys(fact_input(sources, "sales_orders"), "order_date", dimensions, columns)
+    return orders.selectExpr("order_id", "order_date", *wanted)
+
+
+def with_unknown_keys(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Select these columns, with the Unknown key for every key that found no match."""
+    return rows.selectExpr(
+        *(f"coalesce({column}, {UNKNOWN_KEY}) AS {column}" if column.endswith("_key") else column for column in columns)
     )
-    return lines.selectExpr(*(f"{_DERIVED_ORDER.get(column, column)} AS {column}" for column in columns))
 
 
 def with_invoice_month(fact_sale: DataFrame) -> DataFrame:
-    return fact_sale.withColumn("invoice_month", F.expr(month_of_key("invoice_date_key")))
+    """Add the column by which the invoice-line fact is stored."""
+    return fact_sale.selectExpr("*", f"{month_of_key('invoice_date_key')} AS {INVOICE_MONTH}")
 
 
 def with_order_month(fact_order: DataFrame) -> DataFrame:
-    return fact_order.withColumn("order_month", F.expr(month_of_key("order_date_key")))
+    """Add the column by which the order-line fact is stored."""
+    return fact_order.selectExpr("*", f"{month_of_key('order_date_key')} AS {ORDER_MONTH}")
+
+
+def _any_of(columns: Collection[str], *candidates: str) -> bool:
+    return any(candidate in columns for candidate in candidates)
 
 
 def _billing(sources: Sources) -> DataFrame:
     """What was invoiced for each item of an order, on the first of the order's lines for that item.
 
-    Both sides are summed up per order and item before they meet, so an item that is ordered twice or
-    billed twice doubles nothing.
+    Order lines and invoice lines are stacked and summed up per order and item, so an item that is ordered
+    twice or billed twice doubles nothing, and a hot order or item collapses before the shuffle.
     """
-    pair = ["order_id", "stock_item_id"]
-    invoices = sources.clean("invoices").select("invoice_id", "order_id", "invoice_date")
-    billed = (
-        lookup(sources.clean("invoice_lines"), invoices, "invoice_id", "inner")
-        .groupBy(*pair)
-        .agg(F.expr("sum(quantity) AS invoiced_quantity"), F.expr("min(invoice_date) AS invoice_date"))
+    pair = ("order_id", "stock_item_id")
+    invoices = sources.clean("invoices").selectExpr("invoice_id", "order_id", "invoice_date")
+    billed = lookup(sources.clean("invoice_lines"), invoices, "invoice_id", "inner")
+    both = billed.selectExpr(*pair, "quantity", "invoice_date").unionByName(
+        sources.raw("order_lines").selectExpr(*pair, "order_line_id"), allowMissingColumns=True
     )
-    first_lines = sources.raw("order_lines").groupBy(*pair).agg(F.expr("min(order_line_id) AS order_line_id"))
-    return first_lines.join(billed, pair).drop(*pair)
-
-
-def _keyed_invoices(invoices: DataFrame, sources: Sources, dimensions: Dimensions, columns: Collection[str]) -> DataFrame:
-    invoices = invoices.selectExpr(
-        "invoice_id", "order_id", "customer_id", "bill_to_customer_id", "salesperson_person_id", "invoice_date",
-        "CAST(confirmed_delivery_time AS DATE) AS delivery_date",
+    per_pair = aggregate(
+        both.where("order_id IS NOT NULL AND stock_item_id IS NOT NULL"),
+        pair,
+        order_line_id="min(order_line_id)",
+        invoiced_quantity="sum(quantity)",
+        invoice_date="min(invoice_date)",
     )
-    if "days_order_to_invoice" in columns:
-        invoices = lookup(invoices, sources.clean("sales_orders").select("order_id", "order_date"), "order_id")
-    return _with_party_keys(invoices, "invoice_date", dimensions, columns)
+    return per_pair.drop(*pair)
 
 
 def _with_party_keys(headers: DataFrame, day: str, dimensions: Dimensions, columns: Collection[str]) -> DataFrame:
     """Look up the wanted keys of the customers, city and staff that orders or invoices name."""
-    validity = ["effective_start_date", "effective_end_date"]
-    if "customer_key" in columns or "city_key" in columns:
-        versions = dimensions.dim_customer.selectExpr("customer_id", "customer_key", "delivery_city_id AS city_id", *validity)
+    validity = ("effective_start_date", "effective_end_date")
+    if _any_of(columns, "customer_key", "city_key"):
+        versions = dimensions("dim_customer").selectExpr("customer_id", "customer_key", "delivery_city_id", *validity)
         if "city_key" in columns:
-            versions = lookup(versions, dimensions.dim_city.select("city_id", "city_key"), "city_id")
+            cities = dimensions("dim_city").selectExpr("city_id AS delivery_city_id", "city_key")
+            versions = lookup(versions, cities, "delivery_city_id")
         headers = lookup_as_of(headers, versions, "customer_id", day).drop(*validity)
     if "bill_to_customer_key" in columns:
-        payers = dimensions.dim_customer.selectExpr(
+        payers = dimensions("dim_customer").selectExpr(
             "customer_id AS bill_to_customer_id", "customer_key AS bill_to_customer_key", *validity
         )
         headers = lookup_as_of(headers, payers, "bill_to_customer_id", day).drop(*validity)
     for key, person in (("salesperson_key", "salesperson_person_id"), ("picker_key", "picked_by_person_id")):
         if key in columns:
-            staff = dimensions.dim_employee.selectExpr(f"person_id AS {person}", f"employee_key AS {key}")
+            staff = dimensions("dim_employee").selectExpr(f"person_id AS {person}", f"employee_key AS {key}")
             headers = lookup(headers, staff, person)
     return headers
 
@@ -199,4 +223,4 @@ def _with_party_keys(headers: DataFrame, day: str, dimensions: Dimensions, colum
 def _with_item_key(lines: DataFrame, dimensions: Dimensions, columns: Collection[str]) -> DataFrame:
     if "stock_item_key" not in columns:
         return lines
-    return lookup(lines, dimensions.dim_stock_item.select("stock_item_id", "stock_item_key"), "stock_item_id")
+    return lookup(lines, dimensions("dim_stock_item").selectExpr("stock_item_id", "stock_item_key"), "stock_item_id")

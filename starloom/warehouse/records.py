@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.filesystem import Folder
-from starloom.session import NO_SUCCESS_MARKER, concurrently, local_rows
+from starloom.operators.frames import local_rows
+from starloom.session import concurrently
 from starloom.sources.delimited import write_csv
+from starloom.storage.folder import Folder
+from starloom.storage.scratch import NO_SUCCESS_MARKER
 
 INITIAL_LOAD = 1
 INCREMENTAL_LOAD = 2
@@ -22,19 +24,28 @@ SUCCESS = "SUCCESS"
 FAILED = "FAILED"
 
 RECORD_TABLES = {
-    "pipeline_run": "run_id string, load_no int, effective_date date, started_at timestamp, finished_at timestamp, "
-    "status string, message string",
-    "step_log": "run_id string, step_no int, step_name string, status string, started_at timestamp, "
-    "finished_at timestamp, message string, failed_checks bigint, warnings bigint",
-    "ingestion_log": "run_id string, load_no int, table_name string, source_file string, rows_in_file bigint, "
-    "rows_loaded bigint, status string, ingested_at timestamp",
-    "table_counts": "run_id string, load_no int, table_name string, row_count bigint, table_version int",
-    "dq_results": "run_id string, stage string, check_name string, table_name string, severity string, "
-    "status string, failed_rows bigint, checked_at timestamp",
+    "pipeline_run": dict(
+        run_id="string", load_no="int", effective_date="date", started_at="timestamp", finished_at="timestamp",
+        status="string", message="string",
+    ),
+    "step_log": dict(
+        run_id="string", step_no="int", step_name="string", status="string", started_at="timestamp",
+        finished_at="timestamp", message="string", failed_checks="bigint", warnings="bigint",
+    ),
+    "ingestion_log": dict(
+        run_id="string", load_no="int", table_name="string", source_file="string", rows_in_file="bigint",
+        rows_loaded="bigint", status="string", ingested_at="timestamp",
+    ),
+    "table_counts": dict(run_id="string", load_no="int", table_name="string", row_count="bigint", table_version="int"),
+    "dq_results": dict(
+        run_id="string", stage="string", check_name="string", table_name="string", severity="string",
+        status="string", failed_rows="bigint", checked_at="timestamp",
+    ),
 }
 
 
 def now() -> datetime:
+    """The present moment in UTC."""
     return datetime.now(UTC)
 
 
@@ -58,23 +69,21 @@ class RunRecords:
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
         """The records of one run, or of all."""
         if not self._root.exists(table):
-            return local_rows(self.spark, [], RECORD_TABLES[table])
-        records = self.spark.read.schema(RECORD_TABLES[table]).parquet(f"{self._root.path}/{table}")
+            return local_rows(self.spark, [], _schema(table))
+        records = self.spark.read.schema(_schema(table)).parquet(f"{self._root.path}/{table}")
         return records.where(F.col("run_id") == run_id) if run_id else records
 
     def append(self, table: str, run: Run, rows: DataFrame) -> None:
         """Append rows that have the table's columns, apart from the run's id, its load number and the time."""
-        stamps = {"run_id": run.run_id, "load_no": run.load_no, "ingested_at": now(), "checked_at": now()}
-        stamped = rows.withColumns({name: F.lit(value) for name, value in stamps.items()})
-        columns = (column.split() for column in RECORD_TABLES[table].split(","))
-        self._write(table, stamped.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns)))
+        columns = RECORD_TABLES[table]
+        stamped = rows.withColumns({name: F.lit(value) for name, value in _stamps(run).items() if name in columns})
+        self._write(table, stamped.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())))
 
     def note(self, table: str, run: Run, records: Iterable[Mapping[str, Any]]) -> None:
         """Append a few records given as dictionaries, in one file; columns that they lack are null."""
-        stamps = {**vars(run), "ingested_at": now(), "checked_at": now()}
-        names = [column.split()[0] for column in RECORD_TABLES[table].split(",")]
-        rows = [[{**stamps, **record}.get(name) for name in names] for record in records]
-        self._write(table, local_rows(self.spark, rows, RECORD_TABLES[table]).coalesce(1))
+        stamps = _stamps(run)
+        rows = [[record.get(name, stamps.get(name)) for name in RECORD_TABLES[table]] for record in records]
+        self._write(table, local_rows(self.spark, rows, _schema(table)).coalesce(1))
 
     def export(self, run: Run, folder: str) -> None:
         """Write the run's own records of every table as CSV."""
@@ -92,3 +101,12 @@ class RunRecords:
 
     def _write(self, table: str, rows: DataFrame) -> None:
         rows.write.mode("append").options(**NO_SUCCESS_MARKER).parquet(f"{self._root.path}/{table}")
+
+
+def _schema(table: str) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in RECORD_TABLES[table].items())
+
+
+def _stamps(run: Run) -> dict[str, Any]:
+    """The values that a record takes from its run and from the clock unless it has its own."""
+    return {**asdict(run), "ingested_at": now(), "checked_at": now()}

@@ -1,53 +1,117 @@
-"""The star schema as reports and checks see it, whether it is stored or derived from the sources on the spot."""
+"""The star schema as reports and checks see it, whether it is stored or derived from the sources on the spot.
+
+Besides the two facts, a star offers them summed up per invoice and per order. Most reports need no finer grain,
+can count invoices there without ``DISTINCT``, and meet an invoice with a third of all lines as one row.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from functools import cached_property
-from typing import Protocol
+from abc import ABC, abstractmethod
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.functions.measures import tax, total
+from starloom.operators.frames import aggregate
 from starloom.operators.numbering import Numbering, unique_numbers
 from starloom.session import concurrently
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import materialize
 from starloom.warehouse import customers, dimensions, facts
-from starloom.warehouse.catalog import BRIDGE, DIMENSIONS, FACTS, STAR_TABLES, Warehouse
+from starloom.warehouse.catalog import BRIDGE, Warehouse
 from starloom.warehouse.records import Run
 
-REPORTED_CUSTOMER_ATTRIBUTES = ("customer_name", *customers.TRACKED, "delivery_city_name")
+_ORDERED_NET = "ordered_quantity * unit_price"
+
+# Amounts are summed from their operands, so that a line too large for a fact's derived columns still counts.
+SALE_TOTALS = dict(
+    invoice_lines="count(invoice_line_id)",
+    quantity_sold="sum(quantity)",
+    sales_excluding_tax=total("total_including_tax - tax_amount"),
+    sales_including_tax=total("total_including_tax"),
+    profit=total("profit"),
+)
+ORDER_TOTALS = dict(
+    order_lines="count(order_line_id)",
+    ordered_quantity="sum(ordered_quantity)",
+    invoiced_quantity="sum(invoiced_quantity)",
+    order_value_excluding_tax=total(_ORDERED_NET),
+    order_value_including_tax=total(f"{_ORDERED_NET} + {tax(_ORDERED_NET, 'tax_rate')}"),
+    backordered_lines="count_if(backordered_quantity > 0)",
+    backordered_quantity="sum(backordered_quantity)",
+    unfulfilled_value_excluding_tax=total("backordered_quantity * unit_price"),
+)
+
+_REPORTED_CUSTOMER_ATTRIBUTES = ("customer_name", *customers.TRACKED, "delivery_city_name")
+
 
+def measures(totals: Mapping[str, str], *names: str) -> dict[str, str]:
+    """The definitions of those of ``names`` that are among ``totals``."""
+    return {name: totals[name] for name in names if name in totals}
 
-class Star(facts.Dimensions, Protocol):
-    dim_date: DataFrame
-    bridge_stock_item_group: DataFrame
 
+class Star(ABC):
+    """Five dimensions, a bridge and two facts."""
+
+    @abstractmethod
+    def dimension(self, name: str) -> DataFrame:
+        """A dimension or the bridge, by table name."""
+
+    @abstractmethod
     def sales(self, *columns: str) -> DataFrame:
         """These columns of the invoice-line fact."""
 
+    @abstractmethod
     def orders(self, *columns: str) -> DataFrame:
         """These columns of the order-line fact."""
 
+    @abstractmethod
+    def invoice_totals(self, *columns: str) -> DataFrame:
+        """One row per ``invoice_id`` with lines, with these columns of its header and of ``SALE_TOTALS``."""
+
+    @abstractmethod
+    def order_totals(self, *columns: str) -> DataFrame:
+        """One row per ``order_id`` with lines, with these columns of its header and of ``ORDER_TOTALS``."""
 
-class StoredStar:
-    """The tables of a warehouse. Each is read as it stands when it is first used."""
+
+class StoredStar(Star):
+    """The tables of a warehouse."""
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
+        self._shared_totals: dict[str, DataFrame] = {}
+
+    def share_totals(self) -> None:
+        """Sum both facts up once, for all the reports that follow."""
+        names = ("fact_sale", "fact_order")
+        summed = concurrently(self._warehouse.spark, lambda name: materialize(self._totals(name)), names)
+        self._shared_totals = dict(zip(names, summed))
 
-    def __getattr__(self, table: str) -> DataFrame:
-        if table not in STAR_TABLES:
-            raise AttributeError(table)
-        return vars(self).setdefault(table, self._warehouse.table(table).read())
+    def dimension(self, name: str) -> DataFrame:
+        return self._warehouse.table(name).read()
 
     def sales(self, *columns: str) -> DataFrame:
-        return self.fact_sale.selectExpr(*columns)
+        return self._warehouse.table("fact_sale").read().selectExpr(*columns)
 
     def orders(self, *columns: str) -> DataFrame:
-        return self.fact_order.selectExpr(*columns)
+        return self._warehouse.table("fact_order").read().selectExpr(*columns)
+
+    def invoice_totals(self, *columns: str) -> DataFrame:
+        return self._totals("fact_sale").selectExpr("invoice_id", *columns)
 
+    def order_totals(self, *columns: str) -> DataFrame:
+        return self._totals("fact_order").selectExpr("order_id", *columns)
 
-class DerivedStar:
+    def _totals(self, name: str) -> DataFrame:
+        if name in self._shared_totals:
+            return self._shared_totals[name]
+        fact = self._warehouse.table(name).read()
+        if name == "fact_sale":
+            return aggregate(fact, ["invoice_id", *facts.FROM_INVOICE], **SALE_TOTALS)
+        return aggregate(fact, ["order_id", *facts.FROM_ORDER], **ORDER_TOTALS)
+
+
+class DerivedStar(Star):
     """A star for questions asked straight of the sources, of which only the parts that are used get built.
 
     Its keys by default only tie facts to dimensions for as long as this object lives, and its customers
@@ -57,104 +121,48 @@ class DerivedStar:
     def __init__(self, sources: Sources, number: Numbering = unique_numbers):
         self.sources = sources
         self._number = number
+        self._built: dict[str, DataFrame] = {}
 
     @classmethod
     def in_folder(cls, spark: SparkSession, source_dir: str) -> DerivedStar:
+        """The star of a folder of source tables."""
         return cls(Sources.in_folder(spark, source_dir))
 
-    @cached_property
-    def dim_date(self) -> DataFrame:
-        return dimensions.date_dimension(self.sources.spark)
-
-    @cached_property
-    def dim_city(self) -> DataFrame:
-        return dimensions.city_dimension(self.sources, self._number)
-
-    @cached_property
-    def dim_employee(self) -> DataFrame:
-        return dimensions.employee_dimension(self.sources, self._number)
-
-    @cached_property
-    def dim_stock_item(self) -> DataFrame:
-        return dimensions.stock_item_dimension(self.sources, self._number)
-
-    @cached_property
-    def bridge_stock_item_group(self) -> DataFrame:
-        return dimensions.stock_item_group_bridge(self.sources, self.dim_stock_item)
-
-    @cached_property
-    def dim_customer(self) -> DataFrame:
-        staged = customers.stage_customers(self.sources, REPORTED_CUSTOMER_ATTRIBUTES)
-        return customers.start_history(staged, self.sources.first_extract_date, Run(), self._number)
-
-    def build(self, names: Collection[str]) -> DerivedStar:
+    def prepare(self, names: Collection[str]) -> None:
         """Build these dimensions side by side instead of one after the other as they come to be used."""
-        concurrently(self.sources.spark, lambda name: getattr(self, name), set(names) - set(vars(self)))
-        return self
+        concurrently(self.sources.spark, self.dimension, sorted(set(names) - set(self._built)))
+
+    def dimension(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._build(name)
+        return self._built[name]
 
     def sales(self, *columns: str) -> DataFrame:
-        return facts.sale_fact(self.sources, self._with_dimensions_for(columns), columns)
+        return facts.sale_fact(self.sources, self._dimensions_for(columns), columns)
 
     def orders(self, *columns: str) -> DataFrame:
-        return facts.order_fact(self.sources, self._with_dimensions_for(columns), columns)
+        return facts.order_fact(self.sources, self._dimensions_for(columns), columns)
 
-    def _with_dimensions_for(self, columns: Collection[str]) -> DerivedStar:
-        return self.build([name for column in columns for name in facts.KEY_DIMENSIONS.get(column, ())])
+    def invoice_totals(self, *columns: str) -> DataFrame:
+        wanted = measures(SALE_TOTALS, "invoice_lines", *columns)
+        totals = aggregate(facts.sale_lines(self.sources), "invoice_id", **wanted)
+        headers = facts.invoice_headers(self.sources, self._dimensions_for(columns), columns)
+        return facts.with_unknown_keys(totals.join(headers, "invoice_id", "left"), ["invoice_id", *columns])
 
+    def order_totals(self, *columns: str) -> DataFrame:
+        wanted = measures(ORDER_TOTALS, "order_lines", *columns)
+        totals = aggregate(facts.order_lines(self.sources, columns), "order_id", **wanted)
+        headers = facts.order_headers(self.sources, self._dimensions_for(columns), columns)
+        return facts.with_unknown_keys(totals.join(headers, "order_id", "left"), ["order_id", *columns])
 
-def stage_transactions(warehouse: Warehouse, sources: Sources) -> Sources:
-    """Clean the ingested orders, invoices and lines once for all later steps, and return sources that use the copies.
+    def _dimensions_for(self, columns: Collection[str]) -> facts.Dimensions:
+        self.prepare([name for column in columns for name in facts.KEY_DIMENSIONS.get(column, ())])
+        return self.dimension
 
-    A copy made from the present version of its source table is kept, so an incremental load cleans nothing again.
-    """
-
-    def stage(name: str) -> DataFrame:
-        table, source_version = warehouse.staging(name), warehouse.source(name).version
-        if table.notes.get("source_version") != source_version:
-            table.replace(sources.clean(name).selectExpr(*facts.SOURCE_COLUMNS[name]), source_version=source_version)
-        return table.read()
-
-    staged = concurrently(warehouse.spark, stage, facts.SOURCE_COLUMNS)
-    return sources.with_staged(**dict(zip(facts.SOURCE_COLUMNS, staged)))
-
-
-def store_dimensions(
-    warehouse: Warehouse,
-    sources: Sources,
-    run: Run,
-    names: Collection[str] = (*DIMENSIONS, BRIDGE),
-    *,
-    start_over: bool = True,
-) -> None:
-    """Rebuild the named dimensions side by side, and the bridge once the products are stored.
-
-    The customer extracts start a new history, or without ``start_over`` are merged into the stored one.
-    """
-    builders = {
-        "dim_date": lambda: dimensions.date_dimension(warehouse.spark),
-        "dim_city": lambda: dimensions.city_dimension(sources),
-        "dim_employee": lambda: dimensions.employee_dimension(sources),
-        "dim_stock_item": lambda: dimensions.stock_item_dimension(sources),
-    }
-
-    def store(name: str) -> None:
-        table = warehouse.table(name)
+    def _build(self, name: str) -> DataFrame:
         if name == "dim_customer":
-            staged = customers.stage_customers(sources)
-            customers.load_customers(table, staged, sources.first_extract_date, run, start_over=start_over)
-        else:
-            table.replace(builders[name]())
-        if name == "dim_stock_item" and BRIDGE in names:
-            warehouse.table(BRIDGE).replace(dimensions.stock_item_group_bridge(sources, table.read()))
-
-    concurrently(warehouse.spark, store, [name for name in reversed(DIMENSIONS) if name in names])
-
-
-def store_facts(warehouse: Warehouse, sources: Sources, names: Collection[str] = FACTS) -> None:
-    """Rebuild the named facts against the stored dimensions, partitioned by month."""
-    star = StoredStar(warehouse)
-    builders = {
-        "fact_order": lambda: facts.with_order_month(facts.order_fact(sources, star)),
-        "fact_sale": lambda: facts.with_invoice_month(facts.sale_fact(sources, star)),
-    }
-    concurrently(warehouse.spark, lambda name: warehouse.table(name).replace(builders[name]()), names)
+            staged = customers.stage_customers(self.sources, _REPORTED_CUSTOMER_ATTRIBUTES)
+            return customers.start_history(staged, self.sources.first_extract_date, Run(), self._number)
+        if name == BRIDGE:
+            return dimensions.stock_item_group_bridge(self.sources, self.dimension("dim_stock_item"))
+        return dimensions.rebuild(name, self.sources, self._number)

@@ -11,7 +11,8 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starloom.session import build_session, local_rows
+from starloom.operators.frames import local_rows
+from starloom.session import build_session
 from starloom.sources.schema import TABLES
 from starloom.sources.tables import Sources
 
