@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.calendar import calendar_month, fiscal_year_label, in_calendar
 from starloom.operators.joins import lookup
-from starloom.reports.common import per_fiscal_year
+from starloom.reports.common import ALL_YEARS, with_total_row
 from starloom.sources.tables import Sources
 
 # 2^14 registers give a standard error of 0.8%.
@@ -33,10 +33,8 @@ def monthly_sketches(sources: Sources) -> DataFrame:
 
 def reach(sketches: DataFrame) -> DataFrame:
     """The estimates of each month and of ``All months``, in which a customer of several months counts once."""
-    merged = sketches.rollup("calendar_month").agg(
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(f"approx_{name}") for name in _COUNTED)
-    )
-    return merged.fillna("All months", ["calendar_month"])
+    estimates = {f"approx_{name}": f"hll_sketch_estimate(hll_union_agg({name}))" for name in _COUNTED}
+    return with_total_row(sketches, "calendar_month", "All months", **estimates)
 
 
 def invoice_lag_percentiles(sources: Sources) -> DataFrame:
@@ -44,10 +42,10 @@ def invoice_lag_percentiles(sources: Sources) -> DataFrame:
     orders = sources.clean("sales_orders").select("order_id", "order_date").where(in_calendar("order_date"))
     invoices = sources.clean("invoices").where(in_calendar("invoice_date"))
     lags = lookup(invoices, orders, "order_id", "inner").selectExpr(
-        f"{fiscal_year_label('invoice_date')} AS fiscal_year_label", "datediff(invoice_date, order_date) AS lag"
+        f"{fiscal_year_label('invoice_date')} AS fiscal_year", "datediff(invoice_date, order_date) AS lag"
     )
     percentiles = f"percentile_approx(lag, array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY})"
-    return per_fiscal_year(lags, invoices="count(*)", days=percentiles).selectExpr(
+    return with_total_row(lags, "fiscal_year", ALL_YEARS, invoices="count(*)", days=percentiles).selectExpr(
         "fiscal_year", "invoices", "days[0] AS p50_days", "days[1] AS p95_days", "days[2] AS p99_days"
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import named
+from starloom.operators.frames import named, union_all
 from starloom.warehouse.star import Star
 
 ALL_YEARS = "All years"
@@ -19,11 +19,25 @@ def with_calendar(rows: DataFrame, star: Star, role: str, *attributes: str) -> D
     return rows.join(F.broadcast(star.dimension("dim_date").selectExpr(f"date_key AS {role}", *attributes)), role)
 
 
-def per_fiscal_year(rows: DataFrame, /, **measures: str) -> DataFrame:
-    """The measures per ``fiscal_year_label`` and then over all years, in that order."""
+def with_total_row(rows: DataFrame, period: str, total_label: str, /, **measures: str) -> DataFrame:
+    """The measures per ``period`` of the calendar and then, under ``total_label``, over all rows.
+
+    A roll-up of nothing has no total, so the total of no rows is added and kept if it stands alone.
+    The window that decides this spans one row per period.
+    """
+    figures = named(is_total=f"grouping({period}) = 1", **measures)
+    rolled_up = rows.rollup(period).agg(*map(F.expr, figures))
+    of_nothing = rows.limit(0).selectExpr(*named(is_total="true", is_stand_in="true", **measures))
     return (
-        rows.rollup("fiscal_year_label")
-        .agg(*map(F.expr, named(is_total="grouping(fiscal_year_label) = 1", **measures)))
-        .orderBy("is_total", "fiscal_year_label")
-        .selectExpr(f"IF(is_total, '{ALL_YEARS}', fiscal_year_label) AS fiscal_year", *measures)
+        union_all([rolled_up, of_nothing])
+        .selectExpr("*", "count(*) OVER () = 1 AS stands_alone")
+        .where("is_stand_in IS NULL OR stands_alone")
+        .orderBy("is_total", period)
+        .selectExpr(f"IF(is_total, '{total_label}', {period}) AS {period}", *measures)
     )
+
+
+def per_fiscal_year(rows: DataFrame, star: Star, role: str, /, **measures: str) -> DataFrame:
+    """The measures per fiscal year of the date key named ``role``, and then over all years."""
+    dated = with_calendar(rows, star, role, "fiscal_year_label AS fiscal_year")
+    return with_total_row(dated, "fiscal_year", ALL_YEARS, **measures)

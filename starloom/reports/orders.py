@@ -51,7 +51,9 @@ def backorder_impact_by_year(star: Star) -> DataFrame:
     """The orders, lines, quantity and value picked short, per fiscal year of the order and over all years."""
     orders = star.order_totals("order_date_key", *_SHORTAGE, _NET)
     return per_fiscal_year(
-        with_calendar(orders, star, "order_date_key", "fiscal_year_label"),
+        orders,
+        star,
+        "order_date_key",
         orders="count(order_id)",
         orders_with_backorders="count_if(order_id IS NOT NULL AND backordered_lines > 0)",
         **sums(*_SHORTAGE),
@@ -63,7 +65,9 @@ def ordered_vs_invoiced(star: Star) -> DataFrame:
     """The share of the ordered quantity that was invoiced, per fiscal year of the order and over all years."""
     orders = star.order_totals("order_date_key", "ordered_quantity", "invoiced_quantity")
     return per_fiscal_year(
-        with_calendar(orders, star, "order_date_key", "fiscal_year_label"),
+        orders,
+        star,
+        "order_date_key",
         **sums("ordered_quantity", "invoiced_quantity"),
         pct_invoiced=percent("sum(invoiced_quantity)", "sum(ordered_quantity)"),
     )
@@ -73,7 +77,9 @@ def days_to_invoice(star: Star) -> DataFrame:
     """Days from order to invoice and on to delivery, each invoice weighing the same, per fiscal year and overall."""
     invoices = star.invoice_totals("invoice_date_key", "days_order_to_invoice", "days_invoice_to_delivery")
     return per_fiscal_year(
-        with_calendar(invoices, star, "invoice_date_key", "fiscal_year_label"),
+        invoices,
+        star,
+        "invoice_date_key",
         invoices="count(*)",
         avg_days_order_to_invoice=mean("days_order_to_invoice"),
         min_days="min(days_order_to_invoice)",

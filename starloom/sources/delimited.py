@@ -41,7 +41,8 @@ def write_extract(rows: DataFrame, path: str) -> None:
     opens_file = F.expr(f"monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), {_SERIAL_BITS})")
     line = F.concat(F.when(opens_file, header + LINE_END).otherwise(""), F.expr(f"concat_ws('{DELIMITER}', {fields})"))
     written = Observation()
-    lines = rows.select(line).observe(written, F.expr("count(*) AS records"))
+    # Observing first also keeps Spark from working the lines of local rows out before they are dealt to tasks.
+    lines = rows.observe(written, F.expr("count(*) AS records")).select(line)
     lines.write.options(lineSep=LINE_END, maxRecordsPerFile=0).text(path)
     if not written.get["records"]:
         Folder(rows.sparkSession, path).publish_text("header.txt", header + LINE_END)

@@ -17,8 +17,7 @@ def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order lines with their types, each once. A bad value becomes null and never costs its row."""
-    # Copies are equal in every column. Keeping one description per id instead would make Spark sort the table.
-    return Sources.in_folder(spark, source_dir).typed("order_lines").distinct()
+    return Sources.in_folder(spark, source_dir).clean_text("order_lines")
 
 
 def customer_transactions_parse(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -29,10 +29,10 @@ class SourceTable:
         """The schema of the table before cleaning, as DDL."""
         return ", ".join(f"{name} {'STRING' if callable(kind) else kind}" for name, kind in self.columns.items())
 
-    @property
-    def typed_columns(self) -> list[str]:
-        """The expressions that clean the delivered columns."""
-        return [f"{kind(name)} AS {name}" if callable(kind) else name for name, kind in self.columns.items()]
+    def typed(self, column: str) -> str:
+        """The expression that cleans a delivered column."""
+        kind = self.columns[column]
+        return f"{kind(column)} AS {column}" if callable(kind) else column
 
 
 _INVOICE_LINE_AMOUNTS = dict(

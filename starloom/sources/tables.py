@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from copy import copy
 from datetime import date
 from functools import cached_property
@@ -16,7 +16,7 @@ from starloom.sources.schema import CUSTOMERS, TABLES
 
 def typed(rows: DataFrame, table: str) -> DataFrame:
     """Give each column of a source table its reading."""
-    return rows.selectExpr(*TABLES[table].typed_columns)
+    return rows.selectExpr(*map(TABLES[table].typed, TABLES[table].columns))
 
 
 def each_once(rows: DataFrame, table: str) -> DataFrame:
@@ -63,6 +63,15 @@ class Sources:
         """A table with its readings and each row once."""
         return self._staged[name] if name in self._staged else each_once(self.typed(name), name)
 
+    def clean_text(self, name: str, columns: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`clean`, for the key and named ``columns`` of which many are text.
+
+        To keep one text per key Spark sorts the table. Comparing whole copies takes only a hash table.
+        """
+        table = TABLES[name]
+        kept = [column for column in table.columns if columns is None or column in (*table.key, *columns)]
+        return self.raw(name).selectExpr(*kept).distinct().selectExpr(*map(table.typed, kept))
+
     def codes(self, list_name: str, id_as: str, *columns: str) -> DataFrame:
         """One code list, with its id renamed for a join and the given expressions over its row."""
         return self.typed("lookups").where(f"list_name = '{list_name}'").selectExpr(f"lookup_id AS {id_as}", *columns)

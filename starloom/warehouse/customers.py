@@ -35,6 +35,17 @@ KEPT_AS_INSERTED = (*TRACKED, "delivery_city_name", "delivery_state_province", "
 VALIDITY = ("effective_start_date", "effective_end_date", "is_current")
 AUDIT = ("loaded_run_id", "loaded_at")
 
+# The attributes that an extract gives as ids, with the column that holds the id.
+_LOOKED_UP_BY = {
+    "bill_to_customer_name": "bill_to_customer_id",
+    "customer_category_name": "customer_category_id",
+    "buying_group_name": "buying_group_id",
+    "primary_contact_name": "primary_contact_person_id",
+    "delivery_method_name": "delivery_method_id",
+    "delivery_city_name": "delivery_city_id",
+    "delivery_state_province": "delivery_city_id",
+}
+
 
 class HistoryError(ValueError):
     """An extract would end customer versions before they start."""
@@ -45,14 +56,13 @@ def stage_customers(sources: Sources, attributes: Sequence[str] = ATTRIBUTES) ->
 
     Only the lookups behind the wanted ``attributes`` are made.
     """
-    extracts = sources.clean(CUSTOMERS)
-    staged = extracts
+    staged = sources.clean_text(CUSTOMERS, [_LOOKED_UP_BY.get(name, name) for name in (*attributes, *TRACKED)])
     for list_name in ("customer_category", "buying_group", "delivery_method"):
         if f"{list_name}_name" in (*attributes, *TRACKED):
             names = sources.codes(list_name, f"{list_name}_id", f"lookup_name AS {list_name}_name")
             staged = lookup(staged, names, f"{list_name}_id")
     if "bill_to_customer_name" in attributes:
-        payers = extracts.selectExpr(
+        payers = sources.clean_text(CUSTOMERS, ["customer_name"]).selectExpr(
             "effective_date", "customer_id AS bill_to_customer_id", "customer_name AS bill_to_customer_name"
         )
         staged = lookup(staged, payers, ["bill_to_customer_id", "effective_date"])

@@ -4,59 +4,98 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from starloom.operators.frames import local_rows
 from starloom.session import build_session
 from starloom.sources.schema import TABLES
 from starloom.sources.tables import Sources
 
-# Small data runs fastest with few threads, a JVM that compiles quickly and no checksum files.
+# Small data runs fastest with few partitions, a JVM that compiles quickly and no checksum files.
 TEST_SETTINGS = {
-    "spark.master": "local[4]",
-    "spark.sql.shuffle.partitions": "4",
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.ui.showConsoleProgress": "false",
-    "spark.log.level": "ERROR",
+    "spark.log.level": "OFF",
 }
 
+Rows = Iterable[Mapping]
+
+_ARROW_TYPES = {"BIGINT": pa.int64(), "DATE": pa.date32(), "TIMESTAMP_NTZ": pa.timestamp("us")}
 _DUCKDB_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def start_spark() -> SparkSession:
+    """The session that all tests share."""
     return build_session("starloom-tests", TEST_SETTINGS)
 
 
 def data_folder(scale: str) -> str:
+    """The folder of sample tables of one size, such as ``sf0.01``."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
-def table_of(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _as_delivered(name: str, rows: Rows) -> pa.Table:
+    rows, columns = list(rows), TABLES[name].columns
+    assert all(set(row) <= set(columns) for row in rows)
+    schema = pa.schema([(column, _ARROW_TYPES.get(kind, pa.string())) for column, kind in columns.items()])
+    return pa.Table.from_pylist(rows, schema)
+
+
+def table_of(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
     """A source table as delivered, from dictionaries; columns that they leave out are null."""
-    schema = StructType.fromDDL(TABLES[name].delivered_schema)
-    rows = list(rows)
-    assert all(set(row) <= set(schema.names) for row in rows)
-    return local_rows(spark, [[row.get(column) for column in schema.names] for row in rows], schema)
+    return spark.createDataFrame(_as_delivered(name, rows), TABLES[name].delivered_schema)
 
 
-def sources_of(spark: SparkSession, **tables: Iterable[Mapping]) -> Sources:
+def sources_of(spark: SparkSession, **tables: Rows) -> Sources:
     """Sources with these rows; the other tables are empty."""
     return Sources(spark, lambda name: table_of(spark, name, tables.get(name, [])))
 
 
+def write_rows(path: Path, name: str, rows: Rows) -> None:
+    """Write rows of a source table as one Parquet file."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_as_delivered(name, rows), path)
+
+
+def write_tables(folder: Path, tables: Mapping[str, Rows]) -> str:
+    """Write a folder of source tables with these rows; the other tables are empty."""
+    for name in TABLES:
+        write_rows(folder / f"{name}.parquet", name, tables.get(name, []))
+    return str(folder)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
-    """The rows as tuples in a fixed order, nulls first."""
-    return in_order((frame.select(*columns) if columns else frame).collect())
+    """The rows, or these expressions over them, as tuples in a fixed order."""
+    return in_order((frame.selectExpr(*columns) if columns else frame).collect())
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
+    """Sort rows column by column, nulls first."""
+
     def key(row: tuple) -> list:
         return [(value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]
 
@@ -64,26 +103,35 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
+    """A connection in which the folder's source tables are views."""
     connection = duckdb.connect(config={"threads": 2})
     for name in TABLES:
         connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
     return connection
 
 
+def sql_rows(statement: str, folder: str) -> list[tuple]:
+    """What DuckDB makes of a statement over the folder's source tables."""
+    with duckdb_over(folder) as connection:
+        return in_order(connection.sql(statement).fetchall())
+
+
 def assert_matches(frame: DataFrame, statement: str, folder: str) -> None:
     """The frame has the statement's columns, types and rows. Only floating-point values may differ, by rounding."""
     with duckdb_over(folder) as connection:
         result = connection.sql(statement)
         types = [_DUCKDB_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
-        assert frame.dtypes == list(zip(result.columns, types))
+        columns = list(zip(result.columns, types))
+        assert frame.dtypes == columns, f"{frame.dtypes} instead of {columns}"
         expected = in_order(result.fetchall())
     actual = rows_of(frame)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for ours, theirs in zip(actual, expected):
-        assert all(map(_same, ours, theirs)), f"{ours} instead of {theirs}"
+        differences = {name: pair for name, *pair in zip(frame.columns, ours, theirs) if not _same(*pair)}
+        assert not differences, f"{differences} in the row that starts with {ours[:2]}"
 
 
-def _same(ours, theirs) -> bool:
+def _same(ours: object, theirs: object) -> bool:
     if isinstance(ours, float) and isinstance(theirs, float):
         return math.isclose(ours, theirs, rel_tol=1e-12)
     return ours == theirs
