@@ -100,10 +100,8 @@ def follow_backorders(orders: DataFrame) -> DataFrame:
     known = orders.selectExpr("order_id AS backorder_order_id", "order_id AS parent")
     # Most orders are in no chain and stay out of the passes; of those without a link, only the ends take part.
     targets = linked.selectExpr("backorder_order_id AS order_id").distinct()
-    nodes = union_all([
-        lookup(linked, known, "backorder_order_id").selectExpr("order_id AS node", "parent"),
-        orders.where("backorder_order_id IS NULL").join(targets, "order_id", "left_semi").selectExpr("order_id AS node"),
-    ])
+    ends = orders.where("backorder_order_id IS NULL").join(targets, "order_id", "left_semi")
+    nodes = union_all([lookup(linked, known, "backorder_order_id"), ends]).selectExpr("order_id AS node", "parent")
     walks = follow_links(nodes).selectExpr("node AS order_id", "root AS final_order_id", "hops")
     final_dates = orders.selectExpr("order_id AS final_order_id", "order_date AS final_date")
     return lookup(linked.join(walks, "order_id"), final_dates, "final_order_id").selectExpr(

@@ -15,6 +15,7 @@ from starloom.plans.rehearsal import CUTOFF, write_change_batch
 from starloom.reports.export import REPORTS
 from starloom.session import build_session
 from starloom.sources.deliveries import FileDelivery, TableDelivery
+from starloom.streaming.jobs import STREAMS
 from starloom.warehouse.build import stage_transactions
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.records import INCREMENTAL_LOAD, INITIAL_LOAD
@@ -66,6 +67,12 @@ def backfill(warehouse: Warehouse, options: argparse.Namespace) -> None:
     outcome.orderBy("calendar_month").show(options.rows, truncate=False)
 
 
+def stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    """Run a stream over the files that have arrived in an inbox, or keep it running."""
+    trigger = {"processingTime": options.every} if options.every else None
+    STREAMS[options.name](warehouse, options.inbox, trigger).awaitTermination()
+
+
 def report(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Show one of the standard reports."""
     REPORTS[options.name](StoredStar(warehouse)).show(options.rows, truncate=False)
@@ -123,6 +130,11 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("first_day", type=day)
     arguments.add_argument("last_day", type=day)
 
+    arguments = add(stream)
+    arguments.add_argument("name", choices=STREAMS, metavar="name", help="one of: %(choices)s")
+    arguments.add_argument("inbox", help="a folder with one subfolder of Parquet files per source table")
+    arguments.add_argument("--every", metavar="INTERVAL", help="keep looking for new files, as in '1 minute'")
+
     add(report).add_argument("name", choices=REPORTS, metavar="name", help="one of: %(choices)s")
     add(sql).add_argument("query")
     add(history)

@@ -1 +1,6 @@
-"""Row-level building blocks. Readings, calendar and measures take and return Spark SQL expression text."""
+"""Row-level building blocks.
+
+Readings, calendar and measures take and return Spark SQL expression text, as in ``F.expr(money("price"))``.
+The same definition thus serves DataFrames and SQL functions, and reaches the JVM in one call, where a tree of
+``Column`` objects takes several calls for each of its nodes.
+"""

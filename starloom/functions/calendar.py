@@ -13,10 +13,12 @@ UNKNOWN = "Unknown"
 
 
 def literal(day: date | None) -> str:
+    """A Python date, or its absence, as a SQL literal."""
     return f"DATE'{day.isoformat()}'" if day else "CAST(NULL AS DATE)"
 
 
 def in_calendar(day: str) -> str:
+    """Whether the calendar has the day."""
     return f"({day} >= {literal(FIRST_DAY)} AND {day} <= {literal(LAST_DAY)})"
 
 
@@ -56,6 +58,7 @@ def fiscal_year(day: str) -> str:
 
 
 def fiscal_month_number(day: str) -> str:
+    """The month's place in its fiscal year, from 1 to 12."""
     return f"(pmod(month({day}) - {FISCAL_YEAR_START_MONTH}, 12) + 1)"
 
 

@@ -35,6 +35,7 @@ def ratio(dividend: str, divisor: str, times: int = 1) -> str:
 
 
 def percent(part: str, whole: str) -> str:
+    """``part`` as a percentage of ``whole``, rounded like :func:`ratio`."""
     return ratio(part, whole, times=100)
 
 

@@ -17,6 +17,7 @@ from starloom.incremental.sale_fact import deciding_changes, merge_changes
 from starloom.operators.frames import aggregate, among, local_rows, named, sums, union_all
 from starloom.operators.joins import lookup
 from starloom.quality.batches import batch_quality, record_batch_quality
+from starloom.quality.checks import CRITICAL, Check, evaluate, tally
 from starloom.sources.schema import CHANGES
 from starloom.sources.tables import Sources, typed
 from starloom.storage.scratch import materialize
@@ -48,6 +49,7 @@ def refresh(warehouse: Warehouse, sources: Sources, changes: DataFrame, max_batc
     plan before the fact changes, and a run that finds an unfinished plan completes that first.
     """
     outcomes, plan = _outcomes(warehouse), warehouse.staging("planned_batch_outcomes")
+    run = Run(INCREMENTAL_LOAD)
     _merge_again_after_rebuild(warehouse, sources)
     last_batch = outcomes.notes.get("last_batch")
     if not plan.exists() or plan.notes["batches"][-1] == last_batch:
@@ -56,10 +58,11 @@ def refresh(warehouse: Warehouse, sources: Sources, changes: DataFrame, max_batc
         if not batches:
             return []
         feed.land_changes(warehouse, waiting, batches)
-        _plan(warehouse, sources, batches, plan)
+        _plan(warehouse, sources, batches, plan, run)
     batches, accepted = plan.notes["batches"], plan.notes["accepted"]
     if accepted:
         merge_changes(warehouse, sources, _landed(warehouse, accepted))
+        _check_against_plan(warehouse, plan.read().where(f"batch_id = {batches[-1]}"), run)
     outcomes.append(plan.read(), last_batch=batches[-1])
     return batches
 
@@ -71,14 +74,22 @@ def _merge_again_after_rebuild(warehouse: Warehouse, sources: Sources) -> None:
         merge_changes(warehouse, sources, typed(changes, CHANGES))
 
 
+def _check_against_plan(warehouse: Warehouse, planned: DataFrame, run: Run) -> None:
+    """Record whether the stored fact has the lines and sales of the last planned outcome."""
+    stored = warehouse.table("fact_sale").read().selectExpr(LINE, "total_including_tax")
+    agrees = f"count({LINE}) = sum(fact_rows) AND sum(total_including_tax) <=> sum(sales_including_tax)"
+    check = Check("fact_sale_matches_batch_outcome", "fact_sale", CRITICAL, f"NOT ({agrees})")
+    evaluate(warehouse.records, run, "merge", [tally(union_all([stored, planned]), [check])])
+
+
 def _landed(warehouse: Warehouse, batches: Collection[int]) -> DataFrame:
     return typed(feed.landed_changes(warehouse).read().where(among("batch_id", batches)), CHANGES)
 
 
-def _plan(warehouse: Warehouse, sources: Sources, batches: Sequence[int], plan: StoredTable) -> None:
+def _plan(warehouse: Warehouse, sources: Sources, batches: Sequence[int], plan: StoredTable, run: Run) -> None:
     """Judge the landed ``batches`` and store what each will do to the fact. One row per batch is collected."""
     quality = materialize(batch_quality(_landed(warehouse, batches), sources))
-    record_batch_quality(warehouse.records, Run(INCREMENTAL_LOAD), quality)
+    record_batch_quality(warehouse.records, run, quality)
     judged = {row.batch_id: row for row in quality.collect()}
     accepted = [batch for batch in batches if judged[batch].status != "FAIL"]
     effects = {row.batch_id: row for row in _effects(warehouse, _landed(warehouse, accepted)).collect()}

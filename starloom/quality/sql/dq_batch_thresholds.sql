@@ -4,7 +4,8 @@ WITH judged AS (
            counts AND (unit_price >= 0) IS NOT TRUE AS price_fault,
            counts AND abs(quantity * unit_price::DECIMAL(38, 2) + tax_amount - extended_price) > 0.01 AS formula_fault,
            counts AND (invoice_id NOT IN (SELECT invoice_id FROM invoices) AND invoice_id IS NOT NULL
-               OR stock_item_id NOT IN (SELECT stock_item_id FROM stock_items) AND stock_item_id IS NOT NULL) AS link_fault
+               OR stock_item_id NOT IN (SELECT stock_item_id FROM stock_items)
+                  AND stock_item_id IS NOT NULL) AS link_fault
     FROM distinct_changes
 )
 SELECT batch_id, count(*) FILTER (counts) AS checked, count(*) FILTER (quantity_fault) AS bad_quantity,

@@ -1,6 +1,7 @@
 -- Facts built by the rules match their sources; only the quantity warnings depend on the data.
 WITH checks(check_name, severity, failed_rows, amount) AS (VALUES
-    ('fact_order_rows_equal_oltp_order_lines', 'CRITICAL', 0, (SELECT count(*) FROM distinct_order_lines)::DECIMAL(38, 2)),
+    ('fact_order_rows_equal_oltp_order_lines', 'CRITICAL', 0,
+     (SELECT count(*) FROM distinct_order_lines)::DECIMAL(38, 2)),
     ('fact_sale_rows_equal_oltp_invoice_lines', 'CRITICAL', 0, (SELECT count(*) FROM distinct_invoice_lines)),
     ('fact_sale_total_matches_oltp', 'CRITICAL', 0, (SELECT sum(extended_price) FROM distinct_invoice_lines)),
     ('fact_sale_profit_matches_oltp', 'CRITICAL', 0, (SELECT sum(line_profit) FROM distinct_invoice_lines)),

@@ -3,7 +3,8 @@ WITH checked AS (
                    'customer_extracts', 'customer_category', 'buying_group', 'delivery_method', 'color', 'package_type',
                    'stock_group', 'supplier', 'state_province', 'country']) AS table_name
 ), counted AS (
-    SELECT table_name, coalesce(sum(n) FILTER (id IS NULL), 0)::BIGINT AS pk_not_null, count(*) FILTER (n > 1) AS pk_unique
+    SELECT table_name, coalesce(sum(n) FILTER (id IS NULL), 0)::BIGINT AS pk_not_null,
+           count(*) FILTER (n > 1) AS pk_unique
     FROM checked LEFT JOIN (SELECT table_name, id, count(*) AS n FROM source_keys GROUP BY ALL) USING (table_name)
     GROUP BY ALL
 )

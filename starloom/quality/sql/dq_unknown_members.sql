@@ -1,5 +1,6 @@
 WITH keys AS (
-    SELECT 'fact_order' AS table_name, key, id, key IN ('picker_key', 'picked_date_key', 'invoice_date_key') AS is_optional
+    SELECT 'fact_order' AS table_name, key, id,
+           key IN ('picker_key', 'picked_date_key', 'invoice_date_key') AS is_optional
     FROM fact_order_build
     UNPIVOT (id FOR key IN (customer_key, city_key, stock_item_key, salesperson_key, order_date_key, picker_key,
                             picked_date_key, invoice_date_key))

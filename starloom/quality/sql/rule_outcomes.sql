@@ -5,7 +5,8 @@ SELECT 'order_lines' AS table_name, order_line_id AS row_id, copies,
 FROM distinct_order_lines
 UNION ALL
 SELECT 'invoice_lines', invoice_line_id, copies,
-       unnest(['invoice_line_quantity_positive', 'invoice_line_price_not_negative', 'invoice_line_extended_price_formula']),
+       unnest(['invoice_line_quantity_positive', 'invoice_line_price_not_negative',
+               'invoice_line_extended_price_formula']),
        unnest([(quantity > 0) IS NOT TRUE, (unit_price >= 0) IS NOT TRUE,
                abs(quantity * unit_price::DECIMAL(38, 2) + tax_amount - extended_price) > 0.01])
 FROM distinct_invoice_lines

@@ -36,6 +36,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Beyond 2,000 partitions Spark otherwise reports average block sizes, in which a hot key does not show.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     **SKEW_SETTINGS,
     **STREAMING_SETTINGS,
 }

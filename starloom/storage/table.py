@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.operators.frames import local_rows
-from starloom.operators.joins import lookup
 from starloom.storage.folder import Folder
 from starloom.storage.scratch import NO_SUCCESS_MARKER
 
@@ -99,10 +98,13 @@ class StoredTable:
         Rows with the same key must be copies. ``stored_where`` narrows the search to the stored rows that can be
         copies of these.
         """
-        rows = rows.distinct()
+        new_rows = rows.distinct()
         if self.exists():
-            rows = lookup(rows, self.read().where(stored_where).selectExpr(key), key, "left_anti")
-        self.append(rows)
+            # A few arriving keys are broadcast into the scan, so that a large table is not shuffled for them.
+            stored_keys = self.read().where(stored_where).selectExpr(key)
+            known = stored_keys.join(rows.selectExpr(key).distinct(), key, "left_semi")
+            new_rows = new_rows.join(known, key, "left_anti").selectExpr(*rows.columns)
+        self.append(new_rows)
 
     def _rows_in(self, folders: Collection[str], version: int) -> DataFrame:
         stored_schema = self.manifest(version or self.version).schema

@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.calendar import UNKNOWN, calendar_day
+from starloom.functions.calendar import UNKNOWN, day_of_key
 from starloom.functions.measures import total
-from starloom.operators.frames import aggregate, union_all
-from starloom.operators.joins import lookup, lookup_as_of
+from starloom.operators.frames import aggregate, named, union_all
+from starloom.operators.joins import lookup
 from starloom.session import side_by_side
 from starloom.sources.tables import Sources, typed
 from starloom.storage.scratch import materialize
 from starloom.storage.table import StoredTable
 from starloom.streaming.increments import Trigger, for_each_increment, id_range
 from starloom.warehouse.catalog import Warehouse
-from starloom.warehouse.customers import customer_versions
-from starloom.warehouse.dimensions import located_cities
+from starloom.warehouse.facts import invoice_headers, with_unknown_keys
+from starloom.warehouse.star import Star
 
 DAILY_TERRITORY_SALES = "daily_territory_sales"
 INVOICED_WITHIN_DAYS = 30
@@ -33,18 +33,13 @@ def _remember(seen: StoredTable, rows: DataFrame, key: str) -> None:
     seen.append_new(rows, key, stored_where=id_range(rows, key))
 
 
-def invoice_territories(sources: Sources) -> DataFrame:
-    """Each invoice's day and the territory of its customer's city then, worked out once for all increments.
-
-    ``located`` is null without such a city.
-    """
-    cities = located_cities(sources).selectExpr("city_id AS delivery_city_id", "sales_territory", "true AS located")
-    versions = lookup(customer_versions(sources, ["delivery_city_id"]), cities, "delivery_city_id")
-    invoices = sources.clean("invoices").select("invoice_id", "customer_id", "invoice_date")
-    located = lookup_as_of(invoices, versions, "customer_id", "invoice_date").selectExpr(
-        "invoice_id", f"{calendar_day('invoice_date')} AS invoice_date", "sales_territory", "located"
-    )
-    return materialize(located)
+def invoice_territories(sources: Sources, star: Star) -> DataFrame:
+    """Each invoice's day and the territory in which its customer was then, worked out once for all increments."""
+    keys = ["invoice_id", "invoice_date_key", "city_key"]
+    invoices = with_unknown_keys(invoice_headers(sources, star.dimension, keys), keys)
+    located = lookup(invoices, star.dimension("dim_city").selectExpr("city_key", "sales_territory"), "city_key")
+    columns = named(invoice_date=day_of_key("invoice_date_key"), is_known_invoice="true")
+    return materialize(located.selectExpr("invoice_id", "sales_territory", *columns))
 
 
 def total_by_territory(
@@ -52,13 +47,17 @@ def total_by_territory(
 ) -> StreamingQuery:
     """Keep the table ``DAILY_TERRITORY_SALES`` current from streamed lines and their :func:`invoice_territories`."""
     seen, totals = warehouse.staging("streamed_invoice_lines"), warehouse.table(DAILY_TERRITORY_SALES)
+    contribution = named(
+        sales_territory=f"IF(is_known_invoice, sales_territory, '{UNKNOWN}')",
+        line_count="1L",
+        sales_excluding_tax="extended_price - tax_amount",
+        profit="line_profit",
+    )
 
     def add(rows: DataFrame) -> None:
         _remember(seen, rows, "invoice_line_id")
-        added = lookup(seen.added_since(totals.notes.get("lines_version", 0)), territories, "invoice_id").selectExpr(
-            "invoice_date", f"IF(located, sales_territory, '{UNKNOWN}') AS sales_territory", "1L AS line_count",
-            "sales_excluding_tax", "profit",
-        )
+        new_lines = seen.added_since(totals.notes.get("lines_version", 0))
+        added = lookup(new_lines, territories, "invoice_id").selectExpr("invoice_date", *contribution)
         both = union_all([added, totals.read()]) if totals.exists() else added
         summed = aggregate(
             both,
@@ -70,7 +69,7 @@ def total_by_territory(
         totals.replace(summed, lines_version=seen.version)
 
     amounts = typed(lines, "invoice_lines").selectExpr(
-        "invoice_line_id", "invoice_id", "extended_price - tax_amount AS sales_excluding_tax", "line_profit AS profit"
+        "invoice_line_id", "invoice_id", "extended_price", "tax_amount", "line_profit"
     )
     return for_each_increment(amounts, warehouse, DAILY_TERRITORY_SALES, add, trigger)
 

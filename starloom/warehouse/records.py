@@ -60,7 +60,7 @@ class Run:
 
 
 class RunRecords:
-    """The record tables, as Parquet folders under one root."""
+    """The record tables under one root. Each run has a folder of its own in them, so runs never write to the same."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -68,22 +68,23 @@ class RunRecords:
 
     def read(self, table: str, run_id: str | None = None) -> DataFrame:
         """The records of one run, or of all."""
-        if not self._root.exists(table):
+        folder = f"{table}/{run_id}" if run_id else table
+        if not self._root.exists(folder):
             return local_rows(self.spark, [], _schema(table))
-        records = self.spark.read.schema(_schema(table)).parquet(f"{self._root.path}/{table}")
-        return records.where(F.col("run_id") == run_id) if run_id else records
+        return self.spark.read.schema(_schema(table)).parquet(f"{self._root.path}/{folder}", recursiveFileLookup=True)
 
     def append(self, table: str, run: Run, rows: DataFrame) -> None:
         """Append rows that have the table's columns, apart from the run's id, its load number and the time."""
         columns = RECORD_TABLES[table]
         stamped = rows.withColumns({name: F.lit(value) for name, value in _stamps(run).items() if name in columns})
-        self._write(table, stamped.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())))
+        in_order = (f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items())
+        self._write(table, run, stamped.selectExpr(*in_order))
 
     def note(self, table: str, run: Run, records: Iterable[Mapping[str, Any]]) -> None:
         """Append a few records given as dictionaries, in one file; columns that they lack are null."""
         stamps = _stamps(run)
         rows = [[record.get(name, stamps.get(name)) for name in RECORD_TABLES[table]] for record in records]
-        self._write(table, local_rows(self.spark, rows, _schema(table)).coalesce(1))
+        self._write(table, run, local_rows(self.spark, rows, _schema(table)).coalesce(1))
 
     def export(self, run: Run, folder: str) -> None:
         """Write the run's own records of every table as CSV."""
@@ -99,8 +100,8 @@ class RunRecords:
         comparable = earlier.where(f"load_no = {run.load_no} AND status = '{SUCCESS}'")
         return comparable.orderBy(F.desc("started_at")).first()
 
-    def _write(self, table: str, rows: DataFrame) -> None:
-        rows.write.mode("append").options(**NO_SUCCESS_MARKER).parquet(f"{self._root.path}/{table}")
+    def _write(self, table: str, run: Run, rows: DataFrame) -> None:
+        rows.write.mode("append").options(**NO_SUCCESS_MARKER).parquet(f"{self._root.path}/{table}/{run.run_id}")
 
 
 def _schema(table: str) -> str:

@@ -12,7 +12,8 @@ SELECT c.effective_date, c.customer_id, read_text(c.customer_name) AS customer_n
        md5(concat(customer_category_name, '|', buying_group_name, '|', c.delivery_city_id)) AS scd_hash
 FROM delivered c
 LEFT JOIN delivered payer ON payer.customer_id = c.bill_to_customer_id AND payer.effective_date = c.effective_date
-LEFT JOIN code_names category ON category.list_name = 'customer_category' AND category.lookup_id = c.customer_category_id
+LEFT JOIN code_names category
+  ON category.list_name = 'customer_category' AND category.lookup_id = c.customer_category_id
 LEFT JOIN code_names grp ON grp.list_name = 'buying_group' AND grp.lookup_id = c.buying_group_id
 LEFT JOIN code_names method ON method.list_name = 'delivery_method' AND method.lookup_id = c.delivery_method_id
 LEFT JOIN people contact ON contact.person_id = c.primary_contact_person_id

@@ -6,7 +6,8 @@ WITH billed AS (
     SELECT *, if(quantity > picked_quantity, quantity::BIGINT - picked_quantity, 0) AS short,
            TRY_CAST(quantity * unit_price::DECIMAL(38, 2) AS DECIMAL(18, 2)) AS net,
            TRY_CAST(round(net::DECIMAL(38, 2) * tax_rate) * 0.01 AS DECIMAL(18, 2)) AS tax,
-           if(order_line_id = min(order_line_id) OVER (PARTITION BY order_id, stock_item_id), order_id, NULL) AS billed_order
+           if(order_line_id = min(order_line_id) OVER (PARTITION BY order_id, stock_item_id),
+              order_id, NULL) AS billed_order
     FROM distinct_order_lines
 )
 SELECT l.order_line_id, l.order_id, o.backorder_order_id, coalesce(v.customer_key, -1) AS customer_key,
@@ -14,7 +15,8 @@ SELECT l.order_line_id, l.order_id, o.backorder_order_id, coalesce(v.customer_ke
        coalesce(seller.employee_key, -1) AS salesperson_key, coalesce(picker.employee_key, -1) AS picker_key,
        date_key_of(o.order_date) AS order_date_key, date_key_of(o.expected_delivery_date) AS expected_delivery_date_key,
        date_key_of(o.picking_completed_when) AS picked_date_key, date_key_of(b.invoice_date) AS invoice_date_key,
-       l.quantity AS ordered_quantity, l.picked_quantity, l.short AS backordered_quantity, l.short > 0 AS is_backordered,
+       l.quantity AS ordered_quantity, l.picked_quantity, l.short AS backordered_quantity,
+       l.short > 0 AS is_backordered,
        coalesce(b.quantity, 0) AS invoiced_quantity, l.unit_price, l.tax_rate,
        l.net AS total_excluding_tax, l.tax AS tax_amount,
        TRY_CAST(l.net::DECIMAL(38, 2) + l.tax AS DECIMAL(18, 2)) AS total_including_tax,

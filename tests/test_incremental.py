@@ -72,7 +72,8 @@ def test_hour_by_hour_a_faulty_batch_is_landed_but_held(warehouse, sources, fact
     assert rows_of(fact.read(), *LINE_COLUMNS) == AFTER_ACCEPTED
     assert feed.landed_changes(warehouse).read().count() == len(FEED)
     verdicts = warehouse.records.read("dq_results").where("severity = 'CRITICAL'").orderBy("table_name")
-    assert [row.status for row in verdicts.collect()] == ["PASS", "FAIL", "PASS"]
+    assert [row.status for row in verdicts.where("stage = 'batch'").collect()] == ["PASS", "FAIL", "PASS"]
+    assert [row.status for row in verdicts.where("stage = 'merge'").collect()] == ["PASS", "PASS"]
 
 
 @pytest.mark.parametrize("stopped_at", ["olap/fact_sale", "staging/batch_outcomes"])

@@ -15,10 +15,11 @@ from starloom.plans.outcomes import run_history
 from starloom.quality.counts import compare_with_previous_run
 from starloom.reports.export import REPORTS
 from starloom.sources.deliveries import FileDelivery, TableDelivery, write_delivery
+from starloom.sources.layouts import VEHICLE_TEMPERATURES
 from starloom.sources.schema import CHANGES, CUSTOMERS
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.records import INCREMENTAL_LOAD, RECORD_TABLES
-from tests.shop import SECOND_EXTRACT, change, customer, second_extract, shop_tables
+from tests.shop import SECOND_EXTRACT, change, customer, file_lines, second_extract, shop_tables
 from tests.support import rows_of, sources_of, write_rows, write_tables
 
 
@@ -27,7 +28,8 @@ def first_load(spark, tmp_path_factory) -> Path:
     """A folder with the shop's ``delivery`` and the ``warehouse`` that the initial load made of it."""
     folder = tmp_path_factory.mktemp("first-load")
     write_delivery(sources_of(spark, **shop_tables()), str(folder / "delivery"))
-    (folder / "delivery" / "Application.PaymentMethods.csv").write_text("PaymentMethodName;X;PaymentMethodID\nCash;;1\n")
+    optional_file = folder / "delivery" / "Application.PaymentMethods.csv"
+    optional_file.write_text("PaymentMethodName;Extra;PaymentMethodID\nCash;;1\n")
     assert main(["load", str(folder / "warehouse"), "--files", str(folder / "delivery")]) == 0
     return folder
 
@@ -132,6 +134,30 @@ def test_an_incremental_load_needs_history_an_extract_and_a_date(warehouse, tmp_
             WarehouseLoad(warehouse, None, INCREMENTAL_LOAD, day, skip_ingest=True)
 
 
+@pytest.mark.parametrize(
+    ("stream", "schema", "table", "rows"),
+    [
+        ("land_changes", "oltp", CHANGES, 1),
+        ("upsert_sales", "olap", "fact_sale", 5),
+        ("hourly_activity", "olap", "hourly_change_activity", 1),
+        ("customer_history", "olap", "customer_history", 4),
+        ("territory_sales", "olap", "daily_territory_sales", 4),
+        ("match_invoices", "staging", "order_invoice_matches", 4),
+        ("ingest_files", "oltp", "vehicle_temperatures", 1),
+    ],
+)
+def test_streams_on_a_loaded_warehouse(loaded, tmp_path, stream, schema, table, rows):
+    arrivals = {
+        CHANGES: [change(1, 9, batch=1, minute=5, quantity=1)],
+        "extract_lines": file_lines(VEHICLE_TEMPERATURES, "1;;;;;"),
+        **shop_tables(),
+    }
+    for name, arrived in arrivals.items():
+        write_rows(tmp_path / "inbox" / name / "first.parquet", name, arrived)
+    assert main(["stream", loaded.root, stream, str(tmp_path / "inbox")]) == 0
+    assert loaded.tables_in(schema)[table].read().count() == rows
+
+
 def test_commands_on_a_loaded_warehouse(loaded, tmp_path, capsys):
     write_rows(tmp_path / "feed.parquet", CHANGES, [change(1, 1, batch=1, minute=5, quantity=10)])
     query = "SELECT sum(read_money(extended_price)) + (SELECT count(*) FROM dim_date) FROM oltp_invoice_lines"
