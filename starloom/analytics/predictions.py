@@ -88,8 +88,9 @@ def forecast_demand(demand: DataFrame, first_year: int, last_year: int, months_a
     """Forecast the first months after the whole years ``first_year`` to ``last_year``, beside what happened.
 
     Each category gets its own straight-line trend from year to year. The seasonal pattern is shared by all
-    categories, because a few years say little about one category's January. ``demand`` has at most one
-    row per category of the code list and month of the calendar, so the windows are small.
+    categories, because a few years say little about one category's January. Both rest on medians, so that one
+    giant invoice does not come back every year. ``demand`` has at most one row per category of the code list
+    and month of the calendar, so the windows are small.
     """
     if not 1 <= months_ahead <= 12:
         raise ValueError("the forecast covers one to twelve months")
@@ -105,12 +106,13 @@ def forecast_demand(demand: DataFrame, first_year: int, last_year: int, months_a
         .fillna(0, ["quantity"])
         .selectExpr("*", f"IF({past}, double(quantity), NULL) AS seen")
     )
-    own, shared = "OVER (PARTITION BY stock_group_id)", "OVER (PARTITION BY month)"
-    growth = f"coalesce(regr_slope(seen, year) {own}, 0) * (year - {(first_year + last_year) / 2}D)"
-    season = f"coalesce(try_divide(sum(seen) {shared}, sum(IF({past}, trend, 0)) {shared}), 1)"
+    own, own_year = "OVER (PARTITION BY stock_group_id)", "OVER (PARTITION BY stock_group_id, year)"
+    growth = f"coalesce(regr_slope(level, year) {own}, 0) * (year - {(first_year + last_year) / 2}D)"
     return (
-        months.selectExpr("*", f"greatest(avg(seen) {own} + {growth}, 0) AS trend")
-        .selectExpr("*", f"greatest(trend * {season}, 0) AS forecast_quantity")
+        months.selectExpr("*", f"try_divide(seen, median(seen) {own_year}) AS relative")
+        .selectExpr("*", "greatest(coalesce(median(relative) OVER (PARTITION BY month), 1), 0) AS season")
+        .selectExpr("*", f"median(coalesce(try_divide(seen, season), seen)) {own_year} AS level")
+        .selectExpr("*", f"greatest(avg(level) {own} + {growth}, 0) * season AS forecast_quantity")
         .where(f"year > {last_year} AND month <= {months_ahead}")
         .selectExpr(
             "stock_group_id", "format_string('%d-%02d', year, month) AS calendar_month", "quantity AS actual_quantity",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from starloom.operators.frames import named
 from starloom.session import concurrently
 from starloom.warehouse.records import Run, RunRecords
 
+log = logging.getLogger(__name__)
+
 CRITICAL = "CRITICAL"
 WARNING = "WARNING"
 INFO = "INFO"
@@ -74,6 +77,9 @@ def evaluate(records: RunRecords, run: Run, stage: str, groups: Iterable[DataFra
     collected = concurrently(records.spark, lambda group: group.selectExpr(*RESULT_COLUMNS).collect(), groups)
     results = [result for group in collected for result in group]
     records.note("dq_results", run, [{"stage": stage, **result.asDict()} for result in results])
+    for check_name, table_name, _, failed_rows, status in results:
+        if status in ("FAIL", "WARN"):
+            log.warning("%s: %s on %s, %d rows", status, check_name, table_name, failed_rows)
     return Verdict(
         tuple(f"{result.check_name} on {result.table_name}" for result in results if result.status == "FAIL"),
         sum(result.status == "WARN" for result in results),

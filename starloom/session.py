@@ -35,6 +35,7 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load compiles several hundred classes, and the next load needs the same ones.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Beyond 2,000 partitions Spark otherwise reports average block sizes, in which a hot key does not show.
     "spark.shuffle.accurateBlockSkewedFactor": "2",

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starloom.sources.large_files import read_records
 from starloom.storage.folder import Folder
 
 # The extract dialect: UTF-8, a header, quotes doubled inside quoted fields.
@@ -18,6 +19,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 MALFORMED = "_malformed_record"
 
+LARGE_FILE_BYTES = 1024**3
+
 # Spark numbers the rows of a task from its partition id shifted left by this many bits.
 _SERIAL_BITS = 33
 
@@ -66,12 +69,14 @@ def read_header(spark: SparkSession, path: str) -> Header | None:
     return Header(tuple(line.removesuffix("\r").split(DELIMITER)), LINE_END if line.endswith("\r") else "\n")
 
 
-def read_extract(spark: SparkSession, path: str, header: Header | None = None) -> DataFrame:
+def read_extract(
+    spark: SparkSession, path: str, header: Header | None = None, large_file_bytes: int = LARGE_FILE_BYTES
+) -> DataFrame:
     """Every record of an extract as text columns named by the header, with the null word as null.
 
-    A record with too few or too many fields has its text in the column ``MALFORMED``. Values may span
-    lines, so a file is read by one task; a large extract should come as a folder of files, whose
-    headers must then agree.
+    An extract is a file, or a folder of files whose headers agree. A record with too few or too many fields
+    has its text in the column ``MALFORMED``. Values may span lines, for which Spark's CSV reader gives each
+    file to one task. If a file has more than ``large_file_bytes``, the extract is cut into records first.
     """
     header = header or read_header(spark, path)
     if header is None:
@@ -79,20 +84,23 @@ def read_extract(spark: SparkSession, path: str, header: Header | None = None) -
     # A name that occurs again means its first place; Spark needs the later ones to be called something else.
     folded = [name.lower() for name in header.names]
     names = [name if folded.index(name.lower()) == i else f"{name}_{i}" for i, name in enumerate(header.names)]
+    schema = StructType([StructField(name, StringType()) for name in [*names, MALFORMED]])
+    dialect = {"sep": DELIMITER, "escape": '"', "nullValue": NULL_WORD, "columnNameOfCorruptRecord": MALFORMED}
+    if _has_file_over(spark, path, large_file_bytes):
+        records = read_records(spark, path, DELIMITER.join(header.names), header.line_end)
+        return records.select(F.from_csv("record", schema.toDDL(), dialect).alias("fields")).select("fields.*")
+    is_renamed = names != list(header.names)
     return spark.read.csv(
-        path,
-        StructType([StructField(name, StringType()) for name in [*names, MALFORMED]]),
-        sep=DELIMITER,
-        lineSep=header.line_end,
-        escape='"',
-        header=True,
-        multiLine=True,
-        nullValue=NULL_WORD,
-        enforceSchema=names != list(header.names),
-        columnNameOfCorruptRecord=MALFORMED,
+        path, schema, header=True, multiLine=True, lineSep=header.line_end, enforceSchema=is_renamed, **dialect
     )
 
 
+def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
+    if Folder(spark, path).size() <= size:
+        return False
+    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of comma-delimited files, each with the header, in the order of ``rows``."""
     rows.write.csv(

@@ -1,0 +1,69 @@
+"""Cutting a large delimited file into records on many tasks, although its quoted values may span lines.
+
+A line end separates two records exactly when an even number of quotes comes before it in the file.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom.operators.frames import aggregate, named
+from starloom.operators.joins import lookup
+from starloom.operators.numbering import total_ahead
+from starloom.storage.scratch import materialize
+
+# A value with more lines than this is taken for a quote that was never closed.
+MAX_LINES_PER_RECORD = 100_000
+
+_BLOCK = ["file", "block"]
+
+
+def read_records(spark: SparkSession, path: str, header_line: str, line_end: str) -> DataFrame:
+    """The text of each ``record`` in a file, or in a folder of files that all start with ``header_line``.
+
+    One stray quote would turn the rest of its file inside out, so it raises ``ValueError`` instead.
+    """
+    columns = named(
+        file="_metadata.file_path",
+        block="_metadata.file_block_start",
+        quotes="""octet_length(value) - octet_length(replace(value, '"', ''))""",
+    )
+    lines = spark.read.text(path, lineSep=line_end).selectExpr("value", *columns)
+    lines = lines.withColumn("is_header", (lines["block"] == 0) & (lines["value"] == header_line))
+    blocks = materialize(
+        aggregate(
+            lines, _BLOCK, quotes="sum(quotes)", has_header="any(is_header)", has_open_line=f"any({_odd('quotes')})"
+        )
+    )
+    files = aggregate(blocks, "file", is_sound=f"any(has_header) AND NOT {_odd('sum(quotes)')}")
+    if broken := files.where("NOT is_sound").first():
+        raise ValueError(f"{broken.file} has another header, or a quote that is never closed")
+    records = lines.where("NOT is_header")
+    if not blocks.where("has_open_line").isEmpty():
+        records = _rejoined(records, blocks, line_end)
+    return records.where("value <> ''").selectExpr("value AS record")
+
+
+def _odd(count: str) -> str:
+    return f"(({count}) & 1 = 1)"
+
+
+def _rejoined(lines: DataFrame, blocks: DataFrame, line_end: str) -> DataFrame:
+    """Join the lines of each record. A window spans one block's lines, or one row per block."""
+    before_block = "sum(quotes) OVER (PARTITION BY file ORDER BY block) - quotes AS quotes_before_block"
+    within_block = "sum(quotes) OVER (PARTITION BY file, block ORDER BY serial) AS quotes_so_far"
+    counted = lines.selectExpr("*", "monotonically_increasing_id() AS serial").selectExpr("*", within_block)
+    bounds = named(
+        starts_record=f"NOT {_odd('quotes_before_block + quotes_so_far - quotes')}",
+        ends_record=f"NOT {_odd('quotes_before_block + quotes_so_far')}",
+    )
+    placed = lookup(counted, blocks.selectExpr(*_BLOCK, before_block), _BLOCK)
+    placed = materialize(placed.selectExpr(*_BLOCK, "serial", "value", *bounds))
+
+    pieces = placed.where("NOT (starts_record AND ends_record)").selectExpr("*", "int(ends_record) AS ended")
+    pieces, record = total_ahead(pieces, "ended", "record_no", ["block", "serial"], ["file"]), ["file", "record_no"]
+    if endless := aggregate(pieces, record, lines="count(*)").where(f"lines > {MAX_LINES_PER_RECORD}").first():
+        raise ValueError(f"{endless.file} has a quote that is still open after {MAX_LINES_PER_RECORD} lines")
+    in_order = "sort_array(collect_list(struct(block, serial, value))).value"
+    joined = aggregate(pieces, record, value=f"concat_ws({line_end!r}, {in_order})")
+    return placed.where("starts_record AND ends_record").select("value").union(joined.select("value"))

@@ -37,6 +37,10 @@ class Folder:
         """How many entries match a glob pattern."""
         return len(self._fs.globStatus(self._child(pattern)) or ())
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._fs.getContentSummary(self._child("")).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -109,6 +109,13 @@ def test_the_forecast_is_no_worse_than_last_years_mean(spark, sample_dir):
     assert ours <= 1.1 * sum(abs(last_year[row.stock_group_id] - row.actual_quantity) for row in forecast)
 
 
+def test_one_giant_month_does_not_move_the_forecast(spark):
+    past = {(year, month): 100 + 10 * (year - 2013) for year in range(2013, 2017) for month in range(1, 13)}
+    rows = [(1, *period, quantity) for period, quantity in {**past, (2014, 1): 1_000_000}.items()]
+    demand = local_rows(spark, rows, "stock_group_id long, year int, month int, quantity long")
+    assert rows_of(predictions.forecast_demand(demand, 2013, 2016, 1)) == [(1, "2017-01", 0, pytest.approx(140))]
+
+
 def test_the_forecast_repeats_the_season_and_ignores_the_future(spark):
     past = [(1, year, month, 300 if month == 2 else 100) for year in range(2013, 2017) for month in range(1, 13)]
     others = [(1, 2017, 1, 9999), (2, 2017, 1, 5), (3, 2013, 7, -5)]

@@ -4,25 +4,34 @@ from __future__ import annotations
 
 import itertools
 
+import pytest
+
 from starloom.operators.frames import local_rows
 from starloom.plans.jobs import source_file_ingest, source_overlay_reload
-from starloom.sources import line_files
+from starloom.sources import large_files, line_files
 from starloom.sources.delimited import MALFORMED, read_csv, read_extract, read_header, write_csv, write_extract
 from starloom.sources.layouts import CUSTOMER_TRANSACTIONS, OPTIONAL_FILES, VEHICLE_TEMPERATURES, WAREHOUSE_FILES
 from tests.shop import file_lines
-from tests.support import rows_of, table_of, write_tables
+from tests.support import rows_of, settings, table_of, write_tables
 
 HARD_TEXTS = list(enumerate(map("".join, itertools.product('a;,"\\\r\n é', repeat=3))))
 
 
+@pytest.fixture(params=[2**30, 0], ids=["one task per file", "files split"])
+def large_file_bytes(request, spark):
+    """Both ways of reading an extract, with blocks so small that many records straddle two."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        yield request.param
+
+
 def test_all_files_of_the_order_system_are_known():
     assert len({file.file_name for file in (*WAREHOUSE_FILES, *OPTIONAL_FILES)}) == 29
 
 
-def test_any_text_survives_an_extract(spark, tmp_path):
-    rows = [*HARD_TEXTS, (1000, None), (1001, "long;" * 50_000)]
+def test_any_text_survives_an_extract(spark, tmp_path, large_file_bytes):
+    rows = [*HARD_TEXTS, (1000, None), (1001, "long;" * 5000), (1002, 'many\r\n\r\n"lines"\r\n' * 1000)]
     write_extract(local_rows(spark, rows, "id int, note string").repartition(3), str(tmp_path / "notes"))
-    assert rows_of(read_extract(spark, str(tmp_path / "notes")), "int(id)", "note") == rows
+    assert rows_of(read_extract(spark, str(tmp_path / "notes"), None, large_file_bytes), "int(id)", "note") == rows
 
 
 def test_any_text_survives_a_report_export(spark, tmp_path):
@@ -36,14 +45,31 @@ def test_an_extract_without_rows_still_has_its_header(spark, tmp_path):
     assert read_extract(spark, str(tmp_path / "notes")).collect() == []
 
 
-def test_a_byte_order_mark_is_skipped_and_short_or_long_records_are_marked(spark, tmp_path):
-    (tmp_path / "notes.csv").write_text("Note;ID\nx;1\ny\nz;3;4\nNULL;5\n", encoding="utf-8-sig")
-    records = read_extract(spark, str(tmp_path / "notes.csv"))
+def test_a_byte_order_mark_is_skipped_and_short_or_long_records_are_marked(spark, tmp_path, large_file_bytes):
+    (tmp_path / "notes.csv").write_text('Note;ID\n"x\n";1\ny\n\nz;3;4\nNULL;5\n', encoding="utf-8-sig")
+    records = read_extract(spark, str(tmp_path / "notes.csv"), None, large_file_bytes)
     assert rows_of(records, "Note", "ID", f"{MALFORMED} IS NULL") == [
-        (None, "5", True), ("x", "1", True), ("y", None, False), ("z", "3", False),
+        (None, "5", True), ("x\n", "1", True), ("y", None, False), ("z", "3", False),
     ]
 
 
+def test_a_large_file_is_spread_over_many_tasks(spark, tmp_path, large_file_bytes):
+    (tmp_path / "notes.csv").write_text("ID;Note\n" + '1;"a;b"\n' * 2000)
+    records = read_extract(spark, str(tmp_path / "notes.csv"), None, large_file_bytes)
+    rows = rows_of(records, "spark_partition_id()", "Note")
+    assert [note for _, note in rows] == ["a;b"] * 2000
+    assert (len(set(rows)) > 1) == (large_file_bytes == 0)
+
+
+@pytest.mark.parametrize("second_file", ['ID;Note\n1;5" nail\n', 'ID;Note\n1;5"\n2;x\n3;7"\n', "Note;ID\nx;1\n"])
+def test_stray_quotes_or_another_header_in_a_large_file_are_refused(spark, tmp_path, monkeypatch, second_file):
+    monkeypatch.setattr(large_files, "MAX_LINES_PER_RECORD", 2)
+    (tmp_path / "first.csv").write_text("ID;Note\n1;x\n")
+    (tmp_path / "second.csv").write_text(second_file)
+    with pytest.raises(ValueError, match="second.csv"):
+        large_files.read_records(spark, str(tmp_path), "ID;Note", "\n")
+
+
 def test_only_well_formed_lines_become_rows(spark):
     good = ['1;V;1;2016-01-01;"4,5";"a;""b""\nc"', '"2";;;;;']
     bad = ["3;V;1;;", "4;V;1;;;;", '5;V"x;1;;;', '6;"V"x;1;;;', '7;V;1;;;"open', "8;V;1;;;bare\nbreak"]
