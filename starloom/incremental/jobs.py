@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.incremental import feed, hourly, monthly_summary, placeholders, sale_fact
 from starloom.operators.frames import among
+from starloom.operators.joins import named_by
 from starloom.session import side_by_side
 from starloom.sources.schema import CHANGES
 from starloom.sources.tables import Sources
@@ -28,7 +29,8 @@ def _ensure_sales_fact(warehouse: Warehouse, sources: Sources) -> Sources:
 def change_feed_net_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed compacted to one insert, update or delete per invoice line, with its effect on quantity and sales."""
     sources = Sources.in_folder(spark, source_dir)
-    return feed.net_effect(sources.clean(CHANGES), sources.clean("invoice_lines"))
+    changed_lines = named_by(sources.clean("invoice_lines"), sources.raw(CHANGES), feed.LINE)
+    return feed.net_effect(sources.clean(CHANGES), changed_lines)
 
 
 def change_feed_high_water_mark(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from starloom.functions.calendar import UNKNOWN_KEY, date_key, month_label, mont
 from starloom.functions.measures import total
 from starloom.incremental.feed import CHANGE_HEAD, IS_DELETE, LINE, latest_changes
 from starloom.operators.frames import aggregate, among, named
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, named_by
 from starloom.storage.scratch import materialize
 from starloom.storage.table import StoredTable
 from starloom.warehouse.catalog import Warehouse
@@ -53,7 +53,7 @@ def refresh_summary(summary: StoredTable, lines: DataFrame, changes: DataFrame,
     """
     latest = materialize(latest_changes(changes.selectExpr(*CHANGE_HEAD, *_SUMMARIZED)))
     changed_lines = latest.selectExpr(LINE)
-    new_lines = materialize(dated_lines(latest.where(f"NOT {IS_DELETE}"), months))
+    new_lines = materialize(dated_lines(latest.where(f"NOT {IS_DELETE}"), named_by(months, latest, "invoice_id")))
     old_and_new = lookup(lines, changed_lines, LINE, "left_semi").unionByName(new_lines)
     touched = [month for (month,) in old_and_new.selectExpr(INVOICE_MONTH).distinct().collect()]
     unchanged = lookup(lines.where(among(INVOICE_MONTH, touched)), changed_lines, LINE, "left_anti")

@@ -14,7 +14,7 @@ from starloom.functions.calendar import FIRST_DAY, LAST_DAY, UNKNOWN_KEY, month_
 from starloom.functions.measures import total
 from starloom.incremental.feed import IS_DELETE, LINE, RECENCY, latest_changes
 from starloom.operators.frames import aggregate, among, union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, named_by
 from starloom.session import side_by_side
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import materialize
@@ -35,19 +35,14 @@ def deciding_changes(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
     latest, applied = materialize(latest), _applied(warehouse)
     if not applied.exists():
         return latest
-    of_these_lines = lookup(applied.read(), latest.selectExpr(LINE), LINE, "left_semi")
-    newest = aggregate(of_these_lines, LINE, applied=f"max({RECENCY})")
+    newest = aggregate(named_by(applied.read(), latest, LINE), LINE, applied=f"max({RECENCY})")
     return materialize(lookup(latest, newest, LINE, "left_anti", where=f"applied > {RECENCY}"))
 
 
 def _headers_of(lines: DataFrame, sources: Sources) -> Sources:
-    """The sources with only the invoices and orders that ``lines`` lead to.
-
-    Few lines are broadcast into the scans of those tables, which are then not shuffled whole for every increment.
-    """
-    invoice_ids = lines.selectExpr("invoice_id").distinct()
-    invoices = materialize(lookup(facts.fact_input(sources, "invoices"), invoice_ids, "invoice_id", "left_semi"))
-    orders = lookup(sources.clean("sales_orders"), invoices.selectExpr("order_id").distinct(), "order_id", "left_semi")
+    """The sources with only the invoices and orders that ``lines`` lead to."""
+    invoices = materialize(named_by(facts.fact_input(sources, "invoices"), lines, "invoice_id"))
+    orders = named_by(sources.clean("sales_orders"), invoices, "order_id")
     return sources.with_staged(invoices=invoices, sales_orders=orders)
 
 

@@ -34,6 +34,15 @@ def lookup(
     return joined.drop(*(f"_table_{key}" for key in keys))
 
 
+def named_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The part of ``table`` whose ``key`` occurs among ``rows``.
+
+    A left join cannot broadcast its left side, so looking a small increment up in a large table would shuffle
+    that table whole. Here the increment's keys are broadcast into its scan, if they are few enough.
+    """
+    return table.join(rows.selectExpr(key).distinct(), key, "left_semi")
+
+
 def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:
     """Attach to each row the version of its key that was valid on ``day``, both ends included.
 

@@ -18,7 +18,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Readers are handed a folder only after its write has ended, so the marker file would be one more for nobody.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-_per_application: dict[str, TemporaryFolder] = {}
+_per_application: dict[tuple[str, str], TemporaryFolder] = {}
 _per_application_lock = threading.Lock()
 _short_lived: ContextVar[TemporaryFolder | None] = ContextVar("short_lived_scratch", default=None)
 
@@ -66,8 +66,9 @@ def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
 def _scratch_folder(spark: SparkSession) -> TemporaryFolder:
     if folder := _short_lived.get():
         return folder
-    application = spark.sparkContext.applicationId
     with _per_application_lock:
-        if application not in _per_application:
-            _per_application[application] = TemporaryFolder(spark, shared_folder(spark))
-        return _per_application[application]
+        root = shared_folder(spark)
+        key = (spark.sparkContext.applicationId, root)
+        if key not in _per_application:
+            _per_application[key] = TemporaryFolder(spark, root)
+        return _per_application[key]

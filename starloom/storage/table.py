@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.operators.frames import local_rows
+from starloom.operators.joins import named_by
 from starloom.storage.folder import Folder
 from starloom.storage.scratch import NO_SUCCESS_MARKER
 
@@ -100,9 +101,7 @@ class StoredTable:
         """
         new_rows = rows.distinct()
         if self.exists():
-            # A few arriving keys are broadcast into the scan, so that a large table is not shuffled for them.
-            stored_keys = self.read().where(stored_where).selectExpr(key)
-            known = stored_keys.join(rows.selectExpr(key).distinct(), key, "left_semi")
+            known = named_by(self.read().where(stored_where).selectExpr(key), rows, key)
             new_rows = new_rows.join(known, key, "left_anti").selectExpr(*rows.columns)
         self.append(new_rows)
 

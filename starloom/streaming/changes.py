@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.incremental import feed
 from starloom.incremental.sale_fact import merge_changes
 from starloom.sources.schema import CHANGES
-from starloom.sources.tables import Sources, each_once, typed
-from starloom.streaming.increments import Trigger, for_each_increment
+from starloom.sources.tables import Sources, typed
+from starloom.streaming.increments import Trigger, first_deliveries, for_each_increment
 from starloom.warehouse.catalog import Warehouse
 
 HOURLY_ACTIVITY = "hourly_change_activity"
@@ -35,6 +35,6 @@ def summarize_hours(changes: DataFrame, warehouse: Warehouse, trigger: Trigger =
     so use the RocksDB state store, as the library's sessions do.
     """
     narrow = typed(changes, CHANGES).select("change_id", "modified_when", "landed_at", "change_type", "extended_price")
-    activity = feed.hourly_activity(each_once(narrow, CHANGES))
+    activity = feed.hourly_activity(first_deliveries(narrow, "change_id"))
     store = warehouse.table(HOURLY_ACTIVITY).replace
     return for_each_increment(activity, warehouse, HOURLY_ACTIVITY, store, trigger, "complete")

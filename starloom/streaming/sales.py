@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starloom.functions.calendar import UNKNOWN, day_of_key
 from starloom.functions.measures import total
 from starloom.operators.frames import aggregate, named, union_all
-from starloom.operators.joins import lookup
+from starloom.operators.joins import lookup, named_by
 from starloom.session import side_by_side
 from starloom.sources.tables import Sources, typed
 from starloom.storage.scratch import materialize
@@ -30,6 +30,7 @@ _ORDERS, _INVOICES, _MATCHES = "streamed_orders", "streamed_invoices", "order_in
 
 
 def _remember(seen: StoredTable, rows: DataFrame, key: str) -> None:
+    """Append the rows that have not come before."""
     seen.append_new(rows, key, stored_where=id_range(rows, key))
 
 
@@ -57,7 +58,8 @@ def total_by_territory(
     def add(rows: DataFrame) -> None:
         _remember(seen, rows, "invoice_line_id")
         new_lines = seen.added_since(totals.notes.get("lines_version", 0))
-        added = lookup(new_lines, territories, "invoice_id").selectExpr("invoice_date", *contribution)
+        their_invoices = named_by(territories, new_lines, "invoice_id")
+        added = lookup(new_lines, their_invoices, "invoice_id").selectExpr("invoice_date", *contribution)
         both = union_all([added, totals.read()]) if totals.exists() else added
         summed = aggregate(
             both,

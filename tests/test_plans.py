@@ -7,6 +7,7 @@ import re
 import pytest
 
 from starloom.analytics import jobs as analytics
+from starloom.operators.joins import named_by
 from starloom.quality import jobs as quality
 from starloom.reports import jobs as reports
 from starloom.sources.tables import Sources
@@ -47,6 +48,13 @@ def test_a_report_reads_only_the_columns_that_it_needs(spark, awkward_dir):
     ]
 
 
+def test_an_increment_narrows_a_table_before_its_repeats_are_removed(spark, awkward_dir):
+    sources = Sources.in_folder(spark, awkward_dir)
+    narrowed = named_by(sources.clean("invoices"), sources.raw("invoice_line_changes"), "invoice_id")
+    operators = re.findall("Exchange hashpartitioning|BroadcastHashJoin", plan_of(narrowed.select("invoice_date")))
+    assert operators[:2] == ["Exchange hashpartitioning", "BroadcastHashJoin"]
+
+
 def test_copies_collapse_before_the_shuffle(spark, awkward_dir):
     plan = plan_of(Sources.in_folder(spark, awkward_dir).clean_text("invoices"))
     assert re.findall("HashAggregate|Exchange", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
