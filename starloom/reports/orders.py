@@ -29,18 +29,19 @@ def _with_date_and_customer(leaders: DataFrame, star: Star) -> DataFrame:
 
 def top_orders(star: Star, limit: int = 20) -> DataFrame:
     """The orders of the greatest value, tax included, with their date, salesperson and customer."""
-    orders = star.order_totals("order_date_key", "salesperson_key", "customer_key", "ordered_quantity", _GROSS)
+    columns = ("order_date_key", "salesperson_key", "customer_key", "ordered_quantity", _GROSS)
+    orders = star.leading_orders(lambda rows: _top(rows, _GROSS, limit), *columns)
     staff = star.dimension("dim_employee").selectExpr("employee_key AS salesperson_key", "full_name AS salesperson")
-    leaders = _with_date_and_customer(_top(orders, _GROSS, limit), star).join(staff, "salesperson_key")
+    leaders = _with_date_and_customer(orders, star).join(staff, "salesperson_key")
     shown = leaders.selectExpr("order_id", "order_date", "salesperson", "customer_name", "ordered_quantity", _GROSS)
     return _top(shown, _GROSS, limit)
 
 
 def top_backordered_orders(star: Star, limit: int = 50) -> DataFrame:
     """The orders whose goods picked short are worth most, with that value's share of the order."""
-    orders = star.order_totals("order_date_key", "customer_key", "backorder_order_id", *_SHORTAGE, _NET)
-    leaders = _with_date_and_customer(_top(orders.where("backordered_lines > 0"), _UNFULFILLED, limit), star)
-    shown = leaders.selectExpr(
+    columns = ("order_date_key", "customer_key", "backorder_order_id", *_SHORTAGE, _NET)
+    orders = star.leading_orders(lambda rows: _top(rows.where("backordered_lines > 0"), _UNFULFILLED, limit), *columns)
+    shown = _with_date_and_customer(orders, star).selectExpr(
         "order_id", "order_date", "customer_name", "backorder_order_id", *_SHORTAGE, _NET,
         f"{percent(_UNFULFILLED, _NET)} AS pct_of_order_value",
     )

@@ -18,12 +18,11 @@ from starloom.operators.numbering import greatest_first, rank_among_few, with_ra
 from starloom.reports.common import INVOICES, with_calendar
 from starloom.storage.scratch import materialize
 from starloom.warehouse.catalog import BRIDGE
-from starloom.warehouse.star import SALE_TOTALS, Star, measures
+from starloom.warehouse.star import ITEM_TOTALS, Star
 
 _NET = "sales_excluding_tax"
 _GROSS = "sales_including_tax"
 _MARGIN = f"{percent('profit', _NET)} AS profit_margin_pct"
-_ITEM_MEASURES = ("quantity_sold", _NET, "profit")
 
 
 def by_fiscal_month(star: Star) -> DataFrame:
@@ -35,16 +34,11 @@ def by_fiscal_month(star: Star) -> DataFrame:
     return aggregate(dated, [*period, "calendar_month"], invoices=INVOICES, **sums(*amounts)).orderBy(*period)
 
 
-def _per_item(star: Star) -> DataFrame:
-    lines = star.sales("stock_item_key", "quantity", "total_including_tax", "tax_amount", "profit")
-    return aggregate(lines, "stock_item_key", **measures(SALE_TOTALS, *_ITEM_MEASURES))
-
-
 def top_products(star: Star, limit: int = 20) -> DataFrame:
     """The best-selling products, ranked by sales and by profit among all. Items that look alike are one product."""
     product = ("stock_item_name", "brand", "color_name")
-    items = _per_item(star).join(star.dimension("dim_stock_item"), "stock_item_key")
-    products = materialize(aggregate(items, product, **sums(*_ITEM_MEASURES)))
+    items = star.item_totals().join(star.dimension("dim_stock_item"), "stock_item_key")
+    products = materialize(aggregate(items, product, **sums(*ITEM_TOTALS)))
     order = greatest_first(_NET, *product)
     leaders = products.orderBy(*order).limit(limit).selectExpr("*", f"{rank_among_few(_NET)} AS sales_rank")
     return with_rank_in(leaders, products, "profit", "profit_rank").orderBy(*order)
@@ -54,7 +48,7 @@ def by_product_category(star: Star) -> DataFrame:
     """Sales and profit per category, ranked. An item counts in full in each of its categories."""
     categories = star.dimension(BRIDGE).selectExpr("stock_item_key", "stock_group_name AS product_category")
     return (
-        aggregate(_per_item(star).join(categories, "stock_item_key"), "product_category", **sums(*_ITEM_MEASURES))
+        aggregate(star.item_totals().join(categories, "stock_item_key"), "product_category", **sums(*ITEM_TOTALS))
         .selectExpr("*", *named(sales_rank=rank_among_few(_NET), profit_rank=rank_among_few("profit")))
         .orderBy(*greatest_first(_NET, "product_category"))
     )
@@ -77,7 +71,7 @@ def allocated_to_categories(star: Star) -> DataFrame:
         split = f"round({amount} * place / places, 2) - round({amount} * (place - 1) / places, 2)"
         return total(f"IF(place IS NULL, {amount}, {split})")
 
-    shares = _per_item(star).join(categories, "stock_item_key", "left")
+    shares = star.item_totals().join(categories, "stock_item_key", "left")
     labelled = shares.selectExpr("*", f"IF(place IS NULL, '{UNKNOWN}', stock_group_name) AS product_category")
     per_category = aggregate(labelled, "product_category", sales_excluding_tax=share(_NET), profit=share("profit"))
     return per_category.orderBy(*greatest_first(_NET, "product_category"))

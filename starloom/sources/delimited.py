@@ -8,15 +8,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starloom.sources import dialect
+from starloom.sources.dialect import BYTE_ORDER_MARK, DELIMITER, LINE_END, NULL_WORD
 from starloom.sources.large_files import read_records
 from starloom.storage.folder import Folder
 
-# The extract dialect: UTF-8, a header, quotes doubled inside quoted fields.
-DELIMITER = ";"
-LINE_END = "\r\n"
-NULL_WORD = "NULL"
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
 MALFORMED = "_malformed_record"
 
 LARGE_FILE_BYTES = 1024**3
@@ -40,7 +36,8 @@ def write_extract(rows: DataFrame, path: str) -> None:
     them, so the records are put together here and written as text.
     """
     header = DELIMITER.join(rows.columns)
-    fields = ", ".join(_field(f"`{name}`", kind) for name, kind in rows.dtypes)
+    values = (dialect.quoted(f"`{name}`") if kind == "string" else f"string(`{name}`)" for name, kind in rows.dtypes)
+    fields = ", ".join(f"coalesce({value}, '{NULL_WORD}')" for value in values)
     opens_file = F.expr(f"monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), {_SERIAL_BITS})")
     line = F.concat(F.when(opens_file, header + LINE_END).otherwise(""), F.expr(f"concat_ws('{DELIMITER}', {fields})"))
     written = Observation()
@@ -51,15 +48,6 @@ def write_extract(rows: DataFrame, path: str) -> None:
         Folder(rows.sparkSession, path).publish_text("header.txt", header + LINE_END)
 
 
-def _field(column: str, kind: str) -> str:
-    """A value as it stands in a record: null as the null word, and text in quotes where it needs them."""
-    if kind != "string":
-        return f"coalesce(string({column}), '{NULL_WORD}')"
-    needs_quotes = " OR ".join(f"contains({column}, '{special}')" for special in (DELIMITER, '"', r"\r", r"\n"))
-    enclosed = f"""concat('"', replace({column}, '"', '""'), '"')"""
-    return f"coalesce(IF({needs_quotes}, {enclosed}, {column}), '{NULL_WORD}')"
-
-
 def read_header(spark: SparkSession, path: str) -> Header | None:
     """The header of an extract file, or of a folder of them; none if there is no text at all."""
     first = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0").first()
@@ -84,15 +72,32 @@ def read_extract(
     # A name that occurs again means its first place; Spark needs the later ones to be called something else.
     folded = [name.lower() for name in header.names]
     names = [name if folded.index(name.lower()) == i else f"{name}_{i}" for i, name in enumerate(header.names)]
-    schema = StructType([StructField(name, StringType()) for name in [*names, MALFORMED]])
-    dialect = {"sep": DELIMITER, "escape": '"', "nullValue": NULL_WORD, "columnNameOfCorruptRecord": MALFORMED}
     if _has_file_over(spark, path, large_file_bytes):
-        records = read_records(spark, path, DELIMITER.join(header.names), header.line_end)
-        return records.select(F.from_csv("record", schema.toDDL(), dialect).alias("fields")).select("fields.*")
-    is_renamed = names != list(header.names)
+        return _as_columns(read_records(spark, path, DELIMITER.join(header.names), header.line_end), names)
     return spark.read.csv(
-        path, schema, header=True, multiLine=True, lineSep=header.line_end, enforceSchema=is_renamed, **dialect
+        path,
+        StructType([StructField(name, StringType()) for name in [*names, MALFORMED]]),
+        sep=DELIMITER,
+        lineSep=header.line_end,
+        escape='"',
+        charToEscapeQuoteEscaping='"',
+        header=True,
+        multiLine=True,
+        nullValue=NULL_WORD,
+        enforceSchema=names != list(header.names),
+        columnNameOfCorruptRecord=MALFORMED,
+    )
+
+
+def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
+    """Split records as Spark's CSV reader would, to which an empty field is null too."""
+    fields = {name: f"get(fields, {position})" for position, name in enumerate(names)}
+    values = (
+        F.expr(f"IF({field} IN ('', '{NULL_WORD}'), NULL, {dialect.unquoted(field)})").alias(name)
+        for name, field in fields.items()
     )
+    malformed = F.expr(f"IF({dialect.is_well_formed('record', len(names))}, NULL, record) AS {MALFORMED}")
+    return dialect.with_fields(records, "record").select(*values, malformed)
 
 
 def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:

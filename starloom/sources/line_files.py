@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from starloom.functions.readings import identifier
 from starloom.operators.frames import aggregate, local_rows
 from starloom.operators.joins import lookup
-from starloom.sources.delimited import BYTE_ORDER_MARK, DELIMITER, NULL_WORD
+from starloom.sources.dialect import BYTE_ORDER_MARK, DELIMITER, NULL_WORD, is_well_formed, unquoted, with_fields
 from starloom.sources.layouts import CUSTOMER_TRANSACTIONS, STOCK_ITEM_TRANSACTIONS, VEHICLE_TEMPERATURES, FileLayout
 from starloom.storage.scratch import materialize
 
@@ -26,9 +26,6 @@ FILE = ("drop_id", "folder", "file_name")
 # The files that every delivery is expected to hold.
 LAYOUTS = (CUSTOMER_TRANSACTIONS, STOCK_ITEM_TRANSACTIONS, VEHICLE_TEMPERATURES)
 
-# One field, quoted or bare, with the delimiter after it, starting where the previous one ended.
-_FIELD = rf'\G("[^"]*+(?:""[^"]*+)*+"|[^{DELIMITER}"\r\n]*+){DELIMITER}'
-
 
 def _words(words: Iterable[str]) -> str:
     return ", ".join(f"'{word}'" for word in words)
@@ -99,26 +96,18 @@ def _well_formed_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The records that keep the quoting rule and are as wide as their header, split into ``fields``."""
     headers = files.select(*FILE, "header_line_no", "width", "positions")
     records = lookup(lines, headers, FILE, "inner", where="line_no > header_line_no")
-    needs_pattern = r"""contains(line_text, '"') OR contains(line_text, '\r') OR contains(line_text, '\n')"""
-    # Matching stops at the first field that breaks the quoting rule, and the fields then fall short of the line.
-    matched = f"regexp_extract_all(concat(line_text, '{DELIMITER}'), r'{_FIELD}', 1)"
-    fields = f"IF({needs_pattern}, {matched}, split(line_text, '{DELIMITER}'))"
-    # A generator keeps the optimizer from copying the split into the filter, where it would run twice more.
-    return records.selectExpr("*", f"explode(array({fields})) AS fields").where(
-        f"size(fields) = width AND concat_ws('{DELIMITER}', fields) = line_text"
-    )
+    return with_fields(records, "line_text").where(is_well_formed("line_text", "width"))
 
 
-def _unquoted(position: int) -> str:
+def _required(position: int) -> str:
     """The value of the layout's required column number ``position``, wherever this file has it."""
-    field = f"fields[positions[{position}]]"
-    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+    return unquoted(f"fields[positions[{position}]]")
 
 
 def text_rows(lines: DataFrame, files: DataFrame, layout: FileLayout) -> DataFrame:
     """The well-formed records of those ``files`` that have this layout: required columns, unquoted, not cleaned."""
     of_layout = f"file_name = '{layout.file_name}'"
-    values = (f"{_unquoted(position)} AS {column}" for position, column in enumerate(layout.headers))
+    values = (f"{_required(position)} AS {column}" for position, column in enumerate(layout.headers))
     records = _well_formed_records(lines.where(of_layout), files.where(of_layout))
     return records.selectExpr("drop_id", "folder", "line_no", *values)
 
@@ -140,7 +129,7 @@ def key_checks(lines: DataFrame) -> DataFrame:
     lines = lines.where(f"folder = '{BASE}'")
     keys = (
         _well_formed_records(lines, usable_files(lines))
-        .selectExpr("file_name", f"{_unquoted(0)} AS written")
+        .selectExpr("file_name", f"{_required(0)} AS written")
         .selectExpr("file_name", f"{identifier('written')} AS key")
     )
     counts = dict(

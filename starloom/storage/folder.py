@@ -33,9 +33,10 @@ class Folder:
         entries = (status.getPath().getName() for status in self._fs.listStatus(self._child(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
-    def count(self, pattern: str) -> int:
-        """How many entries match a glob pattern."""
-        return len(self._fs.globStatus(self._child(pattern)) or ())
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest of the names that match a glob pattern, if any does."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[-1].getPath().getName() if matches else None
 
     def size(self) -> int:
         """The bytes of all files at or below this path."""

@@ -49,7 +49,8 @@ class StoredTable:
     @property
     def version(self) -> int:
         """The number of writes published so far."""
-        return self._manifests.count("*.json")
+        latest = self._manifests.last_name("*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
 
     @property
     def notes(self) -> dict[str, Any]:

@@ -82,7 +82,7 @@ def fact_input(sources: Sources, table: str) -> DataFrame:
 
 def sale_fact(sources: Sources, dimensions: Dimensions, columns: Collection[str] = SALE_COLUMNS) -> DataFrame:
     """One row per invoice line, with customer, bill-to customer and city as they were on the invoice date."""
-    lines = _with_item_key(sale_lines(sources), dimensions, columns)
+    lines = with_item_key(sale_lines(sources), dimensions, columns)
     if _any_of(columns, *FROM_INVOICE):
         lines = lookup(lines, invoice_headers(sources, dimensions, columns), "invoice_id")
     return with_unknown_keys(lines, columns)
@@ -117,7 +117,7 @@ def invoice_headers(sources: Sources, dimensions: Dimensions, columns: Collectio
 
 def order_fact(sources: Sources, dimensions: Dimensions, columns: Collection[str] = ORDER_COLUMNS) -> DataFrame:
     """One row per order line, with the customer as on the order date and what was picked short and invoiced."""
-    lines = _with_item_key(order_lines(sources, columns), dimensions, columns)
+    lines = with_item_key(order_lines(sources, columns), dimensions, columns)
     if _any_of(columns, *FROM_ORDER, "days_order_to_invoice"):
         lines = lookup(lines, order_headers(sources, dimensions, columns), "order_id")
     billed = dict(invoice_date_key=date_key("invoice_date"), days_order_to_invoice="datediff(invoice_date, order_date)")
@@ -156,6 +156,13 @@ def order_headers(sources: Sources, dimensions: Dimensions, columns: Collection[
     return orders.selectExpr("order_id", "order_date", *wanted)
 
 
+def with_item_key(rows: DataFrame, dimensions: Dimensions, columns: Collection[str]) -> DataFrame:
+    """Look up the key of each row's product, if it is among the wanted ``columns``."""
+    if "stock_item_key" not in columns:
+        return rows
+    return lookup(rows, dimensions("dim_stock_item").selectExpr("stock_item_id", "stock_item_key"), "stock_item_id")
+
+
 def with_unknown_keys(rows: DataFrame, columns: Collection[str]) -> DataFrame:
     """Select these columns, with the Unknown key for every key that found no match."""
     return rows.selectExpr(
@@ -218,9 +225,3 @@ def _with_party_keys(headers: DataFrame, day: str, dimensions: Dimensions, colum
             staff = dimensions("dim_employee").selectExpr(f"person_id AS {person}", f"employee_key AS {key}")
             headers = lookup(headers, staff, person)
     return headers
-
-
-def _with_item_key(lines: DataFrame, dimensions: Dimensions, columns: Collection[str]) -> DataFrame:
-    if "stock_item_key" not in columns:
-        return lines
-    return lookup(lines, dimensions("dim_stock_item").selectExpr("stock_item_id", "stock_item_key"), "stock_item_id")

@@ -1,20 +1,21 @@
 """The star schema as reports and checks see it, whether it is stored or derived from the sources on the spot.
 
-Besides the two facts, a star offers them summed up per invoice and per order. Most reports need no finer grain,
-can count invoices there without ``DISTINCT``, and meet an invoice with a third of all lines as one row.
+Besides the two facts, a star offers them summed up per invoice, order and product. Most reports need no finer
+grain, can count invoices there without ``DISTINCT``, and meet a product with a third of all lines as one row.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.measures import tax, total
-from starloom.operators.frames import aggregate
+from starloom.operators.frames import aggregate, sums
+from starloom.operators.joins import named_by
 from starloom.operators.numbering import Numbering, unique_numbers
-from starloom.session import concurrently
+from starloom.session import concurrently, side_by_side
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import materialize
 from starloom.warehouse import customers, dimensions, facts
@@ -41,6 +42,10 @@ ORDER_TOTALS = dict(
     backordered_quantity="sum(backordered_quantity)",
     unfulfilled_value_excluding_tax=total("backordered_quantity * unit_price"),
 )
+ITEM_TOTALS = ("quantity_sold", "sales_excluding_tax", "profit")
+
+# Keeps a few rows, such as a top list, judging them by their ids and totals alone.
+Cut = Callable[[DataFrame], DataFrame]
 
 _REPORTED_CUSTOMER_ATTRIBUTES = ("customer_name", *customers.TRACKED, "delivery_city_name")
 
@@ -73,6 +78,14 @@ class Star(ABC):
     def order_totals(self, *columns: str) -> DataFrame:
         """One row per ``order_id`` with lines, with these columns of its header and of ``ORDER_TOTALS``."""
 
+    @abstractmethod
+    def item_totals(self) -> DataFrame:
+        """One row per ``stock_item_key`` with sales, with the ``ITEM_TOTALS``."""
+
+    def leading_orders(self, cut: Cut, *columns: str) -> DataFrame:
+        """Those of the :meth:`order_totals` that make the ``cut``."""
+        return cut(self.order_totals(*columns))
+
 
 class StoredStar(Star):
     """The tables of a warehouse."""
@@ -83,9 +96,9 @@ class StoredStar(Star):
 
     def share_totals(self) -> None:
         """Sum both facts up once, for all the reports that follow."""
-        names = ("fact_sale", "fact_order")
-        summed = concurrently(self._warehouse.spark, lambda name: materialize(self._totals(name)), names)
-        self._shared_totals = dict(zip(names, summed))
+        grains = ("invoice", "order", "item")
+        summed = concurrently(self._warehouse.spark, lambda grain: materialize(self._totals(grain)), grains)
+        self._shared_totals = dict(zip(grains, summed))
 
     def dimension(self, name: str) -> DataFrame:
         return self._warehouse.table(name).read()
@@ -97,18 +110,22 @@ class StoredStar(Star):
         return self._warehouse.table("fact_order").read().selectExpr(*columns)
 
     def invoice_totals(self, *columns: str) -> DataFrame:
-        return self._totals("fact_sale").selectExpr("invoice_id", *columns)
+        return self._totals("invoice").selectExpr("invoice_id", *columns)
 
     def order_totals(self, *columns: str) -> DataFrame:
-        return self._totals("fact_order").selectExpr("order_id", *columns)
+        return self._totals("order").selectExpr("order_id", *columns)
+
+    def item_totals(self) -> DataFrame:
+        return self._totals("item")
 
-    def _totals(self, name: str) -> DataFrame:
-        if name in self._shared_totals:
-            return self._shared_totals[name]
-        fact = self._warehouse.table(name).read()
-        if name == "fact_sale":
-            return aggregate(fact, ["invoice_id", *facts.FROM_INVOICE], **SALE_TOTALS)
-        return aggregate(fact, ["order_id", *facts.FROM_ORDER], **ORDER_TOTALS)
+    def _totals(self, grain: str) -> DataFrame:
+        if grain in self._shared_totals:
+            return self._shared_totals[grain]
+        if grain == "invoice":
+            return aggregate(self.sales("*"), ["invoice_id", *facts.FROM_INVOICE], **SALE_TOTALS)
+        if grain == "order":
+            return aggregate(self.orders("*"), ["order_id", *facts.FROM_ORDER], **ORDER_TOTALS)
+        return aggregate(self.sales("*"), "stock_item_key", **measures(SALE_TOTALS, *ITEM_TOTALS))
 
 
 class DerivedStar(Star):
@@ -150,9 +167,30 @@ class DerivedStar(Star):
         return facts.with_unknown_keys(totals.join(headers, "invoice_id", "left"), ["invoice_id", *columns])
 
     def order_totals(self, *columns: str) -> DataFrame:
+        return self._with_order_headers(self._summed_order_lines(columns), self.sources, columns)
+
+    def leading_orders(self, cut: Cut, *columns: str) -> DataFrame:
+        leaders = self._while_preparing(cut(self._summed_order_lines(columns)), columns)
+        their_orders = named_by(self.sources.clean("sales_orders"), leaders, "order_id")
+        return self._with_order_headers(leaders, self.sources.with_staged(sales_orders=their_orders), columns)
+
+    def item_totals(self) -> DataFrame:
+        columns = ["stock_item_key", *ITEM_TOTALS]
+        per_id = aggregate(facts.sale_lines(self.sources), "stock_item_id", **measures(SALE_TOTALS, *ITEM_TOTALS))
+        keyed = facts.with_item_key(self._while_preparing(per_id, columns), self.dimension, columns)
+        return aggregate(facts.with_unknown_keys(keyed, columns), "stock_item_key", **sums(*ITEM_TOTALS))
+
+    def _while_preparing(self, totals: DataFrame, columns: Collection[str]) -> DataFrame:
+        """Work out ``totals`` that are small beside their lines, while the dimensions for ``columns`` are built."""
+        done, _ = side_by_side(self.sources.spark, lambda: materialize(totals), lambda: self._dimensions_for(columns))
+        return done
+
+    def _summed_order_lines(self, columns: Collection[str]) -> DataFrame:
         wanted = measures(ORDER_TOTALS, "order_lines", *columns)
-        totals = aggregate(facts.order_lines(self.sources, columns), "order_id", **wanted)
-        headers = facts.order_headers(self.sources, self._dimensions_for(columns), columns)
+        return aggregate(facts.order_lines(self.sources, columns), "order_id", **wanted)
+
+    def _with_order_headers(self, totals: DataFrame, sources: Sources, columns: Collection[str]) -> DataFrame:
+        headers = facts.order_headers(sources, self._dimensions_for(columns), columns)
         return facts.with_unknown_keys(totals.join(headers, "order_id", "left"), ["order_id", *columns])
 
     def _dimensions_for(self, columns: Collection[str]) -> facts.Dimensions:

@@ -29,7 +29,8 @@ def test_all_files_of_the_order_system_are_known():
 
 
 def test_any_text_survives_an_extract(spark, tmp_path, large_file_bytes):
-    rows = [*HARD_TEXTS, (1000, None), (1001, "long;" * 5000), (1002, 'many\r\n\r\n"lines"\r\n' * 1000)]
+    others = [None, "long;" * 5000, 'many\r\n\r\n"lines"\r\n' * 1000, 'a\0";\0', "a\uffff\u2028\x1a\x85b"]
+    rows = [*HARD_TEXTS, *enumerate(others, start=len(HARD_TEXTS))]
     write_extract(local_rows(spark, rows, "id int, note string").repartition(3), str(tmp_path / "notes"))
     assert rows_of(read_extract(spark, str(tmp_path / "notes"), None, large_file_bytes), "int(id)", "note") == rows
 
