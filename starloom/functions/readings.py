@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 Reading = Callable[[str], str]
 
+# The forms that numbers, dates and times may take. Possessive quantifiers keep long junk from backtracking.
 _DIGITS = r"(?:\d++\.?+\d*+|\.\d++)"
 _ZERO_MANTISSA = r"[0.]*+[eE]"
 _DECIMAL = rf"^ *+[+-]?+(?!{_ZERO_MANTISSA}){_DIGITS}(?:[eE][+-]?+0*\d{{1,4}})? *+\z"

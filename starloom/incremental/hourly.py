@@ -92,21 +92,23 @@ def _plan(warehouse: Warehouse, sources: Sources, batches: Sequence[int], plan:
     record_batch_quality(warehouse.records, run, quality)
     judged = {row.batch_id: row for row in quality.collect()}
     accepted = [batch for batch in batches if judged[batch].status != "FAIL"]
-    effects = {row.batch_id: row for row in _effects(warehouse, _landed(warehouse, accepted)).collect()}
-
-    planned, lines, priced_lines, sales = [], 0, 0, Decimal(0)
-    for batch in [None, *batches]:
-        if effect := effects.get(batch):
-            lines, priced_lines, sales = lines + effect.lines, priced_lines + effect.priced_lines, sales + effect.sales
-        if batch is not None:
-            outcome = MERGED if batch in accepted else HELD
-            planned.append((batch, outcome, judged[batch].changes, lines, sales if priced_lines else None))
+    effects = {batch: figures for batch, *figures in _effects(warehouse, _landed(warehouse, accepted)).collect()}
+
+    no_effect = [0, 0, Decimal(0)]
+    planned, totals = [], effects.get(None, no_effect)
+    for batch in batches:
+        totals = [before + moved for before, moved in zip(totals, effects.get(batch, no_effect))]
+        lines, priced_lines, sales = totals
+        outcome = MERGED if batch in accepted else HELD
+        planned.append((batch, outcome, judged[batch].changes, lines, sales if priced_lines else None))
     plan.replace(local_rows(warehouse.spark, planned, _OUTCOME).coalesce(1), batches=batches, accepted=accepted)
 
 
 def _effects(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """By how much each batch moves the fact's lines and sales; the row without a batch is the fact as it stands.
+    """By how much each batch moves the fact's ``lines``, ``priced_lines`` and ``sales``.
 
+    The row without a batch is the fact as it stands. Each changed line goes from its stored state through the
+    states that its changes leave, skipping those that come after a newer one, and each step counts for its batch.
     A line's changes are compacted to one per batch before the window, so none has more than there are batches.
     """
     per_batch = feed.latest_changes(changes.selectExpr(*CHANGE_HEAD, "batch_id", "extended_price"), [LINE, "batch_id"])

@@ -22,6 +22,11 @@ def sales_by_fiscal_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.by_fiscal_month(DerivedStar.in_folder(spark, source_dir))
 
 
+def sales_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales per calendar day and for the fiscal year to date, with no day left out, for charts and time series."""
+    return sales.by_day(DerivedStar.in_folder(spark, source_dir))
+
+
 def top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The twenty best-selling products, with their ranks by sales and by profit among all products."""
     return sales.top_products(DerivedStar.in_folder(spark, source_dir))

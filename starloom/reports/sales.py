@@ -34,6 +34,20 @@ def by_fiscal_month(star: Star) -> DataFrame:
     return aggregate(dated, [*period, "calendar_month"], invoices=INVOICES, **sums(*amounts)).orderBy(*period)
 
 
+def by_day(star: Star) -> DataFrame:
+    """Every day of the calendar, also those without sales, with its sales and those of its fiscal year so far."""
+    amounts = ("quantity_sold", _NET, "profit")
+    invoices = star.invoice_totals("invoice_date_key", *amounts).withColumnRenamed("invoice_date_key", "date_key")
+    per_day = aggregate(invoices, "date_key", invoices=INVOICES, **sums(*amounts))
+    return (
+        star.dimension("dim_date")
+        .join(per_day, "date_key", "left")
+        .fillna(0, "invoices")
+        .selectExpr("*", f"sum({_NET}) OVER (PARTITION BY fiscal_year ORDER BY date_key) AS fiscal_year_to_date_sales")
+        .orderBy("date_key")
+    )
+
+
 def top_products(star: Star, limit: int = 20) -> DataFrame:
     """The best-selling products, ranked by sales and by profit among all. Items that look alike are one product."""
     product = ("stock_item_name", "brand", "color_name")

@@ -17,7 +17,7 @@ from starloom.session import build_session
 from starloom.sources.schema import TABLES
 from starloom.sources.tables import Sources
 
-# Small data runs fastest with few partitions, a JVM that compiles quickly and no checksum files.
+# Small data runs fastest with few partitions, the parallel collector and no checksum files.
 TEST_SETTINGS = {
     "spark.master": "local[*]",
     "spark.sql.shuffle.partitions": "8",

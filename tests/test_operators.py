@@ -11,7 +11,7 @@ import pytest
 from starloom.operators.frames import local_rows
 from starloom.operators.joins import lookup, lookup_as_of
 from starloom.operators.links import follow_links
-from starloom.operators.numbering import dense_numbers, exact_median, with_rank, with_rank_in
+from starloom.operators.numbering import dense_numbers, exact_median, unique_numbers, with_rank, with_rank_in
 from starloom.operators.versions import audit_versions
 from tests.support import in_order, rows_of, settings
 
@@ -41,6 +41,16 @@ def test_dense_numbers_follow_the_order_without_gaps(spark):
     assert rows_of(dense_numbers(skewed(spark), "number", ["id"], after=10), "number", "id") == expected
 
 
+@pytest.mark.parametrize("number", [dense_numbers, unique_numbers])
+def test_numbers_once_given_outlive_the_executors(spark, number):
+    numbered = number(skewed(spark), "number", ["id"], 0)
+    before = rows_of(numbered)
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert numbered.inputFiles() and rows_of(numbered) == before
+    assert len({row[0] for row in before}) == len(before)
+
+
 def test_dense_numbers_of_nothing(spark):
     assert dense_numbers(skewed(spark).where("id > 5000"), "number", ["id"]).count() == 0
 
