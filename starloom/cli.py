@@ -1,4 +1,4 @@
-"""Load, refresh and query a sales warehouse. The exit status is 1 if a load stops."""
+"""Load, refresh and query a sales warehouse. The exit status is 1 if a load stops or a command is refused."""
 
 from __future__ import annotations
 
@@ -148,7 +148,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.command(Warehouse(build_session(), options.warehouse), options)
-    except LoadError as error:
+    except (LoadError, ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -44,9 +44,9 @@ def recorded_outcomes(warehouse: Warehouse) -> DataFrame:
 def refresh(warehouse: Warehouse, sources: Sources, changes: DataFrame, max_batches: int | None = None) -> list[int]:
     """Deal with the delivered ``changes`` after the last recorded batch, at most ``max_batches``; return their ids.
 
-    Normally one batch is waiting. After an outage there are many; each is judged by itself, but the
-    accepted ones are merged together, so catching up rewrites a month once. The outcomes are stored as a
-    plan before the fact changes, and a run that finds an unfinished plan completes that first.
+    A batch must be delivered whole, and normally one is waiting. After an outage there are many; each is judged
+    by itself, but the accepted ones are merged together, so catching up rewrites a month once. The outcomes are
+    stored as a plan before the fact changes, and a run that finds an unfinished plan completes that first.
     """
     outcomes, plan = _outcomes(warehouse), warehouse.staging("planned_batch_outcomes")
     run = Run(INCREMENTAL_LOAD)

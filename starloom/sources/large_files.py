@@ -15,7 +15,8 @@ from starloom.storage.scratch import materialize
 # A value with more lines than this is taken for a quote that was never closed.
 MAX_LINES_PER_RECORD = 100_000
 
-_BLOCK = ["file", "block"]
+_BLOCK = ("file", "block")
+_RECORD = ("file", "record_no")
 
 
 def read_records(spark: SparkSession, path: str, header_line: str, line_end: str) -> DataFrame:
@@ -30,17 +31,18 @@ def read_records(spark: SparkSession, path: str, header_line: str, line_end: str
     )
     lines = spark.read.text(path, lineSep=line_end).selectExpr("value", *columns)
     lines = lines.withColumn("is_header", (lines["block"] == 0) & (lines["value"] == header_line))
-    blocks = materialize(
-        aggregate(
-            lines, _BLOCK, quotes="sum(quotes)", has_header="any(is_header)", has_open_line=f"any({_odd('quotes')})"
-        )
+    files = aggregate(
+        lines,
+        "file",
+        is_sound=f"any(is_header) AND NOT {_odd('sum(quotes)')}",
+        has_open_line=f"any({_odd('quotes')})",
     )
-    files = aggregate(blocks, "file", is_sound=f"any(has_header) AND NOT {_odd('sum(quotes)')}")
-    if broken := files.where("NOT is_sound").first():
-        raise ValueError(f"{broken.file} has another header, or a quote that is never closed")
+    broken_file, spans_lines = files.selectExpr("min(IF(is_sound, NULL, file))", "any(has_open_line)").first()
+    if broken_file:
+        raise ValueError(f"{broken_file} has another header, or a quote that is never closed")
     records = lines.where("NOT is_header")
-    if not blocks.where("has_open_line").isEmpty():
-        records = _rejoined(records, blocks, line_end)
+    if spans_lines:
+        records = _rejoined(_with_record_bounds(records), line_end)
     return records.where("value <> ''").selectExpr("value AS record")
 
 
@@ -48,22 +50,30 @@ def _odd(count: str) -> str:
     return f"(({count}) & 1 = 1)"
 
 
-def _rejoined(lines: DataFrame, blocks: DataFrame, line_end: str) -> DataFrame:
-    """Join the lines of each record. A window spans one block's lines, or one row per block."""
-    before_block = "sum(quotes) OVER (PARTITION BY file ORDER BY block) - quotes AS quotes_before_block"
+def _with_record_bounds(lines: DataFrame) -> DataFrame:
+    """Say of each line whether it ``starts_record`` and whether it ``ends_record``.
+
+    A window spans one block's lines, or one row per block. Where Spark cuts the blocks depends on how many
+    executors there are, so both kinds of count come from one written scan.
+    """
     within_block = "sum(quotes) OVER (PARTITION BY file, block ORDER BY serial) AS quotes_so_far"
-    counted = lines.selectExpr("*", "monotonically_increasing_id() AS serial").selectExpr("*", within_block)
+    before_block = "sum(quotes) OVER (PARTITION BY file ORDER BY block) - quotes AS quotes_before_block"
+    numbered = lines.selectExpr("*", "monotonically_increasing_id() AS serial")
+    counted = materialize(numbered.selectExpr("*", within_block))
+    blocks = materialize(aggregate(counted, _BLOCK, quotes="sum(quotes)").selectExpr(*_BLOCK, before_block))
     bounds = named(
         starts_record=f"NOT {_odd('quotes_before_block + quotes_so_far - quotes')}",
         ends_record=f"NOT {_odd('quotes_before_block + quotes_so_far')}",
     )
-    placed = lookup(counted, blocks.selectExpr(*_BLOCK, before_block), _BLOCK)
-    placed = materialize(placed.selectExpr(*_BLOCK, "serial", "value", *bounds))
+    return lookup(counted, blocks, _BLOCK).selectExpr(*_BLOCK, "serial", "value", *bounds)
+
 
+def _rejoined(placed: DataFrame, line_end: str) -> DataFrame:
+    """Put the lines of each record that has several together again. The other lines are not shuffled for it."""
     pieces = placed.where("NOT (starts_record AND ends_record)").selectExpr("*", "int(ends_record) AS ended")
-    pieces, record = total_ahead(pieces, "ended", "record_no", ["block", "serial"], ["file"]), ["file", "record_no"]
-    if endless := aggregate(pieces, record, lines="count(*)").where(f"lines > {MAX_LINES_PER_RECORD}").first():
+    pieces = total_ahead(pieces, "ended", "record_no", ["block", "serial"], within=["file"])
+    if endless := aggregate(pieces, _RECORD, lines="count(*)").where(f"lines > {MAX_LINES_PER_RECORD}").first():
         raise ValueError(f"{endless.file} has a quote that is still open after {MAX_LINES_PER_RECORD} lines")
     in_order = "sort_array(collect_list(struct(block, serial, value))).value"
-    joined = aggregate(pieces, record, value=f"concat_ws({line_end!r}, {in_order})")
+    joined = aggregate(pieces, _RECORD, value=f"concat_ws({line_end!r}, {in_order})")
     return placed.where("starts_record AND ends_record").select("value").union(joined.select("value"))

@@ -95,7 +95,7 @@ def test_a_critical_failure_closes_the_gate_before_the_warehouse_changes(loaded,
     assert loaded.table("dim_customer").version == 1
     evidence = Path(loaded.evidence_folder(load.run))
     assert [run["status"] for run in exported(evidence / "pipeline_run")] == ["FAILED"]
-    assert len(exported(evidence / "dq_results")) == 62 + 1
+    assert len(exported(evidence / "dq_results")) == 62 + 19
 
     history = run_history(loaded.records).collect()
     assert [step.step_no for step in history] == [*range(1, 10), *range(1, 5)]
@@ -103,15 +103,17 @@ def test_a_critical_failure_closes_the_gate_before_the_warehouse_changes(loaded,
     assert all(0 <= step.share_of_run <= 1 for step in history)
 
 
-def test_a_malformed_record_in_a_replacement_closes_the_gate(loaded, first_load, tmp_path):
+def test_a_malformed_record_keeps_the_gate_closed_even_if_the_ingest_is_skipped(loaded, first_load, tmp_path):
     write_delivery(sources_of(loaded.spark, **{CUSTOMERS: second_extract()}), str(tmp_path / "new"), [CUSTOMERS])
     part = max((tmp_path / "new" / "Sales.Customers.csv").glob("*.txt"))
     # A made-up record that is cut short.
     part.write_bytes(part.read_bytes() + b"5;Cut short\r\n")
     folders = [str(tmp_path / "new"), str(first_load / "delivery")]
-    assert main(["load", loaded.root, "--number", "2", "--effective-date", "2016-01-01", "--files", *folders]) == 1
+    incremental = ["load", loaded.root, "--number", "2", "--effective-date", "2016-01-01"]
+    assert main([*incremental, "--files", *folders]) == 1
+    assert main([*incremental, "--skip-ingest"]) == 1
     failed = loaded.records.read("dq_results").where("status = 'FAIL'")
-    assert rows_of(failed, "check_name", "failed_rows") == [("table_rows_equal_file_rows", 1)]
+    assert rows_of(failed, "check_name", "failed_rows") == [("table_rows_equal_file_rows", 1)] * 2
 
 
 def test_all_problems_of_a_delivery_are_named_before_anything_is_loaded(warehouse, first_load, tmp_path):
@@ -158,6 +160,12 @@ def test_streams_on_a_loaded_warehouse(loaded, tmp_path, stream, schema, table,
     assert loaded.tables_in(schema)[table].read().count() == rows
 
 
+def test_commands_that_cannot_start_say_why(warehouse, caplog):
+    assert main(["load", warehouse.root, "--number", "2", "--skip-ingest"]) == 1
+    assert main(["report", warehouse.root, "top_products"]) == 1
+    assert "needs the date" in caplog.text and "no table is stored" in caplog.text
+
+
 def test_commands_on_a_loaded_warehouse(loaded, tmp_path, capsys):
     write_rows(tmp_path / "feed.parquet", CHANGES, [change(1, 1, batch=1, minute=5, quantity=10)])
     query = "SELECT sum(read_money(extended_price)) + (SELECT count(*) FROM dim_date) FROM oltp_invoice_lines"
