@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.incremental import feed
 from starloom.incremental.sale_fact import merge_changes
+from starloom.session import STREAMING_SETTINGS, configured
 from starloom.sources.schema import CHANGES
 from starloom.sources.tables import Sources, typed
 from starloom.streaming.increments import Trigger, first_deliveries, for_each_increment
@@ -32,9 +33,10 @@ def summarize_hours(changes: DataFrame, warehouse: Warehouse, trigger: Trigger =
     """Keep the table ``HOURLY_ACTIVITY`` at one row per hour of modification.
 
     The hours and the ids of the changes seen are Spark's own streaming state. No hour is ever closed,
-    so use the RocksDB state store, as the library's sessions do.
+    so that state is kept in RocksDB unless the session names another store.
     """
     narrow = typed(changes, CHANGES).select("change_id", "modified_when", "landed_at", "change_type", "extended_price")
     activity = feed.hourly_activity(first_deliveries(narrow, "change_id"))
     store = warehouse.table(HOURLY_ACTIVITY).replace
-    return for_each_increment(activity, warehouse, HOURLY_ACTIVITY, store, trigger, "complete")
+    with configured(changes.sparkSession, STREAMING_SETTINGS):
+        return for_each_increment(activity, warehouse, HOURLY_ACTIVITY, store, trigger, "complete")
