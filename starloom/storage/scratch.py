@@ -39,15 +39,15 @@ def new_shared_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to the shared folder and read them back, in ``spark`` if given.
+def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: str) -> DataFrame:
+    """Write ``rows`` to the shared folder, with these Parquet ``options``, and read them back, in ``spark`` if given.
 
     The copy survives the loss of executors, has no lineage, and has a measured size, so Spark
     broadcasts it in later joins exactly when it is small enough. It lasts as long as the application.
     """
     spark = spark or rows.sparkSession
     path = f"{_scratch_folder(spark).path}/{uuid.uuid4().hex}"
-    rows.write.options(**NO_SUCCESS_MARKER).parquet(path)
+    rows.write.options(**NO_SUCCESS_MARKER, **options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
