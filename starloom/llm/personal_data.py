@@ -131,6 +131,7 @@ def _matches(docs: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
         .selectExpr("*", "slice(gap, 2, size(value)) AS next_gap")
         .selectExpr(*DOCUMENT, "kind", "posexplode(arrays_zip(value, gap, next_gap)) AS (place, match)")
         .select(*DOCUMENT, "kind", "place", "match.*")
+        .where("value IS NOT NULL")
         .withColumns(
             {
                 "skipped": F.length("gap"),
