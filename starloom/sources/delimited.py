@@ -10,13 +10,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from starloom.sources import dialect
 from starloom.sources.dialect import BYTE_ORDER_MARK, DELIMITER, LINE_END, NULL_WORD
-from starloom.sources.large_files import read_records
+from starloom.sources.records import read_records
 from starloom.storage.folder import Folder
 
 MALFORMED = "_malformed_record"
 
-LARGE_FILE_BYTES = 1024**3
-
 # Spark numbers the rows of a task from its partition id shifted left by this many bits.
 _SERIAL_BITS = 33
 
@@ -57,14 +55,12 @@ def read_header(spark: SparkSession, path: str) -> Header | None:
     return Header(tuple(line.removesuffix("\r").split(DELIMITER)), LINE_END if line.endswith("\r") else "\n")
 
 
-def read_extract(
-    spark: SparkSession, path: str, header: Header | None = None, large_file_bytes: int = LARGE_FILE_BYTES
-) -> DataFrame:
-    """Every record of an extract as text columns named by the header, with the null word as null.
+def read_extract(spark: SparkSession, path: str, header: Header | None = None) -> DataFrame:
+    """Every record of an extract as text columns named by the header.
 
-    An extract is a file, or a folder of files whose headers agree. A record with too few or too many fields
-    has its text in the column ``MALFORMED``. Values may span lines, for which Spark's CSV reader gives each
-    file to one task. If a file has more than ``large_file_bytes``, the extract is cut into records first.
+    An extract is a file, or a folder of files whose headers agree. An empty field and the null word are null unless
+    they are quoted. A record that breaks the quoting rule, or has too few or too many fields, has its text in the
+    column ``MALFORMED``.
     """
     header = header or read_header(spark, path)
     if header is None:
@@ -72,38 +68,11 @@ def read_extract(
     # A name that occurs again means its first place; Spark needs the later ones to be called something else.
     folded = [name.lower() for name in header.names]
     names = [name if folded.index(name.lower()) == i else f"{name}_{i}" for i, name in enumerate(header.names)]
-    if _has_file_over(spark, path, large_file_bytes):
-        return _as_columns(read_records(spark, path, DELIMITER.join(header.names), header.line_end), names)
-    return spark.read.csv(
-        path,
-        StructType([StructField(name, StringType()) for name in [*names, MALFORMED]]),
-        sep=DELIMITER,
-        lineSep=header.line_end,
-        escape='"',
-        charToEscapeQuoteEscaping='"',
-        header=True,
-        multiLine=True,
-        nullValue=NULL_WORD,
-        enforceSchema=names != list(header.names),
-        columnNameOfCorruptRecord=MALFORMED,
-    )
-
-
-def _as_columns(records: DataFrame, names: list[str]) -> DataFrame:
-    """Split records as Spark's CSV reader would, to which an empty field is null too."""
-    fields = {name: f"get(fields, {position})" for position, name in enumerate(names)}
-    values = (
-        F.expr(f"IF({field} IN ('', '{NULL_WORD}'), NULL, {dialect.unquoted(field)})").alias(name)
-        for name, field in fields.items()
-    )
-    malformed = F.expr(f"IF({dialect.is_well_formed('record', len(names))}, NULL, record) AS {MALFORMED}")
-    return dialect.with_fields(records, "record").select(*values, malformed)
-
-
-def _has_file_over(spark: SparkSession, path: str, size: int) -> bool:
-    if Folder(spark, path).size() <= size:
-        return False
-    return not spark.read.format("binaryFile").load(path).where(f"length > {size}").isEmpty()
+    fields = (f"get(fields, {position})" for position in range(len(names)))
+    values = (f"IF({field} IN ('', '{NULL_WORD}'), NULL, {dialect.unquoted(field)})" for field in fields)
+    malformed = f"IF({dialect.is_well_formed('record', len(names))}, NULL, record)"
+    records = read_records(spark, path, DELIMITER.join(header.names), header.line_end)
+    return dialect.with_fields(records, "record").selectExpr(*values, malformed).toDF(*names, MALFORMED)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

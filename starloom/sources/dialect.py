@@ -13,8 +13,9 @@ LINE_END = "\r\n"
 NULL_WORD = "NULL"
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
-# One field, quoted or bare, with the delimiter after it, starting where the previous one ended.
-_FIELD = rf'\G("[^"]*+(?:""[^"]*+)*+"|[^{DELIMITER}"\r\n]*+){DELIMITER}'
+# One field, quoted or bare; and one with the delimiter after it, starting where the previous one ended.
+_VALUE = rf'"[^"]*+(?:""[^"]*+)*+"|[^{DELIMITER}"\r\n]*+'
+_FIELD = rf"\G({_VALUE}){DELIMITER}"
 _ONLY_IN_QUOTES = ('"', r"\r", r"\n")
 
 
@@ -41,6 +42,11 @@ def with_fields(rows: DataFrame, record: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({fields})) AS fields")
 
 
+def keeps_quoting_rule(text: str) -> str:
+    """Whether a text is a sequence of whole fields."""
+    return rf"regexp_like({text}, r'\A(?>{_VALUE})(?:{DELIMITER}(?>{_VALUE}))*+\z')"
+
+
 def is_well_formed(record: str, width: str | int) -> str:
     """Whether the ``fields`` make up the whole record and are as many as its header has."""
     return f"(size(fields) = {width} AND concat_ws('{DELIMITER}', fields) = {record})"

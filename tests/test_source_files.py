@@ -8,7 +8,7 @@ import pytest
 
 from starloom.operators.frames import local_rows
 from starloom.plans.jobs import source_file_ingest, source_overlay_reload
-from starloom.sources import large_files, line_files
+from starloom.sources import line_files
 from starloom.sources.delimited import MALFORMED, read_csv, read_extract, read_header, write_csv, write_extract
 from starloom.sources.layouts import CUSTOMER_TRANSACTIONS, OPTIONAL_FILES, VEHICLE_TEMPERATURES, WAREHOUSE_FILES
 from tests.shop import file_lines
@@ -17,10 +17,10 @@ from tests.support import rows_of, settings, table_of, write_tables
 HARD_TEXTS = list(enumerate(map("".join, itertools.product('a;,"\\\r\n é', repeat=3))))
 
 
-@pytest.fixture(params=[2**30, 0], ids=["one task per file", "files split"])
-def large_file_bytes(request, spark):
-    """Both ways of reading an extract, with blocks so small that many records straddle two."""
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+@pytest.fixture(params=[2**27, 1500], ids=["one block per file", "files split"])
+def block_bytes(request, spark):
+    """Ordinary blocks, and blocks so small that many records straddle two."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(request.param)}):
         yield request.param
 
 
@@ -28,11 +28,11 @@ def test_all_files_of_the_order_system_are_known():
     assert len({file.file_name for file in (*WAREHOUSE_FILES, *OPTIONAL_FILES)}) == 29
 
 
-def test_any_text_survives_an_extract(spark, tmp_path, large_file_bytes):
+def test_any_text_survives_an_extract(spark, tmp_path, block_bytes):
     others = [None, "long;" * 5000, 'many\r\n\r\n"lines"\r\n' * 1000, 'a\0";\0', "a\uffff\u2028\x1a\x85b"]
     rows = [*HARD_TEXTS, *enumerate(others, start=len(HARD_TEXTS))]
     write_extract(local_rows(spark, rows, "id int, note string").repartition(3), str(tmp_path / "notes"))
-    assert rows_of(read_extract(spark, str(tmp_path / "notes"), None, large_file_bytes), "int(id)", "note") == rows
+    assert rows_of(read_extract(spark, str(tmp_path / "notes")), "int(id)", "note") == rows
 
 
 def test_any_text_survives_a_report_export(spark, tmp_path):
@@ -46,29 +46,46 @@ def test_an_extract_without_rows_still_has_its_header(spark, tmp_path):
     assert read_extract(spark, str(tmp_path / "notes")).collect() == []
 
 
-def test_a_byte_order_mark_is_skipped_and_short_or_long_records_are_marked(spark, tmp_path, large_file_bytes):
+def test_a_byte_order_mark_is_skipped_and_short_or_long_records_are_marked(spark, tmp_path, block_bytes):
     (tmp_path / "notes.csv").write_text('Note;ID\n"x\n";1\ny\n\nz;3;4\nNULL;5\n', encoding="utf-8-sig")
-    records = read_extract(spark, str(tmp_path / "notes.csv"), None, large_file_bytes)
+    records = read_extract(spark, str(tmp_path / "notes.csv"))
     assert rows_of(records, "Note", "ID", f"{MALFORMED} IS NULL") == [
         (None, "5", True), ("x\n", "1", True), ("y", None, False), ("z", "3", False),
     ]
 
 
-def test_a_large_file_is_spread_over_many_tasks(spark, tmp_path, large_file_bytes):
+def test_a_large_file_is_spread_over_many_tasks(spark, tmp_path, block_bytes):
     (tmp_path / "notes.csv").write_text("ID;Note\n" + '1;"a;b"\n' * 2000)
-    records = read_extract(spark, str(tmp_path / "notes.csv"), None, large_file_bytes)
+    records = read_extract(spark, str(tmp_path / "notes.csv"))
     rows = rows_of(records, "spark_partition_id()", "Note")
     assert [note for _, note in rows] == ["a;b"] * 2000
-    assert (len(set(rows)) > 1) == (large_file_bytes == 0)
-
-
-@pytest.mark.parametrize("second_file", ['ID;Note\n1;5" nail\n', 'ID;Note\n1;5"\n2;x\n3;7"\n', "Note;ID\nx;1\n"])
-def test_stray_quotes_or_another_header_in_a_large_file_are_refused(spark, tmp_path, monkeypatch, second_file):
-    monkeypatch.setattr(large_files, "MAX_LINES_PER_RECORD", 2)
+    assert (len(set(rows)) > 1) == (block_bytes == 1500)
+
+
+@pytest.mark.parametrize(
+    ("records", "good", "malformed"),
+    [
+        ('1;"open\n2;b\n3;c\n', [("2", "b"), ("3", "c")], 1),
+        ('1;5" nail\n', [], 1),
+        ('1;5"\n2;b\n3;7"\n4;d\n', [("2", "b"), ("4", "d")], 2),
+        ('1;"NULL"\n2;NULL\n3;""\n', [("1", "NULL"), ("2", None), ("3", "")], 0),
+        ('1;"open\n2;"b"\n3;"c\n""\nd"\n', [("2", "b"), ("3", 'c\n"\nd')], 1),
+        ('1;"open\n' + "2;b\n" * 999, [("2", "b")] * 999, 1),
+    ],
+    ids=["unclosed", "stray", "two strays", "quoted null word", "unclosed before quoted", "unclosed before many"],
+)
+def test_a_bad_quote_spoils_only_its_own_record(spark, tmp_path, block_bytes, records, good, malformed):
+    (tmp_path / "notes.csv").write_text(f"ID;Note\n{records}")
+    rows = rows_of(read_extract(spark, str(tmp_path / "notes.csv")))
+    assert [row[:2] for row in rows if row[2] is None] == good
+    assert len(rows) == len(good) + malformed
+
+
+def test_a_file_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "first.csv").write_text("ID;Note\n1;x\n")
-    (tmp_path / "second.csv").write_text(second_file)
-    with pytest.raises(ValueError, match="second.csv"):
-        large_files.read_records(spark, str(tmp_path), "ID;Note", "\n")
+    (tmp_path / "second.csv").write_text("Note;ID\nx;1\n")
+    with pytest.raises(ValueError, match="another header"):
+        read_extract(spark, str(tmp_path))
 
 
 def test_only_well_formed_lines_become_rows(spark):
