@@ -31,7 +31,7 @@ def load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     """Run an initial or an incremental load."""
     delivery = None
     if options.files:
-        delivery = FileDelivery(warehouse.spark, *options.files)
+        delivery = FileDelivery(warehouse.spark, *options.files, complete=options.complete)
     elif options.tables:
         delivery = TableDelivery(warehouse.spark, options.tables)
     run = WarehouseLoad(
@@ -41,6 +41,7 @@ def load(warehouse: Warehouse, options: argparse.Namespace) -> None:
         options.effective_date,
         skip_ingest=options.skip_ingest,
         enforce_gate=options.gate == "enforce",
+        infer_customers=options.infer_customers,
         today=options.today,
     ).execute()
     log.info("run %s succeeded; its reports and records are in %s", run.run_id, warehouse.evidence_folder(run))
@@ -53,9 +54,10 @@ def rehearse(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 
 def refresh(warehouse: Warehouse, options: argparse.Namespace) -> None:
-    """Check the waiting batches of invoice-line changes and merge the acceptable ones into the sales fact."""
+    """Check the waiting batches of invoice-line changes and merge the acceptable ones into the facts."""
     changes = warehouse.spark.read.parquet(options.changes)
-    batches = hourly.refresh(warehouse, stage_transactions(warehouse), changes, options.max_batches)
+    sources = stage_transactions(warehouse)
+    batches = hourly.refresh(warehouse, sources, changes, options.max_batches, options.batches_per_merge)
     outcomes = hourly.recorded_outcomes(warehouse).where(among("batch_id", batches))
     outcomes.orderBy("batch_id").show(options.rows, truncate=False)
 
@@ -116,6 +118,8 @@ def _parser() -> argparse.ArgumentParser:
         "--gate", choices=("enforce", "record"), default="enforce",
         help="whether failed critical checks stop the load or are only recorded (default: %(default)s)",
     )
+    arguments.add_argument("--complete", action="store_true", help="refuse a delivery that lacks any of the 29 files")
+    arguments.add_argument("--infer-customers", action="store_true", help="add placeholders for early invoices")
     arguments.add_argument("--today", type=day, help="the last plausible order or invoice date")
 
     arguments = add(rehearse)
@@ -125,6 +129,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = add(refresh)
     arguments.add_argument("changes", help="the change feed, stored as Parquet")
     arguments.add_argument("--max-batches", type=int, help="leave any further batches to the next run")
+    arguments.add_argument("--batches-per-merge", type=int, default=1, help="more than one catches up faster")
 
     arguments = add(backfill)
     arguments.add_argument("first_day", type=day)
@@ -148,7 +153,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         options.command(Warehouse(build_session(), options.warehouse), options)
-    except (LoadError, ValueError, FileNotFoundError) as error:
+    except (LoadError, sale_fact.MergeError, ValueError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -7,22 +7,18 @@ brought it. Type ``D`` deletes the line; any other type carries the whole new li
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
 from starloom.operators.frames import aggregate, among, local_rows, named
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import exact_median
-from starloom.sources.schema import CHANGES
+from starloom.sources.schema import CHANGES, IS_DELETE, LINE
 from starloom.storage.table import StoredTable
 from starloom.warehouse.catalog import Warehouse
 
-LINE = "invoice_line_id"
 RECENCY = "struct(modified_when, change_id)"
-IS_DELETE = "change_type = 'D'"
 CHANGE_HEAD = (LINE, "change_id", "modified_when", "change_type")
 LATE_AFTER_SECONDS = 2 * 60 * 60
 LATENCY_SECONDS = "CAST(landed_at - modified_when AS DECIMAL(20, 6))"
@@ -85,20 +81,20 @@ def net_effect(changes: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def advance_high_water_mark(marks: StoredTable, changes: DataFrame) -> None:
-    """Append a row for each batch that ``marks`` has not seen, and store the mark that the next run starts from.
+    """Bring ``marks`` up to one row per batch of all the clean ``changes`` so far, and store the final mark.
 
-    A row tells the greatest modified time before and after the batch, and how many of its clean ``changes``
-    a load that only takes rows beyond the mark would have missed.
+    A row tells the greatest modified time before and after the batch, and how many of its changes a load that only
+    takes rows beyond the mark would have missed. Rows are worked out from the first batch that is new or has grown,
+    so one that comes out of order is not missed.
     """
-    notes = marks.notes
-    mark = datetime.fromisoformat(notes["mark"]) if notes else None
-    if notes:
-        changes = changes.where(f"batch_id > {notes['last_batch']}")
-    steps = []
-    for batch, newest in sorted(aggregate(changes, "batch_id", newest="max(modified_when)").collect()):
+    rows = marks.read().collect() if marks.exists() else []
+    recorded = {row.batch_id: row.new_changes + row.late_changes for row in rows}
+    batches = aggregate(changes, "batch_id", size="count(*)", newest="max(modified_when)").collect()
+    steps, mark = [], None
+    for batch, size, newest in sorted(batches):
         before, mark = mark, max(mark or newest, newest)
-        steps.append((batch, before, mark))
-        notes = {"mark": mark.isoformat(), "last_batch": batch}
+        if steps or recorded.get(batch) != size:
+            steps.append((batch, before, mark))
     per_batch = local_rows(marks.spark, steps, "batch_id bigint, mark_before timestamp_ntz, mark_after timestamp_ntz")
     counted = aggregate(
         lookup(changes, per_batch, "batch_id", "inner"),
@@ -106,7 +102,9 @@ def advance_high_water_mark(marks: StoredTable, changes: DataFrame) -> None:
         new_changes="count_if(mark_before IS NULL OR modified_when > mark_before)",
         late_changes="count_if(modified_when <= mark_before)",
     )
-    marks.append(counted, **notes)
+    if marks.exists():
+        counted = counted.unionByName(marks.read().join(per_batch, "batch_id", "left_anti"))
+    marks.replace(counted, mark=mark and mark.isoformat())
 
 
 def freshness(changes: DataFrame) -> DataFrame:
@@ -131,7 +129,7 @@ def freshness(changes: DataFrame) -> DataFrame:
 def hourly_activity(changes: DataFrame) -> DataFrame:
     """Per hour of modification, the upserts and deletes that landed in time and the changes that did not.
 
-    ``changes`` are clean, and may be a stream. Lateness is judged from a change's own two times.
+    ``changes`` are clean. Lateness is judged from a change's own two times.
     """
     late = f"{LATENCY_SECONDS} > {LATE_AFTER_SECONDS}"
     upsert = f"NOT {late} AND NOT {IS_DELETE}"
@@ -141,5 +139,5 @@ def hourly_activity(changes: DataFrame) -> DataFrame:
         late_changes=f"count_if({late})",
         upserted_amount=total(f"IF({upsert}, extended_price, NULL)"),
     )
-    per_hour = changes.groupBy(F.window("modified_when", "1 hour")).agg(*map(F.expr, named(**figures)))
-    return per_hour.selectExpr("window.start AS hour_start", *figures)
+    hour_start = "CAST(date(modified_when) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour(modified_when)) AS hour_start"
+    return aggregate(changes.selectExpr("*", hour_start), "hour_start", **figures)

@@ -1,26 +1,18 @@
-"""The hourly refresh: land a batch of changes, hold it if it is too faulty, merge it otherwise, record the outcome.
-
-A load rebuilds the sales fact from its sources, which drops the merged changes. The refresh notices that and
-merges the accepted batches again from the landing table before it goes on.
-"""
+"""The hourly refresh: land changes, hold a batch that is too faulty, merge any other, record the outcome."""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from decimal import Decimal
+from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from starloom.incremental import feed
-from starloom.incremental.feed import CHANGE_HEAD, IS_DELETE, LINE, RECENCY
-from starloom.incremental.sale_fact import deciding_changes, merge_changes
-from starloom.operators.frames import aggregate, among, local_rows, named, sums, union_all
-from starloom.operators.joins import lookup
+from starloom.incremental import feed, sale_fact
+from starloom.operators.frames import aggregate, local_rows
 from starloom.quality.batches import batch_quality, record_batch_quality
-from starloom.quality.checks import CRITICAL, Check, evaluate, tally
 from starloom.sources.schema import CHANGES
 from starloom.sources.tables import Sources, typed
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, short_lived_scratch
 from starloom.storage.table import StoredTable
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.records import INCREMENTAL_LOAD, Run
@@ -36,98 +28,57 @@ def _outcomes(warehouse: Warehouse) -> StoredTable:
 
 
 def recorded_outcomes(warehouse: Warehouse) -> DataFrame:
-    """One row per batch dealt with: held or merged, and the size and value of the fact after it."""
+    """One row per batch, as it was last dealt with: held or merged, and the size and value of the fact after it."""
     outcomes = _outcomes(warehouse)
-    return outcomes.read() if outcomes.exists() else local_rows(warehouse.spark, [], _OUTCOME)
-
-
-def refresh(warehouse: Warehouse, sources: Sources, changes: DataFrame, max_batches: int | None = None) -> list[int]:
-    """Deal with the delivered ``changes`` after the last recorded batch, at most ``max_batches``; return their ids.
-
-    A batch must be delivered whole, and normally one is waiting. After an outage there are many; each is judged
-    by itself, but the accepted ones are merged together, so catching up rewrites a month once. The outcomes are
-    stored as a plan before the fact changes, and a run that finds an unfinished plan completes that first.
+    version = warehouse.released_version(outcomes)
+    recorded = outcomes.read(version) if version else local_rows(warehouse.spark, [], _OUTCOME)
+    last = aggregate(recorded, "batch_id", last=f"max_by(struct({', '.join(recorded.columns)}), changes)")
+    return last.select("last.*")
+
+
+def refresh(
+    warehouse: Warehouse,
+    sources: Sources,
+    changes: DataFrame,
+    max_batches: int | None = None,
+    batches_per_merge: int = 1,
+) -> list[int]:
+    """Land the delivered ``changes``, deal with at most ``max_batches`` of their batches in order, and return those.
+
+    A batch is waiting if it has a change that no outcome covers, so one that comes out of order is not missed, and
+    one that gains a straggler is judged again as a whole. What was merged of it before stays merged. Each merge is
+    released together with its outcomes, so a run that stops loses nothing and repeats nothing.
+
+    To catch up after an outage, raise ``batches_per_merge``. Batches are still judged one by one, but the fact is
+    only stored, and so only measured, after the last of each merge; the others have no totals.
     """
-    outcomes, plan = _outcomes(warehouse), warehouse.staging("planned_batch_outcomes")
-    run = Run(INCREMENTAL_LOAD)
-    _merge_again_after_rebuild(warehouse, sources)
-    last_batch = outcomes.notes.get("last_batch")
-    if not plan.exists() or plan.notes["batches"][-1] == last_batch:
-        waiting = changes if last_batch is None else changes.where(f"batch_id > {last_batch}")
-        batches = feed.batch_ids(waiting)[:max_batches]
-        if not batches:
-            return []
-        feed.land_changes(warehouse, waiting, batches)
-        _plan(warehouse, sources, batches, plan, run)
-    batches, accepted = plan.notes["batches"], plan.notes["accepted"]
-    if accepted:
-        merge_changes(warehouse, sources, _landed(warehouse, accepted))
-        _check_against_plan(warehouse, plan.read().where(f"batch_id = {batches[-1]}"), run)
-    outcomes.append(plan.read(), last_batch=batches[-1])
-    return batches
-
-
-def _merge_again_after_rebuild(warehouse: Warehouse, sources: Sources) -> None:
-    if _outcomes(warehouse).exists() and "last_change_id" not in warehouse.table("fact_sale").read().columns:
-        merged = recorded_outcomes(warehouse).where(f"outcome = '{MERGED}'")
-        changes = feed.landed_changes(warehouse).read().join(merged, "batch_id", "left_semi")
-        merge_changes(warehouse, sources, typed(changes, CHANGES))
-
-
-def _check_against_plan(warehouse: Warehouse, planned: DataFrame, run: Run) -> None:
-    """Record whether the stored fact has the lines and sales of the last planned outcome."""
-    stored = warehouse.table("fact_sale").read().selectExpr(LINE, "total_including_tax")
-    agrees = f"count({LINE}) = sum(fact_rows) AND sum(total_including_tax) <=> sum(sales_including_tax)"
-    check = Check("fact_sale_matches_batch_outcome", "fact_sale", CRITICAL, f"NOT ({agrees})")
-    evaluate(warehouse.records, run, "merge", [tally(union_all([stored, planned]), [check])])
+    delivered = feed.batch_ids(changes)
+    feed.land_changes(warehouse, changes, delivered)
+    landed = aggregate(_landed(warehouse, delivered), "batch_id", changes="count(*)")
+    waiting = feed.batch_ids(landed.join(recorded_outcomes(warehouse), landed.columns, "left_anti"))[:max_batches]
+    if waiting:
+        run = Run(INCREMENTAL_LOAD)
+        quality = materialize(batch_quality(_landed(warehouse, waiting), sources))
+        record_batch_quality(warehouse.records, run, quality)
+        for judged in batched(sorted(quality.collect()), batches_per_merge):
+            with short_lived_scratch(warehouse.spark):
+                _merge_and_record(warehouse, sources, judged, run)
+    return waiting
 
 
 def _landed(warehouse: Warehouse, batches: Collection[int]) -> DataFrame:
-    return typed(feed.landed_changes(warehouse).read().where(among("batch_id", batches)), CHANGES)
-
-
-def _plan(warehouse: Warehouse, sources: Sources, batches: Sequence[int], plan: StoredTable, run: Run) -> None:
-    """Judge the landed ``batches`` and store what each will do to the fact. One row per batch is collected."""
-    quality = materialize(batch_quality(_landed(warehouse, batches), sources))
-    record_batch_quality(warehouse.records, run, quality)
-    judged = {row.batch_id: row for row in quality.collect()}
-    accepted = [batch for batch in batches if judged[batch].status != "FAIL"]
-    effects = {batch: figures for batch, *figures in _effects(warehouse, _landed(warehouse, accepted)).collect()}
-
-    no_effect = [0, 0, Decimal(0)]
-    planned, totals = [], effects.get(None, no_effect)
-    for batch in batches:
-        totals = [before + moved for before, moved in zip(totals, effects.get(batch, no_effect))]
-        lines, priced_lines, sales = totals
-        outcome = MERGED if batch in accepted else HELD
-        planned.append((batch, outcome, judged[batch].changes, lines, sales if priced_lines else None))
-    plan.replace(local_rows(warehouse.spark, planned, _OUTCOME).coalesce(1), batches=batches, accepted=accepted)
-
-
-def _effects(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """By how much each batch moves the fact's ``lines``, ``priced_lines`` and ``sales``.
-
-    The row without a batch is the fact as it stands. Each changed line goes from its stored state through the
-    states that its changes leave, skipping those that come after a newer one, and each step counts for its batch.
-    A line's changes are compacted to one per batch before the window, so none has more than there are batches.
-    """
-    per_batch = feed.latest_changes(changes.selectExpr(*CHANGE_HEAD, "batch_id", "extended_price"), [LINE, "batch_id"])
-    candidates = deciding_changes(warehouse, per_batch)
-    stored = warehouse.table("fact_sale").read().selectExpr(LINE, "1 AS present", "total_including_tax AS amount")
-    left_by_change = named(
-        recency=RECENCY, present=f"IF({IS_DELETE}, 0, 1)", amount=f"IF({IS_DELETE}, NULL, extended_price)"
-    )
-    states = union_all([
-        lookup(stored, candidates.selectExpr(LINE), LINE, "left_semi"),
-        candidates.selectExpr(LINE, "batch_id", *left_by_change),
-    ])
-    measures = {"lines": "present", "priced_lines": "int(amount IS NOT NULL)", "sales": "coalesce(amount, 0)"}
-    in_order = f"OVER (PARTITION BY {LINE} ORDER BY batch_id NULLS FIRST)"
-    differences = {name: f"{value} - coalesce(lag({value}) {in_order}, 0)" for name, value in measures.items()}
-    moves = (
-        states.selectExpr("*", f"recency <=> max(recency) {in_order} AS decides")
-        .where("decides")
-        .selectExpr("batch_id", *named(**differences))
-        .where("batch_id IS NOT NULL")
-    )
-    return aggregate(union_all([moves, stored.selectExpr(*named(**measures))]), "batch_id", **sums(*measures))
+    return typed(feed.landed_changes(warehouse).read_partitions(batches), CHANGES)
+
+
+def _merge_and_record(warehouse: Warehouse, sources: Sources, judged: Sequence[Row], run: Run) -> None:
+    accepted = [batch.batch_id for batch in judged if batch.status != "FAIL"]
+    with warehouse.updating(*sale_fact.merged_tables(warehouse), _outcomes(warehouse)):
+        if accepted:
+            sale_fact.draft_changes(warehouse, sources, _landed(warehouse, accepted), run)
+        stored = warehouse.table("fact_sale").totals()
+        totals = {judged[-1].batch_id: (int(stored["rows"]), stored["sales"] if stored["priced_rows"] else None)}
+        outcomes = [
+            (batch, MERGED if batch in accepted else HELD, changes, *totals.get(batch, (None, None)))
+            for batch, changes, *_ in judged
+        ]
+        _outcomes(warehouse).append(local_rows(warehouse.spark, outcomes, _OUTCOME).coalesce(1))

@@ -3,34 +3,40 @@
 from __future__ import annotations
 
 import math
+from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.incremental import feed, hourly, monthly_summary, placeholders, sale_fact
+from starloom.functions.calendar import UNKNOWN_KEY, literal
+from starloom.incremental import feed, hourly, monthly_summary, order_fact, placeholders, sale_fact
 from starloom.operators.frames import among
-from starloom.operators.joins import named_by
 from starloom.session import side_by_side
 from starloom.sources.schema import CHANGES
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import materialize
 from starloom.warehouse import customers
 from starloom.warehouse.build import build_star
-from starloom.warehouse.catalog import DIMENSIONS, Warehouse
+from starloom.warehouse.catalog import DIMENSIONS, FACTS, Warehouse
 from starloom.warehouse.records import Run
 
 
-def _ensure_sales_fact(warehouse: Warehouse, sources: Sources) -> Sources:
-    """Build the dimensions and the sales fact unless the warehouse has it, and return the sources to go on with."""
-    if warehouse.table("fact_sale").exists():
-        return sources
-    return build_star(warehouse, sources, Run(), [*DIMENSIONS, "fact_sale"], reused=["invoices", "sales_orders"])
+def _ensure_facts(warehouse: Warehouse, sources: Sources, *names: str) -> Sources:
+    """Build those of the dimensions and the named facts that the warehouse lacks; return the sources to go on with."""
+    missing = [name for name in (*DIMENSIONS, *names) if not warehouse.released_version(warehouse.table(name))]
+    return build_star(warehouse, sources, Run(), missing, reused=["invoices", "sales_orders"]) if missing else sources
+
+
+def _merge_in_increments(warehouse: Warehouse, sources: Sources, increments: int) -> None:
+    batches = feed.batch_ids(sources.raw(CHANGES))
+    for increment in batched(batches, math.ceil(len(batches) / increments) or 1):
+        sale_fact.merge_changes(warehouse, sources, sources.typed(CHANGES).where(among("batch_id", increment)))
 
 
 def change_feed_net_effect(spark: SparkSession, source_dir: str) -> DataFrame:
     """The feed compacted to one insert, update or delete per invoice line, with its effect on quantity and sales."""
     sources = Sources.in_folder(spark, source_dir)
-    changed_lines = named_by(sources.clean("invoice_lines"), sources.raw(CHANGES), feed.LINE)
-    return feed.net_effect(sources.clean(CHANGES), changed_lines)
+    return feed.net_effect(sources.clean(CHANGES), sources.named_by("invoice_lines", sources.raw(CHANGES)))
 
 
 def change_feed_high_water_mark(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -50,47 +56,61 @@ def fact_sale_merge_changes(
 ) -> DataFrame:
     """Upsert the feed's new, changed and deleted lines into the stored sales fact, in so many runs of batches."""
     warehouse = Warehouse(spark, warehouse_dir)
-    sources = _ensure_sales_fact(warehouse, Sources.in_folder(spark, source_dir))
-    batches = feed.batch_ids(sources.raw(CHANGES))
-    size = math.ceil(len(batches) / increments) or 1
-    for start in range(0, len(batches), size):
-        increment = sources.typed(CHANGES).where(among("batch_id", batches[start : start + size]))
-        sale_fact.merge_changes(warehouse, sources, increment)
+    sources = _ensure_facts(warehouse, Sources.in_folder(spark, source_dir), "fact_sale")
+    _merge_in_increments(warehouse, sources, increments)
     return sale_fact.merged_fact(warehouse)
 
 
+def fact_order_billing_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, increments: int = 2
+) -> DataFrame:
+    """Merge the feed into both facts, and show each order line's invoiced quantity and date and whether they moved."""
+    warehouse = Warehouse(spark, warehouse_dir)
+    sources = _ensure_facts(warehouse, Sources.in_folder(spark, source_dir), *FACTS)
+    before = warehouse.released_version(warehouse.table("fact_order"))
+    _merge_in_increments(warehouse, sources, increments)
+    return order_fact.billing_since(warehouse, before)
+
+
 def hourly_warehouse_refresh(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches_per_run: int | None = None
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, batches_per_merge: int = 1
 ) -> DataFrame:
-    """Run the hourly refresh until no batch is waiting; return each batch's outcome and the fact's totals after it."""
+    """Deal with the waiting batches one by one; return each batch's outcome and the fact's totals after it."""
     warehouse = Warehouse(spark, warehouse_dir)
-    sources = _ensure_sales_fact(warehouse, Sources.in_folder(spark, source_dir))
-    while hourly.refresh(warehouse, sources, sources.raw(CHANGES), batches_per_run):
-        continue
+    sources = _ensure_facts(warehouse, Sources.in_folder(spark, source_dir), "fact_sale")
+    hourly.refresh(warehouse, sources, sources.raw(CHANGES), batches_per_merge=batches_per_merge)
     return hourly.recorded_outcomes(warehouse)
 
 
 def monthly_sales_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store sales per month, apply the feed to just the months that it touches, and show each before and after."""
-    sources = Sources.in_folder(spark, source_dir)
-    summary = monthly_summary.summary_table(Warehouse(spark, warehouse_dir))
-    months = materialize(monthly_summary.invoice_months(sources.clean("invoices")))
-    lines = materialize(monthly_summary.dated_lines(sources.clean("invoice_lines"), months))
-    summary.replace(monthly_summary.summarize(lines))
-    refreshed = monthly_summary.refresh_summary(summary, lines, sources.typed(CHANGES), months)
-    return monthly_summary.before_and_after(summary, refreshed)
+    """Apply the feed to just the months of the stored summary that it touches, and show each before and after."""
+    warehouse, sources = Warehouse(spark, warehouse_dir), Sources.in_folder(spark, source_dir)
+    refreshed = monthly_summary.refresh_summary(warehouse, sources, sources.typed(CHANGES))
+    return monthly_summary.before_and_after(monthly_summary.summary_table(warehouse), refreshed)
 
 
 def inferred_customer_members(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store the customer history with placeholders for invoices that came first, completed where the customer did."""
-    sources, run = Sources.in_folder(spark, source_dir), Run()
-    dimension = Warehouse(spark, warehouse_dir).table("dim_customer")
+    """Add placeholders for invoices that came before their customer, then merge the extracts that complete them.
+
+    A stored history is kept, and stored sales to an unknown customer are keyed anew.
+    """
+    warehouse, sources, run = Warehouse(spark, warehouse_dir), Sources.in_folder(spark, source_dir), Run()
+    dimension = warehouse.table("dim_customer")
     staged, invoices = side_by_side(
         spark,
         lambda: materialize(customers.stage_customers(sources)),
         lambda: materialize(sources.clean("invoices").selectExpr("customer_id", "invoice_date")),
     )
-    customers.load_customers(dimension, staged, sources.first_extract_date, run, start_over=True)
-    placeholders.add_placeholders(dimension, invoices, run)
-    placeholders.complete_placeholders(dimension, staged)
-    return placeholders.placeholder_use(dimension.read(), invoices)
+
+    def merge(days: list[date]) -> None:
+        extracts = staged.where(f"effective_date IN ({', '.join(map(literal, days or [None]))})")
+        customers.load_customers(dimension, extracts, days, run)
+
+    with warehouse.updating(dimension):
+        if not dimension.exists():
+            merge(sources.extract_dates[:1])
+        placeholders.add_placeholders(dimension, invoices, run)
+        merge([day for day in sources.extract_dates if day.isoformat() > (dimension.notes.get("last_extract") or "")])
+    if warehouse.released_version(warehouse.table("fact_sale")):
+        sale_fact.rekey(warehouse, sources, f"{UNKNOWN_KEY} IN (customer_key, bill_to_customer_key)")
+    return placeholders.placeholder_use(dimension.read(), invoices, staged)

@@ -1,4 +1,7 @@
-"""A stored summary of sales per month that is recomputed only for the months that changes touch."""
+"""A stored summary of sales per month that is recomputed only for the months that changes touch.
+
+The lines behind it are kept by month too, each with the change that last decided it. Deleted lines stay as markers.
+"""
 
 from __future__ import annotations
 
@@ -8,15 +11,18 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.calendar import UNKNOWN_KEY, date_key, month_label, month_of_key
 from starloom.functions.measures import total
-from starloom.incremental.feed import CHANGE_HEAD, IS_DELETE, LINE, latest_changes
-from starloom.operators.frames import aggregate, among, named
+from starloom.incremental.feed import CHANGE_HEAD, RECENCY, latest_changes
+from starloom.operators.frames import aggregate, among, named, union_all
 from starloom.operators.joins import lookup, named_by
+from starloom.sources.schema import IS_DELETE, LINE
+from starloom.sources.tables import Sources
 from starloom.storage.scratch import materialize
 from starloom.storage.table import StoredTable
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.facts import INVOICE_MONTH
 
 _SUMMARIZED = ("invoice_id", "extended_price", "tax_amount")
+_IS_THERE = f"({IS_DELETE}) IS NOT TRUE"
 
 
 def summary_table(warehouse: Warehouse) -> StoredTable:
@@ -24,40 +30,27 @@ def summary_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("monthly_sales", partition_by=INVOICE_MONTH)
 
 
-def invoice_months(invoices: DataFrame) -> DataFrame:
-    """The month of each clean invoice."""
-    return invoices.selectExpr("invoice_id", f"{month_of_key(date_key('invoice_date'))} AS {INVOICE_MONTH}")
-
-
-def dated_lines(lines: DataFrame, months: DataFrame) -> DataFrame:
-    """Clean lines reduced to what the summary needs, with their month from :func:`invoice_months`."""
-    return lookup(lines.selectExpr(LINE, *_SUMMARIZED), months, "invoice_id").fillna(UNKNOWN_KEY, INVOICE_MONTH)
-
-
-def summarize(lines: DataFrame) -> DataFrame:
-    """The lines, invoices and net sales of each month of dated ``lines``."""
-    return aggregate(
-        lines,
-        INVOICE_MONTH,
-        lines="count(*)",
-        invoices="count(DISTINCT invoice_id)",
-        sales=total("extended_price - tax_amount"),
-    )
-
-
-def refresh_summary(summary: StoredTable, lines: DataFrame, changes: DataFrame, months: DataFrame) -> list[int]:
-    """Bring the summary of the dated ``lines`` up to date with typed ``changes``, and return the rewritten months.
+def refresh_summary(warehouse: Warehouse, sources: Sources, changes: DataFrame) -> list[int]:
+    """Apply the typed ``changes`` that are new to the summary, building it first if need be; return the months redone.
 
     Distinct invoices cannot be adjusted by differences, so a touched month is summarized afresh. A line
     that moves touches both the month that it leaves and the one that it joins.
     """
-    latest = materialize(latest_changes(changes.selectExpr(*CHANGE_HEAD, *_SUMMARIZED)))
-    changed_lines = latest.selectExpr(LINE)
-    new_lines = materialize(dated_lines(latest.where(f"NOT {IS_DELETE}"), named_by(months, latest, "invoice_id")))
-    old_and_new = lookup(lines, changed_lines, LINE, "left_semi").unionByName(new_lines)
-    touched = [month for (month,) in old_and_new.selectExpr(INVOICE_MONTH).distinct().collect()]
-    unchanged = lookup(lines.where(among(INVOICE_MONTH, touched)), changed_lines, LINE, "left_anti")
-    summary.replace_partitions(summarize(unchanged.unionByName(new_lines)), touched)
+    summary, lines = summary_table(warehouse), warehouse.staging("monthly_sales_lines", INVOICE_MONTH)
+    latest = materialize(latest_changes(changes.selectExpr(*CHANGE_HEAD, *_SUMMARIZED)).drop("changes"))
+    with warehouse.updating(summary, lines):
+        if not summary.exists():
+            unchanged = union_all([latest.limit(0), sources.clean("invoice_lines").select(LINE, *_SUMMARIZED)])
+            lines.replace(_dated(unchanged, sources.clean("invoices")))
+            summary.replace(_summarize(lines.read()))
+        stored = materialize(lines.find(latest))
+        applied = stored.selectExpr(LINE, f"{RECENCY} AS applied")
+        newer = lookup(latest, applied, LINE, "left_anti", where=f"applied >= {RECENCY}")
+        new_lines = materialize(_dated(newer, sources.named_by("invoices", latest)))
+        old_and_new = union_all([named_by(stored, new_lines, LINE), new_lines]).where(_IS_THERE)
+        touched = [month for (month,) in old_and_new.select(INVOICE_MONTH).distinct().collect()]
+        lines.upsert(new_lines, new_lines)
+        summary.replace_partitions(_summarize(lines.read_partitions(touched)), touched)
     return touched
 
 
@@ -74,3 +67,18 @@ def before_and_after(summary: StoredTable, refreshed: Collection[int]) -> DataFr
         is_refreshed=among(INVOICE_MONTH, refreshed),
     )
     return summary.read().join(before, INVOICE_MONTH, "full").selectExpr(*columns)
+
+
+def _dated(lines: DataFrame, invoices: DataFrame) -> DataFrame:
+    months = invoices.selectExpr("invoice_id", f"{month_of_key(date_key('invoice_date'))} AS {INVOICE_MONTH}")
+    return lookup(lines, months, "invoice_id").fillna(UNKNOWN_KEY, INVOICE_MONTH)
+
+
+def _summarize(lines: DataFrame) -> DataFrame:
+    return aggregate(
+        lines.where(_IS_THERE),
+        INVOICE_MONTH,
+        lines="count(*)",
+        invoices="count(DISTINCT invoice_id)",
+        sales=total("extended_price - tax_amount"),
+    )

@@ -1,6 +1,7 @@
-"""Changing the stored sales fact in part: merging changed lines, and re-keying a range of dates.
+"""Changing the stored sales fact in part: merging changed lines, and keying some lines anew.
 
-The fact is divided by invoice month, and only the months that are touched get rewritten.
+The fact is divided by invoice month and sorted by line id, and its manifest knows each file's ids and totals. A
+merge therefore opens only the files whose range holds a changed line, and rewrites only those that have one.
 """
 
 from __future__ import annotations
@@ -8,98 +9,133 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from starloom.functions.calendar import FIRST_DAY, LAST_DAY, UNKNOWN_KEY, month_label
 from starloom.functions.measures import total
-from starloom.incremental.feed import IS_DELETE, LINE, RECENCY, latest_changes
-from starloom.operators.frames import aggregate, among, union_all
-from starloom.operators.joins import lookup, named_by
+from starloom.incremental.feed import RECENCY, latest_changes
+from starloom.incremental.order_fact import draft_billing
+from starloom.operators.frames import aggregate, among
+from starloom.operators.joins import lookup
+from starloom.quality.checks import CRITICAL
 from starloom.session import side_by_side
+from starloom.sources.schema import IS_DELETE, LINE
 from starloom.sources.tables import Sources
-from starloom.storage.scratch import materialize
-from starloom.storage.table import StoredTable
+from starloom.storage.scratch import materialize, measured
+from starloom.storage.table import FILE, StoredTable
 from starloom.warehouse import facts
-from starloom.warehouse.catalog import Warehouse
+from starloom.warehouse.catalog import ACCEPTED_CHANGES, FACTS, SALE_FILE_TOTALS, Warehouse
 from starloom.warehouse.facts import INVOICE_MONTH
+from starloom.warehouse.records import INCREMENTAL_LOAD, Run
 from starloom.warehouse.star import StoredStar
 
+_ADDED_BY_CHANGES = {
+    "rows": f"count_if(NOT {IS_DELETE})",
+    "priced_rows": f"count(IF({IS_DELETE}, NULL, extended_price))",
+    "sales": f"sum(IF({IS_DELETE}, NULL, extended_price))",
+}
 
-def _applied(warehouse: Warehouse) -> StoredTable:
-    """The changes that have decided a line, deletes too, which is how a deleted line stays deleted."""
-    return warehouse.staging("applied_line_changes")
 
+class MergeError(RuntimeError):
+    """The fact that a merge wrote does not add up. It was not released."""
 
-def deciding_changes(warehouse: Warehouse, latest: DataFrame) -> DataFrame:
-    """Those of the ``latest`` changes for whose line no newer one has been applied, written out for reuse."""
-    latest, applied = materialize(latest), _applied(warehouse)
-    if not applied.exists():
-        return latest
-    newest = aggregate(named_by(applied.read(), latest, LINE), LINE, applied=f"max({RECENCY})")
-    return materialize(lookup(latest, newest, LINE, "left_anti", where=f"applied > {RECENCY}"))
 
-
-def _headers_of(lines: DataFrame, sources: Sources) -> Sources:
-    """The sources with only the invoices and orders that ``lines`` lead to."""
-    invoices = materialize(named_by(facts.fact_input(sources, "invoices"), lines, "invoice_id"))
-    orders = named_by(sources.clean("sales_orders"), invoices, "order_id")
-    return sources.with_staged(invoices=invoices, sales_orders=orders)
+def merged_tables(warehouse: Warehouse) -> list[StoredTable]:
+    """The tables that a merge changes together: each line's deciding change, deletes too, and the facts."""
+    return [warehouse.staging(ACCEPTED_CHANGES), *map(warehouse.table, FACTS)]
 
 
 def merge_changes(warehouse: Warehouse, sources: Sources, changes: DataFrame) -> None:
-    """Apply typed ``changes``, in any order or grouping and with any repeats, to the stored fact.
+    """Apply typed ``changes``, in any order or grouping and with any repeats, to the stored facts.
 
-    A change is noted as applied before the fact is rewritten, and only a strictly newer one blocks it.
-    So after a stop between the two, the same call finishes the work.
+    The deciding changes are kept, so that a deleted line stays deleted and a load builds them into its facts.
     """
+    with warehouse.updating(*merged_tables(warehouse)):
+        draft_changes(warehouse, sources, changes, Run(INCREMENTAL_LOAD))
+
+
+def draft_changes(warehouse: Warehouse, sources: Sources, changes: DataFrame, run: Run) -> None:
+    """The work of :func:`merge_changes`, for a caller that is updating the :func:`merged_tables` itself."""
+    accepted = warehouse.staging(ACCEPTED_CHANGES)
+    deciding = latest_changes(changes).drop("changes")
+    if accepted.exists():
+        known = accepted.find(changes).selectExpr(LINE, f"{RECENCY} AS applied")
+        deciding = lookup(deciding, known, LINE, "left_anti", where=f"applied >= {RECENCY}")
+    deciding, added = measured(deciding, changes="count(*)", **_ADDED_BY_CHANGES)
+    if accepted.exists() and not added["changes"]:
+        return
+    steps = [
+        lambda: accepted.upsert(deciding, deciding),
+        lambda: _draft_sales(warehouse, sources, deciding, added, run),
+    ]
+    if warehouse.table("fact_order").exists():
+        steps.append(lambda: draft_billing(warehouse, sources, deciding))
+    side_by_side(warehouse.spark, *steps)
+
+
+def _draft_sales(warehouse: Warehouse, sources: Sources, deciding: DataFrame, added: dict, run: Run) -> None:
+    """Rewrite the files with changed lines, and check that the fact's totals moved by just what the changes say."""
     fact = warehouse.table("fact_sale")
-    deciding = deciding_changes(warehouse, latest_changes(changes))
-    changed_lines = deciding.selectExpr(LINE)
-
-    def note_as_applied() -> None:
-        _applied(warehouse).append(deciding.selectExpr(LINE, "modified_when", "change_id"))
 
     def new_rows() -> DataFrame:
         upserts = deciding.where(f"NOT {IS_DELETE}").withColumnRenamed("change_id", "last_change_id")
         narrowed = _headers_of(upserts, sources).with_staged(invoice_lines=upserts)
-        columns = [*facts.SALE_COLUMNS, "last_change_id"]
-        return facts.with_invoice_month(facts.sale_fact(narrowed, StoredStar(warehouse).dimension, columns))
+        rows = facts.sale_fact(narrowed, StoredStar(warehouse).dimension, facts.CHANGED_SALE_COLUMNS)
+        return facts.with_invoice_month(rows)
 
-    def months_of_old_rows() -> list[int]:
+    def old_rows_per_file() -> list[Row]:
         if not fact.exists():
             return []
-        old_rows = lookup(fact.read(), changed_lines, LINE, "left_semi")
-        return [month for (month,) in old_rows.selectExpr(INVOICE_MONTH).distinct().collect()]
+        return aggregate(fact.find(deciding), FILE, rows="count(*)", **SALE_FILE_TOTALS).collect()
+
+    rows, removed = side_by_side(warehouse.spark, new_rows, old_rows_per_file)
+    expected = {
+        name: before + (added[name] or 0) - sum(file[name] or 0 for file in removed)
+        for name, before in fact.totals().items()
+    }
+    fact.upsert(rows, deciding, [file[FILE] for file in removed])
+    differing = [name for name, stored in fact.totals().items() if stored != expected[name]]
+    check = dict(stage="merge", check_name="fact_sale_matches_batch_outcome", table_name="fact_sale", severity=CRITICAL)
+    result = dict(status="FAIL" if differing else "PASS", failed_rows=len(differing))
+    warehouse.records.note("dq_results", run, [check | result])
+    if differing:
+        raise MergeError(f"the merged sales fact does not have the expected {', '.join(differing)}")
 
-    _, rows, months = side_by_side(warehouse.spark, note_as_applied, new_rows, months_of_old_rows)
-    # A month that only gains lines keeps its files; the new rows are added beside them.
-    if months:
-        untouched = lookup(fact.read().where(among(INVOICE_MONTH, months)), changed_lines, LINE, "left_anti")
-        rows = union_all([rows, untouched])
-    fact.replace_partitions(rows, months)
+
+def _headers_of(lines: DataFrame, sources: Sources) -> Sources:
+    """The sources with only the invoices and orders that ``lines`` lead to."""
+    narrowed = sources.with_staged(invoices=sources.named_by("invoices", lines))
+    invoices = materialize(facts.fact_input(narrowed, "invoices"))
+    return sources.with_staged(invoices=invoices, sales_orders=sources.named_by("sales_orders", invoices))
 
 
 def merged_fact(warehouse: Warehouse) -> DataFrame:
-    """The stored fact with the change that decided each line, null for lines that no change touched."""
-    fact = warehouse.table("fact_sale").read()
+    """The released fact with the change that decided each line, null for lines that no change touched."""
+    fact = StoredStar(warehouse).sales("*")
     last_change = "last_change_id" if "last_change_id" in fact.columns else "bigint(NULL) AS last_change_id"
     return fact.selectExpr(*facts.SALE_COLUMNS, last_change)
 
 
-def backfill(warehouse: Warehouse, sources: Sources, first_day: date, last_day: date) -> list[int]:
-    """Look up anew, in the stored dimensions, what the lines of these invoice dates take from their invoices.
+def rekey(warehouse: Warehouse, sources: Sources, condition: str) -> None:
+    """Look up anew, in the released dimensions, what the lines that meet a condition take from their invoices.
 
-    What comes from the line itself stays, so merged changes are not undone. Returns the rewritten months.
+    What comes from the line itself stays, so merged changes are not undone. Files without such a line stay too.
     """
+    fact = warehouse.table("fact_sale")
+    with warehouse.updating(fact):
+        files = [file for (file,) in fact.read_parts().where(condition).select(FILE).distinct().collect()]
+        stored = fact.read_parts(files).drop(FILE)
+        lines = stored.where(condition).drop(INVOICE_MONTH)
+        headers = facts.invoice_headers(_headers_of(lines, sources), StoredStar(warehouse).dimension)
+        rekeyed = facts.with_unknown_keys(lookup(lines.drop(*facts.FROM_INVOICE), headers, "invoice_id"), lines.columns)
+        fact.replace_parts(stored.where(f"NOT ({condition})").unionByName(facts.with_invoice_month(rekeyed)), files)
+
+
+def backfill(warehouse: Warehouse, sources: Sources, first_day: date, last_day: date) -> list[int]:
+    """Key the lines of these invoice dates anew, and return their months."""
     first, last = (int(f"{day:%Y%m%d}") for day in (max(first_day, FIRST_DAY), min(last_day, LAST_DAY)))
     months = [month for month in range(first // 100, last // 100 + 1) if 1 <= month % 100 <= 12]
-    in_range = f"invoice_date_key BETWEEN {first} AND {last}"
-    fact = warehouse.table("fact_sale")
-    stored = fact.read().where(among(INVOICE_MONTH, months))
-    lines = stored.where(in_range).drop(INVOICE_MONTH)
-    headers = facts.invoice_headers(_headers_of(lines, sources), StoredStar(warehouse).dimension)
-    rekeyed = facts.with_unknown_keys(lookup(lines.drop(*facts.FROM_INVOICE), headers, "invoice_id"), lines.columns)
-    fact.replace_partitions(stored.where(f"NOT {in_range}").unionByName(facts.with_invoice_month(rekeyed)), months)
+    rekey(warehouse, sources, f"{among(INVOICE_MONTH, months)} AND invoice_date_key BETWEEN {first} AND {last}")
     return months
 
 

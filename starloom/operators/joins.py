@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Any value beyond so many of the most frequent has under one in so many rows.
+_MOST_HOT_KEYS = 500
+
 
 def lookup(
     rows: DataFrame,
@@ -43,7 +47,38 @@ def named_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     return table.join(rows.selectExpr(key).distinct(), key, "left_semi")
 
 
-def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str, day: str) -> DataFrame:
+def frequent_keys(rows: DataFrame, key: str) -> dict[int, float]:
+    """The most frequent values of an id column with their shares of the rows, from a sketch that needs no shuffle."""
+    total, top = rows.selectExpr("count(*)", f"approx_top_k({key}, {_MOST_HOT_KEYS})").first()
+    return {value: count / total for value, count in top if value is not None}
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark would broadcast a stored table, going by its size."""
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def salted(
+    rows: DataFrame, table: DataFrame, key: str, shares: Mapping[int, float], row_id: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a :func:`lookup` with the column ``_salt``, and the keys to join on, so that no key fills a task.
+
+    A key with more than a task's share of the ``rows`` is dealt by ``row_id`` into that many pieces, and only its
+    own rows of the ``table`` are repeated for them. Null keys match nothing, so they go to any task. This takes no
+    help from adaptive execution.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = ", ".join(f"{value}L, {ceil(4 * share * tasks)}" for value, share in shares.items() if 2 * share * tasks > 1)
+    pieces = f"coalesce(try_element_at(map({hot}), {key}), 1)" if hot else "1"
+    return (
+        rows.selectExpr("*", f"IF({key} IS NULL, hash({row_id}), pmod(hash({row_id}), {pieces})) AS _salt"),
+        table.selectExpr("*", f"explode(sequence(0, {pieces} - 1)) AS _salt"),
+        [key, "_salt"],
+    )
+
+
+def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str | Sequence[str], day: str) -> DataFrame:
     """Attach to each row the version of its key that was valid on ``day``, both ends included.
 
     ``versions`` has ``effective_start_date`` and ``effective_end_date``, and the versions of a key

@@ -88,13 +88,13 @@ def rank_among_few(measure: str) -> str:
 
 
 def with_rank_in(leaders: DataFrame, population: DataFrame, measure: str, name: str) -> DataFrame:
-    """Add to a top list each row's rank by an exact ``measure`` in the whole ``population``, without a sort."""
-    values = sorted({value for (value,) in leaders.selectExpr(measure).collect()} - {None})
-    measured, *ahead = population.selectExpr(
-        f"count({measure})", *(f"count_if({measure} > {value})" for value in values)
-    ).first()
-    cases = " ".join(f"WHEN {measure} = {value} THEN {count + 1}L" for value, count in zip(values, ahead))
-    return leaders.selectExpr("*", f"CASE WHEN {measure} IS NULL THEN {measured + 1}L {cases} END AS {name}")
+    """Add to a top list of distinct rows each one's rank by ``measure`` in the ``population`` that it was cut from.
+
+    The population is counted against the list as it streams past, so it is neither sorted nor shuffled.
+    """
+    rivals = population.selectExpr(f"{measure} AS _rival")
+    not_behind = rivals.join(F.broadcast(leaders), F.expr(f"_rival >= {measure} OR {measure} IS NULL"))
+    return aggregate(not_behind, leaders.columns, **{name: f"1 + count_if(NOT _rival <=> {measure})"})
 
 
 def exact_median(rows: DataFrame, value: str, name: str, within: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starloom.operators.frames import aggregate
-from starloom.operators.joins import lookup, named_by
+from starloom.operators.joins import lookup
 from starloom.quality.checks import CRITICAL, INFO, WARNING
 from starloom.quality.rules import BAD_FORMULA, BAD_PRICE, BAD_QUANTITY
 from starloom.sources.tables import Sources
@@ -27,7 +27,7 @@ def batch_quality(changes: DataFrame, sources: Sources, tolerated_percent: int =
 
     A batch fails when more than ``tolerated_percent`` of those have a fault, and warns when any has.
     """
-    invoices = named_by(sources.clean("invoices"), changes, "invoice_id")
+    invoices = sources.named_by("invoices", changes)
     for parents, key in ((invoices, "invoice_id"), (sources.clean("stock_items"), "stock_item_id")):
         changes = lookup(changes, parents.selectExpr(key, f"true AS known_{key}"), key)
     counted = {"checked": "true", **_FAULTS, "failed": f"({' OR '.join(_FAULTS.values())})"}

@@ -39,9 +39,9 @@ def export_folder(warehouse: Warehouse, run: Run, report: str) -> str:
     return f"{warehouse.evidence_folder(run)}/reports/{report}"
 
 
-def export_reports(warehouse: Warehouse, run: Run) -> None:
-    """Answer every report from the stored star schema and write it, in its own order, under the run's id."""
-    star = StoredStar(warehouse)
+def export_reports(warehouse: Warehouse, run: Run, *, draft: bool = False) -> None:
+    """Answer every report from the released star, or the ``draft``, and write it in its order under the run's id."""
+    star = StoredStar(warehouse, draft=draft)
     star.share_totals()
 
     def export(report: str) -> None:

@@ -8,15 +8,13 @@ across their keys.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.functions.calendar import UNKNOWN
 from starloom.functions.measures import percent, total
 from starloom.operators.frames import aggregate, named, sums
 from starloom.operators.joins import lookup
-from starloom.operators.numbering import greatest_first, rank_among_few, with_rank, with_rank_in
+from starloom.operators.numbering import dense_numbers, greatest_first, rank_among_few, with_rank_in
 from starloom.reports.common import INVOICES, with_calendar
-from starloom.storage.scratch import materialize
 from starloom.warehouse.catalog import BRIDGE
 from starloom.warehouse.star import ITEM_TOTALS, Star
 
@@ -52,7 +50,7 @@ def top_products(star: Star, limit: int = 20) -> DataFrame:
     """The best-selling products, ranked by sales and by profit among all. Items that look alike are one product."""
     product = ("stock_item_name", "brand", "color_name")
     items = star.item_totals().join(star.dimension("dim_stock_item"), "stock_item_key")
-    products = materialize(aggregate(items, product, **sums(*ITEM_TOTALS)))
+    products = aggregate(items, product, **sums(*ITEM_TOTALS))
     order = greatest_first(_NET, *product)
     leaders = products.orderBy(*order).limit(limit).selectExpr("*", f"{rank_among_few(_NET)} AS sales_rank")
     return with_rank_in(leaders, products, "profit", "profit_rank").orderBy(*order)
@@ -92,9 +90,7 @@ def allocated_to_categories(star: Star) -> DataFrame:
 
 
 def _by_customer(star: Star, *attributes: str) -> DataFrame:
-    invoices = star.invoice_totals("customer_key", _NET, "profit")
-    per_version = aggregate(invoices, "customer_key", invoices=INVOICES, **sums(_NET, "profit"))
-    versions = per_version.join(star.dimension("dim_customer"), "customer_key")
+    versions = star.totals_per("customer_key").join(star.dimension("dim_customer"), "customer_key")
     return aggregate(versions, attributes, **sums("invoices", _NET, "profit"))
 
 
@@ -117,8 +113,8 @@ def by_customer_category(star: Star) -> DataFrame:
 
 
 def _by_place(star: Star, *attributes: str) -> DataFrame:
-    per_city = aggregate(star.invoice_totals("city_key", _NET, "profit"), "city_key", **sums(_NET, "profit"))
-    places = aggregate(per_city.join(star.dimension("dim_city"), "city_key"), attributes, **sums(_NET, "profit"))
+    cities = star.totals_per("city_key").join(star.dimension("dim_city"), "city_key")
+    places = aggregate(cities, attributes, **sums(_NET, "profit"))
     return places.orderBy(*greatest_first(_NET, *attributes))
 
 
@@ -151,7 +147,9 @@ def by_salesperson(star: Star) -> DataFrame:
         "employee_key AS salesperson_key", "person_id", "full_name AS salesperson"
     )
     people = staff.join(ordered.join(invoiced, "salesperson_key", "full"), "salesperson_key").drop("salesperson_key")
-    return with_rank(materialize(people), _GROSS, "sales_rank").orderBy("sales_rank", F.asc_nulls_last("person_id"))
+    placed = dense_numbers(people, "place", greatest_first(_GROSS, "person_id"))
+    ranks = aggregate(placed, _GROSS, sales_rank="min(place)")
+    return lookup(placed, ranks, _GROSS, match_nulls=True).orderBy("place").drop("place")
 
 
 def by_bill_to_customer(star: Star) -> DataFrame:

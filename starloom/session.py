@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -24,14 +23,6 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Streaming state is kept on disk, not in the executors' heaps.
-STREAMING_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -51,23 +42,11 @@ def build_session(app_name: str = "starloom", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def configure(spark: SparkSession, settings: Mapping[str, str] = SKEW_SETTINGS) -> list[str]:
-    """Make those settings that the session's owner has not made, by default for skew handling; return their names."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    return unset
-
-
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like :func:`configure`, for the length of a block. A stream started inside it keeps the settings."""
-    made = configure(spark, settings)
-    try:
-        yield
-    finally:
-        for key in made:
-            spark.conf.unset(key)
+def configure(spark: SparkSession) -> None:
+    """Make those settings for skew handling that the session's owner has not made."""
+    for key, value in SKEW_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]) -> list[R]:

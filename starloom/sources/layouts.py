@@ -9,6 +9,22 @@ from starloom.functions.naming import header_case, snake_case
 from starloom.functions.readings import Reading, day, flag, identifier, integer, measurement, moment, money, text
 from starloom.sources.schema import CUSTOMERS, TABLES
 
+# Columns of the order system's files that the star schema does not use.
+_FURTHER_COLUMNS = {
+    "Application.Countries.csv": ("LatestRecordedPopulation",),
+    "Application.StateProvinces.csv": ("LatestRecordedPopulation",),
+    "Purchasing.Suppliers.csv": (
+        "SupplierCategoryID", "PrimaryContactPersonID", "AlternateContactPersonID", "DeliveryMethodID",
+        "DeliveryCityID", "PostalCityID", "SupplierReference", "PaymentDays", "PhoneNumber", "WebsiteURL",
+        "DeliveryAddressLine", "DeliveryLocationLat", "DeliveryLocationLong",
+    ),
+    "Sales.Customers.csv": (
+        "AlternateContactPersonID", "IsStatementSent", "DeliveryLocationLat", "DeliveryLocationLong",
+    ),
+    "Sales.Invoices.csv": ("ContactPersonID", "AccountsPersonID", "PackedByPersonID"),
+    "Sales.Orders.csv": ("ContactPersonID",),
+}
+
 
 @dataclass(frozen=True)
 class WarehouseFile:
@@ -19,6 +35,11 @@ class WarehouseFile:
     headers: Mapping[str, str]
     code_list: str | None = None
 
+    @property
+    def further_headers(self) -> dict[str, str]:
+        """Like ``headers``, for the columns that are kept if the file has them."""
+        return {snake_case(header): header for header in _FURTHER_COLUMNS.get(self.file_name, ())}
+
 
 @dataclass(frozen=True)
 class FileLayout:

@@ -12,6 +12,10 @@ ID = "BIGINT"
 CUSTOMERS = "customer_extracts"
 CHANGES = "invoice_line_changes"
 
+# What a change is about, and the condition that it removes that line. Any other change carries the whole new line.
+LINE = "invoice_line_id"
+IS_DELETE = "change_type = 'D'"
+
 
 @dataclass(frozen=True)
 class SourceTable:

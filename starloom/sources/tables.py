@@ -10,8 +10,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.calendar import literal
+from starloom.operators.joins import frequent_keys, named_by
 from starloom.session import configure
 from starloom.sources.schema import CUSTOMERS, TABLES
+from starloom.storage.sorted_table import SortedTable
+from starloom.storage.table import FILE, StoredTable
 
 
 def typed(rows: DataFrame, table: str) -> DataFrame:
@@ -35,6 +38,8 @@ class Sources:
         self.spark = spark
         self._read = read
         self._staged = dict(staged or {})
+        self._sorted: dict[str, SortedTable] = {}
+        self._frequent: dict[tuple[str, str], dict[int, float]] = {}
         self._raw: dict[str, DataFrame] = {}
         self._typed: dict[str, DataFrame] = {}
 
@@ -85,8 +90,29 @@ class Sources:
         """The same sources with the named tables already clean."""
         sources = copy(self)
         sources._staged = {**self._staged, **tables}
+        sources._sorted = {name: table for name, table in self._sorted.items() if name not in tables}
+        sources._frequent = {column: keys for column, keys in self._frequent.items() if column[0] not in tables}
         return sources
 
+    def with_stored(self, **tables: StoredTable) -> Sources:
+        """Like :meth:`with_staged`, for clean copies that are stored."""
+        sources = self.with_staged(**{name: table.read() for name, table in tables.items()})
+        sources._sorted |= {name: table for name, table in tables.items() if isinstance(table, SortedTable)}
+        return sources
+
+    def named_by(self, name: str, rows: DataFrame) -> DataFrame:
+        """The clean rows of a table whose key occurs among ``rows``. Of a sorted copy only their files are read."""
+        if name in self._sorted:
+            return self._sorted[name].find(rows).drop(FILE)
+        return named_by(self.clean(name), rows, *TABLES[name].key)
+
+    def frequent_keys(self, name: str, column: str) -> dict[int, float]:
+        """The most frequent values of an id column, with their shares of the table."""
+        if (name, column) not in self._frequent:
+            rows = self._staged[name] if name in self._staged else self.raw(name)
+            self._frequent[name, column] = frequent_keys(rows, column)
+        return self._frequent[name, column]
+
     @cached_property
     def extract_dates(self) -> list[date]:
         """The effective dates of the customer extracts, earliest first; at most one per day."""

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -38,10 +40,6 @@ class Folder:
         matches = self._fs.globStatus(self._child(pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def size(self) -> int:
-        """The bytes of all files at or below this path."""
-        return self._fs.getContentSummary(self._child("")).getLength()
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))
@@ -62,6 +60,31 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
 
+class Journal:
+    """Numbered JSON entries in a folder. Each is written once, so two writers cannot both add the next."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
+        self._last_read: tuple[int, dict[str, Any]] = (0, {})
+
+    @property
+    def length(self) -> int:
+        """The number of the latest entry, or 0."""
+        latest = self._folder.last_name("*.json")
+        return int(latest.removesuffix(".json")) if latest else 0
+
+    def entry(self, number: int) -> dict[str, Any]:
+        """An entry. Number 0 is empty."""
+        last_read = self._last_read
+        if number and last_read[0] != number:
+            last_read = self._last_read = (number, json.loads(self._folder.read_text(f"{number:010}.json")))
+        return last_read[1] if number else {}
+
+    def add(self, number: int, entry: dict[str, Any]) -> None:
+        """Write an entry, or raise ``FileExistsError`` if its number is taken."""
+        self._folder.publish_text(f"{number:010}.json", json.dumps(entry))
+
+
 class TemporaryFolder(Folder):
     """A new, randomly named folder inside ``parent`` that goes away when the application exits, if not before.
 

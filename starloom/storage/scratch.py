@@ -9,7 +9,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.storage.folder import TemporaryFolder
 
@@ -24,12 +25,12 @@ _short_lived: ContextVar[TemporaryFolder | None] = ContextVar("short_lived_scrat
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach. A local session may leave it unset, and gets one until it exits."""
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="starloom-")
+        root = TemporaryFolder(spark, f"file://{tempfile.gettempdir()}").path
         spark.conf.set(SHARED_FOLDER_SETTING, root)
     return root.rstrip("/")
 
@@ -51,6 +52,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None, **options: s
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, computing named SQL aggregates over the rows on the way."""
+    observation = Observation()
+    saved = materialize(rows.observe(observation, *(F.expr(sql).alias(name) for name, sql in measures.items())))
+    return saved, observation.get
+
+
 @contextmanager
 def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
     """Let what is materialized inside the block last only until its end, so that a stream does not pile it up."""

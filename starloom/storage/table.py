@@ -1,15 +1,15 @@
 """Publishing Parquet tables in one step, so that a job that stops halfway leaves nothing half-written.
 
 Spark's own overwrite deletes before it writes, and cannot read the table that it replaces. Here every write goes
-to a new folder, and a small manifest file then says which folders make up the table.
+to a new folder, and a small manifest file then says which folders and files make up the table.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
+from collections import defaultdict
 from collections.abc import Collection
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,17 +17,27 @@ from pyspark.sql.types import StructType
 
 from starloom.operators.frames import local_rows
 from starloom.operators.joins import named_by
-from starloom.storage.folder import Folder
+from starloom.storage.folder import Folder, Journal
 from starloom.storage.scratch import NO_SUCCESS_MARKER
 
+# Paths under a table's data folder, each with what is known about its rows.
+Parts = dict[str, dict[str, Any]]
+
+FILE = "_file"
+
+# What so many writes have left in a partition is merged into one part.
+MERGED_AT_ONCE = 8
+
 _WRITE_ID = "write_id"
+_FILE_OF_ROW = f"concat('{_WRITE_ID}=', substring_index(_metadata.file_path, '/{_WRITE_ID}=', -1)) AS {FILE}"
 
 
 @dataclass(frozen=True)
 class Manifest:
-    """One version of a table. Folders that no wanted version lists may be retired."""
+    """One version of a table, and the parts that it ``added``. Parts that no wanted version lists may be retired."""
 
-    folders: list[str] = field(default_factory=list)
+    parts: Parts = field(default_factory=dict)
+    added: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
     schema: dict[str, Any] | None = None
 
@@ -43,56 +53,72 @@ class StoredTable:
         self.path = path
         self.partition_by = partition_by
         self._data = Folder(spark, f"{path}/data")
-        self._manifests = Folder(spark, f"{path}/manifests")
+        self._manifests = Journal(spark, f"{path}/manifests")
         self._last_read: tuple[int, DataFrame] | None = None
 
     @property
     def version(self) -> int:
         """The number of writes published so far."""
-        latest = self._manifests.last_name("*.json")
-        return int(latest.removesuffix(".json")) if latest else 0
+        return self._manifests.length
 
     @property
     def notes(self) -> dict[str, Any]:
         """The notes of the latest version; none if there is no table yet."""
-        return self.manifest(self.version).notes
+        return self.manifest().notes
 
     def exists(self) -> bool:
-        """Whether a write has been published."""
-        return self.version > 0
+        """Whether there is a table to read."""
+        return self.manifest().schema is not None
 
-    def manifest(self, version: int) -> Manifest:
-        """What makes up a version. Version 0 is the empty table."""
-        return Manifest(**json.loads(self._manifests.read_text(_manifest_name(version)))) if version else Manifest()
+    def manifest(self, version: int | None = None) -> Manifest:
+        """What makes up the latest or a given version. In version 0 there is no table."""
+        return Manifest(**self._manifests.entry(self.version if version is None else version))
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the latest or a given version. Reading it again does not list its files again."""
         version = self.version if version is None else version
         last_read = self._last_read
         if last_read is None or last_read[0] != version:
-            last_read = self._last_read = (version, self._rows_in(self.manifest(version).folders, version))
+            manifest = self.manifest(version)
+            last_read = self._last_read = (version, self._rows_in(manifest.parts, manifest.schema))
         return last_read[1]
 
-    def added_since(self, version: int) -> DataFrame:
-        """The rows that were written after ``version`` and are still there."""
-        latest = self.version
-        return self._rows_in(set(self.manifest(latest).folders) - set(self.manifest(version).folders), latest)
+    def read_parts(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows in some folders or files of the latest version, or in all, each with the path of its ``FILE``."""
+        manifest = self.manifest()
+        return self._rows_in(manifest.parts if parts is None else parts, manifest.schema, with_file=True)
+
+    def read_partitions(self, partitions: Collection[int]) -> DataFrame:
+        """The rows of some partitions, without so much as listing the others."""
+        return self.read_parts(self._parts_of(partitions)).drop(FILE)
+
+    def added_since(self, version: int, until: int | None = None) -> DataFrame:
+        """The rows that were written after ``version``, up to the latest or a given one."""
+        later = range(version + 1, (until or self.version) + 1)
+        return self._rows_in([part for write in later for part in self.manifest(write).added], self.manifest().schema)
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Make ``rows`` the whole table, and ``notes`` its only notes."""
-        self._publish(rows, self.version, [], notes)
+        self._publish(rows, self.version, {}, notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> None:
         """Add ``rows`` and ``notes`` to what is there."""
+        self.compact()
         self.replace_partitions(rows, (), **notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[int], **notes: Any) -> None:
         """Drop these partitions and add ``rows``. The files of all other partitions stay as they are."""
-        version = self.version
+        self.replace_parts(rows, self._parts_of(partitions), **notes)
+
+    def replace_parts(self, rows: DataFrame, parts: Collection[str], **notes: Any) -> None:
+        """Drop these folders or files and add ``rows``. All other files stay as they are."""
+        version, dropped = self.version, set(parts)
         before = self.manifest(version)
-        dropped = {f"{self.partition_by}={value}" for value in partitions}
-        kept = [folder for folder in before.folders if folder.partition("/")[2] not in dropped]
-        self._publish(rows, version, kept, {**before.notes, **notes})
+        kept = dict(before.parts)
+        for folder in {part.rpartition("/")[0] for part in dropped} & kept.keys():
+            known = kept.pop(folder)
+            kept |= {f"{folder}/{name}": known for name in self._data.names(folder)}
+        self._publish(rows, version, {part: kept[part] for part in kept.keys() - dropped}, before.notes | notes)
 
     def append_new(self, rows: DataFrame, key: str, stored_where: str = "true") -> None:
         """Append one row for each ``key`` that the table lacks, which makes a retry harmless.
@@ -106,31 +132,64 @@ class StoredTable:
             new_rows = new_rows.join(known, key, "left_anti").selectExpr(*rows.columns)
         self.append(new_rows)
 
-    def _rows_in(self, folders: Collection[str], version: int) -> DataFrame:
-        stored_schema = self.manifest(version or self.version).schema
+    def compact(self) -> None:
+        """Merge the parts of a partition that have been merged equally often, once enough writes have left such.
+
+        After n appends a partition thus has a few times log n parts, and each row was copied log n times.
+        """
+        while True:
+            version, alike = self.version, defaultdict(list)
+            before = self.manifest(version)
+            for part, known in before.parts.items():
+                alike[known.get("merges", 0), self._partition_of(part)].append(part)
+            due = {group: parts for group, parts in alike.items() if len(_writes_of(parts)) >= MERGED_AT_ONCE}
+            if not due:
+                return
+            least = min(due)[0]
+            small = {part for (merges, _), parts in due.items() if merges == least for part in parts}
+            merged = self._write(self._rows_in(small, before.schema))
+            parts = {part: known for part, known in before.parts.items() if part not in small}
+            parts |= {part: known | {"merges": least + 1} for part, known in merged.items()}
+            self._manifests.add(version + 1, asdict(replace(before, parts=parts, added=[])))
+
+    def restore(self, version: int, **notes: Any) -> None:
+        """Make the rows of a version the latest again, with further ``notes``. No row is written."""
+        earlier = self.manifest(version)
+        self._manifests.add(self.version + 1, asdict(replace(earlier, added=[], notes=earlier.notes | notes)))
+
+    def _partition_of(self, part: str) -> str:
+        return part.split("/")[1] if self.partition_by else ""
+
+    def _parts_of(self, partitions: Collection[int]) -> list[str]:
+        wanted = {f"{self.partition_by}={value}" for value in partitions}
+        return [part for part in self.manifest().parts if wanted and self._partition_of(part) in wanted]
+
+    def _rows_in(self, parts: Collection[str], stored_schema: dict | None, with_file: bool = False) -> DataFrame:
         if stored_schema is None:
             raise FileNotFoundError(f"no table is stored at {self.path}")
         schema = StructType.fromJson(stored_schema)
-        if not folders:
-            return local_rows(self.spark, [], schema)
+        if not parts:
+            return local_rows(self.spark, [], schema.add(FILE, "string") if with_file else schema)
         reader = self.spark.read.schema(StructType(list(schema)).add(_WRITE_ID, "string"))
-        paths = [f"{self._data.path}/{folder}" for folder in sorted(folders)]
-        return reader.option("basePath", self._data.path).parquet(*paths).selectExpr(*schema.names)
+        paths = [f"{self._data.path}/{part}" for part in sorted(parts)]
+        rows = reader.option("basePath", self._data.path).parquet(*paths)
+        return rows.selectExpr(*schema.names, *[_FILE_OF_ROW] * with_file)
+
+    def _publish(self, rows: DataFrame, version: int, kept: Parts, notes: dict[str, Any]) -> None:
+        written = self._write(rows)
+        manifest = Manifest(kept | written, list(written), notes, rows.schema.toNullable().jsonValue())
+        self._manifests.add(version + 1, asdict(manifest))
 
-    def _publish(self, rows: DataFrame, version: int, kept: list[str], notes: dict[str, Any]) -> None:
+    def _write(self, rows: DataFrame) -> Parts:
+        # Rebalancing gathers small partitions into few files and spreads a hot one over many tasks.
+        return self._write_as_dealt(rows.hint("rebalance", self.partition_by) if self.partition_by else rows)
+
+    def _write_as_dealt(self, rows: DataFrame, **options: Any) -> Parts:
         folder = f"{_WRITE_ID}={uuid.uuid4().hex}"
-        target = f"{self._data.path}/{folder}"
-        if self.partition_by:
-            # Rebalancing gathers small partitions into few files and spreads a hot one over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-            writer.options(**NO_SUCCESS_MARKER).parquet(target)
-            written = [f"{folder}/{partition}" for partition in self._data.names(folder)]
-        else:
-            rows.write.options(**NO_SUCCESS_MARKER).parquet(target)
-            written = [folder]
-        manifest = Manifest(kept + written, notes, rows.schema.toNullable().jsonValue())
-        self._manifests.publish_text(_manifest_name(version + 1), json.dumps(asdict(manifest)))
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:010}.json"
+        writer = rows.write.options(**NO_SUCCESS_MARKER, **options)
+        writer.parquet(f"{self._data.path}/{folder}", partitionBy=self.partition_by)
+        return {f"{folder}/{name}": {} for name in self._data.names(folder)} if self.partition_by else {folder: {}}
+
+
+def _writes_of(parts: Collection[str]) -> set[str]:
+    return {part.partition("/")[0] for part in parts}

@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.incremental import feed
 from starloom.incremental.sale_fact import merge_changes
-from starloom.session import STREAMING_SETTINGS, configured
+from starloom.operators.frames import aggregate, sums
 from starloom.sources.schema import CHANGES
 from starloom.sources.tables import Sources, typed
-from starloom.streaming.increments import Trigger, first_deliveries, for_each_increment
+from starloom.streaming.increments import Trigger, for_each_increment
 from starloom.warehouse.catalog import Warehouse
 
 HOURLY_ACTIVITY = "hourly_change_activity"
@@ -24,19 +24,30 @@ def land(changes: DataFrame, warehouse: Warehouse, trigger: Trigger = None) -> S
 
 
 def upsert_sales(changes: DataFrame, warehouse: Warehouse, sources: Sources, trigger: Trigger = None) -> StreamingQuery:
-    """Merge each increment into the sales fact by line id, keyed against the warehouse's stored dimensions."""
-    merge = partial(merge_changes, warehouse, sources)
-    return for_each_increment(typed(changes, CHANGES), warehouse, "upsert_sales", merge, trigger)
+    """Land each increment and merge it into the facts by line id, keyed against the released dimensions."""
+
+    def merge(rows: DataFrame) -> None:
+        feed.land_changes(warehouse, rows)
+        merge_changes(warehouse, sources, typed(rows, CHANGES))
+
+    return for_each_increment(changes, warehouse, "upsert_sales", merge, trigger)
 
 
 def summarize_hours(changes: DataFrame, warehouse: Warehouse, trigger: Trigger = None) -> StreamingQuery:
-    """Keep the table ``HOURLY_ACTIVITY`` at one row per hour of modification.
+    """Keep the table ``HOURLY_ACTIVITY`` at one row per hour in which a landed change was made.
 
-    The hours and the ids of the changes seen are Spark's own streaming state. No hour is ever closed,
-    so that state is kept in RocksDB unless the session names another store.
+    Landing drops the copies, looking only at their own batches. The summary notes up to which version of the landing
+    table it has added changes in, so the stream keeps no state and no hour ever has to be closed.
     """
-    narrow = typed(changes, CHANGES).select("change_id", "modified_when", "landed_at", "change_type", "extended_price")
-    activity = feed.hourly_activity(first_deliveries(narrow, "change_id"))
-    store = warehouse.table(HOURLY_ACTIVITY).replace
-    with configured(changes.sparkSession, STREAMING_SETTINGS):
-        return for_each_increment(activity, warehouse, HOURLY_ACTIVITY, store, trigger, "complete")
+    landed, summary = feed.landed_changes(warehouse), warehouse.table(HOURLY_ACTIVITY)
+
+    def add(rows: DataFrame) -> None:
+        feed.land_changes(warehouse, rows)
+        version = landed.version
+        new_changes = landed.added_since(summary.notes.get("landed_version", 0), until=version)
+        hours = feed.hourly_activity(typed(new_changes, CHANGES))
+        if summary.exists():
+            hours = aggregate(hours.union(summary.read()), "hour_start", **sums(*hours.columns[1:]))
+        summary.replace(hours, landed_version=version)
+
+    return for_each_increment(changes, warehouse, HOURLY_ACTIVITY, add, trigger)

@@ -28,7 +28,7 @@ def land_changes(warehouse: Warehouse, inbox: str, trigger: Trigger = None) -> S
 
 
 def upsert_sales(warehouse: Warehouse, inbox: str, trigger: Trigger = None) -> StreamingQuery:
-    """Merge the invoice-line changes into the sales fact."""
+    """Land the invoice-line changes and merge them into the facts."""
     return changes.upsert_sales(_arrivals(warehouse, inbox, CHANGES), warehouse, stage_transactions(warehouse), trigger)
 
 
@@ -38,7 +38,7 @@ def hourly_activity(warehouse: Warehouse, inbox: str, trigger: Trigger = None) -
 
 
 def customer_history(warehouse: Warehouse, inbox: str, trigger: Trigger = None) -> StreamingQuery:
-    """Keep a history of the customers in the arriving extracts."""
+    """Merge the arriving extracts into the customer dimension."""
     return customers.maintain_history(_arrivals(warehouse, inbox, CUSTOMERS), warehouse, warehouse.sources(), trigger)
 
 

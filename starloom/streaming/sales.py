@@ -95,7 +95,8 @@ def match_invoices(
         new_orders = seen_orders.added_since(done["orders_version"])
         new_invoices = seen_invoices.added_since(done["invoices_version"])
         their_orders = seen_orders.read().where(id_range(new_invoices, "order_id"))
-        waiting_invoices = seen_invoices.read(done["invoices_version"]).where(id_range(new_orders, "order_id"))
+        old_invoices = seen_invoices.read(done["invoices_version"]) if matches.exists() else new_invoices.limit(0)
+        waiting_invoices = old_invoices.where(id_range(new_orders, "order_id"))
         pairs = union_all([
             lookup(new_invoices, their_orders, "order_id", "inner", where=in_time),
             lookup(waiting_invoices, new_orders, "order_id", "inner", where=in_time),

@@ -6,12 +6,14 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from starloom.operators.frames import union_all
 from starloom.session import concurrently, side_by_side
-from starloom.sources.schema import TRANSACTIONS
+from starloom.sources.schema import IS_DELETE, LINE, TRANSACTIONS
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import materialize
+from starloom.storage.table import StoredTable
 from starloom.warehouse import customers, dimensions, facts
-from starloom.warehouse.catalog import BRIDGE, DIMENSIONS, FACTS, STAR_TABLES, Warehouse
+from starloom.warehouse.catalog import ACCEPTED_CHANGES, BRIDGE, DIMENSIONS, FACTS, STAR_TABLES, Warehouse
 from starloom.warehouse.records import Run
 from starloom.warehouse.star import StoredStar
 
@@ -23,13 +25,13 @@ def stage_transactions(warehouse: Warehouse) -> Sources:
     """
     sources = warehouse.sources()
 
-    def stage(name: str) -> DataFrame:
+    def stage(name: str) -> StoredTable:
         table, source_version = warehouse.staging(name), warehouse.source(name).version
         if table.notes.get("source_version") != source_version:
             table.replace(facts.fact_input(sources, name), source_version=source_version)
-        return table.read()
+        return table
 
-    return sources.with_staged(**dict(zip(TRANSACTIONS, concurrently(warehouse.spark, stage, TRANSACTIONS))))
+    return sources.with_stored(**dict(zip(TRANSACTIONS, concurrently(warehouse.spark, stage, TRANSACTIONS))))
 
 
 def clean_once(sources: Sources, tables: Collection[str]) -> Sources:
@@ -38,6 +40,22 @@ def clean_once(sources: Sources, tables: Collection[str]) -> Sources:
     return sources.with_staged(**dict(zip(tables, copies)))
 
 
+def changed_lines(lines: DataFrame, deciding: DataFrame) -> DataFrame:
+    """Clean invoice ``lines`` after the ``deciding`` changes, at most one per line, with their ``last_change_id``."""
+    columns = [column for column in lines.columns if column != "last_change_id"]
+    upserts = deciding.where(f"NOT {IS_DELETE}").selectExpr(*columns, "change_id AS last_change_id")
+    return union_all([lines.join(deciding.select(LINE), LINE, "left_anti"), upserts])
+
+
+def with_accepted_changes(warehouse: Warehouse, sources: Sources) -> Sources:
+    """The sources with the invoice lines as the changes that refreshes and streams have merged left them."""
+    accepted = warehouse.staging(ACCEPTED_CHANGES)
+    if not (version := warehouse.released_version(accepted)):
+        return sources
+    lines = facts.fact_input(sources, "invoice_lines")
+    return sources.with_staged(invoice_lines=changed_lines(lines, accepted.read(version)))
+
+
 def store_dimensions(
     warehouse: Warehouse,
     sources: Sources,
@@ -46,7 +64,7 @@ def store_dimensions(
     *,
     start_over: bool = True,
 ) -> None:
-    """Rebuild the named dimensions side by side, and the bridge once the products are stored.
+    """Draft the named dimensions side by side, and the bridge once the products are stored.
 
     The customer extracts start a new history, or without ``start_over`` are merged into the stored one.
     """
@@ -54,8 +72,10 @@ def store_dimensions(
     def store(name: str) -> None:
         table = warehouse.table(name)
         if name == "dim_customer":
-            staged = customers.stage_customers(sources)
-            customers.load_customers(table, staged, sources.first_extract_date, run, start_over=start_over)
+            staged, dates = side_by_side(
+                warehouse.spark, lambda: customers.stage_customers(sources), lambda: sources.extract_dates
+            )
+            customers.load_customers(table, staged, dates, run, start_over=start_over)
         else:
             table.replace(dimensions.rebuild(name, sources))
         if name == "dim_stock_item" and BRIDGE in names:
@@ -65,19 +85,30 @@ def store_dimensions(
 
 
 def store_facts(warehouse: Warehouse, sources: Sources, names: Collection[str] = FACTS) -> None:
-    """Rebuild the named facts side by side against the stored dimensions, partitioned by month."""
-    stored = StoredStar(warehouse).dimension
+    """Draft the named facts side by side, from the sources with all accepted changes and the latest dimensions."""
+    stored = StoredStar(warehouse, draft=True).dimension
+    changes_version = warehouse.released_version(warehouse.staging(ACCEPTED_CHANGES))
+    sources = with_accepted_changes(warehouse, sources)
 
     def store(name: str) -> None:
         if name == "fact_order":
             rows = facts.with_order_month(facts.order_fact(sources, stored))
         else:
-            rows = facts.with_invoice_month(facts.sale_fact(sources, stored))
-        warehouse.table(name).replace(rows)
+            columns = facts.CHANGED_SALE_COLUMNS if changes_version else facts.SALE_COLUMNS
+            rows = facts.with_invoice_month(facts.sale_fact(sources, stored, columns))
+        warehouse.table(name).replace(rows, changes_version=changes_version)
 
     concurrently(warehouse.spark, store, [name for name in names if name in FACTS])
 
 
+def release_star(warehouse: Warehouse) -> None:
+    """Show readers the drafts of all dimensions and facts at once, unless a fact would miss an accepted change."""
+    changes_version = warehouse.released_version(warehouse.staging(ACCEPTED_CHANGES))
+    if any(warehouse.table(name).notes.get("changes_version", changes_version) != changes_version for name in FACTS):
+        raise RuntimeError("changes were merged while the facts were being built; build them again")
+    warehouse.release(*map(warehouse.table, STAR_TABLES))
+
+
 def build_star(
     warehouse: Warehouse,
     sources: Sources,
@@ -85,12 +116,15 @@ def build_star(
     names: Collection[str] = STAR_TABLES,
     reused: Collection[str] = TRANSACTIONS,
 ) -> Sources:
-    """Store the named tables, with the history of all customer extracts, without ingesting or checking anything.
+    """Store and release the named tables, with the history of all customer extracts, without ingesting or checking.
 
+    New dimensions have new keys, so a bridge and facts that the warehouse already has are rebuilt with them.
     The ``reused`` source tables are cleaned once while the dimensions are built. Returns sources that read them so.
     """
+    names = {*names, *(name for name in (BRIDGE, *FACTS) if warehouse.table(name).exists())}
     cleaned, _ = side_by_side(
         warehouse.spark, lambda: clean_once(sources, reused), lambda: store_dimensions(warehouse, sources, run, names)
     )
     store_facts(warehouse, cleaned, names)
+    release_star(warehouse)
     return cleaned

@@ -1,13 +1,17 @@
-"""Where the tables of one warehouse lie."""
+"""Where the tables of one warehouse lie, and which versions of them its readers see."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.session import configure
 from starloom.sources.tables import Sources
-from starloom.storage.folder import Folder
+from starloom.storage.folder import Folder, Journal
 from starloom.storage.scratch import new_shared_folder
+from starloom.storage.sorted_table import ROWS_PER_FILE, SortedTable
 from starloom.storage.table import StoredTable
 from starloom.warehouse.facts import INVOICE_MONTH, ORDER_MONTH
 from starloom.warehouse.records import Run, RunRecords
@@ -20,23 +24,45 @@ STAR_TABLES = (*DIMENSIONS, BRIDGE, *FACTS)
 
 FACT_PARTITIONS = {"fact_order": ORDER_MONTH, "fact_sale": INVOICE_MONTH}
 
+ACCEPTED_CHANGES = "accepted_line_changes"
+
+# The tables in which increments look rows up or change them, with the key that they are sorted by.
+_SORT_KEYS = {
+    "olap/fact_order": "order_id",
+    "olap/fact_sale": "invoice_line_id",
+    f"staging/{ACCEPTED_CHANGES}": "invoice_line_id",
+    "staging/invoices": "invoice_id",
+    "staging/monthly_sales_lines": "invoice_line_id",
+    "staging/sales_orders": "order_id",
+    "staging/streamed_customers": "customer_id",
+}
+SALE_FILE_TOTALS = {"priced_rows": "count(total_including_tax)", "sales": "sum(total_including_tax)"}
+
 
 class Warehouse:
     """One folder with four schemas.
 
     ``oltp`` holds the sources as received, ``staging`` cleaned copies and the working tables of incremental
     jobs, ``olap`` the star schema, and ``etl`` the run records. Exports go to ``evidence``.
+
+    Readers of the star schema see the versions of the latest *release*, which fit together. Whatever a job has
+    written since is a draft until the job releases it.
     """
 
     SCHEMAS = ("oltp", "staging", "olap", "etl")
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
-        """Without a ``root``, the warehouse is a new folder in the cluster's shared folder."""
+    def __init__(self, spark: SparkSession, root: str | None = None, rows_per_file: int = ROWS_PER_FILE):
+        """Without a ``root``, the warehouse is a new folder in the cluster's shared folder.
+
+        ``rows_per_file`` bounds the files of the facts, and so what changing one line rewrites.
+        """
         configure(spark)
         self.spark = spark
         self.root = root or new_shared_folder(spark, "warehouse")
         self.records = RunRecords(spark, f"{self.root}/etl")
+        self._rows_per_file = rows_per_file
         self._folder = Folder(spark, self.root)
+        self._releases = Journal(spark, f"{self.root}/etl/releases")
         self._tables: dict[str, StoredTable] = {}
 
     def create_schemas(self) -> None:
@@ -46,36 +72,71 @@ class Warehouse:
 
     def source(self, name: str, partition_by: str | None = None) -> StoredTable:
         """A table of the ``oltp`` schema."""
-        return self._table("oltp", name, partition_by)
+        return self._table(f"oltp/{name}", partition_by)
 
     def staging(self, name: str, partition_by: str | None = None) -> StoredTable:
         """A table of the ``staging`` schema."""
-        return self._table("staging", name, partition_by)
+        return self._table(f"staging/{name}", partition_by)
 
     def table(self, name: str, partition_by: str | None = None) -> StoredTable:
-        """A table of the ``olap`` schema. The facts are always partitioned by month."""
-        return self._table("olap", name, FACT_PARTITIONS.get(name, partition_by))
-
-    def tables_in(self, schema: str) -> dict[str, StoredTable]:
-        """The published tables of ``oltp``, ``staging`` or ``olap`` by name, for reading."""
-        tables = {name: self._table(schema, name, None) for name in self._folder.names(schema)}
-        return {name: table for name, table in tables.items() if table.exists()}
+        """A table of the ``olap`` schema, drafts included. The facts are always partitioned by month."""
+        return self._table(f"olap/{name}", FACT_PARTITIONS.get(name, partition_by))
+
+    def tables_in(self, schema: str) -> dict[str, DataFrame]:
+        """The tables of ``oltp``, ``staging`` or ``olap`` by name, as readers may see them."""
+        released = {f"olap/{name}": 0 for name in STAR_TABLES} | self.released()
+        shown = {}
+        for name in self._folder.names(schema):
+            table, version = StoredTable(self.spark, f"{self.root}/{schema}/{name}"), released.get(f"{schema}/{name}")
+            if table.manifest(version).schema:
+                shown[name] = table.read(version)
+        return shown
 
     def sources(self) -> Sources:
         """The source tables that loads have ingested."""
         return Sources(self.spark, lambda name: self.source(name).read())
 
+    def released(self) -> dict[str, int]:
+        """The version of each table in the latest release, by ``schema/name``."""
+        return self._releases.entry(self._releases.length)
+
+    def released_version(self, table: StoredTable) -> int:
+        """A table's version in the latest release, or 0."""
+        return self.released().get(self._name_of(table), 0)
+
+    def release(self, *tables: StoredTable) -> None:
+        """Show readers the latest versions of those of these tables that exist, all in one step."""
+        number = self._releases.length
+        versions = {self._name_of(table): table.version for table in tables if table.exists()}
+        self._releases.add(number + 1, self._releases.entry(number) | versions)
+
+    @contextmanager
+    def updating(self, *tables: StoredTable) -> Iterator[None]:
+        """Change these tables together: start from their released versions, and release them if all goes well."""
+        for table in tables:
+            if table.exists() and table.version != (released := self.released_version(table)):
+                table.restore(released)
+        yield
+        self.release(*tables)
+
     def evidence_folder(self, run: Run) -> str:
         """Where a run's reports and records are exported to."""
         return f"{self.root}/evidence/{run.run_id}"
 
     def stream_progress_folder(self, name: str) -> str:
-        """Where a streaming query keeps the offsets and state that it restarts from."""
+        """Where a streaming query keeps the offsets that it restarts from."""
         return f"{self.root}/etl/streams/{name}"
 
-    def _table(self, schema: str, name: str, partition_by: str | None) -> StoredTable:
-        path = f"{self.root}/{schema}/{name}"
-        known = self._tables.get(path)
+    def _name_of(self, table: StoredTable) -> str:
+        return table.path.removeprefix(f"{self.root}/")
+
+    def _table(self, name: str, partition_by: str | None) -> StoredTable:
+        path, known = f"{self.root}/{name}", self._tables.get(name)
         if known is None or known.partition_by != partition_by:
-            known = self._tables[path] = StoredTable(self.spark, path, partition_by)
+            if name in _SORT_KEYS:
+                totals = SALE_FILE_TOTALS if name == "olap/fact_sale" else None
+                known = SortedTable(self.spark, path, _SORT_KEYS[name], partition_by, totals, self._rows_per_file)
+            else:
+                known = StoredTable(self.spark, path, partition_by)
+            self._tables[name] = known
         return known

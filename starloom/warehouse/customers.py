@@ -9,18 +9,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starloom.functions.calendar import UNKNOWN, literal
-from starloom.operators.frames import named
-from starloom.operators.joins import lookup
+from starloom.operators.frames import aggregate, named, union_all
+from starloom.operators.joins import lookup, named_by
 from starloom.operators.numbering import Numbering, dense_numbers
 from starloom.operators.versions import BEGINNING_OF_TIME, END_OF_TIME, merge_versions
 from starloom.sources.schema import CUSTOMERS
 from starloom.sources.tables import Sources
-from starloom.storage.scratch import materialize
-from starloom.storage.table import StoredTable
+from starloom.storage.scratch import measured
+from starloom.storage.table import FILE, StoredTable
 from starloom.warehouse.dimensions import NOT_AVAILABLE, located_cities, with_unknown_member
 from starloom.warehouse.records import Run
 
@@ -35,6 +34,9 @@ KEPT_AS_INSERTED = (*TRACKED, "delivery_city_name", "delivery_state_province", "
 VALIDITY = ("effective_start_date", "effective_end_date", "is_current")
 AUDIT = ("loaded_run_id", "loaded_at")
 
+# Staged columns in which a difference changes nothing.
+_NOT_COMPARED = ("effective_date", "customer_id", "delivery_city_name", "delivery_state_province")
+
 # The attributes that an extract gives as ids, with the column that holds the id.
 _LOOKED_UP_BY = {
     "bill_to_customer_name": "bill_to_customer_id",
@@ -162,37 +164,73 @@ def start_history(
     )
 
 
-def extend_history(history: DataFrame, staged: DataFrame, first_extract: date | None, run: Run) -> DataFrame:
-    """The dimension after further staged extracts. Stored versions keep their keys, run ids and load times.
+def load_customers(
+    table: StoredTable,
+    staged: DataFrame,
+    dates: Sequence[date],
+    run: Run,
+    *,
+    start_over: bool = False,
+    whole: bool = True,
+) -> None:
+    """Merge the staged extracts of these ``dates`` into the stored history, or start it with them.
 
-    An extract that is not later than a version that it would end raises :class:`HistoryError`.
+    Only customers that are new or differ from their current version are merged, and if there are none, no row is
+    written. Stored versions keep their keys, run ids and load times. An extract that is not later than a version
+    that it would end raises :class:`HistoryError`. The date of the last ``whole`` extract is noted on the table.
     """
-    seen = Observation()
-    merged = materialize(
-        _merged(history, staged, first_extract).observe(
-            seen,
-            F.expr("greatest(max(customer_key), 0) AS last_key"),
-            F.expr("count_if(effective_end_date < effective_start_date) AS reversed"),
-        )
+    notes = {} if start_over else table.notes
+    progress = {"last_extract": max(dates).isoformat()} if whole and dates else {}
+    if not notes.get("first_extract"):
+        first = min(dates, default=None)
+        table.replace(start_history(staged, first, run), first_extract=first and first.isoformat(), **progress)
+        return
+    history = table.read_parts()
+    compared = f"struct({', '.join(name for name in staged.columns if name not in _NOT_COMPARED)})"
+    with_all_attributes = union_all([history, staged.limit(0)])
+    current = with_all_attributes.where("is_current").selectExpr("customer_id", f"{compared} AS stored")
+    differing = lookup(staged, current, "customer_id", "left_anti", where=f"stored <=> {compared}")
+    arrivals, found = measured(named_by(staged, differing, "customer_id") if dates[1:] else differing, rows="count(*)")
+    if found["rows"]:
+        theirs = _with_placeholders_completed(named_by(history, arrivals, "customer_id"), arrivals)
+        replace_customers(table, _merged(theirs, arrivals, date.fromisoformat(notes["first_extract"])), run, **progress)
+    elif notes | progress != notes:
+        table.restore(table.version, **progress)
+
+
+def replace_customers(table: StoredTable, versions: DataFrame, run: Run, **notes: str) -> None:
+    """Store all ``versions`` of some customers in place of their old ones, rewriting only the files that held those.
+
+    Versions that were read from the table come with their ``FILE``. Those without a key get the next ones.
+    """
+    versions, found = measured(
+        versions.withColumn("_last_key", table.read().selectExpr("greatest(max(customer_key), 0)").scalar()),
+        last_key="coalesce(max(_last_key), 0)",
+        reversed="count_if(effective_end_date < effective_start_date)",
+        files=f"collect_set({FILE})",
     )
-    if seen.get["reversed"]:
+    if found["reversed"]:
         raise HistoryError(
-            f"{seen.get['reversed']} customer version(s) would end before they start: "
+            f"{found['reversed']} customer version(s) would end before they start: "
             "the extract is not later than the stored history"
         )
-    opened = merged.where("customer_key IS NULL").drop("customer_key", *AUDIT)
-    keyed = keyed_versions(opened, run, dense_numbers, seen.get["last_key"])
-    return merged.where("customer_key IS NOT NULL").unionByName(keyed)
-
-
-def load_customers(
-    table: StoredTable, staged: DataFrame, earliest: date | None, run: Run, *, start_over: bool = False
-) -> None:
-    """Merge staged extracts, the ``earliest`` of them so dated, into the stored history, or start it with them."""
-    first_extract = None if start_over else table.notes.get("first_extract")
-    if first_extract:
-        history = extend_history(table.read(), staged, date.fromisoformat(first_extract), run)
-    else:
-        first_extract = earliest and earliest.isoformat()
-        history = start_history(staged, earliest, run)
-    table.replace(history, first_extract=first_extract)
+    stored = table.read_parts(found["files"])
+    others = stored.join(versions.select("customer_id"), "customer_id", "left_anti").select(*stored.columns)
+    opened = versions.where("customer_key IS NULL").drop("customer_key", *AUDIT)
+    keyed = keyed_versions(opened, run, dense_numbers, found["last_key"])
+    rows = union_all([others, versions.where("customer_key IS NOT NULL"), keyed])
+    table.replace_parts(rows.drop(FILE, "_last_key").hint("rebalance"), found["files"], **notes)
+    table.compact()
+
+
+def _with_placeholders_completed(history: DataFrame, staged: DataFrame) -> DataFrame:
+    """Fill each open placeholder in from its customer's first staged row, which then opens no version of its own."""
+    if "is_inferred" not in history.columns:
+        return history
+    attributes = [column for column in staged.columns if column not in ("customer_id", "effective_date")]
+    first_row = f"min_by(struct(effective_date, {', '.join(attributes)}), effective_date)"
+    filled = {column: f"_first.{column}" for column in attributes}
+    filled.update(is_inferred="false", completed_on="_first.effective_date")
+    return history.join(aggregate(staged, "customer_id", _first=first_row), "customer_id").selectExpr(
+        *(f"IF(is_inferred, {filled[name]}, {name}) AS {name}" if name in filled else name for name in history.columns)
+    )

@@ -2,19 +2,22 @@
 
 What depends on the order or invoice is worked out once per header, before the several times larger lines
 are joined. Date keys are computed. A lookup that no wanted column needs is left out, and no line is ever
-dropped: what matches nothing gets the Unknown key.
+dropped: what matches nothing gets the Unknown key. Where a dimension is too large to broadcast, the customers,
+products and staff that have a large share of the rows are spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.calendar import UNKNOWN_KEY, date_key, month_of_key
 from starloom.functions.measures import shortage, stored_money, tax
 from starloom.operators.frames import aggregate, named
-from starloom.operators.joins import lookup, lookup_as_of
+from starloom.operators.joins import fits_broadcast, lookup, lookup_as_of, salted
+from starloom.sources.schema import TABLES
 from starloom.sources.tables import Sources
 
 # Gives a dimension table by its name.
@@ -28,6 +31,7 @@ SALE_COLUMNS = (
     "salesperson_key", "invoice_date_key", "delivery_date_key", "quantity", "unit_price", "tax_rate", "tax_amount",
     "total_excluding_tax", "total_including_tax", "profit", "days_order_to_invoice", "days_invoice_to_delivery",
 )
+CHANGED_SALE_COLUMNS = (*SALE_COLUMNS, "last_change_id")
 ORDER_COLUMNS = (
     "order_line_id", "order_id", "backorder_order_id", "customer_key", "city_key", "stock_item_key", "salesperson_key",
     "picker_key", "order_date_key", "expected_delivery_date_key", "picked_date_key", "invoice_date_key",
@@ -46,6 +50,12 @@ FROM_ORDER = (
     "expected_delivery_date_key", "picked_date_key",
 )
 
+# What an order line takes from the earliest invoice for its item.
+BILLING_DATES = {
+    "invoice_date_key": date_key("invoice_date"),
+    "days_order_to_invoice": "datediff(invoice_date, order_date)",
+}
+
 # The dimensions in which each surrogate key is looked up.
 KEY_DIMENSIONS = {
     "customer_key": ("dim_customer",),
@@ -56,6 +66,8 @@ KEY_DIMENSIONS = {
     "picker_key": ("dim_employee",),
 }
 
+_VALIDITY = ("effective_start_date", "effective_end_date")
+
 _USED_SOURCE_COLUMNS = {
     "order_lines": (
         "order_line_id", "order_id", "stock_item_id", "quantity", "unit_price", "tax_rate", "picked_quantity",
@@ -82,7 +94,7 @@ def fact_input(sources: Sources, table: str) -> DataFrame:
 
 def sale_fact(sources: Sources, dimensions: Dimensions, columns: Collection[str] = SALE_COLUMNS) -> DataFrame:
     """One row per invoice line, with customer, bill-to customer and city as they were on the invoice date."""
-    lines = with_item_key(sale_lines(sources), dimensions, columns)
+    lines = _with_item_keys(sale_lines(sources), sources, "invoice_lines", dimensions, columns)
     if _any_of(columns, *FROM_INVOICE):
         lines = lookup(lines, invoice_headers(sources, dimensions, columns), "invoice_id")
     return with_unknown_keys(lines, columns)
@@ -112,15 +124,15 @@ def invoice_headers(sources: Sources, dimensions: Dimensions, columns: Collectio
         days_invoice_to_delivery="datediff(date(confirmed_delivery_time), invoice_date)",
     )
     wanted = (f"{values.get(column, column)} AS {column}" for column in FROM_INVOICE if column in columns)
-    return _with_party_keys(invoices, "invoice_date", dimensions, columns).selectExpr("invoice_id", *wanted)
+    keyed = _with_party_keys(invoices, sources, "invoices", "invoice_date", dimensions, columns)
+    return keyed.selectExpr("invoice_id", *wanted)
 
 
 def order_fact(sources: Sources, dimensions: Dimensions, columns: Collection[str] = ORDER_COLUMNS) -> DataFrame:
     """One row per order line, with the customer as on the order date and what was picked short and invoiced."""
-    lines = with_item_key(order_lines(sources, columns), dimensions, columns)
+    lines = _with_item_keys(order_lines(sources, columns), sources, "order_lines", dimensions, columns)
     if _any_of(columns, *FROM_ORDER, "days_order_to_invoice"):
         lines = lookup(lines, order_headers(sources, dimensions, columns), "order_id")
-    billed = dict(invoice_date_key=date_key("invoice_date"), days_order_to_invoice="datediff(invoice_date, order_date)")
     # The amounts are derived after the joins, so that only their operands are shuffled.
     derived = named(
         is_backordered="backordered_quantity > 0",
@@ -128,7 +140,7 @@ def order_fact(sources: Sources, dimensions: Dimensions, columns: Collection[str
         tax_amount=stored_money(tax("total_excluding_tax", "tax_rate")),
         total_including_tax=stored_money("total_excluding_tax + tax_amount"),
         backordered_amount_excluding_tax=stored_money("backordered_quantity * unit_price"),
-        **{column: value for column, value in billed.items() if column in columns},
+        **{column: value for column, value in BILLING_DATES.items() if column in columns},
     )
     return with_unknown_keys(lines.selectExpr("*", *derived), columns)
 
@@ -139,8 +151,9 @@ def order_lines(sources: Sources, columns: Collection[str]) -> DataFrame:
         "* EXCEPT (quantity)",
         *named(ordered_quantity="quantity", backordered_quantity=shortage("quantity", "picked_quantity")),
     )
-    if _any_of(columns, "invoiced_quantity", "invoice_date_key", "days_order_to_invoice"):
-        return lines.join(_billing(sources), "order_line_id", "left").fillna(0, "invoiced_quantity")
+    if _any_of(columns, "invoiced_quantity", *BILLING_DATES):
+        billed = billing(sources.raw("order_lines"), sources.clean("invoices"), sources.clean("invoice_lines"))
+        return lines.join(billed, "order_line_id", "left").fillna(0, "invoiced_quantity")
     return lines
 
 
@@ -152,15 +165,9 @@ def order_headers(sources: Sources, dimensions: Dimensions, columns: Collection[
         picked_date_key=date_key("date(picking_completed_when)"),
     )
     wanted = (f"{values.get(column, column)} AS {column}" for column in FROM_ORDER if column in columns)
-    orders = _with_party_keys(fact_input(sources, "sales_orders"), "order_date", dimensions, columns)
-    return orders.selectExpr("order_id", "order_date", *wanted)
-
-
-def with_item_key(rows: DataFrame, dimensions: Dimensions, columns: Collection[str]) -> DataFrame:
-    """Look up the key of each row's product, if it is among the wanted ``columns``."""
-    if "stock_item_key" not in columns:
-        return rows
-    return lookup(rows, dimensions("dim_stock_item").selectExpr("stock_item_id", "stock_item_key"), "stock_item_id")
+    orders = fact_input(sources, "sales_orders")
+    keyed = _with_party_keys(orders, sources, "sales_orders", "order_date", dimensions, columns)
+    return keyed.selectExpr("order_id", "order_date", *wanted)
 
 
 def with_unknown_keys(rows: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -184,17 +191,16 @@ def _any_of(columns: Collection[str], *candidates: str) -> bool:
     return any(candidate in columns for candidate in candidates)
 
 
-def _billing(sources: Sources) -> DataFrame:
+def billing(order_lines: DataFrame, invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """What was invoiced for each item of an order, on the first of the order's lines for that item.
 
     Order lines and invoice lines are stacked and summed up per order and item, so an item that is ordered
     twice or billed twice doubles nothing, and a hot order or item collapses before the shuffle.
     """
     pair = ("order_id", "stock_item_id")
-    invoices = sources.clean("invoices").selectExpr("invoice_id", "order_id", "invoice_date")
-    billed = lookup(sources.clean("invoice_lines"), invoices, "invoice_id", "inner")
+    billed = lookup(invoice_lines, invoices.selectExpr("invoice_id", "order_id", "invoice_date"), "invoice_id", "inner")
     both = billed.selectExpr(*pair, "quantity", "invoice_date").unionByName(
-        sources.raw("order_lines").selectExpr(*pair, "order_line_id"), allowMissingColumns=True
+        order_lines.selectExpr(*pair, "order_line_id"), allowMissingColumns=True
     )
     per_pair = aggregate(
         both.where("order_id IS NOT NULL AND stock_item_id IS NOT NULL"),
@@ -203,25 +209,46 @@ def _billing(sources: Sources) -> DataFrame:
         invoiced_quantity="sum(quantity)",
         invoice_date="min(invoice_date)",
     )
-    return per_pair.drop(*pair)
+    return per_pair.where("invoiced_quantity IS NOT NULL OR invoice_date IS NOT NULL").drop(*pair)
+
+
+def _look_up(
+    sources: Sources, table: str, rows: DataFrame, dimension: DataFrame, members: DataFrame, key: str, day: str = ""
+) -> DataFrame:
+    """Join the ``rows`` of a source table to ``members`` taken from a ``dimension``, as of ``day`` if one is named."""
+    sides = rows, members, key
+    if not fits_broadcast(dimension):
+        sides = salted(*sides, sources.frequent_keys(table, key), *TABLES[table].key)
+    return (lookup_as_of(*sides, day) if day else lookup(*sides)).drop("_salt", *_VALIDITY)
+
+
+def _with_item_keys(
+    lines: DataFrame, sources: Sources, table: str, dimensions: Dimensions, columns: Collection[str]
+) -> DataFrame:
+    if "stock_item_key" not in columns:
+        return lines
+    items = dimensions("dim_stock_item")
+    return _look_up(sources, table, lines, items, items.selectExpr("stock_item_id", "stock_item_key"), "stock_item_id")
 
 
-def _with_party_keys(headers: DataFrame, day: str, dimensions: Dimensions, columns: Collection[str]) -> DataFrame:
+def _with_party_keys(
+    headers: DataFrame, sources: Sources, table: str, day: str, dimensions: Dimensions, columns: Collection[str]
+) -> DataFrame:
     """Look up the wanted keys of the customers, city and staff that orders or invoices name."""
-    validity = ("effective_start_date", "effective_end_date")
+    look_up = partial(_look_up, sources, table)
     if _any_of(columns, "customer_key", "city_key"):
-        versions = dimensions("dim_customer").selectExpr("customer_id", "customer_key", "delivery_city_id", *validity)
+        versions = dimensions("dim_customer").selectExpr("customer_id", "customer_key", "delivery_city_id", *_VALIDITY)
         if "city_key" in columns:
             cities = dimensions("dim_city").selectExpr("city_id AS delivery_city_id", "city_key")
             versions = lookup(versions, cities, "delivery_city_id")
-        headers = lookup_as_of(headers, versions, "customer_id", day).drop(*validity)
+        headers = look_up(headers, dimensions("dim_customer"), versions, "customer_id", day)
     if "bill_to_customer_key" in columns:
         payers = dimensions("dim_customer").selectExpr(
-            "customer_id AS bill_to_customer_id", "customer_key AS bill_to_customer_key", *validity
+            "customer_id AS bill_to_customer_id", "customer_key AS bill_to_customer_key", *_VALIDITY
         )
-        headers = lookup_as_of(headers, payers, "bill_to_customer_id", day).drop(*validity)
+        headers = look_up(headers, dimensions("dim_customer"), payers, "bill_to_customer_id", day)
     for key, person in (("salesperson_key", "salesperson_person_id"), ("picker_key", "picked_by_person_id")):
         if key in columns:
             staff = dimensions("dim_employee").selectExpr(f"person_id AS {person}", f"employee_key AS {key}")
-            headers = lookup(headers, staff, person)
+            headers = look_up(headers, dimensions("dim_employee"), staff, person)
     return headers

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,6 +44,7 @@ ORDER_TOTALS = dict(
     unfulfilled_value_excluding_tax=total("backordered_quantity * unit_price"),
 )
 ITEM_TOTALS = ("quantity_sold", "sales_excluding_tax", "profit")
+_PARTY_TOTALS = ("sales_excluding_tax", "profit")
 
 # Keeps a few rows, such as a top list, judging them by their ids and totals alone.
 Cut = Callable[[DataFrame], DataFrame]
@@ -82,32 +84,38 @@ class Star(ABC):
     def item_totals(self) -> DataFrame:
         """One row per ``stock_item_key`` with sales, with the ``ITEM_TOTALS``."""
 
+    def totals_per(self, key: str) -> DataFrame:
+        """One row per ``customer_key`` or per ``city_key`` with sales, with its ``invoices``, net sales and profit."""
+        invoices = self.invoice_totals(key, *_PARTY_TOTALS)
+        return aggregate(invoices, key, invoices="count(invoice_id)", **sums(*_PARTY_TOTALS))
+
     def leading_orders(self, cut: Cut, *columns: str) -> DataFrame:
         """Those of the :meth:`order_totals` that make the ``cut``."""
         return cut(self.order_totals(*columns))
 
 
 class StoredStar(Star):
-    """The tables of a warehouse."""
+    """The tables of a warehouse as they are released now, whatever is released later."""
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, *, draft: bool = False):
+        """With ``draft``, the latest versions are read instead, which is how a load checks what it has built."""
         self._warehouse = warehouse
+        self._released = None if draft else warehouse.released()
         self._shared_totals: dict[str, DataFrame] = {}
+        self._sharing: dict[str, Lock] = {}
 
     def share_totals(self) -> None:
-        """Sum both facts up once, for all the reports that follow."""
-        grains = ("invoice", "order", "item")
-        summed = concurrently(self._warehouse.spark, lambda grain: materialize(self._totals(grain)), grains)
-        self._shared_totals = dict(zip(grains, summed))
+        """From now on, write each kind of totals out when a report first asks for it, for all that follow."""
+        self._sharing = {grain: Lock() for grain in ("invoice", "order", "item", "party")}
 
     def dimension(self, name: str) -> DataFrame:
-        return self._warehouse.table(name).read()
+        return self._table(name)
 
     def sales(self, *columns: str) -> DataFrame:
-        return self._warehouse.table("fact_sale").read().selectExpr(*columns)
+        return self._table("fact_sale").selectExpr(*columns)
 
     def orders(self, *columns: str) -> DataFrame:
-        return self._warehouse.table("fact_order").read().selectExpr(*columns)
+        return self._table("fact_order").selectExpr(*columns)
 
     def invoice_totals(self, *columns: str) -> DataFrame:
         return self._totals("invoice").selectExpr("invoice_id", *columns)
@@ -118,9 +126,27 @@ class StoredStar(Star):
     def item_totals(self) -> DataFrame:
         return self._totals("item")
 
+    def totals_per(self, key: str) -> DataFrame:
+        if not self._sharing:
+            return super().totals_per(key)
+        return aggregate(self._totals("party"), key, **sums("invoices", *_PARTY_TOTALS))
+
+    def _table(self, name: str) -> DataFrame:
+        version = None if self._released is None else self._released.get(f"olap/{name}", 0)
+        return self._warehouse.table(name).read(version)
+
     def _totals(self, grain: str) -> DataFrame:
-        if grain in self._shared_totals:
-            return self._shared_totals[grain]
+        if not self._sharing:
+            return self._summed_up(grain)
+        with self._sharing[grain]:
+            if grain not in self._shared_totals:
+                self._shared_totals[grain] = materialize(self._summed_up(grain))
+        return self._shared_totals[grain]
+
+    def _summed_up(self, grain: str) -> DataFrame:
+        if grain == "party":
+            parties = ["customer_key", "city_key"]
+            return aggregate(self._totals("invoice"), parties, invoices="count(invoice_id)", **sums(*_PARTY_TOTALS))
         if grain == "invoice":
             return aggregate(self.sales("*"), ["invoice_id", *facts.FROM_INVOICE], **SALE_TOTALS)
         if grain == "order":
@@ -177,7 +203,7 @@ class DerivedStar(Star):
     def item_totals(self) -> DataFrame:
         columns = ["stock_item_key", *ITEM_TOTALS]
         per_id = aggregate(facts.sale_lines(self.sources), "stock_item_id", **measures(SALE_TOTALS, *ITEM_TOTALS))
-        keyed = facts.with_item_key(self._while_preparing(per_id, columns), self.dimension, columns)
+        keyed = self._while_preparing(per_id, columns).join(self.dimension("dim_stock_item"), "stock_item_id", "left")
         return aggregate(facts.with_unknown_keys(keyed, columns), "stock_item_key", **sums(*ITEM_TOTALS))
 
     def _while_preparing(self, totals: DataFrame, columns: Collection[str]) -> DataFrame:

@@ -15,14 +15,14 @@ _READINGS = (
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Make the tables, as they stand now, temporary views of the session.
+    """Make the tables, as they are released now, temporary views of the session.
 
     The star schema keeps its names, such as ``fact_sale``. Sources become ``oltp_invoices`` and the
     like, and run records ``etl_step_log`` and the like.
     """
     for schema, prefix in (("olap", ""), ("oltp", "oltp_")):
-        for name, table in warehouse.tables_in(schema).items():
-            table.read().createOrReplaceTempView(prefix + name)
+        for name, rows in warehouse.tables_in(schema).items():
+            rows.createOrReplaceTempView(prefix + name)
     for name in RECORD_TABLES:
         warehouse.records.read(name).createOrReplaceTempView(f"etl_{name}")
 

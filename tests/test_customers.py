@@ -6,7 +6,7 @@ from datetime import date
 
 import pytest
 
-from starloom.incremental.placeholders import add_placeholders, complete_placeholders
+from starloom.incremental.placeholders import add_placeholders
 from starloom.operators.versions import END_OF_TIME
 from starloom.plans.rehearsal import write_change_batch
 from starloom.quality.audit import damaged_histories
@@ -24,7 +24,7 @@ def staged(spark, rows):
 
 def merge(table, rows, **options) -> Run:
     run = Run()
-    load_customers(table, staged(table.spark, rows), rows[0]["effective_date"], run, **options)
+    load_customers(table, staged(table.spark, rows), [rows[0]["effective_date"]], run, **options)
     return run
 
 
@@ -46,9 +46,16 @@ def test_tracked_changes_open_versions_and_others_overwrite(history):
         (4, "Renamed", "555-0101", SECOND_EXTRACT, END_OF_TIME, True),
         (5, "Customer 4", "555-0101", SECOND_EXTRACT, END_OF_TIME, True),
     ]
-    once = rows_of(history.read())
+    version = history.version
     merge(history, second_extract())
-    assert rows_of(history.read()) == once
+    assert history.version == version
+
+
+def test_a_new_customer_rewrites_no_stored_file(history):
+    files = set(history.read().inputFiles())
+    merge(history, [customer(1, SECOND_EXTRACT), customer(4, SECOND_EXTRACT)])
+    assert files < set(history.read().inputFiles())
+    assert rows_of(history.added_since(1), "customer_key", "customer_id") == [(4, 4)]
 
 
 def test_an_extract_that_is_not_later_is_refused_before_anything_is_stored(history):
@@ -73,7 +80,6 @@ def test_a_placeholder_becomes_the_customers_first_version(spark, history):
         add_placeholders(history, sources_of(spark, invoices=early).clean("invoices"), Run())
     assert rows_of(history.read().where("customer_id = 4"), *columns) == [(4, "Unknown", True, None)]
 
-    complete_placeholders(history, staged(spark, second_extract()))
     merge(history, second_extract())
     assert rows_of(history.read().where("customer_id = 4"), *columns) == [(4, "Customer 4", False, SECOND_EXTRACT)]
     assert damaged_histories(history.read()).collect() == []

@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.analytics import jobs, predictions
+from starloom.analytics import estimates, jobs, predictions
 from starloom.crosscheck import Statements
 from starloom.operators.frames import local_rows
 from starloom.sources.tables import Sources
@@ -65,6 +65,12 @@ def test_frequent_products_are_all_found_and_rare_ones_are_not(spark, folder):
         assert abs(estimate - exact[item]) <= max(1, 0.0025 * lines)
 
 
+def test_frequent_products_among_more_than_the_sketch_can_track(spark):
+    item = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 200 = 1 THEN -2 WHEN id % 500 = 2 THEN -3 ELSE id END"
+    found = rows_of(estimates.frequent_items(spark.range(400_000).selectExpr(f"{item} AS stock_item_id")))
+    assert found == [(-2, pytest.approx(2000, abs=160), 400_000), (-1, pytest.approx(4000, abs=160), 400_000)]
+
+
 def area_under_curve(labels: pd.Series, scores: pd.Series) -> float:
     short, full = labels.sum(), (~labels).sum()
     return (scores.rank()[labels].sum() - short * (short + 1) / 2) / (short * full)
@@ -100,6 +106,15 @@ def test_backorder_risk_without_two_kinds_of_example(spark):
     assert rows_of(risks) == [(line, True, 1.0) for line in (2, 3, 4)]
 
 
+def test_demand_counts_an_item_once_in_each_of_its_categories(spark):
+    tables = shop_tables()
+    tables["invoices"][0]["invoice_date"], tables["invoices"][3]["invoice_date"] = "5/1/2016", "1/1/2102"
+    tables["invoice_lines"] += tables["invoice_lines"][:1]
+    tables["stock_item_groups"].append({"stock_item_stock_group_id": 3, "stock_item_id": 1, "stock_group_id": 1})
+    demand = predictions.monthly_demand(sources_of(spark, **tables))
+    assert rows_of(demand) == [(1, 2016, 1, 8), (1, 2016, 2, 4), (2, 2016, 1, 8), (2, 2016, 2, 4)]
+
+
 def test_the_forecast_is_no_worse_than_last_years_mean(spark, sample_dir):
     demand = predictions.monthly_demand(Sources.in_folder(spark, sample_dir))
     last_year = dict(demand.where("year = 2016").groupBy("stock_group_id").agg(F.sum("quantity") / 12).collect())

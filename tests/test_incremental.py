@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from starloom.incremental import feed, hourly, monthly_summary, sale_fact
+from starloom.incremental import feed, hourly, jobs, monthly_summary, sale_fact
+from starloom.reports.history import version_history
 from starloom.sources.schema import CHANGES, CUSTOMERS
 from starloom.sources.tables import Sources
 from starloom.storage.table import StoredTable
+from starloom.warehouse import facts
 from starloom.warehouse.build import build_star, store_dimensions, store_facts
 from starloom.warehouse.catalog import DIMENSIONS, Warehouse
 from starloom.warehouse.records import Run
+from starloom.warehouse.star import StoredStar
 from tests.shop import change, second_extract, shop_tables
 from tests.support import rows_of, sources_of, write_tables
 
@@ -78,53 +82,103 @@ def test_hour_by_hour_a_faulty_batch_is_landed_but_held(warehouse, sources, fact
 
 @pytest.mark.parametrize("stopped_at", ["olap/fact_sale", "staging/batch_outcomes"])
 def test_catching_up_survives_a_stop(warehouse, sources, fact, monkeypatch, stopped_at):
-    write = StoredTable.replace_partitions
+    write = StoredTable.replace_parts
 
     def failing_write(table, *arguments, **notes):
+        write(table, *arguments, **notes)
         if table.path.endswith(stopped_at):
             raise OSError("disk full")
-        write(table, *arguments, **notes)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(StoredTable, "replace_partitions", failing_write)
+        patch.setattr(StoredTable, "replace_parts", failing_write)
         hourly.refresh(warehouse, sources, sources.raw(CHANGES))
-    assert hourly.refresh(warehouse, sources, sources.raw(CHANGES)) == [1, 2, 3]
-    assert rows_of(hourly.recorded_outcomes(warehouse)) == OUTCOMES
+    assert rows_of(sale_fact.merged_fact(warehouse), "quantity") == [(4,)] * 4
+    assert hourly.refresh(warehouse, sources, sources.raw(CHANGES), batches_per_merge=2) == [1, 2, 3]
+    assert rows_of(hourly.recorded_outcomes(warehouse)) == [(1, "merged", 3, None, None), *OUTCOMES[1:]]
+    assert rows_of(fact.read(), *LINE_COLUMNS) == AFTER_ACCEPTED
+
+
+def test_a_batch_out_of_order_and_a_straggler_are_landed_and_merged(warehouse, sources, fact):
+    deliveries = ("batch_id = 3", "change_id IN (2, 3)", "change_id = 1", "batch_id <> 2")
+    runs = [hourly.refresh(warehouse, sources, sources.raw(CHANGES).where(wanted)) for wanted in deliveries]
+    assert runs == [[3], [1], [1], []]
+    assert rows_of(hourly.recorded_outcomes(warehouse), "batch_id", "changes") == [(1, 3), (3, 3)]
     assert rows_of(fact.read(), *LINE_COLUMNS) == AFTER_ACCEPTED
 
 
-def test_accepted_batches_are_merged_again_after_a_rebuild(warehouse, sources, fact):
-    hourly.refresh(warehouse, sources, sources.raw(CHANGES))
+def test_a_refresh_does_not_open_the_files_of_other_lines(warehouse, sources, fact):
+    (other,) = (part for part in fact.manifest().parts if "=201611/" in part)
+    Path(fact.path, "data", other).write_bytes(b"unreadable on purpose")
+    hourly.refresh(warehouse, sources, sources.raw(CHANGES), max_batches=1)
+    assert rows_of(hourly.recorded_outcomes(warehouse)) == OUTCOMES[:1]
+
+
+def test_a_merge_that_does_not_add_up_raises_and_is_not_released(warehouse, sources, fact, monkeypatch):
+    with_month = facts.with_invoice_month
+    monkeypatch.setattr(facts, "with_invoice_month", lambda rows: with_month(rows.where("invoice_line_id <> 9")))
+    with pytest.raises(sale_fact.MergeError, match="rows, priced_rows, sales"):
+        hourly.refresh(warehouse, sources, sources.raw(CHANGES))
+    assert rows_of(warehouse.records.read("dq_results").where("stage = 'merge'"), "status") == [("FAIL",)]
+    assert rows_of(sale_fact.merged_fact(warehouse), "quantity") == [(4,)] * 4
+    assert hourly.recorded_outcomes(warehouse).isEmpty()
+
+
+def test_a_rebuilt_fact_has_the_accepted_changes_and_no_held_one(warehouse, sources, fact):
+    hourly.refresh(warehouse, sources, sources.raw(CHANGES), batches_per_merge=3)
     store_facts(warehouse, sources, ["fact_sale"])
-    assert hourly.refresh(warehouse, sources, sources.raw(CHANGES)) == []
     assert rows_of(fact.read(), *LINE_COLUMNS) == AFTER_ACCEPTED
 
 
+def test_billing_follows_lines_that_move_between_orders(spark, warehouse, tmp_path):
+    folder = write_tables(tmp_path / "tables", {**shop_tables(), CHANGES: FEED})
+    billing = jobs.fact_order_billing_refresh(spark, folder, warehouse.root)
+    assert rows_of(billing.drop("order_id", "stock_item_key", "ordered_quantity")) == [
+        (1, 3, 20151231, 0, True), (2, 0, -1, None, True), (3, 7, 20160215, 0, True), (4, 4, 20161101, 0, False),
+    ]
+
+
 def test_a_backfill_rekeys_only_its_dates(spark, warehouse, sources, fact):
     later = sources_of(spark, **{**shop_tables(), CUSTOMERS: second_extract()})
-    store_dimensions(warehouse, later, Run(), ["dim_customer"], start_over=False)
+    with warehouse.updating(warehouse.table("dim_customer")):
+        store_dimensions(warehouse, later, Run(), ["dim_customer"], start_over=False)
     untouched = files_of_month(fact, 201611)
-    for _ in range(2):
-        assert sale_fact.backfill(warehouse, sources, date(2015, 12, 1), date(2016, 2, 14)) == [201512, 201601, 201602]
+    for rekeyed in (1, 0):
+        months = sale_fact.backfill(warehouse, sources, date(2015, 12, 1), date(2016, 2, 14))
+        assert months == [201512, 201601, 201602]
         assert rows_of(fact.read(), "invoice_id", "bill_to_customer_key") == [(1, 1), (2, 4), (3, 1), (4, 1)]
+        assert rows_of(sale_fact.backfill_outcome(warehouse, months)) == [
+            ("2015-12", True, 1, 0, 0, 44), ("2016-01", True, 1, rekeyed, 0, 44),
+            ("2016-02", True, 1, 0, 0, 44), ("2016-11", False, 1, 0, 0, 44),
+        ]
     assert files_of_month(fact, 201611) == untouched
 
 
+def test_early_invoices_of_a_loaded_warehouse_get_their_placeholders_keys(spark, warehouse, tmp_path):
+    tables = shop_tables()
+    tables[CUSTOMERS] += second_extract()
+    tables["invoices"][0]["customer_id"], tables["invoices"][1]["customer_id"] = 4, 77
+    folder = write_tables(tmp_path / "tables", tables)
+    build_star(warehouse, Sources.in_folder(spark, folder), Run(), [*DIMENSIONS, "fact_sale"], reused=())
+    members = jobs.inferred_customer_members(spark, folder, warehouse.root)
+    assert rows_of(members, "customer_id", "customer_key", "is_inferred") == [(4, 5, False), (77, 6, True)]
+    assert rows_of(sale_fact.merged_fact(warehouse), "invoice_id", "customer_key") == [(1, 5), (2, 6), (3, 2), (4, 3)]
+    assert rows_of(version_history(StoredStar(warehouse)), "customer_id") == [(1,), (1,)]
+
+
 def test_only_touched_months_of_the_summary_are_rewritten(warehouse, sources):
-    summary = monthly_summary.summary_table(warehouse)
-    months = monthly_summary.invoice_months(sources.clean("invoices"))
-    lines = monthly_summary.dated_lines(sources.clean("invoice_lines"), months)
-    summary.replace(monthly_summary.summarize(lines))
-    untouched = files_of_month(summary, 201611)
-    refreshed = monthly_summary.refresh_summary(summary, lines, sources.typed(CHANGES), months)
-    assert sorted(refreshed) == [201512, 201601, 201602]
+    summary, changes = monthly_summary.summary_table(warehouse), sources.typed(CHANGES)
+    assert sorted(monthly_summary.refresh_summary(warehouse, sources, changes.where("batch_id < 3"))) == [
+        201512, 201601, 201602,
+    ]
+    untouched = [files_of_month(summary, month) for month in (201602, 201611)]
+    assert monthly_summary.refresh_summary(warehouse, sources, changes) == [201512]
     assert rows_of(summary.read()) == [(201512, 1, 1, 30), (201602, 2, 1, 70), (201611, 1, 1, 40)]
-    assert files_of_month(summary, 201611) == untouched
+    assert [files_of_month(summary, month) for month in (201602, 201611)] == untouched
 
 
 def test_the_high_water_mark_carries_over_between_runs(warehouse, sources):
     marks = warehouse.staging("marks")
-    for last_batch in (2, 3, 3):
-        feed.advance_high_water_mark(marks, sources.clean(CHANGES).where(f"batch_id <= {last_batch}"))
+    for so_far in ("batch_id = 2", "change_id > 1", "true", "true"):
+        feed.advance_high_water_mark(marks, sources.clean(CHANGES).where(so_far))
     assert rows_of(marks.read(), "batch_id", "new_changes", "late_changes") == [(1, 3, 0), (2, 1, 0), (3, 0, 3)]
     assert marks.notes["mark"] == "2017-07-01T01:30:00"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import shutil
+from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,15 +12,18 @@ import pytest
 
 from starloom.cli import main
 from starloom.plans.load import STEPS, GateClosedError, LoadError, WarehouseLoad
-from starloom.plans.outcomes import run_history
+from starloom.plans.outcomes import load_summary, run_history, run_outcome
 from starloom.quality.counts import compare_with_previous_run
 from starloom.reports.export import REPORTS
+from starloom.reports.sales import top_products
 from starloom.sources.deliveries import FileDelivery, TableDelivery, write_delivery
-from starloom.sources.layouts import VEHICLE_TEMPERATURES
+from starloom.sources.layouts import VEHICLE_TEMPERATURES, WAREHOUSE_FILES
 from starloom.sources.schema import CHANGES, CUSTOMERS
+from starloom.warehouse.build import store_facts
 from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.records import INCREMENTAL_LOAD, RECORD_TABLES
-from tests.shop import SECOND_EXTRACT, change, customer, file_lines, second_extract, shop_tables
+from starloom.warehouse.star import StoredStar
+from tests.shop import FIRST_EXTRACT, SECOND_EXTRACT, change, customer, file_lines, second_extract, shop_tables
 from tests.support import rows_of, sources_of, write_rows, write_tables
 
 
@@ -46,6 +50,15 @@ def second_load(warehouse, folder: Path, customers: list[dict], kind=WarehouseLo
     return kind(warehouse, delivery, INCREMENTAL_LOAD, SECOND_EXTRACT)
 
 
+def stopping_after(*facts: str) -> type[WarehouseLoad]:
+    class Stopping(WarehouseLoad):
+        def load_facts(self):
+            store_facts(self.warehouse, self.sources, facts)
+            raise OSError("disk full")
+
+    return Stopping
+
+
 def exported(folder: Path) -> list[dict]:
     files = sorted(folder.glob("*.csv"))
     return [record for file in files for record in csv.DictReader(file.read_text().splitlines(keepends=True))]
@@ -70,15 +83,21 @@ def test_the_initial_load_passes_every_check_and_leaves_its_evidence(loaded):
 
 
 def test_a_load_that_stopped_can_be_restarted_and_repeated(loaded, tmp_path):
-    class Stopping(WarehouseLoad):
-        def load_facts(self):
-            raise OSError("disk full")
-
+    invoices_version = loaded.source("invoices").version
+    stopped = second_load(loaded, tmp_path / "stopped", second_extract(), stopping_after())
     with pytest.raises(LoadError, match="step 7 .*disk full"):
-        second_load(loaded, tmp_path / "stopped", second_extract(), Stopping).execute()
+        stopped.execute()
+    assert rows_of(run_outcome(loaded, stopped.run)) == [("FAILED", 7, 2, 5, 4, 176)]
     restart = second_load(loaded, tmp_path / "restart", second_extract()).execute()
     assert rows_of(loaded.table("fact_sale").read(), "invoice_id", "customer_key") == [(1, 1), (2, 4), (3, 2), (4, 3)]
-    assert [loaded.source(name).version for name in (CUSTOMERS, "invoices")] == [3, 1]
+    assert (loaded.source(CUSTOMERS).read().count(), loaded.source("invoices").version) == (4, invoices_version)
+    assert rows_of(run_outcome(loaded, restart)) == [("SUCCESS", 9, 0, 5, 4, 176)]
+    summary = load_summary(loaded, stopped.run).where("table_name IN ('dim_customer', 'fact_order', 'fact_sale')")
+    assert rows_of(summary) == [
+        ("dim_customer", 6, 2, 1, None, None, None),
+        ("fact_order", 4, None, None, 220, 0, 1),
+        ("fact_sale", 4, None, None, 176, 0, 1),
+    ]
 
     repeat = WarehouseLoad(loaded, None, INCREMENTAL_LOAD, "2016-01-01", skip_ingest=True).execute()
     assert set(rows_of(compare_with_previous_run(loaded, repeat), "changed_rows", "status")) == {(0, "PASS")}
@@ -128,6 +147,104 @@ def test_all_problems_of_a_delivery_are_named_before_anything_is_loaded(warehous
     assert warehouse.tables_in("oltp") == {}
 
 
+def test_a_load_can_demand_every_file(loaded, first_load):
+    assert main(["load", loaded.root, "--complete", "--files", str(first_load / "delivery")]) == 1
+    refused = loaded.records.read("ingestion_log").where("rows_in_file IS NULL")
+    assert rows_of(refused.groupBy("status").count()) == [("MISSING", 10), ("SKIPPED", 19)]
+
+
+def test_stored_rows_that_went_missing_are_noticed_without_an_ingest(loaded):
+    groups = loaded.source("stock_item_groups")
+    groups.replace(groups.read().limit(1), **groups.notes)
+    with pytest.raises(GateClosedError, match="table_rows_equal_file_rows on stock_item_groups"):
+        WarehouseLoad(loaded, None, skip_ingest=True).execute()
+
+
+def test_an_unclosed_quote_fails_the_load_and_further_columns_are_kept(loaded, tmp_path):
+    (file,) = (file for file in WAREHOUSE_FILES if file.table_name == CUSTOMERS)
+    # Made-up customers, the first with a quote that is never closed.
+    records = [f"{key}{';' * len(file.headers)}{'"open' if key == 1 else 1}" for key in range(1, 1001)]
+    (tmp_path / file.file_name).write_text("\n".join([";".join([*file.headers.values(), "IsStatementSent"]), *records]))
+    load = WarehouseLoad(loaded, FileDelivery(loaded.spark, str(tmp_path)), INCREMENTAL_LOAD, SECOND_EXTRACT)
+    with pytest.raises(GateClosedError, match="table_rows_equal_file_rows"):
+        load.execute()
+    failed = loaded.records.read("ingestion_log").where("status = 'FAIL'")
+    assert rows_of(failed, "rows_in_file", "rows_loaded") == [(1000, 999)]
+    assert rows_of(loaded.source(CUSTOMERS).read(), "min(is_statement_sent)") == [("1",)]
+
+
+def test_readers_keep_the_last_good_star_until_a_load_has_ended_well(loaded, tmp_path):
+    tables = shop_tables()
+    tables["stock_items"].append({"stock_item_id": 0, "stock_item_name": "Never sold"})
+    delivery = TableDelivery(loaded.spark, write_tables(tmp_path, tables))
+    answer = rows_of(top_products(StoredStar(loaded)))
+    for kind, reason in (
+        (stopping_after(), "step 7"), (stopping_after("fact_order"), "step 7"), (WarehouseLoad, "final_checks: rerun"),
+    ):
+        with pytest.raises(LoadError, match=reason):
+            kind(loaded, delivery).execute()
+        assert rows_of(top_products(StoredStar(loaded))) == answer
+        assert loaded.tables_in("olap")["dim_stock_item"].count() == 2
+    assert len(list(Path(loaded.root).glob("evidence/*/reports"))) == 1
+
+    run = WarehouseLoad(loaded, None, skip_ingest=True, enforce_gate=False).execute()
+    assert loaded.tables_in("olap")["dim_stock_item"].count() == 3
+    assert rows_of(compare_with_previous_run(loaded, run).where("changed_rows > 0")) == [
+        ("dim_stock_item", 2, 3, 3, "FAIL"), ("fact_order", 4, 4, 8, "PASS"), ("fact_sale", 4, 4, 8, "PASS"),
+    ]
+
+
+def test_refreshes_streams_and_loads_lose_no_accepted_change(loaded, tmp_path):
+    quantities = dict.fromkeys(range(1, 5), 4)
+
+    def assert_all_changes_are_there() -> None:
+        star = StoredStar(loaded)
+        assert dict(star.sales("invoice_line_id", "quantity").collect()) == {k: n for k, n in quantities.items() if n}
+        assert rows_of(star.orders("sum(invoiced_quantity)")) == [(sum(filter(None, quantities.values())),)]
+
+    def deliver(command: str, batch: int, changed: dict[int, int | None]) -> None:
+        file = tmp_path / command / CHANGES / f"{batch}.parquet"
+        changes = [change(10 * batch + key, key, batch=batch, minute=batch, quantity=n) for key, n in changed.items()]
+        write_rows(file, CHANGES, changes)
+        arguments = [str(file)] if command == "refresh" else ["upsert_sales", str(tmp_path / command)]
+        assert main([command, loaded.root, *arguments]) == 0
+        quantities.update(changed)
+        assert_all_changes_are_there()
+
+    deliver("refresh", 1, {1: 10})
+    deliver("stream", 3, {2: None, 9: 3})
+    second_load(loaded, tmp_path / "second", second_extract()).execute()
+    assert_all_changes_are_there()
+    deliver("stream", 4, {8: 1})
+    deliver("refresh", 2, {3: 6})
+
+    third = [customer(key, date(2017, 1, 1)) for key in range(1, 6)]
+    delivery = TableDelivery(loaded.spark, write_tables(tmp_path / "third", {CUSTOMERS: third}))
+    WarehouseLoad(loaded, delivery, INCREMENTAL_LOAD, "2017-01-01").execute()
+    assert_all_changes_are_there()
+    assert rows_of(loaded.records.read("dq_results").where("check_name LIKE 'rerun%'"), "status") == [("PASS",)]
+    assert loaded.tables_in("oltp")[CHANGES].count() == 5
+
+
+def test_a_streamed_extract_extends_the_loaded_history_from_its_own_date(loaded, tmp_path):
+    write_rows(tmp_path / CUSTOMERS / "piece.parquet", CUSTOMERS, second_extract()[1:])
+    assert main(["stream", loaded.root, "customer_history", str(tmp_path)]) == 0
+    versions = StoredStar(loaded).dimension("dim_customer").where("customer_id IN (2, 4)")
+    assert rows_of(versions, "customer_key", "effective_start_date", "phone_number", "bill_to_customer_name") == [
+        (2, FIRST_EXTRACT, "555-0199", "Customer 1"), (4, SECOND_EXTRACT, "555-0101", "Customer 1"),
+    ]
+
+
+def test_a_load_can_infer_a_customer_and_the_coverage_check_allows_for_it(warehouse, tmp_path):
+    tables = shop_tables()
+    tables["invoices"][0]["customer_id"] = 77
+    folder = write_tables(tmp_path / "tables", tables)
+    assert main(["load", warehouse.root, "--tables", folder, "--infer-customers", "--gate", "record"]) == 0
+    failed = warehouse.records.read("dq_results").where("status = 'FAIL'")
+    assert rows_of(failed, "check_name") == [("fact_sale.city_key_resolves_to_dimension",), ("fk_customer_id",)]
+    assert rows_of(StoredStar(warehouse).sales("invoice_id", "customer_key"))[0] == (1, 4)
+
+
 def test_an_incremental_load_needs_history_an_extract_and_a_date(warehouse, tmp_path):
     with pytest.raises(LoadError, match="no extract dated 2016-01-01.*no stored history"):
         second_load(warehouse, tmp_path, []).execute()
@@ -142,7 +259,7 @@ def test_an_incremental_load_needs_history_an_extract_and_a_date(warehouse, tmp_
         ("land_changes", "oltp", CHANGES, 1),
         ("upsert_sales", "olap", "fact_sale", 5),
         ("hourly_activity", "olap", "hourly_change_activity", 1),
-        ("customer_history", "olap", "customer_history", 4),
+        ("customer_history", "olap", "dim_customer", 4),
         ("territory_sales", "olap", "daily_territory_sales", 4),
         ("match_invoices", "staging", "order_invoice_matches", 4),
         ("ingest_files", "oltp", "vehicle_temperatures", 1),
@@ -157,7 +274,7 @@ def test_streams_on_a_loaded_warehouse(loaded, tmp_path, stream, schema, table,
     for name, arrived in arrivals.items():
         write_rows(tmp_path / "inbox" / name / "first.parquet", name, arrived)
     assert main(["stream", loaded.root, stream, str(tmp_path / "inbox")]) == 0
-    assert loaded.tables_in(schema)[table].read().count() == rows
+    assert loaded.tables_in(schema)[table].count() == rows
 
 
 def test_commands_that_cannot_start_say_why(warehouse, caplog):

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
 from starloom.analytics import jobs as analytics
 from starloom.operators.joins import named_by
+from starloom.operators.numbering import dense_numbers
 from starloom.quality import jobs as quality
 from starloom.reports import jobs as reports
+from starloom.sources.schema import CUSTOMERS, TABLES, TRANSACTIONS
 from starloom.sources.tables import Sources
 from starloom.warehouse import facts
 from starloom.warehouse import jobs as warehouse
 from starloom.warehouse.star import DerivedStar
-from tests.support import settings
+from tests.shop import customer, shop_tables
+from tests.support import rows_of, settings, sources_of
 
 
 def plan_of(frame) -> str:
@@ -41,6 +45,26 @@ def test_large_tables_are_neither_broadcast_nor_gathered_nor_sent_to_python(spar
         assert not re.findall("Broadcast|SinglePartition|Cartesian|Python", plan_of(job(spark, awkward_dir)))
 
 
+@pytest.mark.parametrize(
+    ("build", "key", "expected"),
+    [
+        (facts.invoice_headers, "customer_key", 1),
+        (facts.invoice_headers, "bill_to_customer_key", 1),
+        (facts.sale_fact, "stock_item_key", 1),
+        (facts.order_headers, "picker_key", None),
+    ],
+)
+def test_hot_keys_are_spread_without_adaptive_execution(spark, build, key, expected):
+    tables = {name: rows[:1] for name, rows in shop_tables().items()} | {CUSTOMERS: [customer(1)]}
+    for table in TRANSACTIONS:
+        tables[table] = [{**tables[table][0], TABLES[table].key[0]: number} for number in range(2000)]
+    star = DerivedStar(sources_of(spark, **tables), dense_numbers)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        per_task = Counter(rows_of(build(star.sources, star.dimension, [key]), "spark_partition_id()", key))
+    assert {found for _, found in per_task} == {expected} and per_task.total() == 2000
+    assert max(per_task.values()) < 2000 / 3
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, awkward_dir):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan_of(reports.days_to_invoice(spark, awkward_dir)))
     assert sorted(re.sub(r"#\w+", "", columns) for columns in scans) == [

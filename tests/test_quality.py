@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from starloom.operators.frames import union_all
 from starloom.quality.batches import batch_quality
 from starloom.quality.gates import check_sources, check_star
-from starloom.sources.schema import CHANGES
+from starloom.sources.schema import CHANGES, ID, TABLES
 from starloom.warehouse.build import build_star
+from starloom.warehouse.catalog import DIMENSIONS, FACTS
 from starloom.warehouse.records import Run
 from tests.shop import change, shop_tables
 from tests.support import rows_of, sources_of
@@ -86,6 +87,29 @@ def test_a_damaged_star_closes_the_gate(spark, warehouse):
     ]
 
 
+def test_every_critical_source_check_can_fail(spark, warehouse):
+    tables, run = shop_tables(), Run()
+    for name, rows in tables.items():
+        own_id, *references = (column for column, kind in TABLES[name].columns.items() if kind == ID)
+        rows += [{**row, **damage} for row in rows for damage in ({own_id: None}, dict.fromkeys(references, 99))]
+    check_sources(warehouse, sources_of(spark, **tables), run, TODAY)
+    critical = warehouse.records.read("dq_results").where("severity = 'CRITICAL'")
+    assert rows_of(critical.groupBy("status").count()) == [("FAIL", 52)]
+
+
+def test_every_critical_star_check_can_fail(spark, warehouse):
+    sources = build_star(warehouse, sources_of(spark, **shop_tables()), Run())
+    for name in (*DIMENSIONS, *FACTS):
+        rows = warehouse.table(name).read()
+        damage = {column: F.lit(-1) for column in rows.columns if column.endswith(("_key", "_amount"))}
+        if name == "dim_customer":
+            damage = {"effective_start_date": F.lit(date(2020, 1, 1)), "effective_end_date": F.lit(date(2019, 1, 1))}
+        warehouse.table(name).replace(union_all([rows, rows, rows.withColumns(damage)]))
+    check_star(warehouse, sources, Run())
+    critical = warehouse.records.read("dq_results").where("severity = 'CRITICAL'")
+    assert rows_of(critical.groupBy("status").count()) == [("FAIL", 34)]
+
+
 @pytest.mark.parametrize(("faulty", "status"), [(0, "PASS"), (1, "WARN"), (2, "FAIL")])
 def test_a_batch_fails_only_beyond_a_tenth(spark, faulty, status):
     quantities = [0] * faulty + [1] * (10 - faulty) + [None] * 20

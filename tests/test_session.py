@@ -6,15 +6,16 @@ import time
 
 import pytest
 
-from starloom.session import concurrently, configured, side_by_side
+from starloom.session import concurrently, configure, side_by_side
 
 
-def test_the_owners_settings_are_left_alone_and_others_are_taken_back(spark):
-    own, other = "spark.sql.shuffle.partitions", "spark.sql.pivotMaxValues"
-    before = spark.conf.get(own)
-    with configured(spark, {own: "3", other: "7"}):
-        assert (spark.conf.get(own), spark.conf.get(other)) == (before, "7")
-    assert (spark.conf.get(own), spark.conf.get(other, None)) == (before, None)
+def test_the_owners_settings_are_left_alone(spark):
+    own, other = "spark.sql.adaptive.skewJoin.enabled", "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    session = spark.newSession()
+    session.conf.set(own, "false")
+    session.conf.unset(other)
+    configure(session)
+    assert (session.conf.get(own), session.conf.get(other)) == ("false", "true")
 
 
 def test_a_failure_is_raised_only_after_all_steps_have_ended(spark):

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from starloom.session import side_by_side
 from starloom.storage.scratch import materialize, shared_folder, short_lived_scratch
+from starloom.storage.sorted_table import SortedTable
 from starloom.storage.table import StoredTable
 from tests.support import rows_of
 
@@ -60,6 +61,31 @@ def test_appending_new_keys_is_repeatable(spark, table):
     assert [key for key, _ in rows_of(table.read())] == list(range(8))
 
 
+def test_many_appends_leave_few_parts(spark, table, monkeypatch):
+    monkeypatch.setattr("starloom.storage.table.MERGED_AT_ONCE", 3)
+    versions = []
+    for _ in range(20):
+        versions.append(table.version)
+        table.append(numbers(spark, 0, 2))
+        assert len(table.manifest().parts) <= 7
+    assert (table.read().count(), table.added_since(versions[5]).count()) == (40, 30)
+
+
+def test_a_sorted_table_opens_and_rewrites_only_the_files_that_a_change_hits(spark, tmp_path):
+    table = SortedTable(spark, str(tmp_path), "id", totals={"parts": "sum(part)"}, rows_per_file=10)
+    table.replace(numbers(spark, -50, 50))
+    files, keys = table.manifest().parts, spark.range(1).selectExpr("explode(array(-43L, 17L, 500L)) AS id")
+    hit = {name for name, file in files.items() if any(file["low"] <= key <= file["high"] for key in (-43, 17))}
+    contents = {name: (tmp_path / "data" / name).read_bytes() for name in files.keys() - hit}
+    for name in contents:
+        (tmp_path / "data" / name).write_bytes(b"unreadable on purpose")
+    table.upsert(keys.where("id > 0").selectExpr("id", "100 AS part"), keys)
+    assert len(hit) == 2 and files.keys() - table.manifest().parts.keys() == hit
+    for name, content in contents.items():
+        (tmp_path / "data" / name).write_bytes(content)
+    assert rows_of(table.read(), "count(*)", "sum(part)") == [(100, 198)] == [tuple(table.totals().values())]
+
+
 def test_short_lived_scratch_is_removed_and_other_scratch_is_not(spark):
     def file_of(frame) -> Path:
         return Path(urlparse(frame.inputFiles()[0]).path)
