@@ -16,11 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import DOCUMENT, TEXT_KEY, beside_findings, measured, unpacked
+from starloom.llm.frames import DOCUMENT, TEXT_KEY, beside_findings, unpacked
 from starloom.operators.frames import aggregate, local_rows
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import dense_numbers, total_ahead
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, measured
 
 # Adds ``weight`` to a frame with one row per ``source`` and its ``source_size``.
 Weighting = Callable[[DataFrame], DataFrame]

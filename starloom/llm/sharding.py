@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import broadcast_if_few, measured, unpacked
+from starloom.llm.frames import broadcast_if_few, unpacked
 from starloom.operators.frames import aggregate, union_all
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import total_ahead
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, measured
 
 BITS = 64
 

@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.frames import DOCUMENT, TEXT_KEY, beside_findings, broadcast_if_few, counted, measured, unpacked
+from starloom.llm.frames import DOCUMENT, TEXT_KEY, beside_findings, broadcast_if_few, counted, unpacked
 from starloom.operators.frames import aggregate
 from starloom.operators.joins import lookup
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, measured
 
 BITS = 64
 HASH_SEED = 42
