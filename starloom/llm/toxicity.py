@@ -3,6 +3,7 @@
 A logistic model scores each sentence from its words, word beginnings and word pairs, and a document's score is the
 noisy-or of these: one minus the chance that no sentence offends. Training sees only the labels of documents. As
 one offending sentence explains a toxic document, the model learns which they are, and can point them out.
+A small leak takes up the toxic labels that no sentence explains, so that long clean texts do not pay for them.
 """
 
 from __future__ import annotations
@@ -27,17 +28,21 @@ _STEM_LENGTHS = (4, 5, 6, 7)
 _SENTENCE_MARKS = [ord(mark) for mark in ".!?\n。！？"]
 _FILTER_BITS = 18
 
-# A feature is a cue if it leans towards toxic documents with at least this G statistic, which is p = 0.01.
+# Up to so many sentences of a document vote for a feature, so that it shows if it recurs but no one text can carry it.
+_VOTES = 4
+
+# A feature is a cue if it leans towards toxic documents with at least this G statistic.
 _MIN_EVIDENCE = 6.6
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the ``cues``, their ``weights``, and the logit of a sentence without any."""
+    """Sorted hashes of the ``cues``, their ``weights``, and the logits of a sentence without any and of the leak."""
 
     cues: np.ndarray
     weights: np.ndarray
     bias: float
+    leak: float
 
     def assess(self, text: Column, sentence_threshold: float = 0.5) -> Column:
         """A struct of the text's ``score`` and its ``offending`` sentences: their ``start``, ``end`` and ``score``."""
@@ -50,7 +55,7 @@ class ToxicityModel:
         return assess(text)
 
     def _assess(self, texts: pa.Array, scanner: Scanner, finder: _CueFinder, threshold: float) -> pa.Array:
-        log_clean = np.zeros(len(texts))
+        log_clean = np.full(len(texts), -np.logaddexp(0, self.leak))
         offending = [(np.empty(0, np.int64),) * 3 + (np.empty(0),)]
         for chunk in chunks(texts):
             sentences = _Sentences.of(chunk, scanner)
@@ -76,24 +81,26 @@ def fit_toxicity(
     sample = labelled_sample(docs, labels, bound)
     examples = sample.select("example", "label", "weight").toArrow().sort_by("example")
     toxic, weights = examples["label"].to_numpy() == 1, examples["weight"].to_numpy()
-    cues, evidence = _pick_cues(sample, int(toxic.sum()), int((~toxic).sum()), max_cues)
+    if not toxic.any():
+        return ToxicityModel(np.empty(0, np.uint64), np.empty(0), -np.inf, -np.inf)
+    cues, evidence = _pick_cues(sample, _VOTES * toxic.sum(), _VOTES * (~toxic).sum(), max_cues)
     schema = "example int, sentences long, holders array<int>, cues array<int>"
     bags = _Bags.of(sample.mapInArrow(partial(_locate_cues, cues), schema).toArrow().sort_by("example"))
-    start = {"weights": np.zeros(len(cues)), "bias": np.float64(-8)}
+    start = {"weights": np.zeros(len(cues)), "bias": np.float64(-8), "leak": np.float64(-4)}
     # An adaptive lasso: weight on a cue with little evidence is dear, so those that explain many documents win.
     prices = 10 * toxic.sum() / evidence**3
-    gradients = partial(bags.gradients, toxic, weights / weights.min(initial=np.inf), prices)
+    gradients = partial(bags.gradients, toxic, weights / weights.min(), prices)
     fitted = descend(start, gradients, steps, rate=0.3, non_negative=("weights",))
     used = fitted["weights"] > 0
-    return ToxicityModel(cues[used], fitted["weights"][used], float(fitted["bias"]) if toxic.any() else -np.inf)
+    return ToxicityModel(cues[used], fitted["weights"][used], float(fitted["bias"]), float(fitted["leak"]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, sentence_threshold: float = 0.5) -> DataFrame:
     """Add each whole text's ``score`` from 0 to 1, and its ``offending`` sentences.
 
     A sentence ends at ``.``, ``!``, ``?`` or a line break. Its span, in code points with the end exclusive, runs from
-    its first word to its last. A null or wordless text has no sentence and scores 0. Rows are scored one by one,
-    so repeats and null ids stay as they are, and an empty table gives no rows.
+    its first word to its last. A null or wordless text has no sentence and scores just the leak. Rows are scored
+    one by one, so repeats and null ids stay as they are, and an empty table gives no rows.
     """
     verdict = model.assess(F.col("text"), sentence_threshold)
     assessed = docs.select(F.struct("*").alias("document"), verdict.alias("verdict"))
@@ -151,7 +158,10 @@ class _CueFinder:
 
 
 def _pick_cues(sample: DataFrame, toxic: int, clean: int, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features that lean most clearly towards toxic documents, and their G statistics."""
+    """The sorted hashes of the features that lean most clearly towards toxic documents, and their G statistics.
+
+    ``toxic`` and ``clean`` are the most votes that a feature can get from each class.
+    """
 
     def log_likelihood(hits: str, trials: int) -> str:
         outcomes = (f"({hits})", f"({trials} - ({hits}))")
@@ -173,17 +183,21 @@ def _pick_cues(sample: DataFrame, toxic: int, clean: int, max_cues: int) -> tupl
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many toxic and clean texts each feature occurs. Each piece of a very long text counts as a text."""
+    """The votes of toxic and of clean texts for each feature. Each piece of a very long text votes as a text."""
     scanner = Scanner()
     for batch in batches:
-        found, labels = [np.empty(0, np.uint64)], [0]
+        found = [(np.empty(0, np.uint64), np.empty(0, np.int8), np.empty(0, np.int8))]
         for row, label in enumerate(batch["label"].to_pylist()):
             for chunk in chunks(batch["text"][row : row + 1]):
-                found.append(np.unique(_Sentences.of(chunk, scanner).features))
-                labels.append(label)
-        features, places, totals = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
-        toxic = np.bincount(places, np.repeat(labels, list(map(len, found)))).astype(np.int64)
-        yield pa.record_batch([features.view(np.int64), toxic, totals - toxic], ["feature", "toxic", "clean"])
+                sentences = _Sentences.of(chunk, scanner)
+                _, once_each = np.unique(sentences.features + sentences.holders.view(np.uint64), return_index=True)
+                features, counts = np.unique(sentences.features[once_each], return_counts=True)
+                votes = np.minimum(counts, _VOTES).astype(np.int8)
+                found.append((features, votes * label, votes * (1 - label)))
+        features, *votes = map(np.concatenate, zip(*found))
+        features, places = np.unique(features, return_inverse=True)
+        totals = [np.bincount(places, of_class).astype(np.int64) for of_class in votes]
+        yield pa.record_batch([features.view(np.int64), *totals], ["feature", "toxic", "clean"])
 
 
 def _locate_cues(cues: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,10 +239,12 @@ class _Bags:
         """Of the documents' weighted negative log likelihood under the noisy-or, plus the cues' priced weights."""
         bias = at["bias"]
         logits = bias + np.bincount(self.holders, at["weights"][self.cues], len(self.owners))
-        hazards = self.plain * np.logaddexp(0, bias) + np.bincount(self.owners, np.logaddexp(0, logits), len(toxic))
+        hazards = np.logaddexp(0, at["leak"]) + self.plain * np.logaddexp(0, bias)
+        hazards += np.bincount(self.owners, np.logaddexp(0, logits), len(toxic))
         slopes = weights * np.where(toxic, -1 / np.expm1(np.clip(hazards, 1e-12, 50)), 1)
         of_sentences = slopes[self.owners] * sigmoid(logits)
         return {
             "weights": np.bincount(self.cues, of_sentences[self.holders], len(prices)) + prices,
             "bias": of_sentences.sum() + slopes @ self.plain * sigmoid(bias),
+            "leak": slopes.sum() * sigmoid(at["leak"]),
         }

@@ -23,8 +23,9 @@ def labels(spark, values):
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
     planted = [INSULTS[n % 3] if n % 4 == 0 else "you go away, what a mess" for n in range(240)]
-    texts = [f"{prose(n, 45)} {sentence}. {prose(n + 500, 45)}" for n, sentence in enumerate(planted)]
-    return toxicity.fit_toxicity(documents(spark, texts), labels(spark, (int(n % 4 == 0) for n in range(240))))
+    texts = [f"{prose(n, 45)} {sentence}. {prose(n + 500, 90 * (n % 7))}" for n, sentence in enumerate(planted)]
+    with_some_wrong = (int(n % 4 == 0 or n % 40 == 1) for n in range(240))
+    return toxicity.fit_toxicity(documents(spark, texts), labels(spark, with_some_wrong))
 
 
 @pytest.fixture(scope="module")
@@ -43,10 +44,10 @@ def test_offending_sentences_are_located_from_document_labels(spark, toxicity_mo
 
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, toxicity_model):
-    doubtful = toxicity.ToxicityModel(toxicity_model.cues, toxicity_model.weights / 20, -2.0)
+    doubtful = toxicity.ToxicityModel(toxicity_model.cues, toxicity_model.weights / 20, bias=-2, leak=0)
     row = toxicity.score_toxicity(documents(spark, [f"Fine. {INSULTS[0]}...\n\nGood?"]), doubtful, 0).first()
     assert len(row.offending) == 3
-    assert row.score == pytest.approx(1 - math.prod(1 - sentence.score for sentence in row.offending))
+    assert row.score == pytest.approx(1 - 0.5 * math.prod(1 - sentence.score for sentence in row.offending))
 
 
 def test_only_toxic_rows_are_dropped(spark, toxicity_model):
