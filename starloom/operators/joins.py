@@ -78,6 +78,19 @@ def salted(
     )
 
 
+def spread_lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """A :func:`lookup` in which null matches null, with hot keys :func:`salted` if the table is too large to broadcast.
+
+    Finding those takes one more pass over the first key of ``rows``. Copies of a row spread too, by where they lie.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    if not fits_broadcast(table):
+        hashed = f"xxhash64({keys[0]})"
+        rows, table, _ = salted(rows, table, hashed, frequent_keys(rows, hashed), "spark_partition_id()")
+        keys.append("_salt")
+    return lookup(rows, table, keys, how, match_nulls=True).drop("_salt")
+
+
 def lookup_as_of(rows: DataFrame, versions: DataFrame, on: str | Sequence[str], day: str) -> DataFrame:
     """Attach to each row the version of its key that was valid on ``day``, both ends included.
 

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import aggregate
-from starloom.operators.joins import lookup
-from starloom.storage.scratch import materialize
+from starloom.operators.joins import spread_lookup
+from starloom.storage.scratch import measured
 
 
 def follow_links(nodes: DataFrame, roll_up: str | None = None) -> DataFrame:
@@ -44,16 +44,15 @@ def follow_links(nodes: DataFrame, roll_up: str | None = None) -> DataFrame:
 
 def _save(walks: DataFrame) -> tuple[DataFrame, int]:
     """Write a pass out, which cuts its lineage, and count the unfinished walks on the way."""
-    progress = Observation()
-    saved = materialize(walks.observe(progress, F.expr("count_if(NOT finished) AS unfinished")))
-    return saved, progress.get["unfinished"]
+    saved, progress = measured(walks, unfinished="count_if(NOT finished)")
+    return saved, progress["unfinished"]
 
 
 def _jump(walks: DataFrame) -> DataFrame:
     """Let each unfinished walk jump to where its target points."""
     onward = walks.selectExpr("node AS target", "target AS _target", "hops AS _hops", "finished AS _finished")
     moved = {"target": "_target", "hops": "hops + _hops", "finished": "_finished"}
-    jumped = lookup(walks.where("NOT finished"), onward, "target").selectExpr(
+    jumped = spread_lookup(walks.where("NOT finished"), onward, "target").selectExpr(
         *(f"{moved.get(column, column)} AS {column}" for column in walks.columns)
     )
     return walks.where("finished").unionByName(jumped)
