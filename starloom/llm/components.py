@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import counted
+from starloom.llm.frames import attach, counted
 from starloom.operators.frames import aggregate
-from starloom.operators.joins import lookup
 from starloom.operators.links import follow_links
 
 
@@ -31,5 +30,5 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _moved_to_roots(rows: DataFrame, column: str, trees: DataFrame) -> DataFrame:
-    joined = lookup(rows, trees.selectExpr(f"node AS {column}", "root AS moved"), column)
+    joined = attach(rows, trees.selectExpr(f"node AS {column}", "root AS moved"), column)
     return joined.withColumn(column, F.coalesce("moved", column)).drop("moved")

@@ -21,16 +21,15 @@ from pyspark.sql import functions as F
 from starloom.llm.frames import (
     DOCUMENT,
     TEXT_KEY,
+    attach,
     beside_findings,
-    broadcast_if_few,
     counted,
-    measured,
+    maybe_among,
     plain_words,
     unpacked,
 )
 from starloom.operators.frames import aggregate
-from starloom.operators.joins import lookup
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, measured
 
 BITS = 64
 
@@ -38,7 +37,7 @@ BITS = 64
 FULL_WEIGHT = 1000
 
 _WINDOW = [*DOCUMENT, "width", "position", "size"]
-_PRINT = ["width", "size", "print"]
+_PRINT = ["print", "width", "size"]
 
 _SIMHASH = f"""aggregate(sequence(0, {BITS - 1}), 0L, (bits, bit) -> bits | IF(
     aggregate(members, 0L, (votes, member) -> votes + member.weight * (2 * getbit(member.shingle, bit) - 1)) > 0,
@@ -96,8 +95,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     """
     items, vocabulary, totals = _describe_items(benchmark, matching)
     shingles = _shingles(docs.selectExpr("doc_id", TEXT_KEY, "text"), totals["widths"] or [matching.shingle_words])
-    known = lookup(shingles, broadcast_if_few(vocabulary, totals["shingles"]), "shingle", "inner")
-    windows = materialize(_windows(known.distinct(), totals["longest"], matching))
+    screened = materialize(maybe_among(shingles, vocabulary, "shingle").distinct())
+    known = attach(screened, vocabulary, "shingle", "inner", totals["shingles"])
+    windows = materialize(_windows(known, totals["longest"], matching))
     candidates = _within_radius(windows, items, totals["items"], matching)
     return _verified(candidates, windows, items, matching)
 
@@ -114,7 +114,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
         item_id="min(struct(-similarity, item_id)).item_id",
         similarity="max(similarity)",
     )
-    flagged = beside_findings(docs, broadcast_if_few(*counted(findings))).selectExpr(
+    flagged = beside_findings(docs, *counted(findings)).selectExpr(
         "*", "found IS NOT NULL AS contaminated", "coalesce(found, 0) AS leaked_items"
     )
     return unpacked(flagged, "contaminated", "leaked_items", "item_id", "similarity")
@@ -123,7 +123,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of ``docs`` that hold no item of ``benchmark``, unchanged."""
     leaking = find_leaks(docs, benchmark, matching).selectExpr(*DOCUMENT, "true AS leaks").distinct()
-    return unpacked(beside_findings(docs, broadcast_if_few(*counted(leaking))).where("leaks IS NULL"))
+    return unpacked(beside_findings(docs, *counted(leaking)).where("leaks IS NULL"))
 
 
 def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
@@ -157,7 +157,7 @@ def _describe_items(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame
         )
     )
     members = aggregate(
-        lookup(shingles, vocabulary.drop("sizes"), "shingle"),
+        attach(shingles, vocabulary.drop("sizes"), "shingle"),
         ["item", "item_id", "width", "size"],
         members="collect_list(struct(shingle, weight))",
     )
@@ -214,15 +214,9 @@ def _within_radius(windows: DataFrame, items: DataFrame, item_count: int, matchi
         .selectExpr("item", "width", "size", "item_print", "block", "value ^ flip AS value")
     )
     probes = windows.select(*_PRINT).distinct().selectExpr("*", _blocks("print", matching))
-    distance = "bit_count(print ^ item_print)"
-    found = lookup(
-        probes,
-        broadcast_if_few(index, item_count * sum(map(len, flips))),
-        ["width", "size", "block", "value"],
-        "inner",
-        where=f"{distance} <= {matching.radius}",
-    )
-    return found.selectExpr(*_PRINT, "item", f"{distance} AS distance").distinct()
+    found = attach(probes, index, ["value", "block", "width", "size"], "inner", item_count * sum(map(len, flips)))
+    distances = found.selectExpr(*_PRINT, "item", "bit_count(print ^ item_print) AS distance")
+    return distances.where(f"distance <= {matching.radius}").distinct()
 
 
 def _blocks(fingerprint: str, matching: Matching) -> str:
@@ -230,7 +224,8 @@ def _blocks(fingerprint: str, matching: Matching) -> str:
 
 
 def _verified(candidates: DataFrame, windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    pairs = lookup(lookup(windows, candidates, _PRINT, "inner"), items.drop("width", "size"), "item", "inner")
+    described = attach(materialize(candidates), items.drop("width", "size"), "item", "inner")
+    pairs = attach(windows, described, _PRINT, "inner")
     scored = pairs.selectExpr("*", f"{_total_weight('array_intersect(members, item_members)')} AS shared").selectExpr(
         "*", "shared / (window_weight + item_weight - shared) AS similarity"
     )

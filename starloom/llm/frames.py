@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.frames import named
-from starloom.operators.joins import lookup
-from starloom.storage.scratch import materialize
+from starloom.operators.frames import aggregate
+from starloom.operators.joins import lookup, spread_lookup
+from starloom.storage.scratch import measured
 
 # A document is its id and its text, so rows that lack an id, or share one, are still told apart.
 DOCUMENT = ["doc_id", "text_key"]
@@ -18,12 +19,8 @@ TEXT_KEY = "xxhash64(coalesce(text, '')) AS text_key"
 # Rows of a few numbers each: about 100 MB as a hash table.
 MAX_BROADCAST_ROWS = 1_000_000
 
-
-def measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict]:
-    """Write ``rows`` to the shared folder and compute named SQL aggregates over them on the way."""
-    observation = Observation()
-    saved = materialize(rows.observe(observation, *map(F.expr, named(**measures))))
-    return saved, observation.get
+# A Bloom filter has at most so many rows of 64 bits. With ten million keys it lets one row in sixty through by chance.
+_FILTER_WORDS = 1 << 21
 
 
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:
@@ -32,9 +29,27 @@ def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return saved, measures["row_count"]
 
 
-def broadcast_if_few(table: DataFrame, row_count: int) -> DataFrame:
-    """Mark a narrow table for broadcast if it was counted and is small. Larger ones are joined by a shuffle."""
-    return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
+def attach(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", table_rows: float = math.inf
+) -> DataFrame:
+    """Look ``rows`` up in a table, null matching null.
+
+    A narrow table whose ``table_rows`` were counted and are few is broadcast. For any other, hot keys are salted.
+    """
+    if table_rows <= MAX_BROADCAST_ROWS:
+        return lookup(rows, F.broadcast(table), on, how, match_nulls=True)
+    return spread_lookup(rows, table, on, how)
+
+
+def maybe_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key``, a 64-bit hash, occurs in ``wanted``, and a few others, without shuffling them.
+
+    What is broadcast is a Bloom filter, whose size is bounded however many keys are wanted.
+    """
+    word = f"{key} & {_FILTER_WORDS - 1}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned({key}, {start}) & 63))" for start in (46, 52, 58))
+    words = aggregate(wanted.selectExpr(key, f"{word} AS _word"), "_word", _bits=f"bit_or({bits})")
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits}) & ~_bits = 0"), "left_semi")
 
 
 def plain_words(text: Column) -> Column:
@@ -42,14 +57,16 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
-def beside_findings(docs: DataFrame, findings: DataFrame, also_on: Sequence[str] = ()) -> DataFrame:
+def beside_findings(
+    docs: DataFrame, findings: DataFrame, finding_count: float = math.inf, also_on: Sequence[str] = ()
+) -> DataFrame:
     """Each row of ``docs`` as the struct ``document``, beside its row of ``findings`` or nulls.
 
     ``findings`` has at most one row per :data:`DOCUMENT` and ``also_on``. Inside the struct, no column of the
     caller's can clash with one of the operator's.
     """
     packed = docs.selectExpr("struct(*) AS document", "doc_id", TEXT_KEY, *also_on)
-    return lookup(packed, findings, [*DOCUMENT, *also_on], match_nulls=True)
+    return attach(packed, findings, [*DOCUMENT, *also_on], table_rows=finding_count)
 
 
 def unpacked(rows: DataFrame, *added: str) -> DataFrame:

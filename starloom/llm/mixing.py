@@ -16,9 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import DOCUMENT, TEXT_KEY, beside_findings, unpacked
-from starloom.operators.frames import aggregate, local_rows
-from starloom.operators.joins import lookup
+from starloom.llm.frames import DOCUMENT, TEXT_KEY, attach, beside_findings, unpacked
+from starloom.operators.frames import aggregate
 from starloom.operators.numbering import dense_numbers, total_ahead
 from starloom.storage.scratch import materialize, measured
 
@@ -56,9 +55,8 @@ def named_weights(weights: Mapping[str | None, float]) -> Weighting:
     """Weigh sources by name, None being the null source. Those that are not named are left out of the mix."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        rows = [(source, float(weight)) for source, weight in weights.items()]
-        table = local_rows(sources.sparkSession, rows, "source string, weight double")
-        return lookup(sources, table, "source", match_nulls=True)
+        cases = (F.when(F.col("source").eqNullSafe(source), float(weight)) for source, weight in weights.items())
+        return sources.withColumn("weight", F.coalesce(*cases, F.lit(0.0)))
 
     return weigh
 
@@ -100,10 +98,10 @@ def _planned(docs: DataFrame, weighting: Weighting, mixture: Mixture) -> DataFra
         aggregate(units, ["source", "size"], words="sum(words)").selectExpr("*", f"{_lever(mixture)} AS lever")
     )
     targets = _targets(weighting(aggregate(histogram, "source", source_size="sum(words)")), mixture)
-    rated = lookup(units, _solve_dual(histogram, targets, mixture), "source", match_nulls=True)
+    rated = attach(units, _solve_dual(histogram, targets, mixture), "source")
     rate = f"IF(size = 0, double(weight > 0), IF(target = 0, 0, {_rate(_lever(mixture), mixture)}))"
     rounded = _round_to_copies(rated.selectExpr("*", f"{rate} AS rate").drop("weight", "multiplier"), mixture.seed)
-    return beside_findings(docs, rounded, ["source"])
+    return beside_findings(docs, rounded, also_on=["source"])
 
 
 def _lever(mixture: Mixture) -> str:
@@ -153,7 +151,7 @@ def _solve_dual(histogram: DataFrame, targets: DataFrame, mixture: Mixture) -> D
     )
     for _ in range(mixture.max_steps):
         summed = aggregate(
-            lookup(histogram, state, "source", match_nulls=True).selectExpr("*", f"{_rate('lever', mixture)} AS rate"),
+            attach(histogram, state, "source").selectExpr("*", f"{_rate('lever', mixture)} AS rate"),
             state.columns,
             taken=_exact_sum("words * rate"),
             curvature=_exact_sum(f"IF(multiplier * lever <= {ceiling}, words * rate * lever, 0)"),

@@ -15,9 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import DOCUMENT, TEXT_KEY, beside_findings, broadcast_if_few, counted, plain_words, unpacked
+from starloom.llm.frames import DOCUMENT, TEXT_KEY, attach, beside_findings, counted, maybe_among, plain_words, unpacked
 from starloom.operators.frames import aggregate
-from starloom.operators.joins import lookup
 from starloom.storage.scratch import materialize
 
 # The patterns start only where a run of their characters does and never give characters back, so they take linear
@@ -80,9 +79,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     mentions = materialize(_mentions(docs))
     candidates = mentions.where(f"kind = '{_CANDIDATE}'").selectExpr("*", "xxhash64(lower(value)) AS instance")
     seeds = candidates.where("on_seed").selectExpr("instance", "1D AS confidence").distinct()
-    known = _spread_trust(_pattern_graph(candidates, docs, bootstrap), seeds, bootstrap)
+    known = _spread_trust(materialize(_pattern_graph(candidates, docs, bootstrap)), seeds, bootstrap)
     unseeded = candidates.where("NOT on_seed").withColumn("kind", F.lit(DISCOVERED))
-    discovered = lookup(unseeded, known, "instance", "inner")
+    discovered = attach(unseeded, known, "instance", "inner")
     columns = [*DOCUMENT, "kind", "start", "end", "value", "confidence"]
     by_rule = mentions.where(f"kind <> '{_CANDIDATE}'").withColumn("confidence", F.lit(1.0))
     return by_rule.select(*columns).unionByName(discovered.select(*columns))
@@ -160,19 +159,15 @@ def _pattern_graph(candidates: DataFrame, docs: DataFrame, bootstrap: Bootstrap)
     edges = materialize(
         aggregate(contexts.where("phrase IS NOT NULL"), ["shape", "phrase", "instance"], framed="sum(repeats)")
     )
-    patterns, pattern_count = counted(
-        aggregate(edges, ["shape", "phrase"], framed="sum(framed)", instances="count(*)").where(
-            f"instances >= {bootstrap.min_support}"
-        )
-    )
-    wanted = broadcast_if_few(patterns.select("phrase").distinct(), pattern_count)
-    occurrences = aggregate(lookup(_all_phrases(docs), wanted, "phrase", "inner"), "phrase", occurrences="count(*)")
+    patterns = aggregate(edges, ["shape", "phrase"], framed="sum(framed)", instances="count(*)")
+    patterns = materialize(patterns.where(f"instances >= {bootstrap.min_support}"))
+    occurrences = aggregate(maybe_among(_all_phrases(docs), patterns, "phrase"), "phrase", occurrences="count(*)")
     specific = materialize(
         patterns.join(occurrences, "phrase")
         .selectExpr("shape", "phrase", "least(framed / occurrences, 1) AS specificity")
         .where(f"specificity >= {bootstrap.min_confidence}D")
     )
-    return lookup(edges, specific, ["shape", "phrase"], "inner").selectExpr(
+    return attach(edges, specific, ["shape", "phrase"], "inner").selectExpr(
         "xxhash64(shape, phrase) AS pattern", "instance", "specificity"
     )
 
@@ -192,7 +187,7 @@ def _spread_trust(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> D
     known, known_count = counted(seeds)
     for _ in range(bootstrap.iterations):
         patterns = aggregate(
-            lookup(graph, known, "instance"),
+            attach(graph, known, "instance"),
             ["pattern", "specificity"],
             support="count(confidence)",
             trust="double(sum(CAST(confidence AS DECIMAL(10, 9))))",
@@ -205,7 +200,7 @@ def _spread_trust(graph: DataFrame, seeds: DataFrame, bootstrap: Bootstrap) -> D
             .selectExpr("pattern", confidence)
             .where(f"confidence >= {bootstrap.min_confidence}D")
         )
-        framed = lookup(graph, trusted, "pattern", "inner").select("instance", "confidence")
+        framed = attach(graph, trusted, "pattern", "inner").select("instance", "confidence")
         count_before = known_count
         known, known_count = counted(aggregate(known.unionByName(framed), "instance", confidence="max(confidence)"))
         if known_count == count_before:

@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import broadcast_if_few, counted
+from starloom.llm.frames import attach, counted
 from starloom.operators.frames import aggregate, union_all
-from starloom.operators.joins import lookup
 from starloom.operators.numbering import total_ahead
 from starloom.storage.scratch import materialize
 
@@ -75,7 +74,7 @@ def format_preferences(
     turns = union_all(rows.selectExpr("conv_id", f"'{side}' AS side", f"{_TURN} AS turn") for side, rows in sides)
     sizes = aggregate(turns, ["conv_id", "side"], is_long=f"count(*) > {turns_per_row}")
     long, long_count = counted(sizes.where("is_long").drop("side").distinct())
-    turns = lookup(turns, broadcast_if_few(long, long_count), "conv_id", match_nulls=True)
+    turns = attach(turns, long, "conv_id", table_rows=long_count)
     parts = _gather(turns.where("is_long IS NULL").withColumn("part", F.lit(0)))
     if long_count:
         parts = parts.unionByName(_gather_in_parts(turns.where("is_long"), turns_per_row))
@@ -99,5 +98,5 @@ def _gather_in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
     placed = total_ahead(turns.distinct().withColumn("one", F.lit(1)), "one", "place", ["turn"], ["conv_id", "side"])
     parts = materialize(_gather(placed.withColumn("part", F.expr(f"int(place div {turns_per_row})"))))
     forks = aggregate(parts.where("prompt_turns < greatest(size(chosen), size(rejected))"), "conv_id", fork="min(part)")
-    joined = lookup(parts, forks, "conv_id", match_nulls=True)
+    joined = attach(parts, forks, "conv_id")
     return joined.withColumn("prompt_turns", F.expr("IF(part > fork, 0, prompt_turns)")).drop("fork")

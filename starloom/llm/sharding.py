@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.frames import broadcast_if_few, unpacked
+from starloom.llm.frames import attach, unpacked
 from starloom.operators.frames import aggregate, union_all
-from starloom.operators.joins import lookup
 from starloom.operators.numbering import total_ahead
 from starloom.storage.scratch import materialize, measured
 
@@ -91,9 +90,8 @@ def _split_until_fit(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, dict[s
         totals = {name: total + found[name] for name, total in totals.items()}
         if not found["oversized"]:
             break
-        oversized = broadcast_if_few(buckets.where("splits").select("prefix"), found["oversized"])
         prefixed = pending.selectExpr("hash", "bytes", f"{_prefix('hash', bottom)} AS prefix")
-        pending = lookup(prefixed, oversized, "prefix", "inner")
+        pending = attach(prefixed, buckets.where("splits").select("prefix"), "prefix", "inner", found["oversized"])
     return union_all(settled), totals
 
 
@@ -126,9 +124,10 @@ def _route(docs: DataFrame, buckets: DataFrame, totals: dict[str, int], max_byte
         f"explode(sequence({_prefix('low', bits)}, {_prefix('high', bits)})) AS slot",
         f"struct(depth, prefix, {_NAME} AS name, {page_rows} AS page_rows) AS bucket",
     )
-    directory = broadcast_if_few(aggregate(slots, "slot", buckets="collect_list(bucket)"), 1 << bits)
+    directory = aggregate(slots, "slot", buckets="collect_list(bucket)")
     hashed = docs.selectExpr("struct(*) AS document", f"{_HASH} AS hash")
-    routed = lookup(hashed.selectExpr("*", f"{_prefix('hash', bits)} AS slot"), directory, "slot").selectExpr(
+    slotted = hashed.selectExpr("*", f"{_prefix('hash', bits)} AS slot")
+    routed = attach(slotted, directory, "slot", table_rows=1 << bits).selectExpr(
         "document", f"filter(buckets, bucket -> {_prefix('hash', 'bucket.depth')} = bucket.prefix)[0] AS bucket"
     )
     routed = routed.selectExpr("document", "bucket.name AS shard", "bucket.page_rows")

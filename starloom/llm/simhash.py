@@ -23,9 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.frames import DOCUMENT, TEXT_KEY, beside_findings, broadcast_if_few, counted, unpacked
+from starloom.llm.frames import DOCUMENT, TEXT_KEY, attach, beside_findings, counted, unpacked
 from starloom.operators.frames import aggregate
-from starloom.operators.joins import lookup
 from starloom.storage.scratch import materialize, measured
 
 BITS = 64
@@ -121,7 +120,7 @@ def fingerprint_links(fingerprints: DataFrame, ring: Ring = Ring()) -> DataFrame
     finer = f"array({', '.join(_long_array(ring.finer_masks(start)) for start in starts)})[start]"
     bucket = ["start", "mask", "key"]
     return (
-        lookup(entries, broadcast_if_few(crowded, crowded_count), ["start", "key"])
+        attach(entries, crowded, ["key", "start"], table_rows=crowded_count)
         .selectExpr("fingerprint", "start", f"explode(IF(members IS NULL, array(mask), {finer})) AS mask")
         .selectExpr("CAST(start AS BIGINT) AS start", "mask", "fingerprint & mask AS key", "fingerprint")
         .repartition(*bucket)
@@ -140,9 +139,9 @@ def _with_leaders(docs: DataFrame, shingle_words: int, ring: Ring) -> DataFrame:
     )
     roots = connected_components(fingerprint_links(distinct, ring)).withColumnRenamed("node", "fingerprint")
     linked = materialize(distinct.join(roots, "fingerprint"))
-    led = lookup(linked, aggregate(linked, "root", leader="min(first)"), "root").select("fingerprint", "leader")
+    led = attach(linked, aggregate(linked, "root", leader="min(first)"), "root").select("fingerprint", "leader")
     leaders = distinct.join(led, "fingerprint", "left").selectExpr("fingerprint", "coalesce(leader, first) AS leader")
-    return lookup(prints, leaders, "fingerprint")
+    return attach(prints, leaders, "fingerprint")
 
 
 def _long_array(masks: list[int]) -> str:

@@ -13,13 +13,13 @@ import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from starloom.llm import jobs
+from starloom.llm import frames, jobs
 from starloom.storage.scratch import materialize
 from tests.llm.support import rows_table, with_clashing_columns
 from tests.llm.test_personal_data import RULES, plain_spans
 from tests.llm.test_search import brute_force
 from tests.llm.test_simhash import distance, plain_simhash
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 
 def table(folder: str, name: str) -> list[dict]:
@@ -74,6 +74,14 @@ def test_accuracy_on_held_out_labels(spark, sample_dir, job, label):
     assert errors < min(positives, 1 - positives) / 2
 
 
+@pytest.mark.parametrize("job", [jobs.benchmark_leaks, jobs.document_shards, jobs.near_duplicate_components])
+def test_results_are_the_same_where_nothing_is_small_enough_to_broadcast(spark, sample_dir, monkeypatch, job):
+    expected = rows_of(job(spark, sample_dir))
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_of(job(spark, sample_dir)) == expected
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, sample_dir):
     docs = jobs.read_table(spark, sample_dir, "documents")
     columns, kept = docs.columns, []
