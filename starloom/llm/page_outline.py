@@ -12,49 +12,48 @@ from xxhash import xxh64_intdigest
 # Groups of HTML elements.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio button canvas iframe label noscript object script select style svg template textarea title video".split()
 )
 _CONTAINERS = set("article aside body center dialog div footer form header main menu nav section".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _FLOW = set("address blockquote caption dd details dl dt fieldset figcaption figure hr li ol p pre summary".split())
-_BLOCKS = _CONTAINERS | _HEADINGS | _FLOW | set("table tbody td tfoot th thead tr ul".split())
+_CELLS = {"td", "th"}
+_BLOCKS = _CONTAINERS | _HEADINGS | _FLOW | _CELLS | set("table tbody tfoot thead tr ul".split())
 
 # For a start tag, the elements whose end tag may be left out before it.
-_IMPLIED_ENDS = {
-    "li": {"li"},
-    "dd": {"dd", "dt"},
-    "dt": {"dd", "dt"},
-    "td": {"td", "th"},
-    "th": {"td", "th"},
-    "tr": {"td", "th", "tr"},
-}
+_IMPLIED_ENDS = dict(li={"li"}, dd={"dd", "dt"}, dt={"dd", "dt"}, td=_CELLS, th=_CELLS, tr={"tr", *_CELLS})
 
 # The tags, ARIA roles and words in class names and ids with which authors mark what is not the article.
 _ASIDE_TAGS = set("aside dialog footer form menu nav".split())
 _ASIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split())
 _ASIDE_WORDS = set(
-    """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist comments
-    consent cookie cookies discussion footer gdpr menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment commentlist
+    comments consent cookie cookies discussion footer gdpr menu modal nav navbar navigation newsletter notice pager
+    pagination popup promo related replies reply respond share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar widget""".split()
 )
 _HEADER_WORDS = {"header", "masthead", "topbar"}
 
 # A class such as "has-sidebar" or "tag-cookies" describes an element's surroundings or topic, not what it is.
 _DESCRIBING_CLASS = re.compile(r"\S*\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-_DIGITS = re.compile(r"\d+")
+_SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-PLAIN, MAIN, ARTICLE, ASIDE = range(4)
+# A name set off at the start of a branch, as a comment has it, is no longer than this.
+_BYLINE_CHARS = 40
+
+PLAIN, CELL, MAIN, ARTICLE, ASIDE = range(5)
+NO_HEADING = 7
 
 
 @dataclass(slots=True)
 class Branch:
-    """A container, or a block with a class or id. Plain paragraphs, lists and tables belong to the branch around them.
+    """A container, a table cell or a block with a class or id. Plain paragraphs and lists belong to their branch.
 
     ``node`` names its place in the site's tree, and ``style`` hashes the sequence of blocks directly in it. The
-    branches of a page are in page order, and those inside this one follow it up to the index ``end``.
+    branches of a page are in page order, and those inside this one follow it up to the index ``end``. ``heading`` is
+    the highest rank among its own headings, and ``byline_chars`` the length of a name that it opens with, if any.
     """
 
     node: int
@@ -63,7 +62,8 @@ class Branch:
     end: int = 0
     chars: int = 0
     link_chars: int = 0
-    has_headline: bool = False
+    heading: int = NO_HEADING
+    byline_chars: int = 0
     phrases: list[tuple[int, int]] = field(default_factory=list)
 
 
@@ -76,7 +76,7 @@ class _Open:
     unseen: bool
     in_link: bool
     in_article: bool
-    in_headline: bool
+    heading: int
 
 
 def outline(site: str, html: str) -> tuple[list[Branch], list[tuple[int, str]]]:
@@ -100,7 +100,9 @@ def _role(tag: str, attributes: dict[str, str | None], names: str, in_article: b
     of_article = in_article or not words.isdisjoint(("article", "entry", "post", "story"))
     if tag in _ASIDE_TAGS or aria in _ASIDE_ROLES or not words.isdisjoint(_ASIDE_WORDS) or is_header and not of_article:
         return ASIDE
-    return ARTICLE if "article" in (tag, aria) else PLAIN
+    if "article" in (tag, aria):
+        return ARTICLE
+    return CELL if tag in _CELLS else PLAIN
 
 
 class _Outliner(HTMLParser):
@@ -108,10 +110,11 @@ class _Outliner(HTMLParser):
         super().__init__()
         self.branches = [Branch(_hash(site), PLAIN)]
         self.blocks: list[tuple[int, str]] = []
-        self._stack = [_Open("", 0, True, 0, False, False, False, False)]
+        self._stack = [_Open("", 0, True, 0, False, False, False, NO_HEADING)]
         self._open_tags: Counter[str] = Counter()
         self._siblings: Counter[tuple[int, str]] = Counter()
         self._text: list[str] = []
+        self._still_empty: list[Branch] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         is_block = tag in _BLOCKS
@@ -126,11 +129,12 @@ class _Outliner(HTMLParser):
         names = " ".join(filter(None, (attributes.get("class"), attributes.get("id"))))[:500]
         role = _role(tag, attributes, names, outer.in_article) if names or is_block else PLAIN
         hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "") is not None
-        unseen = outer.unseen or tag in _UNSEEN or hidden
+        aside_in_line = role == ASIDE and not (is_block or self._open_tags["code"] or self._open_tags["pre"])
+        unseen = outer.unseen or tag in _UNSEEN or hidden or aside_in_line
         stands_apart = tag in _CONTAINERS or role != PLAIN or (bool(names) and tag not in _HEADINGS)
         is_branch = is_block and stands_apart and not unseen
         if is_block and not unseen:
-            self._add_child(outer.branch, f"{tag} {_DIGITS.sub('', names)}", role if is_branch else None)
+            self._add_child(outer.branch, f"{tag} {_SERIAL_NUMBER.sub('', names)}", role if is_branch else None)
         self._open_tags[tag] += 1
         self._stack.append(
             _Open(
@@ -141,7 +145,7 @@ class _Outliner(HTMLParser):
                 unseen,
                 outer.in_link and not is_block or tag == "a" and "href" in attributes,
                 outer.in_article or role in (MAIN, ARTICLE),
-                outer.in_headline or tag == "h1",
+                int(tag[1]) if tag in _HEADINGS else outer.heading,
             )
         )
 
@@ -159,8 +163,13 @@ class _Outliner(HTMLParser):
             branch = self.branches[inner.branch]
             branch.phrases.append((_hash(phrase), len(phrase)))
             branch.chars += len(phrase)
-            branch.link_chars += len(phrase) * (inner.in_link and not inner.in_headline)
-            branch.has_headline |= inner.in_headline
+            branch.link_chars += len(phrase) * (inner.in_link and inner.heading > 1)
+            branch.heading = min(branch.heading, inner.heading)
+            is_set_off = inner.owns_branch or inner.tag not in _BLOCKS
+            if len(phrase) <= _BYLINE_CHARS and is_set_off and inner.heading == NO_HEADING:
+                for opened in self._still_empty:
+                    opened.byline_chars = len(phrase)
+            self._still_empty.clear()
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Read ``<![...>`` as a comment, as browsers do, instead of failing on an unknown keyword."""
@@ -177,6 +186,7 @@ class _Outliner(HTMLParser):
         if role is not None:
             self._siblings[parent, signature] += 1
             self.branches.append(Branch(_hash(f"{signature} {self._siblings[parent, signature]}", branch.node), role))
+            self._still_empty.append(self.branches[-1])
 
     def _close_implied(self, tag: str) -> None:
         while True:

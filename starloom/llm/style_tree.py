@@ -11,8 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
-from operator import attrgetter
+from operator import attrgetter, or_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -20,22 +19,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from starloom.llm.frames import unpacked
-from starloom.llm.page_outline import ARTICLE, ASIDE, MAIN, outline
+from starloom.llm.frames import attach, unpacked
+from starloom.llm.page_outline import outline
+from starloom.llm.page_pruning import kept_branches
 from starloom.operators.frames import aggregate
-from starloom.operators.joins import lookup
 from starloom.storage.scratch import materialize
 
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:]*)"
-_BRANCH = {"role": "tinyint", "end": "int", "chars": "int", "link_chars": "int", "has_headline": "boolean"}
+_BRANCH = ("role", "end", "chars", "link_chars", "heading", "byline_chars")
 _OUTLINE = f"""
-    branches array<struct<{", ".join(f"{name}: {kind}" for name, kind in _BRANCH.items())}>>,
+    branches array<struct<{", ".join(f"{name}: int" for name in _BRANCH)}>>,
     nodes array<struct<node: bigint, style: bigint, phrases: array<struct<phrase: bigint, chars: int>>>>,
     blocks array<struct<branch: int, text: string>>"""
 
-# Lets text that is repeated on every page still count a little when a page's main branch is chosen.
-_MIN_IMPORTANCE = 0.02
-
 
 @dataclass(frozen=True)
 class Pruning:
@@ -64,17 +60,17 @@ def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFra
     # Pages of one template have the same nodes, so the tree is joined to layouts, which are far fewer than pages.
     places = outlines.selectExpr("layout", "posexplode(nodes.node) AS (place, node)").distinct()
     layouts = aggregate(
-        lookup(places, _merge_outlines(outlines, pruning).select("node", "importance"), "node"),
+        attach(places, _merge_outlines(outlines, pruning).select("node", "importance", "usual_chars"), "node"),
         "layout",
-        importances="sort_array(collect_list(struct(place, importance))).importance",
+        measures="sort_array(collect_list(struct(place, importance, usual_chars)))",
     )
 
     @F.arrow_udf("array<boolean>")
-    def prune(branches: pa.Array, importances: pa.Array) -> pa.Array:
-        kept = (_kept_branches(page.as_py(), scores.as_py(), pruning) for page, scores in zip(branches, importances))
-        return pa.array(kept, pa.list_(pa.bool_()))
+    def prune(branches: pa.Array, measures: pa.Array) -> pa.Array:
+        merged = (list(map(or_, page.as_py(), nodes.as_py())) for page, nodes in zip(branches, measures))
+        return pa.array((kept_branches(page, pruning.threshold) for page in merged), pa.list_(pa.bool_()))
 
-    judged = lookup(outlines, materialize(layouts), "layout").withColumn("kept", prune("branches", "importances"))
+    judged = attach(outlines, materialize(layouts), "layout").withColumn("kept", prune("branches", "measures"))
     text = "array_join(filter(blocks, block -> kept[block.branch]).text, '\\n') AS text"
     return unpacked(judged.selectExpr("document", text), "text")
 
@@ -120,6 +116,7 @@ def _merge_outlines(outlines: DataFrame, pruning: Pruning) -> DataFrame:
         "node",
         pages="sum(n) FILTER (WHERE chars = 0)",
         styles="count_if(chars = 0)",
+        all_chars="sum(chars * n)",
         style_logs="sum(n * ln(n)) FILTER (WHERE chars = 0)",
         phrase_entropy=f"coalesce(try_divide(sum(chars * n * ln(least(n, {pruning.saturation}))), sum(chars * n)), 0)",
     )
@@ -129,64 +126,7 @@ def _merge_outlines(outlines: DataFrame, pruning: Pruning) -> DataFrame:
         "node",
         "pages",
         "styles",
+        "all_chars / pages AS usual_chars",
         f"IF(pages = 1, 1, least((ln(pages) - style_logs / pages) / {scale}, 1)) AS presentation",
         f"IF(pages = 1, 1, 1 - phrase_entropy / {scale}) AS content",
     ).selectExpr("*", f"round(greatest(content, (1 - {share}) * presentation + {share} * content), 6) AS importance")
-
-
-def _kept_branches(branches: list[dict], importances: list[float], pruning: Pruning) -> list[bool]:
-    """Which branches of a page stay: those around its weightiest one that are not much less important than it."""
-    open_places = _not_set_aside(branches)
-    scores = {
-        place: (importances[place] + _MIN_IMPORTANCE) * (1 - branches[place]["link_chars"] / branches[place]["chars"])
-        for place in _in_marked_article(branches, open_places)
-        if branches[place]["chars"] > branches[place]["link_chars"]
-    }
-    if not scores:
-        return [False] * len(branches)
-    main = max(scores, key=lambda place: scores[place] * branches[place]["chars"])
-    kept = {place for place, score in scores.items() if score >= pruning.threshold * scores[main]}
-    headlines = [place for place in sorted(kept) if branches[place]["has_headline"] and place < branches[main]["end"]]
-    if headlines and not any(branches[place]["role"] == ARTICLE for place in open_places):
-        # The article is what lies in one branch with its headline, which leaves out unmarked comments beside it.
-        top = max(place for place in range(min(main, headlines[0]) + 1) if branches[place]["end"] > main)
-        kept &= set(range(top, branches[top]["end"]))
-    return [place in kept for place in range(len(branches))]
-
-
-def _not_set_aside(branches: list[dict]) -> list[int]:
-    """The branches outside all that the markup sets aside. A mark on what wraps the whole article does not count."""
-    chars = [0, *accumulate(branch["chars"] - branch["link_chars"] for branch in branches)]
-    headlines = [0, *accumulate(branch["has_headline"] for branch in branches)]
-    mains = [0, *accumulate(branch["role"] == MAIN for branch in branches)]
-    places, place = [], 0
-    while place < len(branches):
-        end = branches[place]["end"]
-        holds_article = headlines[end] > headlines[place] and chars[end] - chars[place] > 0.75 * chars[-1]
-        if branches[place]["role"] == ASIDE and not holds_article and mains[end] == mains[place]:
-            place = end
-        else:
-            places.append(place)
-            place += 1
-    return places
-
-
-def _in_marked_article(branches: list[dict], places: list[int]) -> list[int]:
-    """Of these branches, those in the page's article or main element, if it has one. Teasers lack a headline."""
-    for role in (ARTICLE, MAIN):
-        groups, end = [], 0
-        for place in places:
-            if place >= end and branches[place]["role"] == role:
-                groups.append([])
-                end = branches[place]["end"]
-            if place < end:
-                groups[-1].append(place)
-        headed = [group for group in groups if any(branches[place]["has_headline"] for place in group)]
-        inside = [place for group in headed or groups for place in group]
-        if headed or inside and 2 * _chars(branches, inside) >= _chars(branches, places):
-            return inside
-    return places
-
-
-def _chars(branches: list[dict], places: list[int]) -> int:
-    return sum(branches[place]["chars"] for place in places)

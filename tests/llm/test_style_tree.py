@@ -44,6 +44,33 @@ def test_copies_of_a_page_keep_their_article(spark):
     assert extracted(spark, pages) == ["\n".join(article(seed)) for seed in seeds]
 
 
+TEMPLATES = {
+    "table-layout": "<table><tr><td>{notice}<tr><td>{menu}<td>{article}<td>{advert}<tr><td>{notice}</table>",
+    "optional-notice": "<div class=a1>{menu}</div>{sometimes}<div class=a3>{article}</div><div class=a4>{notice}</div>",
+    "unmarked-comments": "<div id=page-{seed}><div>{article}</div><div>{advert}</div><div>{comments}</div></div>",
+    "teasers": "<article>{article}<span class=ad>{advert}</span></article><article><p>{teaser}</p></article>",
+}
+
+
+def test_further_kinds_of_template(spark):
+    def page(template: str, seed: int) -> str:
+        headline, *paragraphs = article(seed)
+        return template.format(
+            seed=seed,
+            article=f"<h2>{headline}</h2><p>{'<p>'.join(paragraphs)}<table><tr><th>Price<td>free</table>",
+            menu="<ul><li><a href=/>Home</a><li><a href=/about>About</a></ul>",
+            notice=prose(998, 30),
+            sometimes=f"<div class=a2>{prose(997, 30)}</div>" * (seed % 2),
+            advert=prose(seed % 3, 12),
+            comments="".join(f"<div><b>Reader {n}</b><p>{prose(7 * seed + n, 20)}</div>" for n in range(seed % 5)),
+            teaser=prose(5000 + seed, 10),
+        )
+
+    seeds = range(1, 31)
+    pages = [(f"http://{site}.example/", page(TEMPLATES[site], seed)) for site in TEMPLATES for seed in seeds]
+    assert extracted(spark, pages) == ["\n".join([*article(seed), "Price", "free"]) for seed in seeds] * len(TEMPLATES)
+
+
 def test_entropies_of_presentation_and_content(spark):
     bodies = ["<p>same</p>", "<p>same</p>", "<p>some</p>", "<p>more</p><p>text</p>"]
     pages = rows_table(spark, [(0, "http://a.example", f"<div>{body}</div>") for body in bodies], SCHEMA)
