@@ -14,26 +14,33 @@ from pyspark.sql import functions as F
 
 from starloom.operators.frames import aggregate
 from starloom.operators.joins import lookup
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import materialize, measured
 
 Order = Sequence[str | Column]
 Numbering = Callable[[DataFrame, str, Order, int], DataFrame]
 
+# Spark numbers the rows of a task from its partition id shifted left by this many bits.
+SERIAL_BITS = 33
+
+# A frequency sketch counts exactly as long as it has room for every value.
+_MOST_SLICES = 1_000_000
+
 
 def dense_numbers(rows: DataFrame, name: str, order_by: Order, after: int = 0) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... in an order that tells them all apart.
 
-    All that is collected is one row per shuffle partition.
+    All that is collected is the size of each shuffle partition.
     """
-    sliced = materialize(
+    sliced, found = measured(
         rows.repartitionByRange(*order_by)
         .sortWithinPartitions(*order_by)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial")
+        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _serial"),
+        sizes=f"approx_top_k(_slice, {_MOST_SLICES}, {_MOST_SLICES})",
     )
-    slices = sorted(aggregate(sliced, "_slice", first_serial="min(_serial)", size="count(*)").collect())
-    shifts = [0] * (slices[-1]["_slice"] + 1 if slices else 1)
-    for index, first_serial, size in slices:
-        shifts[index] = after + 1 - first_serial
+    slices = sorted(found["sizes"])
+    shifts = [0] * (slices[-1][0] + 1 if slices else 1)
+    for index, size in slices:
+        shifts[index] = after + 1 - (index << SERIAL_BITS)
         after += size
     shift = f"array({', '.join(f'{value}L' for value in shifts)})[_slice]"
     return sliced.selectExpr(f"_serial + {shift} AS {name}", *rows.columns)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from starloom.operators.frames import named
 from starloom.session import concurrently
@@ -18,6 +18,9 @@ CRITICAL = "CRITICAL"
 WARNING = "WARNING"
 INFO = "INFO"
 
+# Plans groups of checks, each with one result row per check.
+Suite = Callable[[], list[DataFrame]]
+
 RESULT_COLUMNS = ("check_name", "table_name", "severity", "failed_rows", "status")
 
 _STATUS = (
@@ -72,10 +75,13 @@ class Verdict:
         return not self.failures
 
 
-def evaluate(records: RunRecords, run: Run, stage: str, groups: Iterable[DataFrame]) -> Verdict:
-    """Run groups of checks side by side, all of them whatever any finds, and record one result per check."""
-    collected = concurrently(records.spark, lambda group: group.selectExpr(*RESULT_COLUMNS).collect(), groups)
-    results = [result for group in collected for result in group]
+def evaluate(records: RunRecords, run: Run, stage: str, suites: Iterable[Suite]) -> Verdict:
+    """Plan and run suites of checks side by side, all of them whatever any finds, and record one result per check."""
+
+    def collect(suite: Suite) -> list[list[Row]]:
+        return concurrently(records.spark, lambda group: group.selectExpr(*RESULT_COLUMNS).collect(), suite())
+
+    results = [result for suite in concurrently(records.spark, collect, suites) for group in suite for result in group]
     records.note("dq_results", run, [{"stage": stage, **result.asDict()} for result in results])
     for check_name, table_name, _, failed_rows, status in results:
         if status in ("FAIL", "WARN"):

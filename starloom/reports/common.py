@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.frames import named, union_all
@@ -19,6 +19,11 @@ def with_calendar(rows: DataFrame, star: Star, role: str, *attributes: str) -> D
     return rows.join(F.broadcast(star.dimension("dim_date").selectExpr(f"date_key AS {role}", *attributes)), role)
 
 
+def few_in_order(rows: DataFrame, *order: str | Column) -> DataFrame:
+    """Sort in one task, which spares a sample and a shuffle: only for groups drawn from the calendar or a code list."""
+    return rows.coalesce(1).orderBy(*order)
+
+
 def with_total_row(rows: DataFrame, period: str, total_label: str, /, **measures: str) -> DataFrame:
     """The measures per ``period`` of the calendar and then, under ``total_label``, over all rows.
 

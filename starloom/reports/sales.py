@@ -14,7 +14,7 @@ from starloom.functions.measures import percent, total
 from starloom.operators.frames import aggregate, named, sums
 from starloom.operators.joins import lookup
 from starloom.operators.numbering import dense_numbers, greatest_first, rank_among_few, with_rank_in
-from starloom.reports.common import INVOICES, with_calendar
+from starloom.reports.common import INVOICES, few_in_order, with_calendar
 from starloom.warehouse.catalog import BRIDGE
 from starloom.warehouse.star import ITEM_TOTALS, Star
 
@@ -29,7 +29,7 @@ def by_fiscal_month(star: Star) -> DataFrame:
     period = ("fiscal_year_label", "fiscal_month_number")
     invoices = star.invoice_totals("invoice_date_key", *amounts)
     dated = with_calendar(invoices, star, "invoice_date_key", *period, "year_month AS calendar_month")
-    return aggregate(dated, [*period, "calendar_month"], invoices=INVOICES, **sums(*amounts)).orderBy(*period)
+    return few_in_order(aggregate(dated, [*period, "calendar_month"], invoices=INVOICES, **sums(*amounts)), *period)
 
 
 def by_day(star: Star) -> DataFrame:
@@ -114,23 +114,27 @@ def by_customer_category(star: Star) -> DataFrame:
 
 def _by_place(star: Star, *attributes: str) -> DataFrame:
     cities = star.totals_per("city_key").join(star.dimension("dim_city"), "city_key")
-    places = aggregate(cities, attributes, **sums(_NET, "profit"))
-    return places.orderBy(*greatest_first(_NET, *attributes))
+    return aggregate(cities, attributes, **sums(_NET, "profit"))
+
+
+def _by_region(star: Star, *attributes: str) -> DataFrame:
+    return few_in_order(_by_place(star, *attributes), *greatest_first(_NET, *attributes)).selectExpr("*", _MARGIN)
 
 
 def by_territory(star: Star) -> DataFrame:
     """Sales, profit and margin by the territory in which the customer was on the invoice date."""
-    return _by_place(star, "sales_territory").selectExpr("*", _MARGIN)
+    return _by_region(star, "sales_territory")
 
 
 def by_state(star: Star) -> DataFrame:
     """Sales, profit and margin by the state or province in which the customer was on the invoice date."""
-    return _by_place(star, "state_province_name", "sales_territory").selectExpr("*", _MARGIN)
+    return _by_region(star, "state_province_name", "sales_territory")
 
 
 def top_cities(star: Star, limit: int = 25) -> DataFrame:
     """The delivery cities with the highest sales; namesakes within a state count as one."""
-    return _by_place(star, "city_name", "state_province_name", "sales_territory").limit(limit)
+    city = ("city_name", "state_province_name", "sales_territory")
+    return _by_place(star, *city).orderBy(*greatest_first(_NET, *city)).limit(limit)
 
 
 def by_salesperson(star: Star) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -23,6 +24,13 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# What can be set in a running session.
+RUNTIME_SETTINGS = {
+    # The JVM only interprets methods over this size, which parsing and cleaning a wide table in one stage exceeds.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **SKEW_SETTINGS,
+}
+
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -31,7 +39,7 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Beyond 2,000 partitions Spark otherwise reports average block sizes, in which a hot key does not show.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
-    **SKEW_SETTINGS,
+    **RUNTIME_SETTINGS,
 }
 
 MAX_CONCURRENT_JOBS = 16
@@ -43,8 +51,8 @@ def build_session(app_name: str = "starloom", settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> None:
-    """Make those settings for skew handling that the session's owner has not made."""
-    for key, value in SKEW_SETTINGS.items():
+    """Make those of the runtime settings that the session's owner has not made."""
+    for key, value in RUNTIME_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -62,3 +70,13 @@ def concurrently(spark: SparkSession, work: Callable[[T], R], items: Iterable[T]
 def side_by_side(spark: SparkSession, *steps: Callable[[], R]) -> list[R]:
     """Run steps that do not depend on one another at the same time, and return their results in order."""
     return concurrently(spark, lambda step: step(), steps)
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable[[T], None]) -> Iterator[Callable[[T], None]]:
+    """Give a function that hands items to ``work`` without waiting. All are done, in order, when the block ends."""
+    futures = []
+    with ThreadPoolExecutor(1) as pool:
+        yield lambda item: futures.append(pool.submit(inheritable_thread_target(spark)(work), item))
+    for future in futures:
+        future.result()

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from starloom.operators.numbering import SERIAL_BITS
 from starloom.sources import dialect
 from starloom.sources.dialect import BYTE_ORDER_MARK, DELIMITER, LINE_END, NULL_WORD
 from starloom.sources.records import read_records
@@ -15,9 +16,6 @@ from starloom.storage.folder import Folder
 
 MALFORMED = "_malformed_record"
 
-# Spark numbers the rows of a task from its partition id shifted left by this many bits.
-_SERIAL_BITS = 33
-
 
 @dataclass(frozen=True)
 class Header:
@@ -36,7 +34,7 @@ def write_extract(rows: DataFrame, path: str) -> None:
     header = DELIMITER.join(rows.columns)
     values = (dialect.quoted(f"`{name}`") if kind == "string" else f"string(`{name}`)" for name, kind in rows.dtypes)
     fields = ", ".join(f"coalesce({value}, '{NULL_WORD}')" for value in values)
-    opens_file = F.expr(f"monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), {_SERIAL_BITS})")
+    opens_file = F.expr(f"monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), {SERIAL_BITS})")
     line = F.concat(F.when(opens_file, header + LINE_END).otherwise(""), F.expr(f"concat_ws('{DELIMITER}', {fields})"))
     written = Observation()
     # Observing first also keeps Spark from working the lines of local rows out before they are dealt to tasks.

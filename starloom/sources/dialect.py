@@ -49,4 +49,5 @@ def keeps_quoting_rule(text: str) -> str:
 
 def is_well_formed(record: str, width: str | int) -> str:
     """Whether the ``fields`` make up the whole record and are as many as its header has."""
-    return f"(size(fields) = {width} AND concat_ws('{DELIMITER}', fields) = {record})"
+    is_whole = f"NOT ({_holds_any(record, *_ONLY_IN_QUOTES)}) OR concat_ws('{DELIMITER}', fields) = {record}"
+    return f"(size(fields) = {width} AND ({is_whole}))"

@@ -64,7 +64,7 @@ def store_dimensions(
     *,
     start_over: bool = True,
 ) -> None:
-    """Draft the named dimensions side by side, and the bridge once the products are stored.
+    """Draft the named dimensions side by side, and the bridge once the products have their keys.
 
     The customer extracts start a new history, or without ``start_over`` are merged into the stored one.
     """
@@ -76,10 +76,12 @@ def store_dimensions(
                 warehouse.spark, lambda: customers.stage_customers(sources), lambda: sources.extract_dates
             )
             customers.load_customers(table, staged, dates, run, start_over=start_over)
-        else:
-            table.replace(dimensions.rebuild(name, sources))
+            return
+        members = dimensions.rebuild(name, sources)
+        writes = [lambda: table.replace(members)]
         if name == "dim_stock_item" and BRIDGE in names:
-            warehouse.table(BRIDGE).replace(dimensions.stock_item_group_bridge(sources, table.read()))
+            writes.append(lambda: warehouse.table(BRIDGE).replace(dimensions.stock_item_group_bridge(sources, members)))
+        side_by_side(warehouse.spark, *writes)
 
     concurrently(warehouse.spark, store, [name for name in names if name in DIMENSIONS])
 

@@ -16,6 +16,7 @@ from starloom.operators.frames import aggregate, named, union_all
 from starloom.operators.joins import lookup, named_by
 from starloom.operators.numbering import Numbering, dense_numbers
 from starloom.operators.versions import BEGINNING_OF_TIME, END_OF_TIME, merge_versions
+from starloom.session import side_by_side
 from starloom.sources.schema import CUSTOMERS
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import measured
@@ -203,11 +204,11 @@ def replace_customers(table: StoredTable, versions: DataFrame, run: Run, **notes
 
     Versions that were read from the table come with their ``FILE``. Those without a key get the next ones.
     """
-    versions, found = measured(
-        versions.withColumn("_last_key", table.read().selectExpr("greatest(max(customer_key), 0)").scalar()),
-        last_key="coalesce(max(_last_key), 0)",
-        reversed="count_if(effective_end_date < effective_start_date)",
-        files=f"collect_set({FILE})",
+    figures = dict(reversed="count_if(effective_end_date < effective_start_date)", files=f"collect_set({FILE})")
+    (versions, found), (last_key,) = side_by_side(
+        table.spark,
+        lambda: measured(versions, **figures),
+        lambda: table.read().selectExpr("greatest(max(customer_key), 0)").first(),
     )
     if found["reversed"]:
         raise HistoryError(
@@ -217,9 +218,9 @@ def replace_customers(table: StoredTable, versions: DataFrame, run: Run, **notes
     stored = table.read_parts(found["files"])
     others = stored.join(versions.select("customer_id"), "customer_id", "left_anti").select(*stored.columns)
     opened = versions.where("customer_key IS NULL").drop("customer_key", *AUDIT)
-    keyed = keyed_versions(opened, run, dense_numbers, found["last_key"])
+    keyed = keyed_versions(opened, run, dense_numbers, last_key)
     rows = union_all([others, versions.where("customer_key IS NOT NULL"), keyed])
-    table.replace_parts(rows.drop(FILE, "_last_key").hint("rebalance"), found["files"], **notes)
+    table.replace_parts(rows.drop(FILE), found["files"], **notes)
     table.compact()
 
 
