@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.frames import aggregate
+
 # Any value beyond so many of the most frequent has under one in so many rows.
-_MOST_HOT_KEYS = 500
+_MOST_HOT_KEYS = 200
+
+# The tasks' sketches are merged in so many groups, so that no one task gets them all.
+_SKETCH_GROUPS = 128
 
 
 def lookup(
@@ -48,9 +54,14 @@ def named_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
 
 
 def frequent_keys(rows: DataFrame, key: str) -> dict[int, float]:
-    """The most frequent values of an id column with their shares of the rows, from a sketch that needs no shuffle."""
-    total, top = rows.selectExpr("count(*)", f"approx_top_k({key}, {_MOST_HOT_KEYS})").first()
-    return {value: count / total for value, count in top if value is not None}
+    """The most frequent values of an id column, with their shares of the rows. Only sketches are shuffled."""
+    groups = rows.selectExpr(f"{key} AS value", f"spark_partition_id() % {_SKETCH_GROUPS} AS sketch_group")
+    top = f"filter(approx_top_k(value, {_MOST_HOT_KEYS}, {4 * _MOST_HOT_KEYS}), top -> top.count > 1)"
+    sketches, counts = aggregate(groups, "sketch_group", rows="count(*)", top=top).collect(), Counter()
+    for sketch in sketches:
+        counts.update(dict(sketch.top))
+    total = sum(sketch.rows for sketch in sketches)
+    return {value: count / total for value, count in counts.most_common(_MOST_HOT_KEYS) if value is not None}
 
 
 def fits_broadcast(table: DataFrame) -> bool:
