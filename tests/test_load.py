@@ -190,7 +190,8 @@ def test_readers_keep_the_last_good_star_until_a_load_has_ended_well(loaded, tmp
     run = WarehouseLoad(loaded, None, skip_ingest=True, enforce_gate=False).execute()
     assert loaded.tables_in("olap")["dim_stock_item"].count() == 3
     assert rows_of(compare_with_previous_run(loaded, run).where("changed_rows > 0")) == [
-        ("dim_stock_item", 2, 3, 3, "FAIL"), ("fact_order", 4, 4, 8, "PASS"), ("fact_sale", 4, 4, 8, "PASS"),
+        ("dim_customer", 4, 4, 8, "PASS"), ("dim_stock_item", 2, 3, 3, "FAIL"),
+        ("fact_order", 4, 4, 8, "PASS"), ("fact_sale", 4, 4, 8, "PASS"),
     ]
 
 
