@@ -27,11 +27,13 @@ SAMPLE_BOUND = SampleBound(documents=4_000, characters=16_000_000)
 _STEM_LENGTHS = (4, 5, 6, 7)
 _SENTENCE_MARKS = [ord(mark) for mark in ".!?\n。！？"]
 _FILTER_BITS = 18
+_COUNTING_TASKS = 16
 
 # Up to so many sentences of a document vote for a feature, so that it shows if it recurs but no one text can carry it.
 _VOTES = 4
 
-# A feature is a cue if it leans towards toxic documents with at least this G statistic.
+# A feature is a cue if toxic documents have it at least so many times as often, with at least this G statistic.
+_MIN_LIFT = 2
 _MIN_EVIDENCE = 6.6
 
 
@@ -167,11 +169,11 @@ def _pick_cues(sample: DataFrame, toxic: int, clean: int, max_cues: int) -> tupl
         outcomes = (f"({hits})", f"({trials} - ({hits}))")
         return " + ".join(f"IF({n} > 0, {n} * ln({n} / {max(trials, 1)}), 0)" for n in outcomes)
 
-    counts = sample.mapInArrow(_count_features, "feature long, toxic long, clean long")
+    counts = sample.repartition(_COUNTING_TASKS).mapInArrow(_count_features, "feature long, toxic long, clean long")
     apart = f"{log_likelihood('toxic', toxic)} + {log_likelihood('clean', clean)}"
     cues = (
         aggregate(counts, "feature", toxic="sum(toxic)", clean="sum(clean)")
-        .where(f"toxic * {clean} > clean * {toxic}")
+        .where(f"toxic * {clean} >= {_MIN_LIFT} * clean * {toxic}")
         .selectExpr("feature", f"2 * ({apart} - ({log_likelihood('toxic + clean', toxic + clean)})) AS evidence")
         .where(f"evidence >= {_MIN_EVIDENCE}")
         .orderBy(F.desc("evidence"), "feature")
