@@ -33,11 +33,6 @@ _TOTALS = {
 }
 
 
-def build_directory(docs: DataFrame, max_bytes: int) -> DataFrame:
-    """The buckets that hold rows: ``depth``, ``prefix``, their ``bytes`` of UTF-8 text and their ``documents``."""
-    return _split_until_fit(docs, max_bytes)[0].select(*_BUCKET, "bytes", "documents")
-
-
 def assign_shards(docs: DataFrame, max_bytes: int) -> DataFrame:
     """Add to each row its ``shard``, so that the UTF-8 texts of a shard take at most ``max_bytes``.
 
@@ -64,7 +59,10 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> DataFrame:
 
 
 def read_directory(spark: SparkSession, folder: str) -> DataFrame:
-    """The directory that :func:`write_shards` left. A bucket's totals include its overflow shards."""
+    """The directory that :func:`write_shards` left: ``shard``, ``depth``, ``prefix``, ``bytes`` and ``documents``.
+
+    A bucket's totals include its overflow shards.
+    """
     return spark.read.parquet(f"{folder}/directory")
 
 
