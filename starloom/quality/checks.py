@@ -85,7 +85,7 @@ def evaluate(records: RunRecords, run: Run, stage: str, suites: Iterable[Suite])
     records.note("dq_results", run, [{"stage": stage, **result.asDict()} for result in results])
     for check_name, table_name, _, failed_rows, status in results:
         if status in ("FAIL", "WARN"):
-            log.warning("%s: %s on %s, %d rows", status, check_name, table_name, failed_rows)
+            log.warning("%s: %s on %s, %s rows", status, check_name, table_name, failed_rows)
     return Verdict(
         tuple(f"{result.check_name} on {result.table_name}" for result in results if result.status == "FAIL"),
         sum(result.status == "WARN" for result in results),

@@ -17,7 +17,7 @@ from starloom.storage.table import FILE, MERGED_AT_ONCE, Parts, StoredTable
 
 ROWS_PER_FILE = 4_000_000
 
-# Wanted keys are reported to the driver as ranges, at most so many for each file of the table.
+# Wanted keys are collected as ranges, at most so many for each file of the table.
 _RANGES_PER_FILE = 8
 
 

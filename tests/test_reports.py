@@ -11,7 +11,7 @@ from starloom.warehouse.catalog import Warehouse
 from starloom.warehouse.records import Run
 from starloom.warehouse.star import DerivedStar, Star, StoredStar
 from tests.shop import amounts, customer, shop_tables
-from tests.support import rows_of, sources_of
+from tests.support import sources_of
 
 
 @pytest.fixture(scope="module", params=["derived", "stored"])
