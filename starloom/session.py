@@ -24,13 +24,6 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# What can be set in a running session.
-RUNTIME_SETTINGS = {
-    # The JVM only interprets methods over this size, which parsing and cleaning a wide table in one stage exceeds.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
-    **SKEW_SETTINGS,
-}
-
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -39,7 +32,7 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Beyond 2,000 partitions Spark otherwise reports average block sizes, in which a hot key does not show.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
-    **RUNTIME_SETTINGS,
+    **SKEW_SETTINGS,
 }
 
 MAX_CONCURRENT_JOBS = 16
@@ -51,8 +44,8 @@ def build_session(app_name: str = "starloom", settings: Mapping[str, str] | None
 
 
 def configure(spark: SparkSession) -> None:
-    """Make those of the runtime settings that the session's owner has not made."""
-    for key, value in RUNTIME_SETTINGS.items():
+    """Make those settings for skew handling that the session's owner has not made."""
+    for key, value in SKEW_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
