@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from starloom.llm.frames import attach, counted
 from starloom.operators.frames import aggregate
 from starloom.operators.links import follow_links
 
+# The graph shrinks fast, and so do the passes' tasks and files.
+_LINKS_PER_TASK = 250_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` that occurs in a link between different nodes ``a`` and ``b`` its ``root``.
@@ -20,12 +25,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     links, remaining = counted(links.select("a", "b").where("a <> b"))
     roots = None
     while remaining:
+        tasks = math.ceil(remaining / _LINKS_PER_TASK)
         ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        nearest = aggregate(ends, "node", smallest="min(neighbour)")
+        nearest = aggregate(ends, "node", smallest="min(neighbour)").coalesce(tasks)
         trees = follow_links(nearest.selectExpr("node", "IF(smallest < node, smallest, NULL) AS parent"))
         roots = trees.select("node", "root") if roots is None else _moved_to_roots(roots, "root", trees)
         contracted = _moved_to_roots(_moved_to_roots(links, "a", trees), "b", trees).where("a <> b")
-        links, remaining = counted(contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        once_each = contracted.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        links, remaining = counted(once_each.coalesce(tasks))
     return links.selectExpr("a AS node", "a AS root") if roots is None else roots
 
 
