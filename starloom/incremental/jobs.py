@@ -113,4 +113,4 @@ def inferred_customer_members(spark: SparkSession, source_dir: str, warehouse_di
         merge([day for day in sources.extract_dates if day.isoformat() > (dimension.notes.get("last_extract") or "")])
     if warehouse.released_version(warehouse.table("fact_sale")):
         sale_fact.rekey(warehouse, sources, f"{UNKNOWN_KEY} IN (customer_key, bill_to_customer_key)")
-    return placeholders.placeholder_use(dimension.read(), invoices, staged)
+    return placeholders.placeholder_use(dimension, invoices, staged)
