@@ -11,7 +11,7 @@ from starloom.functions.measures import total
 from starloom.operators.frames import aggregate, named, union_all
 from starloom.operators.joins import lookup
 from starloom.operators.links import follow_links
-from starloom.operators.numbering import dense_numbers, greatest_first, with_rank
+from starloom.operators.numbering import with_rank
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import materialize
 
@@ -34,12 +34,10 @@ def rank_orders(sources: Sources) -> DataFrame:
     """Every order with its value, its rank overall and within its customer, its place in sequence and its share."""
     values = aggregate(sources.clean("order_lines"), "order_id", order_value=total("quantity * unit_price"))
     orders = sources.clean("sales_orders").select("order_id", "customer_id").join(values, "order_id", "left")
-    numbered = dense_numbers(orders, "sequence_no", greatest_first("order_value", "order_id"))
-    value_ranks = aggregate(numbered, "order_value", value_rank="min(sequence_no)")
-    ranked = with_rank(numbered, "order_value", "customer_rank", ["customer_id"])
+    overall = with_rank(orders, "order_value", "value_rank", ties=["order_id"], place="sequence_no")
     return (
-        lookup(ranked, value_ranks, "order_value", match_nulls=True)
-        .withColumn("all_orders", numbered.selectExpr("sum(order_value)").scalar())
+        with_rank(overall, "order_value", "customer_rank", ["customer_id"], ties=["order_id"])
+        .withColumn("all_orders", overall.selectExpr("sum(order_value)").scalar())
         .selectExpr(
             "order_id", "customer_id", "order_value", "value_rank", "customer_rank", "sequence_no",
             "try_divide(double(order_value), double(all_orders)) AS share_of_total",
@@ -51,8 +49,8 @@ def delivery_delays(sources: Sources) -> DataFrame:
     """Per invoice month and delivery method: deliveries outstanding, on time and late against the promised day."""
     promised = sources.clean("sales_orders").select("order_id", "expected_delivery_date")
     methods = sources.codes("delivery_method", "delivery_method_id", "lookup_name AS delivery_method_name")
-    invoices = lookup(lookup(sources.clean("invoices"), promised, "order_id"), methods, "delivery_method_id")
-    deliveries = invoices.selectExpr(
+    invoices = sources.look_up("invoices", sources.clean("invoices"), promised, "order_id")
+    deliveries = lookup(invoices, methods, "delivery_method_id").selectExpr(
         f"{calendar_month('invoice_date')} AS calendar_month",
         f"coalesce(delivery_method_name, '{UNKNOWN}') AS delivery_method_name",
         "confirmed_delivery_time",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.calendar import in_calendar, literal
 from starloom.operators.frames import aggregate, named
-from starloom.operators.joins import lookup
+from starloom.operators.joins import fits_broadcast, frequent_keys, lookup, salted
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import materialize
 from starloom.warehouse.dimensions import item_groups
@@ -27,8 +27,9 @@ def _labelled_lines(sources: Sources, scored_from: date) -> DataFrame:
     """The order lines with a date in the calendar. ``label`` is null on all that are to be scored."""
     orders = sources.clean("sales_orders").select("order_id", "customer_id", "order_date")
     items = sources.clean("stock_items").select("stock_item_id", "lead_time_days")
-    lines = lookup(sources.clean("order_lines"), orders.where(in_calendar("order_date")), "order_id", "inner")
-    return lookup(lines, items, "stock_item_id").selectExpr(
+    dated = orders.where(in_calendar("order_date"))
+    lines = sources.look_up("order_lines", sources.clean("order_lines"), dated, "order_id", "inner")
+    return sources.look_up("order_lines", lines, items, "stock_item_id").selectExpr(
         "order_line_id", *_PRIOR_LINES, "quantity", "unit_price", "lead_time_days",
         "picked_quantity < quantity AS is_short",
         f"order_date >= {literal(scored_from)} AS is_scored",
@@ -36,6 +37,18 @@ def _labelled_lines(sources: Sources, scored_from: date) -> DataFrame:
     )
 
 
+def with_records(lines: DataFrame) -> DataFrame:
+    """Add to stored ``lines`` how many labelled ones of their item, and of their customer, were short and full."""
+    training, joined = lines.where("label IS NOT NULL"), lines
+    for key in _PRIOR_LINES:
+        record = aggregate(training, key, **{f"{key}_short": "sum(label)", f"{key}_full": "sum(1 - label)"})
+        sides = joined, record, key
+        if not fits_broadcast(record):
+            sides = salted(*sides, frequent_keys(lines, key), "order_line_id")
+        joined = lookup(*sides).drop("_salt")
+    return joined
+
+
 def backorder_risk(sources: Sources, scored_from: date) -> DataFrame:
     """The probability that each order line from ``scored_from`` on is picked short, learned from the lines before.
 
@@ -54,9 +67,8 @@ def backorder_risk(sources: Sources, scored_from: date) -> DataFrame:
         "log_quantity": _signed_log("quantity"),
         "log_price": _signed_log("unit_price"),
     }
+    lines = with_records(lines)
     for key, prior in _PRIOR_LINES.items():
-        record = aggregate(training, key, **{f"{key}_short": "sum(label)", f"{key}_full": "sum(1 - label)"})
-        lines = lookup(lines, record, key)
         short = f"coalesce({key}_short - coalesce(label, 0), 0) + {prior * overall}D"
         in_full = f"coalesce({key}_full - coalesce(1 - label, 0), 0) + {prior * (1 - overall)}D"
         features[f"{key}_odds"] = f"ln(({short}) / ({in_full}))"
@@ -77,7 +89,7 @@ def monthly_demand(sources: Sources) -> DataFrame:
     """The quantity invoiced per product category, year and month; an item counts in each of its categories."""
     invoices = sources.clean("invoices").where(in_calendar("invoice_date"))
     months = invoices.selectExpr("invoice_id", "year(invoice_date) AS year", "month(invoice_date) AS month")
-    lines = lookup(sources.clean("invoice_lines"), months, "invoice_id", "inner")
+    lines = sources.look_up("invoice_lines", sources.clean("invoice_lines"), months, "invoice_id", "inner")
     per_item = aggregate(lines, ["stock_item_id", "year", "month"], quantity="sum(quantity)")
     groups = item_groups(sources, sources.clean("stock_items").select("stock_item_id"))
     per_group = lookup(per_item, groups, "stock_item_id", "inner")

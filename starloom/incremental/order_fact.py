@@ -37,7 +37,7 @@ def draft_billing(warehouse: Warehouse, sources: Sources, deciding: DataFrame) -
         lambda: materialize(fact.find(orders)),
     )
     their_lines = named_by(sources.raw("order_lines"), orders, "order_id")
-    billed = facts.billing(their_lines, their_invoices, changed_lines(lines_before, deciding))
+    billed = facts.billing(sources, their_lines, their_invoices, changed_lines(lines_before, deciding))
     order_dates = sources.named_by("sales_orders", orders).select("order_id", "order_date")
     rebilled = (
         lookup(stored.drop(*BILLING).join(billed, "order_line_id", "left"), order_dates, "order_id")

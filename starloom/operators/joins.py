@@ -48,9 +48,10 @@ def named_by(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """The part of ``table`` whose ``key`` occurs among ``rows``.
 
     A left join cannot broadcast its left side, so looking a small increment up in a large table would shuffle
-    that table whole. Here the increment's keys are broadcast into its scan, if they are few enough.
+    that table whole. Here the increment's keys are broadcast into its scan, if they are few enough. If not, this
+    is a :func:`lookup`, whose hot keys can be split.
     """
-    return table.join(rows.selectExpr(key).distinct(), key, "left_semi")
+    return lookup(table, rows.selectExpr(key).distinct(), key, "left_semi")
 
 
 def frequent_keys(rows: DataFrame, key: str) -> dict[int, float]:

@@ -72,16 +72,45 @@ def total_ahead(rows: DataFrame, weight: str, name: str, order_by: Order, within
     )
 
 
-def with_rank(rows: DataFrame, measure: str, name: str, within: Sequence[str] = ()) -> DataFrame:
+def with_rank(
+    rows: DataFrame,
+    measure: str,
+    name: str,
+    within: Sequence[str] = (),
+    *,
+    ties: Sequence[str] = (),
+    place: str | None = None,
+) -> DataFrame:
     """Add 1 plus the number of rows of the same group with a greater ``measure``; null is the least.
 
-    Ties are counted before they are sorted, so a value that many rows share takes up one row.
-    ``rows`` is read twice.
+    If ``place`` is named, it counts a group's rows 1, 2, ... in that order and then by rising ``ties``. A value that
+    many rows share spans slices like any others. All that is joined back is one row per slice.
     """
-    ties = aggregate(rows, [*within, measure], _ties="count(*)")
-    ahead = total_ahead(ties, "_ties", "_ahead", greatest_first(measure), within)
-    ranks = ahead.selectExpr(*within, measure, f"_ahead + 1 AS {name}")
-    return lookup(rows, ranks, [*within, measure], match_nulls=True)
+    order = greatest_first(measure, *ties)
+    of_slice = Window.partitionBy("_slice", *within)
+    local = materialize(
+        rows.repartitionByRange(*within, *order, F.hash(*rows.columns))
+        .withColumn("_slice", F.spark_partition_id())
+        .withColumn("_place", F.row_number().over(of_slice.orderBy(*order)))
+        .withColumn("_is_last", F.lead("_slice").over(of_slice.orderBy(*order)).isNull())
+        .withColumn("_rank", F.rank().over(of_slice.orderBy(order[0])))
+    )
+    slices = Window.partitionBy(*within).orderBy("_slice")
+    first_of_value = F.min(F.expr("coalesce(_carried, 0) + _rank")).over(Window.partitionBy(*within, measure))
+    # Only the first group of a slice, and only the first value of that, can have begun in an earlier one.
+    carried = (
+        local.where("_is_last")
+        .withColumn("_carried", F.sum("_place").over(slices.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("_last", F.struct(F.col(measure).alias("value"), first_of_value.alias("rank")))
+        .select("_slice", *within, "_carried", F.lag("_last").over(slices).alias("_begun"))
+        .where("_carried IS NOT NULL")
+    )
+    goes_on = f"_carried IS NOT NULL AND {measure} <=> _begun.value"
+    return lookup(local, F.broadcast(carried), ["_slice", *within], match_nulls=True).selectExpr(
+        *rows.columns,
+        f"IF({goes_on}, _begun.rank, coalesce(_carried, 0) + _rank) AS {name}",
+        *([f"coalesce(_carried, 0) + _place AS {place}"] if place else []),
+    )
 
 
 def greatest_first(measure: str, *ties: str) -> list[Column]:

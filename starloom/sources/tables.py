@@ -10,7 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.functions.calendar import literal
-from starloom.operators.joins import frequent_keys, named_by
+from starloom.operators.joins import fits_broadcast, frequent_keys, lookup, lookup_as_of, named_by, salted
 from starloom.session import configure
 from starloom.sources.schema import CUSTOMERS, TABLES
 from starloom.storage.sorted_table import SortedTable
@@ -113,6 +113,28 @@ class Sources:
             self._frequent[name, column] = frequent_keys(rows, column)
         return self._frequent[name, column]
 
+    def look_up(
+        self,
+        name: str,
+        rows: DataFrame,
+        table: DataFrame,
+        key: str,
+        how: str = "left",
+        *,
+        as_of: str | None = None,
+        sized_like: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join ``rows`` that stem from the source table ``name`` to the ``table`` that their id ``key`` refers to.
+
+        If the table is too large to broadcast, hot ids are salted and null ones scattered, whatever the session's
+        settings. Spark cannot estimate the size of a join, so for such a table ``sized_like`` gives the input that
+        it has its rows from. With ``as_of``, every row stays and gets the version that was valid on that day.
+        """
+        sides = rows, table, key
+        if not fits_broadcast(table if sized_like is None else sized_like):
+            sides = salted(*sides, self.frequent_keys(name, key), *TABLES[name].key)
+        return (lookup_as_of(*sides, as_of) if as_of else lookup(*sides, how)).drop("_salt")
+
     @cached_property
     def extract_dates(self) -> list[date]:
         """The effective dates of the customer extracts, earliest first; at most one per day."""

@@ -2,22 +2,20 @@
 
 What depends on the order or invoice is worked out once per header, before the several times larger lines
 are joined. Date keys are computed. A lookup that no wanted column needs is left out, and no line is ever
-dropped: what matches nothing gets the Unknown key. Where a dimension is too large to broadcast, the customers,
-products and staff that have a large share of the rows are spread over many tasks.
+dropped: what matches nothing gets the Unknown key. Where a table is too large to broadcast, the orders, invoices,
+customers, products and staff that have a large share of the rows are spread over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.calendar import UNKNOWN_KEY, date_key, month_of_key
 from starloom.functions.measures import shortage, stored_money, tax
 from starloom.operators.frames import aggregate, named
-from starloom.operators.joins import fits_broadcast, lookup, lookup_as_of, salted
-from starloom.sources.schema import TABLES
+from starloom.operators.joins import lookup
 from starloom.sources.tables import Sources
 
 # Gives a dimension table by its name.
@@ -96,7 +94,8 @@ def sale_fact(sources: Sources, dimensions: Dimensions, columns: Collection[str]
     """One row per invoice line, with customer, bill-to customer and city as they were on the invoice date."""
     lines = _with_item_keys(sale_lines(sources), sources, "invoice_lines", dimensions, columns)
     if _any_of(columns, *FROM_INVOICE):
-        lines = lookup(lines, invoice_headers(sources, dimensions, columns), "invoice_id")
+        headers, invoices = invoice_headers(sources, dimensions, columns), fact_input(sources, "invoices")
+        lines = sources.look_up("invoice_lines", lines, headers, "invoice_id", sized_like=invoices)
     return with_unknown_keys(lines, columns)
 
 
@@ -116,7 +115,8 @@ def invoice_headers(sources: Sources, dimensions: Dimensions, columns: Collectio
     """Each invoice's id and those of the wanted ``columns`` that its lines take from it."""
     invoices = fact_input(sources, "invoices")
     if "days_order_to_invoice" in columns:
-        invoices = lookup(invoices, sources.clean("sales_orders").selectExpr("order_id", "order_date"), "order_id")
+        order_dates = sources.clean("sales_orders").selectExpr("order_id", "order_date")
+        invoices = sources.look_up("invoices", invoices, order_dates, "order_id")
     values = dict(
         invoice_date_key=date_key("invoice_date"),
         delivery_date_key=date_key("date(confirmed_delivery_time)"),
@@ -132,7 +132,8 @@ def order_fact(sources: Sources, dimensions: Dimensions, columns: Collection[str
     """One row per order line, with the customer as on the order date and what was picked short and invoiced."""
     lines = _with_item_keys(order_lines(sources, columns), sources, "order_lines", dimensions, columns)
     if _any_of(columns, *FROM_ORDER, "days_order_to_invoice"):
-        lines = lookup(lines, order_headers(sources, dimensions, columns), "order_id")
+        headers, orders = order_headers(sources, dimensions, columns), fact_input(sources, "sales_orders")
+        lines = sources.look_up("order_lines", lines, headers, "order_id", sized_like=orders)
     # The amounts are derived after the joins, so that only their operands are shuffled.
     derived = named(
         is_backordered="backordered_quantity > 0",
@@ -152,7 +153,7 @@ def order_lines(sources: Sources, columns: Collection[str]) -> DataFrame:
         *named(ordered_quantity="quantity", backordered_quantity=shortage("quantity", "picked_quantity")),
     )
     if _any_of(columns, "invoiced_quantity", *BILLING_DATES):
-        billed = billing(sources.raw("order_lines"), sources.clean("invoices"), sources.clean("invoice_lines"))
+        billed = billing(sources, sources.raw("order_lines"), sources.clean("invoices"), sources.clean("invoice_lines"))
         return lines.join(billed, "order_line_id", "left").fillna(0, "invoiced_quantity")
     return lines
 
@@ -191,14 +192,15 @@ def _any_of(columns: Collection[str], *candidates: str) -> bool:
     return any(candidate in columns for candidate in candidates)
 
 
-def billing(order_lines: DataFrame, invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
+def billing(sources: Sources, order_lines: DataFrame, invoices: DataFrame, invoice_lines: DataFrame) -> DataFrame:
     """What was invoiced for each item of an order, on the first of the order's lines for that item.
 
     Order lines and invoice lines are stacked and summed up per order and item, so an item that is ordered
     twice or billed twice doubles nothing, and a hot order or item collapses before the shuffle.
     """
     pair = ("order_id", "stock_item_id")
-    billed = lookup(invoice_lines, invoices.selectExpr("invoice_id", "order_id", "invoice_date"), "invoice_id", "inner")
+    headers = invoices.selectExpr("invoice_id", "order_id", "invoice_date")
+    billed = sources.look_up("invoice_lines", invoice_lines, headers, "invoice_id", "inner")
     both = billed.selectExpr(*pair, "quantity", "invoice_date").unionByName(
         order_lines.selectExpr(*pair, "order_line_id"), allowMissingColumns=True
     )
@@ -212,43 +214,37 @@ def billing(order_lines: DataFrame, invoices: DataFrame, invoice_lines: DataFram
     return per_pair.where("invoiced_quantity IS NOT NULL OR invoice_date IS NOT NULL").drop(*pair)
 
 
-def _look_up(
-    sources: Sources, table: str, rows: DataFrame, dimension: DataFrame, members: DataFrame, key: str, day: str = ""
-) -> DataFrame:
-    """Join the ``rows`` of a source table to ``members`` taken from a ``dimension``, as of ``day`` if one is named."""
-    sides = rows, members, key
-    if not fits_broadcast(dimension):
-        sides = salted(*sides, sources.frequent_keys(table, key), *TABLES[table].key)
-    return (lookup_as_of(*sides, day) if day else lookup(*sides)).drop("_salt", *_VALIDITY)
-
-
 def _with_item_keys(
     lines: DataFrame, sources: Sources, table: str, dimensions: Dimensions, columns: Collection[str]
 ) -> DataFrame:
     if "stock_item_key" not in columns:
         return lines
-    items = dimensions("dim_stock_item")
-    return _look_up(sources, table, lines, items, items.selectExpr("stock_item_id", "stock_item_key"), "stock_item_id")
+    items = dimensions("dim_stock_item").selectExpr("stock_item_id", "stock_item_key")
+    return sources.look_up(table, lines, items, "stock_item_id")
 
 
 def _with_party_keys(
     headers: DataFrame, sources: Sources, table: str, day: str, dimensions: Dimensions, columns: Collection[str]
 ) -> DataFrame:
     """Look up the wanted keys of the customers, city and staff that orders or invoices name."""
-    look_up = partial(_look_up, sources, table)
+
+    def with_version(rows: DataFrame, versions: DataFrame, key: str) -> DataFrame:
+        found = sources.look_up(table, rows, versions, key, as_of=day, sized_like=dimensions("dim_customer"))
+        return found.drop(*_VALIDITY)
+
     if _any_of(columns, "customer_key", "city_key"):
         versions = dimensions("dim_customer").selectExpr("customer_id", "customer_key", "delivery_city_id", *_VALIDITY)
         if "city_key" in columns:
             cities = dimensions("dim_city").selectExpr("city_id AS delivery_city_id", "city_key")
             versions = lookup(versions, cities, "delivery_city_id")
-        headers = look_up(headers, dimensions("dim_customer"), versions, "customer_id", day)
+        headers = with_version(headers, versions, "customer_id")
     if "bill_to_customer_key" in columns:
         payers = dimensions("dim_customer").selectExpr(
             "customer_id AS bill_to_customer_id", "customer_key AS bill_to_customer_key", *_VALIDITY
         )
-        headers = look_up(headers, dimensions("dim_customer"), payers, "bill_to_customer_id", day)
+        headers = with_version(headers, payers, "bill_to_customer_id")
     for key, person in (("salesperson_key", "salesperson_person_id"), ("picker_key", "picked_by_person_id")):
         if key in columns:
             staff = dimensions("dim_employee").selectExpr(f"person_id AS {person}", f"employee_key AS {key}")
-            headers = look_up(headers, dimensions("dim_employee"), staff, person)
+            headers = sources.look_up(table, headers, staff, person)
     return headers

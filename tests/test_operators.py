@@ -9,7 +9,7 @@ from datetime import date
 import pytest
 
 from starloom.operators.frames import local_rows
-from starloom.operators.joins import lookup, lookup_as_of
+from starloom.operators.joins import lookup, lookup_as_of, named_by
 from starloom.operators.links import follow_links
 from starloom.operators.numbering import dense_numbers, exact_median, unique_numbers, with_rank, with_rank_in
 from starloom.operators.versions import audit_versions
@@ -65,6 +65,19 @@ def test_ranks_span_partitions(spark, within):
     assert rows_of(with_rank(skewed(spark), "value", "place", within), "id", "place") == sorted(expected)
 
 
+@pytest.mark.parametrize("shared", [7, None])
+def test_a_value_that_fills_several_slices_has_one_rank_and_many_places(spark, shared):
+    values = [9, 9, 8, *[shared] * 300, *[None] * 20]
+    rows = local_rows(spark, enumerate(values), "id bigint, value int").repartition(5)
+    ranked = with_rank(rows, "value", "rank", ties=["id"], place="place")
+    assert len(ranked.inputFiles()) > 2
+    assert rows_of(ranked, "id", "place", "rank") == [(n, n + 1, values.index(values[n]) + 1) for n in range(323)]
+
+
+def test_ranks_of_nothing(spark):
+    assert with_rank(skewed(spark).where("id > 5000"), "value", "rank", ["team"]).isEmpty()
+
+
 def test_a_few_rows_are_ranked_among_all(spark):
     rows = skewed_rows()
     expected = [(key, rank_of(value, [other[2] for other in rows])) for key, _, value in rows if key > 800]
@@ -125,14 +138,24 @@ def test_each_kind_of_damage_to_a_history_is_counted(spark):
     ]
 
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
+
+def test_a_hot_key_is_split_when_too_many_keys_are_named_to_broadcast_them(spark):
+    with settings(spark, AS_IF_LARGE):
+        table = spark.range(0, 30_000, 1, 8).selectExpr("xxhash64(id) AS load", "IF(id % 3 = 0, 0, id) AS key")
+        narrowed = named_by(table, spark.range(30_000).selectExpr("id div 2 AS key"), "key")
+        assert len(narrowed.collect()) == 20_000
+    assert "skew=true" in narrowed._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_hot_key_is_split_although_the_table_was_just_grouped_by_it(spark, hot_key):
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    with settings(spark, as_if_large):
+    with settings(spark, AS_IF_LARGE):
         rows = spark.range(0, 30_000, 1, 8).selectExpr("xxhash64(id) AS load", f"IF(id % 3 = 0, {hot_key}, id) AS key")
         table = spark.range(60_000).selectExpr("id div 2 AS key", "id div 2 AS value").dropDuplicates(["key"])
         joined = lookup(rows, table, "key")

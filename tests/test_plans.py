@@ -8,23 +8,42 @@ from collections import Counter
 import pytest
 
 from starloom.analytics import jobs as analytics
+from starloom.analytics.predictions import with_records
 from starloom.operators.joins import named_by
 from starloom.operators.numbering import dense_numbers
 from starloom.quality import jobs as quality
 from starloom.reports import jobs as reports
 from starloom.sources.schema import CUSTOMERS, TABLES, TRANSACTIONS
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import materialize
 from starloom.warehouse import facts
 from starloom.warehouse import jobs as warehouse
 from starloom.warehouse.star import DerivedStar
 from tests.shop import customer, shop_tables
-from tests.support import rows_of, settings, sources_of
+from tests.support import rows_of, settings, sources_of, write_tables
+
+HOT_ROWS = 2000
+UNAIDED = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
 
 
 def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def one_key_tables() -> dict[str, list[dict]]:
+    """Orders, invoices and lines that all name the same customer, product, order and invoice."""
+    tables = {name: rows[:1] for name, rows in shop_tables().items()} | {CUSTOMERS: [customer(1)]}
+    for table in TRANSACTIONS:
+        tables[table] = [{**tables[table][0], TABLES[table].key[0]: number} for number in range(HOT_ROWS)]
+    return tables
+
+
+def assert_spread(frame, value: str, expected: int | None) -> None:
+    per_task = Counter(rows_of(frame, "spark_partition_id()", value))
+    assert {found for _, found in per_task} == {expected} and per_task.total() == HOT_ROWS
+    assert max(per_task.values()) < HOT_ROWS / 3
+
+
 def fact_order(spark, folder):
     return DerivedStar.in_folder(spark, folder).orders(*facts.ORDER_COLUMNS)
 
@@ -52,17 +71,34 @@ def test_large_tables_are_neither_broadcast_nor_gathered_nor_sent_to_python(spar
         (facts.invoice_headers, "bill_to_customer_key", 1),
         (facts.sale_fact, "stock_item_key", 1),
         (facts.order_headers, "picker_key", None),
+        (facts.sale_fact, "customer_key", 1),
+        (facts.order_fact, "customer_key", 1),
     ],
 )
 def test_hot_keys_are_spread_without_adaptive_execution(spark, build, key, expected):
-    tables = {name: rows[:1] for name, rows in shop_tables().items()} | {CUSTOMERS: [customer(1)]}
-    for table in TRANSACTIONS:
-        tables[table] = [{**tables[table][0], TABLES[table].key[0]: number} for number in range(2000)]
-    star = DerivedStar(sources_of(spark, **tables), dense_numbers)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
-        per_task = Counter(rows_of(build(star.sources, star.dimension, [key]), "spark_partition_id()", key))
-    assert {found for _, found in per_task} == {expected} and per_task.total() == 2000
-    assert max(per_task.values()) < 2000 / 3
+    star = DerivedStar(sources_of(spark, **one_key_tables()), dense_numbers)
+    with settings(spark, UNAIDED):
+        assert_spread(build(star.sources, star.dimension, [key]), key, expected)
+
+
+def test_the_orders_of_a_hot_customer_find_their_version_in_many_tasks(spark, tmp_path):
+    with settings(spark, UNAIDED):
+        orders = warehouse.customer_as_of_lookup(spark, write_tables(tmp_path, one_key_tables()))
+        assert_spread(orders, "year(effective_start_date)", 1900)
+
+
+def test_the_lines_of_a_hot_item_and_customer_find_their_records_in_many_tasks(spark):
+    lines = spark.range(HOT_ROWS).selectExpr(
+        "id AS order_line_id", "1L AS stock_item_id", "1L AS customer_id", "double(id < 5) AS label"
+    )
+    with settings(spark, UNAIDED):
+        assert_spread(with_records(materialize(lines)), "stock_item_id_short + customer_id_full", HOT_ROWS)
+
+
+def test_ranks_are_not_joined_back_by_value(spark, awkward_dir):
+    with settings(spark, UNAIDED):
+        plan = plan_of(analytics.order_value_ranking(spark, awkward_dir))
+    assert set(re.findall(r"\w+Join", plan)) == {"BroadcastHashJoin"}
 
 
 def test_a_report_reads_only_the_columns_that_it_needs(spark, awkward_dir):
