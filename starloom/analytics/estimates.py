@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.calendar import calendar_month, fiscal_year_label, in_calendar
-from starloom.operators.joins import lookup
 from starloom.reports.common import ALL_YEARS, with_total_row
 from starloom.sources.tables import Sources
 
@@ -25,7 +24,7 @@ def monthly_sketches(sources: Sources) -> DataFrame:
     """
     invoices = sources.clean("invoices").select("invoice_id", "customer_id", "invoice_date")
     return (
-        lookup(sources.raw("invoice_lines"), invoices, "invoice_id")
+        sources.look_up("invoice_lines", sources.raw("invoice_lines"), invoices, "invoice_id")
         .groupBy(F.expr(f"{calendar_month('invoice_date')} AS calendar_month"))
         .agg(*(F.hll_sketch_agg(column, _HLL_LOG_REGISTERS).alias(name) for name, column in _COUNTED.items()))
     )
@@ -41,7 +40,7 @@ def invoice_lag_percentiles(sources: Sources) -> DataFrame:
     """The median, 95th and 99th percentile of the days from order to invoice, per fiscal year and over all years."""
     orders = sources.clean("sales_orders").select("order_id", "order_date").where(in_calendar("order_date"))
     invoices = sources.clean("invoices").where(in_calendar("invoice_date"))
-    lags = lookup(invoices, orders, "order_id", "inner").selectExpr(
+    lags = sources.look_up("invoices", invoices, orders, "order_id", "inner").selectExpr(
         f"{fiscal_year_label('invoice_date')} AS fiscal_year", "datediff(invoice_date, order_date) AS lag"
     )
     percentiles = f"percentile_approx(lag, array(0.5, 0.95, 0.99), {_PERCENTILE_ACCURACY})"

@@ -22,7 +22,7 @@ def roll_up_sales(sources: Sources) -> DataFrame:
     latest_payer = "max_by(bill_to_customer_id, effective_date)"
     payers = aggregate(sources.raw(CUSTOMERS), "customer_id", bill_to_customer_id=latest_payer)
     invoices = sources.clean("invoices").select("invoice_id", "customer_id")
-    lines = lookup(sources.clean("invoice_lines"), invoices, "invoice_id", "inner")
+    lines = sources.look_up("invoice_lines", sources.clean("invoice_lines"), invoices, "invoice_id", "inner")
     sales = aggregate(lines, "customer_id", own_sales=total("extended_price"))
     customers = materialize(
         payers.join(sales, "customer_id", "left").withColumn("own_sales", F.expr("coalesce(own_sales, 0)"))
