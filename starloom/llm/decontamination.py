@@ -2,12 +2,15 @@
 
 1. Texts become shingles of plain words. A shingle weighs less the more items have it, so that an instruction
    which a whole benchmark repeats proves little.
-2. A window of an item's size opens wherever a document has a shingle of that item. Its weighted SimHash is taken
-   over the benchmark's shingles: others cannot bring it closer to any item, and would only add noise. Text that
-   shares nothing with the benchmark therefore never leaves the scan.
+2. Every window of an item's size is fingerprinted, unless its weights alone rule the similarity out. The weighted
+   SimHash is taken over the benchmark's shingles: others cannot bring a window closer to any item, and would only
+   add noise. Text that shares nothing with the benchmark therefore never leaves the scan.
 3. Fingerprints are cut into blocks whose radii add up so that an item within ``radius`` bits is always found
    through one of them (multi-index hashing; Norouzi, Punjani and Fleet, 2012).
 4. Each candidate is verified by the exact weighted Jaccard similarity of all shingles of window and item.
+
+No window is ever spelled out. Fingerprints and similarities are read off running totals, so the work for a leak
+grows in step with the length of its item.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.frames import DOCUMENT, TEXT_KEY, attach, beside_findings, counted, maybe_among, plain_words, unpacked
-from starloom.operators.frames import aggregate
+from starloom.operators.frames import aggregate, named, union_all
+from starloom.operators.joins import lookup
 from starloom.storage.scratch import materialize, measured
 
 BITS = 64
@@ -27,16 +31,14 @@ BITS = 64
 # The weight of a shingle that at most one item has. Whole weights keep every sum exact in any order.
 FULL_WEIGHT = 1000
 
-_WINDOW = [*DOCUMENT, "width", "position", "size"]
+_TEXT = [*DOCUMENT, "width"]
 _PRINT = ["print", "width", "size"]
+_SUSPECT = [*DOCUMENT, "item", "stretch"]
 
-_SIMHASH = f"""aggregate(sequence(0, {BITS - 1}), 0L, (bits, bit) -> bits | IF(
-    aggregate(members, 0L, (votes, member) -> votes + member.weight * (2 * getbit(member.shingle, bit) - 1)) > 0,
-    shiftleft(1L, bit), 0L))"""
-
-# Numbering the repeats of a shingle in a sorted list lets a set intersection count them too.
-_NUMBERED_MEMBERS = """transform(members, (member, place) ->
-    struct(member.shingle, member.weight, place - array_position(members, member) AS repeat))"""
+# Per bit, the weight of the shingles that have it set. The fingerprint has the bits with over half of all weight.
+_VOTES = {f"votes_{bit}": f"weight * getbit(shingle, {bit})" for bit in range(BITS)}
+_SIMHASH = f"""aggregate(reverse(array({", ".join(_VOTES)})), 0L,
+    (bits, votes) -> shiftleft(bits, 1) | int(2 * votes > known_weight))"""
 
 
 @dataclass(frozen=True)
@@ -84,13 +86,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     early where its document does. An item shorter than a shingle must occur whole, and null or wordless texts
     match nothing. Repeated rows count once, null ids are ids like others, and an empty table gives no rows.
     """
-    items, vocabulary, totals = _describe_items(benchmark, matching)
+    items, members, vocabulary, totals = _describe_items(benchmark, matching)
     shingles = _shingles(docs.selectExpr("doc_id", TEXT_KEY, "text"), totals["widths"] or [matching.shingle_words])
     screened = materialize(maybe_among(shingles, vocabulary, "shingle").distinct())
-    known = attach(screened, vocabulary, "shingle", "inner", totals["shingles"])
-    windows = materialize(_windows(known, totals["longest"], matching))
-    candidates = _within_radius(windows, items, totals["items"], matching)
-    return _verified(candidates, windows, items, matching)
+    known = materialize(attach(screened, vocabulary, "shingle", "inner", totals["shingles"]))
+    windows = materialize(_fingerprints(_windows(known, items, totals["items"], matching), known, matching))
+    close = _within_radius(windows, items, totals["items"], matching)
+    candidates = materialize(attach(windows, close, _PRINT, "inner").selectExpr("*", "position div size AS stretch"))
+    return _best_windows(_with_shared_weight(candidates, known, members), matching)
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -132,8 +135,8 @@ def _shingles(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
-def _describe_items(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame, dict]:
-    """The items with their fingerprints, each shingle's ``weight`` and item ``sizes``, and totals of both."""
+def _describe_items(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame, DataFrame, dict]:
+    """The fingerprinted items, their ``copies`` of each shingle, its ``weight`` and item ``sizes``, and totals."""
     texts = benchmark.select("item_id", "text").distinct()
     own_width = F.least(F.size(plain_words(F.col("text"))), F.lit(matching.shingle_words))
     keyed = texts.select("*", F.xxhash64("item_id", "text").alias("item"), own_width.alias("own_width"))
@@ -147,52 +150,65 @@ def _describe_items(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame
             sizes="sort_array(collect_set(size))",
         )
     )
-    members = aggregate(
+    votes = aggregate(
         attach(shingles, vocabulary.drop("sizes"), "shingle"),
         ["item", "item_id", "width", "size"],
-        members="collect_list(struct(shingle, weight))",
+        known_weight="sum(weight)",
+        **{name: f"sum({vote})" for name, vote in _VOTES.items()},
     )
     items, totals = measured(
-        members.selectExpr(
-            "item",
-            "item_id",
-            "width",
-            "size",
-            f"{_SIMHASH} AS item_print",
-            f"{_total_weight('members')} AS item_weight",
-            "sort_array(members) AS members",
-        ).withColumn("members", F.expr(_NUMBERED_MEMBERS)),
+        votes.selectExpr("item", "item_id", "width", "size", *named(item_print=_SIMHASH, item_weight="known_weight")),
         items="count(*)",
         shingles="coalesce(sum(size), 0)",
-        longest="coalesce(max(size), 1)",
         widths="sort_array(collect_set(width))",
     )
-    return items.withColumnRenamed("members", "item_members"), vocabulary, totals
+    return items, aggregate(shingles, ["item", "shingle"], copies="count(*)"), vocabulary, totals
 
 
-def _total_weight(members: str) -> str:
-    return f"aggregate({members}, 0L, (total, member) -> total + member.weight)"
+def _in_reach(known: DataFrame) -> DataFrame:
+    """Each known shingle under every ``size`` of item that has it, and every ``stretch`` whose windows reach it.
 
+    Stretch n of a text holds the starts from n times the size on, so two stretches reach a ``place``.
+    """
+    placed = known.selectExpr(*_TEXT, "shingle", "weight", "sizes", *named(place="position", total="position + left"))
+    sized = placed.selectExpr("* EXCEPT (sizes)", "explode(sizes) AS size")
+    return sized.selectExpr("*", "explode(array(place div size - 1, place div size)) AS stretch").where("stretch >= 0")
 
-def _windows(known: DataFrame, longest: int, matching: Matching) -> DataFrame:
-    """Fingerprint the windows, except those with too little known weight to reach the similarity with any item."""
-    ahead = Window.partitionBy(*DOCUMENT, "width").orderBy("position").rangeBetween(0, longest - 1)
-    inside = "transform(filter(ahead, next -> next.position < position + size), next -> next.member)"
-    placed_members = F.expr("collect_list(struct(position, struct(shingle, weight) AS member))")
+
+def _windows(known: DataFrame, items: DataFrame, item_count: int, matching: Matching) -> DataFrame:
+    """All windows of the stretches that have enough weight in reach to match the lightest item of their size."""
+    lightest = aggregate(items, ["size", "width"], lightest="min(item_weight)")
+    stretches = aggregate(_in_reach(known), [*_TEXT, "total", "size", "stretch"], reached="sum(weight)")
     return (
-        known.withColumn("ahead", placed_members.over(ahead))
-        .selectExpr(
-            *DOCUMENT,
-            "width",
-            "position",
-            "left",
-            f"inline(transform(sizes, size -> struct(size AS size, sort_array({inside}) AS members)))",
-        )
-        .selectExpr("*", f"{_total_weight('members')} AS known_weight")
-        .selectExpr("*", f"known_weight + {FULL_WEIGHT}L * (least(size, left) - size(members)) AS window_weight")
+        attach(stretches, lightest, ["size", "width"], "inner", item_count)
+        .where(f"reached / lightest >= {matching.min_similarity}D")
+        .selectExpr("*", "int(stretch * size) AS start")
+        .selectExpr("*", "explode(sequence(start, least(start + size, total) - 1)) AS position")
+        .selectExpr(*_TEXT, "size", "position", "total - position AS left")
+    )
+
+
+def _fingerprints(windows: DataFrame, known: DataFrame, matching: Matching) -> DataFrame:
+    """Fingerprint the windows, except those with too little known weight to reach the similarity with any item."""
+    promising = materialize(
+        _with_sums(windows, known, known_weight="weight", known_count="1")
+        .selectExpr("*", f"known_weight + {FULL_WEIGHT}L * (least(size, left) - known_count) AS window_weight")
         .where(f"known_weight / window_weight >= {matching.min_similarity}D")
-        .selectExpr(*_WINDOW, "window_weight", f"{_SIMHASH} AS print", f"{_NUMBERED_MEMBERS} AS members")
+        .drop("left", "known_count")
     )
+    their_shingles = lookup(known, promising.select(*_TEXT).distinct(), _TEXT, "left_semi", match_nulls=True)
+    votes = _with_sums(promising, their_shingles, **_VOTES)
+    return votes.selectExpr(*_TEXT, "position", "size", "window_weight", f"{_SIMHASH} AS print")
+
+
+def _with_sums(windows: DataFrame, known: DataFrame, /, **terms: str) -> DataFrame:
+    """Sum the named terms over each window's known shingles: the total before its end, less that before its start."""
+    edges = windows.selectExpr("*", "stack(2, position, -1, position + size, 1) AS (place, side)")
+    shingles = known.selectExpr(*_TEXT, "position AS place", *named(**terms))
+    before = f"PARTITION BY {', '.join(_TEXT)} ORDER BY place RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    running = (f"sum({name}) OVER ({before}) AS {name}" for name in terms)
+    totals = union_all([edges, shingles]).selectExpr(*windows.columns, "side", *running).where("side IS NOT NULL")
+    return aggregate(totals, windows.columns, **{name: f"sum(side * {name})" for name in terms})
 
 
 def _within_radius(windows: DataFrame, items: DataFrame, item_count: int, matching: Matching) -> DataFrame:
@@ -207,19 +223,37 @@ def _within_radius(windows: DataFrame, items: DataFrame, item_count: int, matchi
     probes = windows.select(*_PRINT).distinct().selectExpr("*", _blocks("print", matching))
     found = attach(probes, index, ["value", "block", "width", "size"], "inner", item_count * sum(map(len, flips)))
     distances = found.selectExpr(*_PRINT, "item", "bit_count(print ^ item_print) AS distance")
-    return distances.where(f"distance <= {matching.radius}").distinct()
+    close = materialize(distances.where(f"distance <= {matching.radius}").distinct())
+    return attach(close, items.select("item", "item_id", "item_weight"), "item", "inner")
 
 
 def _blocks(fingerprint: str, matching: Matching) -> str:
     return f"posexplode({matching.block_values(fingerprint)}) AS (block, value)"
 
 
-def _verified(candidates: DataFrame, windows: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    described = attach(materialize(candidates), items.drop("width", "size"), "item", "inner")
-    pairs = attach(windows, described, _PRINT, "inner")
-    scored = pairs.selectExpr("*", f"{_total_weight('array_intersect(members, item_members)')} AS shared").selectExpr(
-        "*", "shared / (window_weight + item_weight - shared) AS similarity"
+def _with_shared_weight(candidates: DataFrame, known: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the weight that each candidate's window and item have in common, as ``shared``.
+
+    If the item has n copies of a shingle, the first n in the window count. An occurrence therefore counts for one
+    range of starts: those that reach it, and lie past the nth occurrence before it.
+    """
+    wanted = attach(candidates.select(*_SUSPECT, "size").distinct(), members, "item", "inner")
+    sized = known.selectExpr(*DOCUMENT, "shingle", "weight", "position AS place", "explode(sizes) AS size")
+    in_reach = sized.selectExpr("*", "explode(array(place div size - 1, place div size)) AS stretch")
+    of_shingle = [*_SUSPECT, "shingle"]
+    steps = (
+        lookup(in_reach, wanted, [*DOCUMENT, "shingle", "size", "stretch"], "inner", match_nulls=True)
+        .withColumn("copy", F.row_number().over(Window.partitionBy(*of_shingle).orderBy("place")) % F.col("copies"))
+        .withColumn("rival", F.lag("place").over(Window.partitionBy(*of_shingle, "copy").orderBy("place")))
+        .withColumn("earliest", F.expr("greatest(rival, place - size) + 1"))
+        .selectExpr(*_SUSPECT, "stack(2, earliest, weight, place + 1, -weight) AS (position, step)")
     )
+    shared = F.coalesce(F.sum("step").over(Window.partitionBy(*_SUSPECT).orderBy("position")), F.lit(0))
+    return union_all([candidates, steps]).withColumn("shared", shared).where("step IS NULL")
+
+
+def _best_windows(candidates: DataFrame, matching: Matching) -> DataFrame:
+    scored = candidates.selectExpr("*", "shared / (window_weight + item_weight - shared) AS similarity")
     best = aggregate(
         scored.where(f"similarity >= {matching.min_similarity}D"),
         [*DOCUMENT, "item_id"],

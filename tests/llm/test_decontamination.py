@@ -26,8 +26,8 @@ def shingles(text: str) -> list[tuple]:
     return list(zip(*(words[skip:] for skip in range(5))))
 
 
-def best_similarity(text: str, item: str) -> float:
-    holders = Counter(shingle for other in ITEMS for shingle in set(shingles(other)))
+def best_similarity(text: str, item: str, items: list[str] = ITEMS) -> float:
+    holders = Counter(shingle for other in items for shingle in set(shingles(other)))
 
     def weigh(counts: Counter) -> int:
         return sum(n * math.ceil(FULL_WEIGHT / (1 + math.log(holders[key] or 1))) for key, n in counts.items())
@@ -59,6 +59,26 @@ def test_leaks_are_those_of_comparing_every_window(spark):
     assert any(similarity < 1 and distance > 0 for _, _, similarity, distance, _ in leaks)
 
 
+def test_repeated_shingles_count_as_often_as_both_sides_have_them(spark):
+    draw = random.Random(1)
+    items = [" ".join(draw.choices("aaab", k=words)) for words in (12, 20, 20, 31)]
+    texts = [f"{' '.join(draw.choices('aaaaaaaaabbbc', k=120))} {prose(n, 31)}" for n in range(25)]
+    any_distance = Matching(min_similarity=0.3, radius=64, blocks=32)
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, items), any_distance)
+    scores = [(d, i, best_similarity(texts[d], item, items)) for d in range(25) for i, item in enumerate(items)]
+    expected = [score for score in scores if score[2] >= 0.3]
+    assert len(expected) > 25 and rows_of(leaks, "doc_id", "item_id", "similarity") == expected
+
+
+def test_very_long_items_are_found_whole(spark):
+    story, chant = prose(200, 20_000), "la " * 10_000
+    edited = " ".join("changed" if place % 1000 == 500 else word for place, word in enumerate(story.split()))
+    texts = [f"{prose(1, 70)} {story}", f"{edited} {prose(2, 70)}", story[: len(story) // 2], chant * 3]
+    leaks = find_leaks(documents(spark, texts), benchmark(spark, [story, chant]))
+    expected = [(0, 0, 1.0, 70), (1, 0, 0.99, 0), (3, 1, 1.0, 0)]
+    assert rows_of(leaks, "doc_id", "item_id", "round(similarity, 3)", "first_word") == expected
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(radius=3, blocks=4), Matching(radius=2, blocks=8)])
 def test_the_blocks_cover_every_difference_within_the_radius(spark, matching):
     draw, flips = random.Random(0), list(map(set, matching.flips()))
