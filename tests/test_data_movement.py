@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starloom.operators.repeats import without_repeats
+from starloom.quality import counts
 from starloom.sources.schema import TABLES
 from starloom.sources.tables import Sources
 from starloom.warehouse import facts
@@ -53,3 +54,12 @@ def test_repeats_go_whatever_their_ids(spark, threshold):
     rows = spark.range(1).selectExpr(f"explode(array({ids})) AS id")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         assert rows_of(without_repeats(rows, "id")) == rows_of(rows.distinct())
+
+
+def test_two_versions_are_compared_by_value_only_where_they_differ(spark):
+    common = spark.range(LINES).selectExpr("id AS a", "id AS b")
+    before = common.union(spark.sql("VALUES (1L, NULL), (NULL, NULL), (5L, 5L), (5L, 5L)"))
+    after = common.union(spark.sql("VALUES (NULL, 1L), (NULL, NULL)"))
+    differing = counts.differing_rows(before, after)
+    assert 0 < shuffled_rows(differing) < LINES / 10
+    assert rows_of(differing) == [(None, 1, 1), (1, None, 1), (5, 5, 2)]
