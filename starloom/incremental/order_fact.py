@@ -44,8 +44,7 @@ def draft_billing(warehouse: Warehouse, sources: Sources, deciding: DataFrame) -
         .fillna(0, "invoiced_quantity")
         .selectExpr("*", *named(**facts.BILLING_DATES))
     )
-    files = [file for (file,) in stored.select(FILE).distinct().collect()]
-    fact.upsert(facts.with_unknown_keys(rebilled, stored.drop(FILE).columns), orders, files)
+    fact.upsert(facts.with_unknown_keys(rebilled, stored.drop(FILE).columns), orders, stored)
 
 
 def billing_since(warehouse: Warehouse, version: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """Changing the stored sales fact in part: merging changed lines, and keying some lines anew.
 
 The fact is divided by invoice month and sorted by line id, and its manifest knows each file's ids and totals. A
-merge therefore opens only the files whose range holds a changed line, and rewrites only those that have one.
+merge therefore opens only the files whose range holds a changed line, and rewrites only those that are small or have
+lost many lines.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from starloom.functions.calendar import FIRST_DAY, LAST_DAY, UNKNOWN_KEY, month_label
 from starloom.functions.measures import total
@@ -74,7 +75,7 @@ def draft_changes(warehouse: Warehouse, sources: Sources, changes: DataFrame, ru
 
 
 def _draft_sales(warehouse: Warehouse, sources: Sources, deciding: DataFrame, added: dict, run: Run) -> None:
-    """Rewrite the files with changed lines, and check that the fact's totals moved by just what the changes say."""
+    """Replace the changed lines, and check that the fact's totals moved by just what the changes say."""
     fact = warehouse.table("fact_sale")
 
     def new_rows() -> DataFrame:
@@ -83,17 +84,15 @@ def _draft_sales(warehouse: Warehouse, sources: Sources, deciding: DataFrame, ad
         rows = facts.sale_fact(narrowed, StoredStar(warehouse).dimension, facts.CHANGED_SALE_COLUMNS)
         return facts.with_invoice_month(rows)
 
-    def old_rows_per_file() -> list[Row]:
+    def old_rows() -> tuple[DataFrame | None, dict]:
         if not fact.exists():
-            return []
-        return aggregate(fact.find(deciding), FILE, rows="count(*)", **SALE_FILE_TOTALS).collect()
-
-    rows, removed = side_by_side(warehouse.spark, new_rows, old_rows_per_file)
-    expected = {
-        name: before + (added[name] or 0) - sum(file[name] or 0 for file in removed)
-        for name, before in fact.totals().items()
-    }
-    fact.upsert(rows, deciding, [file[FILE] for file in removed])
+            return None, {}
+        found = fact.find(deciding).select(LINE, "total_including_tax", FILE)
+        return measured(found, rows="count(*)", **SALE_FILE_TOTALS)
+
+    rows, (found, removed) = side_by_side(warehouse.spark, new_rows, old_rows)
+    expected = {name: before + (added[name] or 0) - (removed.get(name) or 0) for name, before in fact.totals().items()}
+    fact.upsert(rows, deciding, found)
     differing = [name for name, stored in fact.totals().items() if stored != expected[name]]
     check = dict(stage="merge", check_name="fact_sale_matches_batch_outcome", table_name="fact_sale", severity=CRITICAL)
     result = dict(status="FAIL" if differing else "PASS", failed_rows=len(differing))

@@ -10,6 +10,7 @@ from starloom.quality import counts
 from starloom.sources.schema import TABLES
 from starloom.sources.tables import Sources
 from starloom.warehouse import facts
+from starloom.warehouse.catalog import Warehouse
 from tests.shop import shop_tables
 from tests.support import rows_of, settings, write_tables
 
@@ -63,3 +64,23 @@ def test_two_versions_are_compared_by_value_only_where_they_differ(spark):
     differing = counts.differing_rows(before, after)
     assert 0 < shuffled_rows(differing) < LINES / 10
     assert rows_of(differing) == [(None, 1, 1), (1, None, 1), (5, 5, 2)]
+
+
+def test_a_large_file_is_rewritten_only_once_it_has_lost_many_rows(spark, warehouse):
+    def invoices(start: int, end: int, state: int) -> DataFrame:
+        return spark.range(start, end).selectExpr("id AS invoice_id", f"{state} AS state")
+
+    table = warehouse.staging("invoices")
+    table.replace(invoices(0, 2 * LINES, 0))
+    (large,) = table.manifest().parts
+    table.upsert(invoices(0, 2, 1), invoices(0, 4, 1))
+    table.upsert(invoices(1, 3, 2), invoices(1, 3, 2))
+    assert large in table.manifest().parts
+    reopened = Warehouse(spark, warehouse.root).tables_in("staging")["invoices"]
+    for rows in (table.read(), table.read_parts(), table.find(invoices(0, 5, 0)), reopened):
+        assert rows_of(rows.where("invoice_id < 5"), "invoice_id", "state") == [(0, 1), (1, 2), (2, 2), (4, 0)]
+    assert table.read().count() == table.totals()["rows"] == 2 * LINES - 1
+    assert rows_of(table.read(1), "count(*)", "sum(state)") == [(2 * LINES, 0)]
+    table.upsert(invoices(LINES, 2 * LINES, 1), invoices(LINES, 2 * LINES, 1))
+    assert large not in table.manifest().parts
+    assert rows_of(table.read(), "count(*)", "sum(state)") == [(2 * LINES - 1, LINES + 5)]
