@@ -40,7 +40,7 @@ def draft_billing(warehouse: Warehouse, sources: Sources, deciding: DataFrame) -
     billed = facts.billing(sources, their_lines, their_invoices, changed_lines(lines_before, deciding))
     order_dates = sources.named_by("sales_orders", orders).select("order_id", "order_date")
     rebilled = (
-        lookup(stored.drop(*BILLING).join(billed, "order_line_id", "left"), order_dates, "order_id")
+        lookup(stored.drop(*BILLING).join(billed.drop("order_id"), "order_line_id", "left"), order_dates, "order_id")
         .fillna(0, "invoiced_quantity")
         .selectExpr("*", *named(**facts.BILLING_DATES))
     )

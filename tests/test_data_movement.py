@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import DataFrame
 
 from starloom.operators.repeats import without_repeats
 from starloom.quality import counts
-from starloom.sources.schema import TABLES
+from starloom.sources.schema import TABLES, TRANSACTIONS
 from starloom.sources.tables import Sources
-from starloom.warehouse import facts
+from starloom.warehouse import build, facts
 from starloom.warehouse.catalog import Warehouse
+from starloom.warehouse.star import DerivedStar
 from tests.shop import shop_tables
 from tests.support import rows_of, settings, write_tables
 
@@ -84,3 +87,14 @@ def test_a_large_file_is_rewritten_only_once_it_has_lost_many_rows(spark, wareho
     table.upsert(invoices(LINES, 2 * LINES, 1), invoices(LINES, 2 * LINES, 1))
     assert large not in table.manifest().parts
     assert rows_of(table.read(), "count(*)", "sum(state)") == [(2 * LINES - 1, LINES + 5)]
+
+
+def test_order_lines_meet_their_billing_and_their_order_in_one_shuffle(spark, sources):
+    columns = ["order_line_id", "order_date_key", "invoiced_quantity"]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        fact = DerivedStar(build.clean_once(sources, TRANSACTIONS)).orders(*columns)
+        # Once the invoice lines, to their invoices, and once the order lines.
+        assert 2 * LINES <= shuffled_rows(fact) < 2.1 * LINES
+        assert rows_of(fact.where("invoiced_quantity > 0")) == [(0, 20151231, 4 * (LINES - 1)), (100, 20151231, 4)]
+        per_task = Counter(task for task, *_ in rows_of(fact, "spark_partition_id()", *columns))
+    assert per_task.total() == LINES and max(per_task.values()) < LINES / 3
