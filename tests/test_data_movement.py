@@ -7,15 +7,17 @@ from collections import Counter
 import pytest
 from pyspark.sql import DataFrame
 
+from starloom.incremental import hourly
 from starloom.operators.repeats import without_repeats
 from starloom.quality import counts
-from starloom.sources.schema import TABLES, TRANSACTIONS
+from starloom.sources.schema import CHANGES, TABLES, TRANSACTIONS
 from starloom.sources.tables import Sources
 from starloom.warehouse import build, facts
-from starloom.warehouse.catalog import Warehouse
+from starloom.warehouse.catalog import DIMENSIONS, Warehouse
+from starloom.warehouse.records import Run
 from starloom.warehouse.star import DerivedStar
-from tests.shop import shop_tables
-from tests.support import rows_of, settings, write_tables
+from tests.shop import change, shop_tables
+from tests.support import rows_of, settings, table_of, write_tables
 
 LINES = 12_000
 
@@ -98,3 +100,15 @@ def test_order_lines_meet_their_billing_and_their_order_in_one_shuffle(spark, so
         assert rows_of(fact.where("invoiced_quantity > 0")) == [(0, 20151231, 4 * (LINES - 1)), (100, 20151231, 4)]
         per_task = Counter(task for task, *_ in rows_of(fact, "spark_partition_id()", *columns))
     assert per_task.total() == LINES and max(per_task.values()) < LINES / 3
+
+
+def test_hourly_batches_leave_a_large_month_in_place(spark, warehouse, sources):
+    build.build_star(warehouse, sources, Run(), [*DIMENSIONS, "fact_sale"], reused=())
+    fact = warehouse.table("fact_sale")
+    (month,) = fact.manifest().parts
+    changes = [change(1, 5, batch=1, minute=30, quantity=6), change(2, 5, batch=2, minute=90, quantity=None)]
+    hourly.refresh(warehouse, sources, table_of(spark, CHANGES, changes))
+    outcomes = rows_of(hourly.recorded_outcomes(warehouse), "batch_id", "fact_rows", "sales_including_tax")
+    assert outcomes == [(1, LINES, 44 * LINES + 22), (2, LINES - 1, 44 * (LINES - 1))]
+    assert rows_of(fact.read(), "count(*)", "sum(total_including_tax)") == [outcomes[-1][1:]]
+    assert month in fact.manifest().parts
