@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -112,3 +113,10 @@ def test_hourly_batches_leave_a_large_month_in_place(spark, warehouse, sources):
     assert outcomes == [(1, LINES, 44 * LINES + 22), (2, LINES - 1, 44 * (LINES - 1))]
     assert rows_of(fact.read(), "count(*)", "sum(total_including_tax)") == [outcomes[-1][1:]]
     assert month in fact.manifest().parts
+
+
+def test_rising_ids_are_stored_in_under_a_byte_each(spark, warehouse):
+    table = warehouse.source("numbers")
+    table.replace(spark.range(0, LINES, numPartitions=1))
+    assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < LINES
+    assert rows_of(table.read()) == [(number,) for number in range(LINES)]
