@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from starloom.incremental import hourly
 from starloom.operators.repeats import without_repeats
-from starloom.quality import counts
+from starloom.quality import counts, keys
 from starloom.sources.schema import CHANGES, TABLES, TRANSACTIONS
 from starloom.sources.tables import Sources
 from starloom.warehouse import build, facts
@@ -120,3 +120,16 @@ def test_rising_ids_are_stored_in_under_a_byte_each(spark, warehouse):
     table.replace(spark.range(0, LINES, numPartitions=1))
     assert sum(file.stat().st_size for file in Path(table.path).rglob("*.parquet")) < LINES
     assert rows_of(table.read()) == [(number,) for number in range(LINES)]
+
+
+def test_source_keys_are_counted_only_near_a_fault(sources):
+    headers = sources.raw("order_lines").where("order_line_id <> 1").selectExpr("order_line_id AS order_id")
+    orders = headers.crossJoin(sources.raw("sales_orders").where("order_id = 1").drop("order_id"))
+    faulty = sources.replacing(sales_orders=orders)
+    primary, foreign = keys.primary_key_checks(faulty), keys.foreign_key_checks(faulty)
+    assert 0 < shuffled_rows(primary) < LINES / 10 and 0 < shuffled_rows(foreign) < LINES / 10
+    assert rows_of(primary.union(foreign).where("failed_rows > 0"), "check_name", "table_name", "failed_rows") == [
+        ("fk_order_id", "invoices", 1), ("fk_order_id", "order_lines", LINES + 1),
+        ("fk_stock_item_id", "invoice_lines", 1), ("fk_stock_item_id", "order_lines", 1),
+        ("pk_unique", "invoice_lines", 1), ("pk_unique", "order_lines", 1), ("pk_unique", "sales_orders", 1),
+    ]
