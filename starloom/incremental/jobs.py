@@ -12,7 +12,7 @@ from starloom.functions.calendar import UNKNOWN_KEY, literal
 from starloom.incremental import feed, hourly, monthly_summary, order_fact, placeholders, sale_fact
 from starloom.operators.frames import among
 from starloom.session import side_by_side
-from starloom.sources.schema import CHANGES
+from starloom.sources.schema import CHANGES, TRANSACTIONS
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import materialize
 from starloom.warehouse import customers
@@ -24,7 +24,9 @@ from starloom.warehouse.records import Run
 def _ensure_facts(warehouse: Warehouse, sources: Sources, *names: str) -> Sources:
     """Build those of the dimensions and the named facts that the warehouse lacks; return the sources to go on with."""
     missing = [name for name in (*DIMENSIONS, *names) if not warehouse.released_version(warehouse.table(name))]
-    return build_star(warehouse, sources, Run(), missing, reused=["invoices", "sales_orders"]) if missing else sources
+    # Every increment reads the headers again, and for the order fact's billing the lines too.
+    reused = TRANSACTIONS if "fact_order" in names else ["invoices", "sales_orders"]
+    return build_star(warehouse, sources, Run(), missing, reused) if missing else sources
 
 
 def _merge_in_increments(warehouse: Warehouse, sources: Sources, increments: int) -> None:

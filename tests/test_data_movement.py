@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from starloom.incremental import hourly
+from starloom.incremental import hourly, jobs, sale_fact
 from starloom.operators.repeats import without_repeats
 from starloom.quality import counts, keys
 from starloom.sources.schema import CHANGES, TABLES, TRANSACTIONS
@@ -133,3 +133,17 @@ def test_source_keys_are_counted_only_near_a_fault(sources):
         ("fk_stock_item_id", "invoice_lines", 1), ("fk_stock_item_id", "order_lines", 1),
         ("pk_unique", "invoice_lines", 1), ("pk_unique", "order_lines", 1), ("pk_unique", "sales_orders", 1),
     ]
+
+
+def test_billing_increments_do_not_clean_the_invoice_lines_again(spark, warehouse, tmp_path, monkeypatch):
+    moved, draft_billing = [], sale_fact.draft_billing
+
+    def watched(target: Warehouse, given: Sources, deciding: DataFrame) -> None:
+        moved.append(shuffled_rows(facts.fact_input(given, "invoice_lines")))
+        draft_billing(target, given, deciding)
+
+    monkeypatch.setattr(sale_fact, "draft_billing", watched)
+    tables = {**shop_tables(), CHANGES: [change(1, 1, batch=1, minute=30, quantity=2)]}
+    billing = jobs.fact_order_billing_refresh(spark, write_tables(tmp_path / "tables", tables), warehouse.root)
+    assert rows_of(billing.where("is_rebilled"), "order_line_id", "invoiced_quantity") == [(1, 2)]
+    assert moved == [0]
