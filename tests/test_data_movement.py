@@ -13,6 +13,7 @@ from starloom.operators.repeats import without_repeats
 from starloom.quality import counts, keys
 from starloom.sources.schema import CHANGES, TABLES, TRANSACTIONS
 from starloom.sources.tables import Sources
+from starloom.storage.scratch import materialize
 from starloom.warehouse import build, facts
 from starloom.warehouse.catalog import DIMENSIONS, Warehouse
 from starloom.warehouse.records import Run
@@ -147,3 +148,13 @@ def test_billing_increments_do_not_clean_the_invoice_lines_again(spark, warehous
     billing = jobs.fact_order_billing_refresh(spark, write_tables(tmp_path / "tables", tables), warehouse.root)
     assert rows_of(billing.where("is_rebilled"), "order_line_id", "invoiced_quantity") == [(1, 2)]
     assert moved == [0]
+
+
+def test_many_orders_are_not_shuffled_to_few_customers(spark, sources):
+    star = DerivedStar(sources)
+    first = facts.fact_input(sources, "sales_orders").where("order_id = 1").drop("order_id")
+    orders = materialize(spark.range(LINES).selectExpr("xxhash64(id) AS order_id").crossJoin(first))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "32k"}):
+        headers = facts.order_headers(sources.with_staged(sales_orders=orders), star.dimension, ["city_key"])
+        assert shuffled_rows(headers) == 0
+        assert headers.where("city_key > 0").count() == LINES
