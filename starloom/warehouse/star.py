@@ -18,7 +18,7 @@ from starloom.operators.joins import named_by
 from starloom.operators.numbering import Numbering, unique_numbers
 from starloom.session import concurrently, side_by_side
 from starloom.sources.tables import Sources
-from starloom.storage.scratch import materialize
+from starloom.storage.scratch import COMPACT, materialize
 from starloom.warehouse import customers, dimensions, facts
 from starloom.warehouse.catalog import BRIDGE, Warehouse
 from starloom.warehouse.records import Run
@@ -140,7 +140,7 @@ class StoredStar(Star):
             return self._summed_up(grain)
         with self._sharing[grain]:
             if grain not in self._shared_totals:
-                self._shared_totals[grain] = materialize(self._summed_up(grain))
+                self._shared_totals[grain] = materialize(self._summed_up(grain), **COMPACT)
         return self._shared_totals[grain]
 
     def _summed_up(self, grain: str) -> DataFrame:

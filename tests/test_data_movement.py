@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -17,7 +18,7 @@ from starloom.storage.scratch import materialize
 from starloom.warehouse import build, facts
 from starloom.warehouse.catalog import DIMENSIONS, Warehouse
 from starloom.warehouse.records import Run
-from starloom.warehouse.star import DerivedStar
+from starloom.warehouse.star import DerivedStar, StoredStar
 from tests.shop import change, shop_tables
 from tests.support import rows_of, settings, table_of, write_tables
 
@@ -158,3 +159,13 @@ def test_many_orders_are_not_shuffled_to_few_customers(spark, sources):
         headers = facts.order_headers(sources.with_staged(sales_orders=orders), star.dimension, ["city_key"])
         assert shuffled_rows(headers) == 0
         assert headers.where("city_key > 0").count() == LINES
+
+
+def test_the_totals_that_reports_share_are_written_compactly(spark, warehouse):
+    columns = (f"{'id' if column.endswith('_id') else 1} AS {column}" for column in facts.SALE_COLUMNS)
+    warehouse.table("fact_sale").replace(facts.with_invoice_month(spark.range(LINES).selectExpr(*columns)))
+    star = StoredStar(warehouse, draft=True)
+    star.share_totals()
+    totals = star.invoice_totals("quantity_sold")
+    assert sum(Path(urlparse(file).path).stat().st_size for file in totals.inputFiles()) < 5 * LINES
+    assert rows_of(totals) == [(invoice, 1) for invoice in range(LINES)]
