@@ -169,3 +169,11 @@ def test_the_totals_that_reports_share_are_written_compactly(spark, warehouse):
     totals = star.invoice_totals("quantity_sold")
     assert sum(Path(urlparse(file).path).stat().st_size for file in totals.inputFiles()) < 5 * LINES
     assert rows_of(totals) == [(invoice, 1) for invoice in range(LINES)]
+
+
+def test_whole_copies_go_without_a_shuffle_of_the_other_rows(sources):
+    lines = sources.raw("invoice_lines")
+    lines = lines.union(lines.where("invoice_line_id = 7").fillna("another", "description"))
+    once = without_repeats(lines, "invoice_line_id")
+    assert 0 < shuffled_rows(once) < LINES / 10
+    assert rows_of(once) == rows_of(lines.distinct())
