@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from starloom.incremental import hourly, jobs, sale_fact
 from starloom.operators.repeats import without_repeats
-from starloom.quality import counts, keys
+from starloom.quality import audit, counts, keys
 from starloom.sources.schema import CHANGES, TABLES, TRANSACTIONS
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import materialize
@@ -177,3 +177,12 @@ def test_whole_copies_go_without_a_shuffle_of_the_other_rows(sources):
     once = without_repeats(lines, "invoice_line_id")
     assert 0 < shuffled_rows(once) < LINES / 10
     assert rows_of(once) == rows_of(lines.distinct())
+
+
+def test_the_grain_of_a_fact_is_counted_only_near_a_repeat(spark, sources):
+    sales = audit.FACT_AUDITS[1]
+    columns = (f"{'id' if column == sales.grain else 1} AS {column}" for column in sales.reconciled_columns)
+    fact = spark.range(LINES).union(spark.range(63, 65)).selectExpr(*columns)
+    _, grain, _ = audit.reconciliation_checks(sales, fact, DerivedStar(sources), sources)
+    assert 0 < shuffled_rows(grain) < LINES / 10
+    assert rows_of(grain, "check_name", "failed_rows") == [("fact_sale_grain_unique", 2)]
