@@ -15,7 +15,7 @@ from starloom.session import side_by_side
 from starloom.sources.schema import CHANGES, TRANSACTIONS
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import materialize
-from starloom.warehouse import customers
+from starloom.warehouse import customers, facts
 from starloom.warehouse.build import build_star
 from starloom.warehouse.catalog import DIMENSIONS, FACTS, Warehouse
 from starloom.warehouse.records import Run
@@ -26,6 +26,8 @@ def _ensure_facts(warehouse: Warehouse, sources: Sources, *names: str) -> Source
     missing = [name for name in (*DIMENSIONS, *names) if not warehouse.released_version(warehouse.table(name))]
     # Every increment reads the headers again, and for the order fact's billing the lines too.
     reused = TRANSACTIONS if "fact_order" in names else ["invoices", "sales_orders"]
+    if "fact_sale" in missing and "invoice_lines" not in reused:
+        sources = sources.with_staged(invoice_lines=facts.whole_fact_input(sources, "invoice_lines"))
     return build_star(warehouse, sources, Run(), missing, reused) if missing else sources
 
 

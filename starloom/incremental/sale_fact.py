@@ -7,8 +7,9 @@ lost many lines.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -22,7 +23,8 @@ from starloom.quality.checks import CRITICAL
 from starloom.session import side_by_side
 from starloom.sources.schema import IS_DELETE, LINE
 from starloom.sources.tables import Sources
-from starloom.storage.scratch import materialize, measured
+from starloom.storage.scratch import DividedCopy, materialize, measured
+from starloom.storage.sorted_table import SortedTable
 from starloom.storage.table import FILE, StoredTable
 from starloom.warehouse import facts
 from starloom.warehouse.catalog import ACCEPTED_CHANGES, FACTS, SALE_FILE_TOTALS, Warehouse
@@ -30,6 +32,8 @@ from starloom.warehouse.facts import INVOICE_MONTH
 from starloom.warehouse.records import INCREMENTAL_LOAD, Run
 from starloom.warehouse.star import StoredStar
 
+MERGE_NO = "merge_no"
+
 _ADDED_BY_CHANGES = {
     "rows": f"count_if(NOT {IS_DELETE})",
     "priced_rows": f"count(IF({IS_DELETE}, NULL, extended_price))",
@@ -58,36 +62,102 @@ def merge_changes(warehouse: Warehouse, sources: Sources, changes: DataFrame) ->
 def draft_changes(warehouse: Warehouse, sources: Sources, changes: DataFrame, run: Run) -> None:
     """The work of :func:`merge_changes`, for a caller that is updating the :func:`merged_tables` itself."""
     accepted = warehouse.staging(ACCEPTED_CHANGES)
-    deciding = latest_changes(changes).drop("changes")
-    if accepted.exists():
-        known = accepted.find(changes).selectExpr(LINE, f"{RECENCY} AS applied")
-        deciding = lookup(deciding, known, LINE, "left_anti", where=f"applied >= {RECENCY}")
+    deciding = _newer_than(accepted, latest_changes(changes).drop("changes"), changes)
     deciding, added = measured(deciding, changes="count(*)", **_ADDED_BY_CHANGES)
-    if accepted.exists() and not added["changes"]:
-        return
-    steps = [
-        lambda: accepted.upsert(deciding, deciding),
-        lambda: _draft_sales(warehouse, sources, deciding, added, run),
-    ]
+    if added["changes"] or not accepted.exists():
+        new_rows = partial(_fact_rows, warehouse, sources, deciding)
+        _draft_tables(
+            warehouse,
+            sources,
+            deciding,
+            lambda: accepted.upsert(deciding, deciding),
+            lambda: _draft_sales(warehouse, deciding, added, new_rows, warehouse.table("fact_sale").find, run),
+        )
+
+
+class PreparedMerges:
+    """Merges that follow one another, for all of which the large tables are read once.
+
+    Which changes decide in each merge, the fact rows that they make and the stored rows that they replace are worked
+    out together. A merge then reads only its share of these and the files that the merges before it wrote.
+    """
+
+    def __init__(self, warehouse: Warehouse, sources: Sources, changes: DataFrame):
+        """Each of the typed ``changes`` has the ``MERGE_NO`` of its merge. They start from the latest release."""
+        warehouse.drop_drafts(*merged_tables(warehouse))
+        self._warehouse, self._sources = warehouse, sources
+        accepted, fact = warehouse.staging(ACCEPTED_CHANGES), warehouse.table("fact_sale")
+        earlier = f"PARTITION BY {LINE} ORDER BY {MERGE_NO} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        winning = (
+            latest_changes(changes, (LINE, MERGE_NO))
+            .selectExpr("*", f"max({RECENCY}) OVER ({earlier}) AS to_beat")
+            .where(f"to_beat IS NULL OR to_beat < {RECENCY}")
+            .drop("changes", "to_beat")
+        )
+        self._deciding = DividedCopy(_newer_than(accepted, winning, changes), MERGE_NO)
+        deciding = self._deciding.rows
+        self._rows, self._find_sales, self._find_accepted, added = side_by_side(
+            warehouse.spark,
+            lambda: DividedCopy(_fact_rows(warehouse, sources, deciding, MERGE_NO), MERGE_NO),
+            lambda: fact.finder(deciding, "total_including_tax"),
+            lambda: accepted.finder(deciding),
+            aggregate(deciding, MERGE_NO, **_ADDED_BY_CHANGES).collect,
+        )
+        self._added = {totals[MERGE_NO]: totals.asDict() for totals in added}
+
+    def draft(self, merge_no: int, run: Run) -> None:
+        """Like :func:`draft_changes`. Merges must be drafted by rising number, with no other job's release between."""
+        if merge_no not in self._added:
+            return
+        deciding, rows = self._deciding.share(merge_no), self._rows.share(merge_no)
+        warehouse, accepted = self._warehouse, self._warehouse.staging(ACCEPTED_CHANGES)
+
+        def accept() -> None:
+            replaced = materialize(self._find_accepted(deciding)) if accepted.exists() else None
+            accepted.upsert(deciding, deciding, replaced)
+
+        sales = partial(_draft_sales, warehouse, deciding, self._added[merge_no], lambda: rows, self._find_sales, run)
+        _draft_tables(warehouse, self._sources, deciding, accept, sales)
+
+
+def _newer_than(accepted: SortedTable, latest: DataFrame, changes: DataFrame) -> DataFrame:
+    """Those of the ``latest`` of some ``changes`` that beat what was accepted for their line before."""
+    if not accepted.exists():
+        return latest
+    known = accepted.find(changes).selectExpr(LINE, f"{RECENCY} AS applied")
+    return lookup(latest, known, LINE, "left_anti", where=f"applied >= {RECENCY}")
+
+
+def _fact_rows(warehouse: Warehouse, sources: Sources, deciding: DataFrame, *carried: str) -> DataFrame:
+    """The row of the sales fact for each change that is no delete, with the change's ``carried`` columns."""
+    upserts = deciding.where(f"NOT {IS_DELETE}").withColumnRenamed("change_id", "last_change_id")
+    narrowed = _headers_of(upserts, sources).with_staged(invoice_lines=upserts)
+    rows = facts.sale_fact(narrowed, StoredStar(warehouse).dimension, (*facts.CHANGED_SALE_COLUMNS, *carried))
+    return facts.with_invoice_month(rows)
+
+
+def _draft_tables(warehouse: Warehouse, sources: Sources, deciding: DataFrame, *steps: Callable[[], None]) -> None:
+    """Run the steps of a merge side by side, and with them the billing if there is an order fact."""
     if warehouse.table("fact_order").exists():
-        steps.append(lambda: draft_billing(warehouse, sources, deciding))
+        steps += (lambda: draft_billing(warehouse, sources, deciding),)
     side_by_side(warehouse.spark, *steps)
 
 
-def _draft_sales(warehouse: Warehouse, sources: Sources, deciding: DataFrame, added: dict, run: Run) -> None:
+def _draft_sales(
+    warehouse: Warehouse,
+    deciding: DataFrame,
+    added: dict,
+    new_rows: Callable[[], DataFrame],
+    find: Callable[[DataFrame], DataFrame],
+    run: Run,
+) -> None:
     """Replace the changed lines, and check that the fact's totals moved by just what the changes say."""
     fact = warehouse.table("fact_sale")
 
-    def new_rows() -> DataFrame:
-        upserts = deciding.where(f"NOT {IS_DELETE}").withColumnRenamed("change_id", "last_change_id")
-        narrowed = _headers_of(upserts, sources).with_staged(invoice_lines=upserts)
-        rows = facts.sale_fact(narrowed, StoredStar(warehouse).dimension, facts.CHANGED_SALE_COLUMNS)
-        return facts.with_invoice_month(rows)
-
     def old_rows() -> tuple[DataFrame | None, dict]:
         if not fact.exists():
             return None, {}
-        found = fact.find(deciding).select(LINE, "total_including_tax", FILE)
+        found = find(deciding).select(LINE, "total_including_tax", FILE)
         return measured(found, rows="count(*)", **SALE_FILE_TOTALS)
 
     rows, (found, removed) = side_by_side(warehouse.spark, new_rows, old_rows)

@@ -15,6 +15,7 @@ from starloom.quality import audit, counts, keys
 from starloom.sources.schema import CHANGES, TABLES, TRANSACTIONS
 from starloom.sources.tables import Sources
 from starloom.storage.scratch import materialize
+from starloom.storage.table import MERGED_AT_ONCE
 from starloom.warehouse import build, facts
 from starloom.warehouse.catalog import DIMENSIONS, Warehouse
 from starloom.warehouse.records import Run
@@ -94,6 +95,20 @@ def test_a_large_file_is_rewritten_only_once_it_has_lost_many_rows(spark, wareho
     assert rows_of(table.read(), "count(*)", "sum(state)") == [(2 * LINES - 1, LINES + 5)]
 
 
+def test_the_small_files_of_one_write_wait_for_more_writes_before_they_are_merged(spark, warehouse):
+    table, ids = warehouse.staging("invoices"), spark.range(1000).toDF("invoice_id")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.replace(ids.where(f"invoice_id >= {MERGED_AT_ONCE}"))
+    first = table.manifest().parts.keys()
+    assert len(first) >= MERGED_AT_ONCE
+    for invoice in range(MERGED_AT_ONCE):
+        assert first <= table.manifest().parts.keys()
+        added = ids.where(f"invoice_id = {invoice}")
+        table.upsert(added, added)
+    assert len(table.manifest().parts) == 1
+    assert rows_of(table.read()) == rows_of(ids)
+
+
 def test_order_lines_meet_their_billing_and_their_order_in_one_shuffle(spark, sources):
     columns = ["order_line_id", "order_date_key", "invoiced_quantity"]
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
@@ -117,6 +132,35 @@ def test_hourly_batches_leave_a_large_month_in_place(spark, warehouse, sources):
     assert month in fact.manifest().parts
 
 
+def test_later_batches_of_a_refresh_read_no_large_table_again(spark, warehouse, sources, monkeypatch):
+    headers = ["invoices", "sales_orders"]
+    cleaned = build.build_star(warehouse, sources, Run(), [*DIMENSIONS, "fact_sale"], reused=headers)
+    large = [*map(cleaned.clean, headers), *(warehouse.table(name).read() for name in (*DIMENSIONS, "fact_sale"))]
+    files = [Path(urlparse(file).path) for table in large for file in table.inputFiles()]
+    contents, release = {file: file.read_bytes() for file in files}, warehouse.release
+
+    def release_and_spoil(*tables) -> None:
+        release(*tables)
+        for file in files:
+            file.write_bytes(b"unreadable on purpose")
+
+    monkeypatch.setattr(warehouse, "release", release_and_spoil)
+    changes = [
+        change(1, 5, batch=1, minute=30, quantity=6),
+        change(2, 5, batch=2, minute=90, quantity=None),
+        change(3, 6, batch=2, minute=90, quantity=1, invoice=3),
+        change(4, 5, batch=3, minute=60, quantity=9),
+        change(5, 5, batch=4, minute=200, quantity=2),
+    ]
+    hourly.refresh(warehouse, cleaned, table_of(spark, CHANGES, changes))
+    for file, content in contents.items():
+        file.write_bytes(content)
+    moved = "batch_id", f"fact_rows - {LINES}", f"sales_including_tax - {44 * LINES}"
+    assert rows_of(hourly.recorded_outcomes(warehouse), *moved) == [(1, 0, 22), (2, -1, -77), (3, -1, -77), (4, 0, -55)]
+    stored = warehouse.table("fact_sale").read().where("invoice_line_id IN (5, 6)")
+    assert rows_of(stored, "invoice_line_id", "invoice_month", "last_change_id") == [(5, 201512, 5), (6, 201602, 3)]
+
+
 def test_rising_ids_are_stored_in_under_a_byte_each(spark, warehouse):
     table = warehouse.source("numbers")
     table.replace(spark.range(0, LINES, numPartitions=1))

@@ -106,6 +106,22 @@ def test_a_batch_out_of_order_and_a_straggler_are_landed_and_merged(warehouse, s
     assert rows_of(fact.read(), *LINE_COLUMNS) == AFTER_ACCEPTED
 
 
+def test_a_change_merged_between_two_batches_is_not_undone(spark, warehouse, sources, fact, monkeypatch):
+    newer = sources_of(spark, **{CHANGES: [change(8, 9, batch=4, minute=200, quantity=5)]}).typed(CHANGES)
+    released, seen = warehouse.released, []
+
+    def released_before_another_job() -> dict[str, int]:
+        versions = released()
+        if "staging/batch_outcomes" in versions and not seen:
+            seen.append(versions)
+            sale_fact.merge_changes(warehouse, sources, newer)
+        return versions
+
+    monkeypatch.setattr(warehouse, "released", released_before_another_job)
+    assert hourly.refresh(warehouse, sources, sources.raw(CHANGES)) == [1, 2, 3]
+    assert rows_of(fact.read(), *LINE_COLUMNS) == [*AFTER_ACCEPTED[:-1], (9, 201512, 5, 8)]
+
+
 def test_a_refresh_does_not_open_the_files_of_other_lines(warehouse, sources, fact):
     (other,) = (part for part in fact.manifest().parts if "=201611/" in part)
     Path(fact.path, "data", other).write_bytes(b"unreadable on purpose")
