@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import itertools
+import re
+from datetime import date
 
 import pytest
 
@@ -10,12 +12,16 @@ from starloom.operators.frames import local_rows
 from starloom.plans.jobs import source_file_ingest, source_overlay_reload
 from starloom.sources import line_files
 from starloom.sources.delimited import MALFORMED, read_csv, read_extract, read_header, write_csv, write_extract
+from starloom.sources.deliveries import WELL_FORMED, FileDelivery
 from starloom.sources.layouts import CUSTOMER_TRANSACTIONS, OPTIONAL_FILES, VEHICLE_TEMPERATURES, WAREHOUSE_FILES
 from tests.shop import file_lines
 from tests.support import rows_of, settings, table_of, write_tables
 
 HARD_TEXTS = list(enumerate(map("".join, itertools.product('a;,"\\\r\n é', repeat=3))))
 
+# The JVM interprets methods with more bytes of code than this, however often they run.
+LARGEST_COMPILED_METHOD = 8000
+
 
 @pytest.fixture(params=[2**27, 1500], ids=["one block per file", "files split"])
 def block_bytes(request, spark):
@@ -81,6 +87,19 @@ def test_a_bad_quote_spoils_only_its_own_record(spark, tmp_path, block_bytes, re
     assert len(rows) == len(good) + malformed
 
 
+@pytest.mark.parametrize("table", ["invoice_lines", "invoices", "customer_extracts"])
+def test_wide_extracts_are_parsed_by_code_that_the_jvm_compiles(spark, tmp_path, capsys, table):
+    (file,) = (file for file in WAREHOUSE_FILES if file.table_name == table)
+    headers = [*file.headers.values(), *file.further_headers.values()]
+    records = [headers, ["7"] * len(headers), ['"8.0"'] * len(headers)]
+    (tmp_path / file.file_name).write_text("\n".join(map(";".join, records)))
+    (extract,) = FileDelivery(spark, str(tmp_path)).extracts([table], date(2016, 1, 1))
+    extract.rows.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= LARGEST_COMPILED_METHOD
+    assert rows_of(extract.rows, extract.rows.columns[0], WELL_FORMED) == [(7, True), (8, True)]
+
+
 def test_a_file_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "first.csv").write_text("ID;Note\n1;x\n")
     (tmp_path / "second.csv").write_text("Note;ID\nx;1\n")
